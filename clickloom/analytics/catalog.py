@@ -1,0 +1,117 @@
+"""Work from the funnel configuration: the tables of its events, and the catalog of all configured funnels.
+
+``steps`` is the catalog, with ``funnel_name``, ``event_name``, ``funnel_position`` and ``is_conversion``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickloom.config import SIGNUP_FUNNEL, Funnel
+from clickloom.functions.columns import or_zero
+from clickloom.functions.labels import funnel_position, position_counts
+from clickloom.operators.relational import having, lookup, overall, stack
+from clickloom.plans.models import label_events
+from clickloom.sources import Exports
+
+
+def configured_funnel(steps: DataFrame, funnel_name: str) -> Funnel:
+    """One funnel of the catalog as settings."""
+    listed = steps.where(F.col("funnel_name") == funnel_name).collect()
+    if not listed:
+        raise ValueError(f"no funnel is configured under the name {funnel_name!r}")
+    return Funnel.from_records(row.asDict() for row in sorted(listed, key=lambda row: (row.funnel_position, row.event_name)))
+
+
+def stack_event_tables(exports: Exports, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
+    """The labelled rows of each funnel event's own table. A property is null in the tables that lack it."""
+    tables = (exports.event_table(name).select(F.lit(name).alias("event_name"), "*") for name in funnel.event_names)
+    return label_events(stack(tables), funnel)
+
+
+def event_sources(events: DataFrame) -> DataFrame:
+    """The sources that send each event."""
+    return events.select("event_name", "event_source").distinct()
+
+
+def join_sources_by_name(events: DataFrame, sources: DataFrame) -> DataFrame:
+    """Repeat each event for every source that sends events of its name, as the old events fact did."""
+    own = events.selectExpr("event_id", "event_name", "event_source AS own_source").distinct()
+    counted = sources.withColumn("copies", F.count("*").over(Window.partitionBy("event_name")))
+    return lookup(own, counted, ["event_name"], "left").selectExpr(
+        "event_id", "event_source", "event_name", "own_source", "coalesce(copies, 1) AS copies"
+    )
+
+
+def position_values(events: DataFrame, steps: DataFrame, prefix: str = "step_") -> DataFrame:
+    """The positions that occur in each funnel, most frequent first. Position 0 holds all other events."""
+    names = events.groupBy("event_name").agg(F.count_distinct("event_id").alias("event_count"))
+    listed = (
+        steps.join(names, "event_name", "left")
+        .groupBy("funnel_name", "funnel_position")
+        .agg(F.expr("coalesce(sum(event_count), 0) AS event_count"))
+    )
+    others = overall(names, F.sum("event_count")) - F.col("listed")
+    unlisted = (
+        listed.groupBy("funnel_name")
+        .agg(F.sum("event_count").alias("listed"))
+        .select("funnel_name", F.lit(0).alias("funnel_position"), others.alias("event_count"))
+    )
+    by_frequency = Window.partitionBy("funnel_name").orderBy(F.desc("event_count"), "funnel_position")
+    return (
+        listed.unionByName(unlisted)
+        .where("event_count > 0")
+        .select(
+            "funnel_name",
+            "funnel_position",
+            F.concat(F.lit(prefix), "funnel_position").alias("column_name"),
+            "event_count",
+            F.row_number().over(by_frequency).alias("frequency_rank"),
+        )
+    )
+
+
+def pivot_found_positions(events: DataFrame, funnel: Funnel) -> DataFrame:
+    """Count the events of each of the tracker's sessions in one column per position that occurs in any session.
+
+    The columns depend on the data, so a first pass finds them. There can be no more than the funnel has positions.
+    """
+    placed = having(events, "user_id", "session_id").select("event_id", "user_id", "session_id", "event_name")
+    found = sorted(row[0] for row in placed.select(funnel_position("event_name", funnel)).distinct().collect())
+    return (
+        label_events(placed.distinct(), funnel)
+        .groupBy("user_id", "session_id")
+        .agg(*position_counts(found, funnel.prefix), F.count_if("is_conversion_event").alias("conversion_cnt"))
+    )
+
+
+def catalog_report(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """Events and users at every position of every funnel, in one pass over the events.
+
+    ``users_through`` have been at this position and at all lower ones, in any order; ``users_converted`` are those
+    of them who also have one of the funnel's conversions.
+    """
+    position = ["funnel_name", "funnel_position"]
+    rank = F.row_number().over(Window.partitionBy("funnel_name").orderBy("funnel_position"))
+    positions = steps.select(*position).distinct().withColumn("listed_so_far", rank)
+    visits = (
+        lookup(having(events, "user_id").select("event_id", "user_id", "event_name"), steps, ["event_name"])
+        .groupBy(*position, "user_id")
+        .agg(F.count_distinct("event_id").alias("events"), F.max("is_conversion").alias("converted"))
+    )
+    user_in_funnel = Window.partitionBy("funnel_name", "user_id")
+    progress = lookup(visits, positions, position).withColumns(
+        {
+            "through": F.row_number().over(user_in_funnel.orderBy("funnel_position")) == F.col("listed_so_far"),
+            "converted": F.max("converted").over(user_in_funnel),
+        }
+    )
+    counts = {
+        "event_count": F.sum("events"),
+        "user_count": F.count("*"),
+        "users_through": F.count_if("through"),
+        "users_converted": F.expr("count_if(through AND converted)"),
+    }
+    totals = progress.groupBy(*position).agg(*(count.alias(name) for name, count in counts.items()))
+    return positions.join(totals, position, "left").select(*position, *map(or_zero, counts))

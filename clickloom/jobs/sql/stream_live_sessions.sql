@@ -1,0 +1,10 @@
+-- Spark keeps its watermark in whole milliseconds.
+WITH gaps AS (
+    SELECT *, time > lag(time) OVER (PARTITION BY user_id, source ORDER BY time) + gap_limit AS after_gap
+    FROM usable_views
+    WHERE time BETWEEN synced_at - INTERVAL 2 HOUR AND synced_at + INTERVAL 1 HOUR
+)
+SELECT user_id, source AS library, min(time) AS session_start_time, max(time) AS session_end_time, count(*) AS pageview_count
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id, source ORDER BY time) AS number FROM gaps)
+GROUP BY user_id, source, number
+HAVING max(time + gap_limit) < (SELECT date_trunc('millisecond', max(time)) FROM gaps) - INTERVAL 4 HOUR

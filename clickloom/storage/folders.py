@@ -1,0 +1,50 @@
+"""Listings and small numbered records on whichever file system Spark reads from."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, on HDFS or in an object store. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        folder = self._hadoop_path(self.path)
+        if not self._files.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def publish(self, number: int, text: str) -> None:
+        """Add a numbered record that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
+        draft = self._hadoop_path(self.path, f".{uuid4().hex}")
+        record = self._hadoop_path(self.path, f"{number:010d}.json")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(record) or not self._files.rename(draft, record):
+            raise FileExistsError(f"{record.toString()} was published by another writer")
+
+    def read_latest(self) -> str | None:
+        """The record with the highest number, if there is any."""
+        latest = max((name for name in self.names() if name.endswith(".json")), default=None)
+        if latest is None:
+            return None
+        stream = self._files.open(self._hadoop_path(self.path, latest))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -1,0 +1,44 @@
+"""Backfill a consumer from exports that are already complete."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.time import MICROSECOND, format_time, parse_time, timestamp
+from clickloom.sources import Exports
+from clickloom.storage.folders import Folder
+from clickloom.streaming.consumer import Consumer
+
+
+def replay(exports: Exports, consumer: Consumer, deliveries: int = 3) -> DataFrame:
+    """Stream all rows through a consumer in the order of their loads, and return its result.
+
+    The rows are copied into a landing folder one period at a time, and the consumer resumes from its checkpoint
+    after each. A replay that was stopped goes on with the period it had reached; rows that land twice count once.
+    """
+    landing = Exports(exports.spark, consumer.warehouse.path(f"_landing/{consumer.name}"))
+    progress = Folder(exports.spark, f"{landing.folder}/_progress")
+    done_before = parse_time(progress.read_latest()) or datetime.min
+    for start, end in _periods(exports, consumer, deliveries):
+        if end <= done_before:
+            continue
+        for source in consumer.sources:
+            period = exports.as_of(end).raw(source).where(F.col("synced_at") >= timestamp(max(start, done_before)))
+            period.write.mode("append").parquet(landing.path(source))
+        consumer.start(landing).awaitTermination()
+        progress.publish(len(progress.names()), format_time(end))
+        done_before = end
+    consumer.finish()
+    return consumer.result()
+
+
+def _periods(exports: Exports, consumer: Consumer, count: int) -> list[tuple[datetime, datetime]]:
+    first, last = exports.sync_range(consumer.sources)
+    if first is None:
+        first = last = datetime(1970, 1, 1)
+    length = last + MICROSECOND - first
+    return list(pairwise(first + length * number // count for number in range(count + 1)))
