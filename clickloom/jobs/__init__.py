@@ -4,3 +4,35 @@ Jobs that store tables also take ``output_dir``. Without it they write to a new
 ``spark.checkpoint.dir``. Jobs use the sign-up funnel and the default session rules; for others, call the functions
 that they are made of.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from clickloom.jobs import (
+    funnels,
+    identity,
+    journeys,
+    learning,
+    marketing,
+    quality,
+    sessions,
+    staging,
+    streaming,
+    traffic,
+)
+
+_GROUPS = (staging, quality, sessions, funnels, marketing, traffic, journeys, identity, streaming, learning)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name. The jobs are the public functions of this package's modules."""
+    return {
+        name: job
+        for group in _GROUPS
+        for name, job in vars(group).items()
+        if inspect.isfunction(job) and job.__module__ == group.__name__ and not name.startswith("_")
+    }
