@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 10_000
 # Counts are off by at most 3.5 parts in this many.
 TRACKED_VALUES = 10_000
 
+# The sketches of all tasks are first merged in this many groups, so that no task has to merge them all.
+_MERGE_GROUPS = 256
 _TILES_PER_SIDE = 8
 
 
@@ -61,22 +63,17 @@ def heavy_hitters(pageviews: DataFrame, attributes: Sequence[str], min_share: fl
     With the default, every value that holds 0.5% is found and none that holds less than 0.4%.
     """
     most_values = math.ceil(2 / min_share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("attribute"),
-            F.count(name).alias("total"),
-            F.expr(f"approx_top_k(`{name}`, {most_values}, {TRACKED_VALUES})").alias("values"),
-        )
-        for name in attributes
-    ]
+    values = pageviews.select("pageview_id", *attributes).distinct().unpivot([], list(attributes), "attribute", "value")
     return (
-        pageviews.select("pageview_id", *attributes)
-        .distinct()
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .selectExpr("attribute", "total", "inline(values) AS (value, count_estimate)")
-        .where(F.isnotnull("value") & (F.col("count_estimate") >= F.col("total") * min_share))
-        .drop("total")
+        having(values, "value")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("attribute", "merge_group")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch"))
+        .groupBy("attribute")
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most_values})) AS (value, count_estimate)")
+        .where(F.col("count_estimate") >= F.col("total") * min_share)
+        .select("attribute", "value", "count_estimate")
     )
 
 

@@ -10,24 +10,43 @@ from pyspark.sql import functions as F
 
 from clickloom.config import SIGNUP_FUNNEL, Funnel
 from clickloom.functions.columns import or_zero
-from clickloom.functions.labels import funnel_position, position_counts
+from clickloom.functions.labels import position_counts
+from clickloom.operators.native import NATIVE_SESSION
 from clickloom.operators.relational import having, lookup, overall, stack
 from clickloom.plans.models import label_events
 from clickloom.sources import Exports
+from clickloom.storage import materialize
+
+_SHARED_COLUMNS = (
+    "event_name",
+    "event_id",
+    "user_id",
+    "session_id",
+    "event_time",
+    "event_source",
+    "funnel_position",
+    "is_conversion_event",
+)
 
 
 def configured_funnel(steps: DataFrame, funnel_name: str) -> Funnel:
     """One funnel of the catalog as settings."""
-    listed = steps.where(F.col("funnel_name") == funnel_name).collect()
+    listed = steps.where(F.col("funnel_name") == funnel_name).orderBy("funnel_position", "event_name").collect()
     if not listed:
         raise ValueError(f"no funnel is configured under the name {funnel_name!r}")
-    return Funnel.from_records(row.asDict() for row in sorted(listed, key=lambda row: (row.funnel_position, row.event_name)))
+    return Funnel.from_records(row.asDict() for row in listed)
 
 
 def stack_event_tables(exports: Exports, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """The labelled rows of each funnel event's own table. A property is null in the tables that lack it."""
-    tables = (exports.event_table(name).select(F.lit(name).alias("event_name"), "*") for name in funnel.event_names)
-    return label_events(stack(tables), funnel)
+    tables = (exports.event_table(name).withColumn("event_name", F.lit(name)) for name in funnel.event_names)
+    stacked = label_events(stack(tables), funnel).drop("synced_at")
+    return stacked.select(*_SHARED_COLUMNS, *property_columns(stacked))
+
+
+def property_columns(stacked: DataFrame) -> list[str]:
+    """The columns of stacked event tables that not every event has."""
+    return [name for name in stacked.columns if name not in _SHARED_COLUMNS]
 
 
 def event_sources(events: DataFrame) -> DataFrame:
@@ -46,7 +65,7 @@ def join_sources_by_name(events: DataFrame, sources: DataFrame) -> DataFrame:
 
 def position_values(events: DataFrame, steps: DataFrame, prefix: str = "step_") -> DataFrame:
     """The positions that occur in each funnel, most frequent first. Position 0 holds all other events."""
-    names = events.groupBy("event_name").agg(F.count_distinct("event_id").alias("event_count"))
+    names = materialize(events.groupBy("event_name").agg(F.count_distinct("event_id").alias("event_count")), "names")
     listed = (
         steps.join(names, "event_name", "left")
         .groupBy("funnel_name", "funnel_position")
@@ -72,18 +91,21 @@ def position_values(events: DataFrame, steps: DataFrame, prefix: str = "step_")
     )
 
 
-def pivot_found_positions(events: DataFrame, funnel: Funnel) -> DataFrame:
-    """Count the events of each of the tracker's sessions in one column per position that occurs in any session.
+def pivot_found_positions(events: DataFrame, steps: DataFrame, funnel_name: str, prefix: str = "step_") -> DataFrame:
+    """Count the events of each of the tracker's sessions in one column per position of a funnel that they reach.
 
-    The columns depend on the data, so a first pass finds them. There can be no more than the funnel has positions.
+    The columns depend on the data, so a first pass finds them. There can be no more than the funnel has positions,
+    plus position 0 for all other events.
     """
-    placed = having(events, "user_id", "session_id").select("event_id", "user_id", "session_id", "event_name")
-    found = sorted(row[0] for row in placed.select(funnel_position("event_name", funnel)).distinct().collect())
-    return (
-        label_events(placed.distinct(), funnel)
-        .groupBy("user_id", "session_id")
-        .agg(*position_counts(found, funnel.prefix), F.count_if("is_conversion_event").alias("conversion_cnt"))
-    )
+    listed = steps.where(F.col("funnel_name") == funnel_name).select("event_name", "funnel_position", "is_conversion")
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return lookup(rows.distinct(), listed, ["event_name"], "left").fillna({"funnel_position": 0})
+
+    placed = having(events, *NATIVE_SESSION).select("event_id", *NATIVE_SESSION, "event_name")
+    found = labelled(placed.select("event_name")).agg(F.collect_set("funnel_position")).first()[0]
+    counts = [*position_counts(sorted(found), prefix), F.count_if("is_conversion").alias("conversion_cnt")]
+    return labelled(placed).groupBy(*NATIVE_SESSION).agg(*counts)
 
 
 def catalog_report(events: DataFrame, steps: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from clickloom.config import SIGNUP_FUNNEL, Funnel
 from clickloom.functions.labels import is_funnel_event
-from clickloom.functions.time import DAY, interval, micros_between
+from clickloom.functions.time import DAY, interval, micros_between, week_start
 from clickloom.operators.ordered import Fold, Ordering, running
 from clickloom.operators.quantiles import exact_percentiles
 from clickloom.operators.relational import having, lookup
 from clickloom.plans.models import identified_users, label_events
 from clickloom.storage import materialize
 
+TIME_ALLOWED = 7 * DAY
+
 
 def funnel_events(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """The labelled events of the funnel that have a user."""
@@ -78,15 +81,64 @@ def step_chains(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     return chains
 
 
-def ordered_progress(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, within: timedelta = 7 * DAY) -> DataFrame:
-    """Each user's deepest run through the steps in order and in time, taking the earliest among equally deep ones."""
+def timely_runs(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, within: timedelta = TIME_ALLOWED) -> DataFrame:
+    """For each entry into the funnel, its ``user_id`` and the ``times`` of the steps reached in order and in time."""
     times = [F.col(f"time_{position}") for position in funnel.positions]
-    deadline = times[0] + interval(within)
-    runs = step_chains(events, funnel).select(
-        "user_id", F.filter(F.array(*times), lambda time: time <= deadline).alias("times")
+    in_time = F.filter(F.array(*times), lambda time: time <= times[0] + interval(within))
+    return step_chains(events, funnel).select("user_id", in_time.alias("times"))
+
+
+def ordered_progress(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, within: timedelta = TIME_ALLOWED) -> DataFrame:
+    """Each user's deepest run through the steps in order and in time, taking the earliest among equally deep ones."""
+    return (
+        timely_runs(events, funnel, within)
+        .groupBy("user_id")
+        .agg(F.expr("min_by(times, struct(-size(times), times[0])) AS times"))
+        .selectExpr("user_id", "size(times) AS depth", "times[0] AS entry_time", "array_max(times) AS reached_time")
+    )
+
+
+def weekly_trend(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, within: timedelta = TIME_ALLOWED) -> DataFrame:
+    """For each week and step, the users who enter the funnel in that week and reach the step in order and in time.
+
+    A user counts in every week in which they enter. ``reach_rate`` is their share of the week's entrants.
+    """
+    depths = (
+        timely_runs(events, funnel, within)
+        .groupBy("user_id", week_start(F.col("times")[0]).alias("entry_week"))
+        .agg(F.max(F.size("times")).alias("depth"))
+    )
+    steps = [
+        F.struct(F.lit(position).alias("step"), F.count_if(F.col("depth") >= depth).alias("user_count"))
+        for depth, position in enumerate(funnel.positions, start=1)
+    ]
+    return (
+        depths.groupBy("entry_week")
+        .agg(F.count("*").alias("entrants"), F.array(*steps).alias("steps"))
+        .select("*", F.inline("steps"))
+        .selectExpr("entry_week", "step", "user_count", "user_count / entrants AS reach_rate")
+    )
+
+
+def conversion_by_property(labelled_events: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """For each value of each property of each step: its users, and those of them who convert afterwards."""
+    if not properties:
+        raise ValueError("the funnel's events have no properties")
+    timed = having(labelled_events, "user_id", "event_time")
+    converters = timed.where("is_conversion_event").groupBy("user_id").agg(F.max("event_time").alias("converted_at"))
+    values = (
+        timed.where("NOT is_conversion_event")
+        .withColumns({name: F.col(name).cast("string") for name in properties})
+        .unpivot(["event_name", "user_id", "event_time"], list(properties), "property", "value")
+    )
+    variant = ["event_name", "property", "value"]
+    met = having(values, "value").groupBy(*variant, "user_id").agg(F.min("event_time").alias("met_at"))
+    return (
+        lookup(met, converters, ["user_id"], "left")
+        .groupBy(*variant)
+        .agg(F.count("*").alias("user_count"), F.expr("count_if(converted_at > met_at) AS converted_users"))
+        .withColumn("conversion_rate", F.col("converted_users") / F.col("user_count"))
     )
-    best = runs.groupBy("user_id").agg(F.expr("min_by(times, struct(-size(times), times[0])) AS times"))
-    return best.selectExpr("user_id", "size(times) AS depth", "times[0] AS entry_time", "array_max(times) AS reached_time")
 
 
 def step_times(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:

@@ -10,8 +10,9 @@ from clickloom.functions.columns import total_or_zero
 from clickloom.functions.time import newest_first
 from clickloom.operators.graphs import connected_components, follow_pointers
 from clickloom.operators.relational import having, lookup, stack
-from clickloom.operators.sessionize import in_sessions, pageview_spans
+from clickloom.operators.sessionize import extent, pageview_spans, with_session_id
 from clickloom.plans.models import identified_users
+from clickloom.storage import materialize
 
 
 def real_migrations(migrations: DataFrame) -> DataFrame:
@@ -71,17 +72,17 @@ def identity_clusters(users: DataFrame, migrations: DataFrame) -> DataFrame:
 
 
 def stitched_sessions(pageviews: DataFrame, id_map: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Sessions after each user has been replaced by their id in :func:`final_ids`, with the number of ids merged."""
-    stitched = lookup(pageviews, id_map.select("user_id", "final_user_id"), ["user_id"], "left").withColumns(
+    """Sessions after each user has been replaced by their id in :func:`final_ids`, with the number of ids merged.
+
+    Cells are the same for all users, so the ids are replaced on the spans and not on every pageview.
+    """
+    own_spans = pageview_spans(pageviews, rules).drop("first_pageview")
+    spans = lookup(own_spans, id_map.select("user_id", "final_user_id"), ["user_id"], "left").withColumns(
         {"original_id": F.col("user_id"), "user_id": F.coalesce("final_user_id", "user_id")}
     )
-    spans = in_sessions(pageview_spans(stitched, rules, by=["original_id"]), stitched, rules)
-    return spans.groupBy("session_id", "user_id").agg(
-        F.min("session_start_time").alias("session_start_time"),
-        F.max("session_end_time").alias("session_end_time"),
-        F.sum("pageview_count").alias("pageview_count"),
-        F.count_distinct("original_id").alias("original_ids"),
-    )
+    spans = materialize(spans, "spans")
+    counts = F.sum("pageview_count").alias("pageview_count"), F.count_distinct("original_id").alias("original_ids")
+    return with_session_id(spans, spans, rules).groupBy("session_id", "user_id").agg(*extent(), *counts)
 
 
 def funnel_by_identity(users: DataFrame, counted_sessions: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:

@@ -12,10 +12,10 @@ from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import is_action, is_conversion
 from clickloom.functions.time import seconds_between
 from clickloom.operators.markov import reach_probabilities
-from clickloom.operators.ordered import Fold, Ordering, running, with_next, with_previous
+from clickloom.operators.ordered import Ordering, with_lags
 from clickloom.operators.relational import having, lookup, overall, top, top_per_key, with_share
 from clickloom.operators.sequences import frequent_patterns
-from clickloom.operators.sessionize import TIMELINE, cell_of, in_sessions, on_timelines
+from clickloom.operators.sessionize import TIMELINE, cell_of, on_timelines, pageview_spans, with_session_id
 from clickloom.storage import materialize
 
 # A journey is the actions of one user in one of the tracker's sessions.
@@ -24,31 +24,25 @@ EVENT_ORDER = ["event_time", "event_id"]
 
 
 def journey_actions(events: DataFrame) -> DataFrame:
-    """Each action that has a place in a journey, once."""
+    """The actions that have a place in a journey, redeliveries included."""
     placed = having(events, *JOURNEY, "event_time").where(is_action("event_name"))
-    return placed.select(*JOURNEY, *EVENT_ORDER, "event_name").distinct()
+    return placed.select(*JOURNEY, *EVENT_ORDER, "event_name")
 
 
 def screen_flow(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """The moves from app screen to app screen within generated sessions. A null ``to_screen`` is the exit."""
     screens = (
         on_timelines(having(pageviews, "view_controller"))
-        .select(*TIMELINE, "pageview_time", "pageview_id", "view_controller")
+        .select(*TIMELINE, "pageview_time", "pageview_id", F.col("view_controller").alias("from_screen"))
         .distinct()
         .withColumn("cell", cell_of("pageview_time", rules))
     )
     ordering = Ordering.in_time(["session_source", "session_id"], "pageview_time", "pageview_id")
+    following = {"to_screen": ("from_screen", -1), "left_at": ("pageview_time", -1)}
     moves = (
-        with_next(in_sessions(screens, pageviews, rules), ordering, "view_controller", "pageview_time")
-        .groupBy(
-            F.col("session_source").alias("library"),
-            F.col("view_controller").alias("from_screen"),
-            F.col("next.view_controller").alias("to_screen"),
-        )
-        .agg(
-            F.count("*").alias("move_count"),
-            F.avg(seconds_between("pageview_time", "next.pageview_time")).alias("mean_seconds"),
-        )
+        with_lags(with_session_id(screens, pageview_spans(pageviews, rules), rules), ordering, following)
+        .groupBy(F.col("session_source").alias("library"), "from_screen", "to_screen")
+        .agg(F.count("*").alias("move_count"), F.avg(seconds_between("pageview_time", "left_at")).alias("mean_seconds"))
     )
     shares = with_share(materialize(moves, "screen-moves"), ["library", "from_screen"], "move_count", "move_share")
     return shares.select("library", "from_screen", "to_screen", "move_count", "move_share", "mean_seconds")
@@ -58,15 +52,16 @@ def conversion_paths(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, length:
     """The most common last ``length`` actions before a first conversion. Repeats of an action count as one."""
     place = F.struct(*EVENT_ORDER)
     actions = having(events, "user_id", "event_time").where(is_action("event_name"))
-    converters = actions.where(is_conversion("event_name", funnel)).groupBy("user_id").agg(F.min(place).alias("goal"))
+    conversions = actions.where(is_conversion("event_name", funnel))
+    converters = materialize(conversions.groupBy("user_id").agg(F.min(place).alias("goal")), "converters")
     lead_up = (
         lookup(actions, converters, ["user_id"])
         .where(place < F.col("goal"))
         .select("user_id", *EVENT_ORDER, "event_name")
         .distinct()
     )
-    in_order = with_previous(lead_up, Ordering.in_time(["user_id"], *EVENT_ORDER), "event_name")
-    changes = in_order.where("NOT (event_name <=> previous.event_name)")
+    in_order = with_lags(lead_up, Ordering.in_time(["user_id"], *EVENT_ORDER), {"previous_name": ("event_name", 1)})
+    changes = in_order.where("event_name IS DISTINCT FROM previous_name")
     last_changes = top_per_key(changes, ["user_id"], [F.desc(name) for name in EVENT_ORDER], length, "from_end")
     oldest_first = F.sort_array(F.collect_list(F.struct("from_end", "event_name")), asc=False)["event_name"]
     paths = last_changes.groupBy("user_id").agg(F.array_join(oldest_first, " > ").alias("path"))
@@ -82,17 +77,17 @@ def conversion_paths(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, length:
 
 def conversion_lift(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """Compare the conversion of users who had an event before converting with that of all other users."""
-    timed = having(events, "user_id", "event_time")
-    conversions = timed.where(is_conversion("event_name", funnel))
-    converters = conversions.groupBy("user_id").agg(F.min("event_time").alias("converted_at"))
-    firsts = having(timed, "event_name").groupBy("user_id", "event_name").agg(F.min("event_time").alias("first_time"))
+    by_user_and_name = having(events, "user_id", "event_time").groupBy("user_id", "event_name")
+    firsts = materialize(by_user_and_name.agg(F.min("event_time").alias("first_time")), "first-events")
+    conversions = firsts.where(is_conversion("event_name", funnel))
+    converters = conversions.groupBy("user_id").agg(F.min("first_time").alias("converted_at"))
     names = (
-        lookup(firsts, converters, ["user_id"], "left")
+        lookup(having(firsts, "event_name"), converters, ["user_id"], "left")
         .where("converted_at IS NULL OR first_time < converted_at")
         .groupBy("event_name")
         .agg(F.count("*").alias("user_count"), F.count("converted_at").alias("converted_users"))
     )
-    other_users = overall(timed, F.count_distinct("user_id")) - F.col("user_count")
+    other_users = overall(firsts, F.count_distinct("user_id")) - F.col("user_count")
     other_converters = overall(converters, F.count("*")) - F.col("converted_users")
     rates = {
         "conversion_rate": F.col("converted_users") / F.col("user_count"),
@@ -103,13 +98,13 @@ def conversion_lift(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFr
 
 def conversion_odds(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """For each action, the chance that a memoryless walk from it converts before its journey ends."""
-    converts = is_conversion("event_name", funnel)
-    ordering = Ordering.in_time(JOURNEY, *EVENT_ORDER)
-    earlier = {"previous": Fold.last_row(ordering, "event_name"), "has_converted": Fold(F.max, converts)}
+    converts, place = is_conversion("event_name", funnel), F.struct(*EVENT_ORDER)
+    actions = journey_actions(events)
+    goals = actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal"))
+    up_to_goal = lookup(actions, goals, JOURNEY, "left_anti", place > F.col("goal")).distinct()
     arrivals = (
-        running(journey_actions(events), ordering, earlier, inclusive=False)
-        .where("has_converted IS NOT TRUE")
-        .groupBy(F.col("previous.event_name").alias("origin"), F.col("event_name").alias("target"))
+        with_lags(up_to_goal, Ordering.in_time(JOURNEY, *EVENT_ORDER), {"origin": ("event_name", 1)})
+        .groupBy("origin", F.col("event_name").alias("target"))
         .agg(F.count("*").alias("move_count"))
     )
     arrivals = materialize(arrivals, "event-moves")

@@ -16,7 +16,8 @@ from clickloom.operators.ordered import peak_overlap
 from clickloom.operators.quantiles import exact_percentiles
 from clickloom.operators.relational import having, lookup, overall, stack, top
 from clickloom.sources import Exports, Source
-from clickloom.sources.schemas import EVENTS, MIGRATIONS, PAGEVIEWS, SESSIONS, TRACKER_SOURCES, USERS
+from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS, TRACKER_SOURCES
+from clickloom.storage import materialize
 
 LAG_THRESHOLDS = {"over_2_hours": 2 * HOUR, "over_1_day": DAY, "over_7_days": 7 * DAY}
 
@@ -86,9 +87,9 @@ def discrepancies(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     ]
     versions = stack(sides).groupBy("event_name", *compared)
     one_sided = versions.agg(F.max("in_table").alias("in_table"), F.expr("max(in_table) = min(in_table) AS alone"))
-    problem = "CASE WHEN count(*) > 1 THEN 'differing' WHEN max(in_table) THEN 'only_in_table' ELSE 'only_in_all_events' END"
+    problem = F.when(F.count("*") > 1, "differing").when(F.max("in_table"), "only_in_table")
     by_id = one_sided.where("alone").groupBy(F.col("event_name").alias("source_table"), "event_id")
-    return by_id.agg(F.expr(problem).alias("problem"))
+    return by_id.agg(problem.otherwise("only_in_all_events").alias("problem"))
 
 
 def reconciliation(found: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,7 +138,7 @@ def late_arrivals(exports: Exports) -> DataFrame:
 def heaviest_users(events: DataFrame, limit: int = 100) -> DataFrame:
     """The users with the most events, with the signs of a shared account or a bot."""
     usable = having(events, "user_id", "event_time").select("event_id", "user_id", "session_id", "event_time")
-    counts = usable.groupBy("user_id").agg(F.count_distinct("event_id").alias("event_count"))
+    counts = materialize(usable.groupBy("user_id").agg(F.count_distinct("event_id").alias("event_count")), "user-sizes")
     leaders = top(counts, [F.desc("event_count"), F.asc("user_id")], limit, "user_rank")
 
     # The broadcast side has at most `limit` rows.
@@ -160,28 +161,33 @@ def volume_anomalies(
 
     Far means by more than ``max_spreads`` median absolute deviations, and by more than ``max_difference``.
     ``history_days`` should be odd, so that the median is one of the counts.
+
+    A day can only stand out if it or its history has events. So each count is handed to the days that it is the
+    history of, and no grid of all names and dates is built.
     """
     counts = (
         having(events, "event_name", "event_time")
-        .groupBy("event_name", calendar_date("event_time").alias("event_date"))
-        .agg(F.count_distinct("event_id").alias("event_count"))
+        .groupBy("event_name", calendar_date("event_time").alias("day"))
+        .agg(F.count_distinct("event_id").alias("events"))
     )
-    calendar = overall(counts, F.sequence(F.min("event_date"), F.max("event_date")))
-    names = counts.select("event_name").distinct().withColumn("dates", calendar)
-    grid = names.select("event_name", F.explode("dates").alias("event_date"))
-    days_before = Window.partitionBy("event_name").orderBy("event_date").rowsBetween(-history_days, -1)
+    counts = materialize(counts, "daily-counts")
+    first_judged, last_judged = overall(counts, F.min("day") + history_days), overall(counts, F.max("day"))
 
     def median(values: Column) -> Column:
         return F.get(F.sort_array(values), history_days // 2)
 
-    difference = F.expr("abs(event_count - baseline)")
+    difference = F.abs(F.col("event_count") - F.col("baseline"))
     return (
-        grid.join(counts, ["event_name", "event_date"], "left")
-        .withColumn("event_count", or_zero("event_count"))
-        .withColumn("history", F.collect_list("event_count").over(days_before))
-        .where(F.size("history") == history_days)
+        counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
+        .groupBy("event_name", F.date_add("day", "age").alias("event_date"))
+        .agg(
+            F.expr("sum(IF(age = 0, events, 0)) AS event_count"),
+            F.expr("collect_list(events) FILTER (WHERE age > 0) AS history"),
+        )
+        .where(F.col("event_date").between(first_judged, last_judged))
+        .withColumn("history", F.concat("history", F.array_repeat(F.lit(0), history_days - F.size("history"))))
         .withColumn("baseline", median(F.col("history")))
-        .withColumn("spread", median(F.expr("transform(history, earlier -> abs(earlier - baseline))")))
+        .withColumn("spread", median(F.transform("history", lambda earlier: F.abs(earlier - F.col("baseline")))))
         .where((difference > F.col("spread") * max_spreads) & (difference > max_difference))
         .withColumn("direction", F.expr("IF(event_count > baseline, 'up', 'down')"))
         .drop("history")

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
 from clickloom.functions.labels import is_conversion, source_or_unknown
-from clickloom.functions.time import MINUTE, interval, micros_between, seconds_between
+from clickloom.functions.time import MINUTE, interval, micros_between, seconds_between, timestamp
 from clickloom.operators.attribution import attach_latest_session, attribute_events
 from clickloom.operators.relational import lookup, stack
-from clickloom.operators.sessionize import TIMELINE, generate_sessions, in_sessions, number_islands, pageview_spans
+from clickloom.operators.sessionize import (
+    TIMELINE,
+    generate_sessions,
+    number_islands,
+    pageview_spans,
+    sessions_of_spans,
+    with_session_id,
+)
 from clickloom.plans.models import SESSIONLESS_EVENT_COLUMNS
+from clickloom.storage import materialize
 
 
 def events_up_to_look_forward(events: DataFrame, sessions: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -52,7 +61,8 @@ def attribution_coverage(
     counted = (
         events_up_to_look_forward(events, sessions, rules)
         .withColumn("placement", known_placement)
-        .groupBy("user_id", "event_source", "placement", F.expr("IF(placement IS NULL, event_time, NULL) AS event_time"))
+        .withColumn("event_time", F.when(F.isnull("placement"), F.col("event_time")))
+        .groupBy("user_id", "event_source", "placement", "event_time")
         .agg(F.count("*").alias("events"), F.count_if(is_conversion("event_name", funnel)).alias("conversions"))
     )
     placement = F.expr(
@@ -84,6 +94,15 @@ def legacy_sessions(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -
     )
 
 
+def sessions_before_and_after(
+    pageviews: DataFrame, loaded_before: datetime, rules: SessionRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The sessions of the pageviews that were loaded before a time, and those of all pageviews, from one scan."""
+    marked = pageviews.withColumn("is_old", F.col("synced_at") < timestamp(loaded_before))
+    spans = materialize(pageview_spans(marked, rules, by=["is_old"]), "spans")
+    return sessions_of_spans(spans.where("is_old"), rules), sessions_of_spans(spans, rules)
+
+
 def session_changes(old_sessions: DataFrame, new_sessions: DataFrame) -> DataFrame:
     """The session ids that were ``added``, ``changed`` or ``removed``, with their extent on both sides."""
 
@@ -96,7 +115,7 @@ def session_changes(old_sessions: DataFrame, new_sessions: DataFrame) -> DataFra
         )
 
     compared = extents(old_sessions, "old").join(extents(new_sessions, "new"), "session_id", "full")
-    changed = compared.where("NOT (old_start <=> new_start AND old_end <=> new_end AND old_pageviews <=> new_pageviews)")
+    changed = compared.where("NOT (old_start, old_end, old_pageviews) <=> (new_start, new_end, new_pageviews)")
     change_type = "CASE WHEN old_start IS NULL THEN 'added' WHEN new_start IS NULL THEN 'removed' ELSE 'changed' END"
     return changed.selectExpr("session_id", f"{change_type} AS change_type", "* EXCEPT (session_id)")
 
@@ -104,7 +123,7 @@ def session_changes(old_sessions: DataFrame, new_sessions: DataFrame) -> DataFra
 def compare_with_native(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Count, per source, how generated sessions split, merge or equal the tracker's own."""
     spans = pageview_spans(pageviews.withColumnRenamed("session_id", "native_id"), rules, by=["native_id"])
-    overlaps = in_sessions(spans, pageviews, rules).select("session_source", "session_id", "native_id").distinct()
+    overlaps = with_session_id(spans, spans, rules).select("session_source", "session_id", "native_id").distinct()
 
     # A generated session is filed under a native id only if all of its pageviews carry that id.
     generated = overlaps.groupBy("session_source", "session_id").agg(

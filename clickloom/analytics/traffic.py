@@ -22,6 +22,7 @@ from clickloom.functions.time import (
 )
 from clickloom.operators.ordered import peak_overlap
 from clickloom.operators.relational import having, overall
+from clickloom.storage import materialize
 
 ACTIVITY_WINDOW_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 
@@ -62,6 +63,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .groupBy("day", "is_new", "days_as_latest")
         .agg(F.count("*").alias("users"))
     )
+    returns = materialize(returns, "returns")
     counts = (
         returns.selectExpr("*", "explode(sequence(0, days_as_latest - 1)) AS age")
         .groupBy(F.date_add("day", "age").alias("activity_date"))
@@ -70,7 +72,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
             F.expr("sum(IF(age = 0 AND is_new, users, 0)) AS new_users"),
         )
     )
-    calendar = active_days.selectExpr("explode(sequence(min(day), max(day))) AS activity_date")
+    calendar = returns.selectExpr("explode(sequence(min(day), max(day))) AS activity_date")
     return (
         calendar.join(counts, "activity_date", "left")
         .select("activity_date", *map(or_zero, [*ACTIVITY_WINDOW_DAYS, "new_users"]))
@@ -94,11 +96,11 @@ def weekly_retention(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataF
         .groupBy(*cohort, "week")
         .agg(F.count("*").alias("users"))
     )
+    activity = materialize(activity, "cohort-activity")
     # A cohort has one entry per week of the calendar at most.
     cohorts = activity.groupBy(*cohort).agg(F.expr("map_from_entries(collect_list(struct(week, users))) AS users"))
-    last_week = overall(having(events, "user_id"), week_start(F.max("event_time")))
     return (
-        cohorts.withColumn("last_week", last_week)
+        cohorts.withColumn("last_week", overall(activity, F.max("week")))
         .selectExpr("*", "posexplode(sequence(cohort_week, last_week, INTERVAL 7 DAYS)) AS (week_offset, week)")
         .selectExpr(
             *cohort, "week_offset", "users[cohort_week] AS cohort_users", "coalesce(users[week], 0) AS active_users"

@@ -19,7 +19,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MICROS_PER_SECOND = 1_000_000
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 # Slots count from the first day of the calendar, so their numbers are never negative.
 _FIRST_SLOT = datetime.min
 
@@ -65,7 +65,7 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 def epoch_micros(time: ColumnLike) -> Column:
     """Microseconds since 1970, reading the time as UTC."""
-    return micros_between(timestamp(_EPOCH), time)
+    return micros_between(timestamp(EPOCH), time)
 
 
 def epoch_seconds(time: ColumnLike) -> Column:

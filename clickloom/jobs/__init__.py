@@ -1,8 +1,6 @@
 """Ready-made jobs. Each takes a Spark session and a folder of exports, and returns its result as a DataFrame.
 
-Jobs that store tables also take ``output_dir``. Without it they write to a new folder under the session's
-``spark.checkpoint.dir``. Jobs use the sign-up funnel and the default session rules; for others, call the functions
-that they are made of.
+Jobs that store tables, or that depend on the funnel, the session rules or a date, also take :class:`Options`.
 """
 
 from __future__ import annotations
@@ -10,7 +8,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import (
     funnels,
@@ -24,6 +22,7 @@ from clickloom.jobs import (
     streaming,
     traffic,
 )
+from clickloom.jobs.options import DEFAULTS, Options
 
 _GROUPS = (staging, quality, sessions, funnels, marketing, traffic, journeys, identity, streaming, learning)
 
@@ -36,3 +35,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(group).items()
         if inspect.isfunction(job) and job.__module__ == group.__name__ and not name.startswith("_")
     }
+
+
+def run_job(name: str, spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Run a job by its name, with the options if it takes any."""
+    job = all_jobs()[name]
+    takes_options = "options" in inspect.signature(job).parameters
+    return job(spark, input_dir, options) if takes_options else job(spark, input_dir)

@@ -1,45 +1,44 @@
-"""Jobs that follow sessions and users through the sign-up funnel and the other configured funnels."""
+"""Jobs that follow sessions and users through the chosen funnel and the other configured funnels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.analytics import catalog, funnels
-from clickloom.plans.models import funnel_sessions
+from clickloom.jobs.inputs import counted_sessions
+from clickloom.jobs.options import DEFAULTS, Options
+from clickloom.operators.relational import having
+from clickloom.operators.sessionize import generate_sessions
+from clickloom.plans import models
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
 
-_SIGNUP_PROPERTIES = ("offer_code", "form_name", "invalid_fields")
 
-
-def funnel_event_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_event_sources(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find which sources send each funnel event, from the table that each of those events has."""
-    return catalog.event_sources(catalog.stack_event_tables(Exports(spark, input_dir)))
+    return catalog.event_sources(catalog.stack_event_tables(Exports(spark, input_dir), options.funnel))
 
 
-def funnel_events_stacked(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_events_stacked(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Stack the funnel events' own tables, whose properties differ, into one labelled table."""
-    stacked = catalog.stack_event_tables(Exports(spark, input_dir))
-    event = ("event_name", "event_id", "user_id", "session_id", "event_time", "event_source")
-    return stacked.select(*event, "funnel_position", "is_conversion_event", *_SIGNUP_PROPERTIES).distinct()
+    return catalog.stack_event_tables(Exports(spark, input_dir), options.funnel).distinct()
 
 
-def events_source_by_name(spark: SparkSession, input_dir: str) -> DataFrame:
+def events_source_by_name(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Look sources up by event name as the old events fact did, which repeats events, to explain its row counts."""
-    return catalog.join_sources_by_name(Exports(spark, input_dir).events(), funnel_event_sources(spark, input_dir))
+    sources = funnel_event_sources(spark, input_dir, options)
+    return catalog.join_sources_by_name(Exports(spark, input_dir).events(), sources)
 
 
-def funnel_position_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_position_values(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the positions that occur in each configured funnel, most frequent first, with their pivot columns."""
     exports = Exports(spark, input_dir)
-    return catalog.position_values(exports.events(), exports.funnel_steps())
+    return catalog.position_values(exports.events(), exports.funnel_steps(), options.funnel.prefix)
 
 
-def session_pivot_discovered(spark: SparkSession, input_dir: str, funnel_name: str = "signup") -> DataFrame:
+def session_pivot_discovered(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Pivot the events of the tracker's sessions into one count per funnel position found in the data."""
-    exports = Exports(spark, input_dir)
-    funnel = catalog.configured_funnel(exports.funnel_steps(), funnel_name)
-    return catalog.pivot_found_positions(exports.events(), funnel)
+    exports, prefix = Exports(spark, input_dir), options.funnel.prefix
+    return catalog.pivot_found_positions(exports.events(), exports.funnel_steps(), options.catalog_funnel, prefix)
 
 
 def funnel_catalog_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,30 +47,52 @@ def funnel_catalog_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.catalog_report(exports.events(), exports.funnel_steps())
 
 
-def funnel_drop_off(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far through the funnel sessions get, and where they stop."""
+def funnel_by_session(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Count each generated session's events by funnel position without storing anything, to try a funnel out."""
     exports = Exports(spark, input_dir)
-    return funnels.drop_off(funnel_sessions(exports.events(), exports.pageviews()))
+    sessions = generate_sessions(exports.pageviews(), options.rules)
+    events = models.events_fact(exports.events(), sessions, options.funnel, options.rules)
+    return models.funnel_by_session(having(events, "session_id"), options.funnel, ["session_id", "user_id"])
+
 
+def funnel_by_user(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Total the funnel steps and converting sessions of every user with a session, anonymous ones included."""
+    return models.funnel_by_user(counted_sessions(spark, input_dir, options), options.funnel)
+
+
+def funnel_drop_off(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Show how far through the funnel sessions get, and where they stop."""
+    return funnels.drop_off(counted_sessions(spark, input_dir, options), options.funnel)
 
-def funnel_ordered(spark: SparkSession, input_dir: str) -> DataFrame:
+
+def funnel_ordered(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find how far each user gets through the funnel in the right order within seven days, across sessions."""
-    return funnels.ordered_progress(Exports(spark, input_dir).events())
+    return funnels.ordered_progress(Exports(spark, input_dir).events(), options.funnel)
+
+
+def funnel_weekly_trend(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Follow the users who enter the funnel each week through its steps, to see when a step got better or worse."""
+    return funnels.weekly_trend(Exports(spark, input_dir).events(), options.funnel)
 
 
-def funnel_step_times(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_by_property(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Compare the offers, forms and other properties of funnel events by how many of their users go on to convert."""
+    stacked = catalog.stack_event_tables(Exports(spark, input_dir), options.funnel)
+    return funnels.conversion_by_property(stacked, catalog.property_columns(stacked))
+
+
+def funnel_step_times(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Measure how long users take from one funnel step to the next."""
-    return funnels.step_times(Exports(spark, input_dir).events())
+    return funnels.step_times(Exports(spark, input_dir).events(), options.funnel)
 
 
-def funnel_abandoners(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def funnel_abandoners(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the audience of identified users who began signing up but finished under none of their ids."""
     exports = Exports(spark, input_dir)
-    audience = funnels.abandoners(exports.events(), exports.users())
-    return Warehouse.open(spark, output_dir).store("funnel_abandoners", audience)
+    audience = funnels.abandoners(exports.events(), exports.users(), options.funnel)
+    return options.warehouse(spark).store("funnel_abandoners", audience)
 
 
-def sessions_to_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
+def sessions_to_conversion(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Tell in which session each user first converted, and how many sessions and pageviews that took."""
-    exports = Exports(spark, input_dir)
-    return funnels.sessions_to_conversion(funnel_sessions(exports.events(), exports.pageviews()))
+    return funnels.sessions_to_conversion(counted_sessions(spark, input_dir, options))

@@ -5,39 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.analytics import identity
-from clickloom.plans.models import funnel_sessions
+from clickloom.jobs.inputs import counted_sessions
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
 
 
-def events_stitched(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def events_stitched(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the events with the identified user that each one's cookie id was migrated to."""
     exports = Exports(spark, input_dir)
     stitched = identity.stitch_events(exports.events(), exports.migrations())
-    stored = Warehouse.open(spark, output_dir).store("events_stitched", stitched)
+    stored = options.warehouse(spark).store("events_stitched", stitched)
     return stored.select("event_id", "user_id", "stitched_user_id", "was_stitched", "identified_at")
 
 
-def identity_final_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def identity_final_ids(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the id at which each chain of migrations ends, coping with cycles."""
     id_map = identity.final_ids(Exports(spark, input_dir).migrations())
-    return Warehouse.open(spark, output_dir).store("identity_final_ids", id_map)
+    return options.warehouse(spark).store("identity_final_ids", id_map)
 
 
-def identity_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def identity_clusters(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the groups of ids that belong to one person through migrations or a shared identity."""
     exports = Exports(spark, input_dir)
     clusters = identity.identity_clusters(exports.users(), exports.migrations())
-    return Warehouse.open(spark, output_dir).store("identity_clusters", clusters)
+    return options.warehouse(spark).store("identity_clusters", clusters)
 
 
-def sessions_stitched(spark: SparkSession, input_dir: str) -> DataFrame:
+def sessions_stitched(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Generate sessions after resolving migrations, so that a visit isn't cut in two when its user signs up."""
     exports = Exports(spark, input_dir)
-    return identity.stitched_sessions(exports.pageviews(), identity.final_ids(exports.migrations()))
+    return identity.stitched_sessions(exports.pageviews(), identity.final_ids(exports.migrations()), options.rules)
 
 
-def identity_funnel_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def identity_funnel_rollup(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Roll the funnel up to the site's own accounts, since several tracker users may be one person."""
-    exports = Exports(spark, input_dir)
-    return identity.funnel_by_identity(exports.users(), funnel_sessions(exports.events(), exports.pageviews()))
+    sessions = counted_sessions(spark, input_dir, options)
+    return identity.funnel_by_identity(Exports(spark, input_dir).users(), sessions, options.funnel)

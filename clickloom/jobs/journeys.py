@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.analytics import journeys
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.sources import Exports
 
 
-def screen_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+def screen_flow(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Map how app users move from screen to screen, where they leave, and how long they stay."""
-    return journeys.screen_flow(Exports(spark, input_dir).pageviews())
+    return journeys.screen_flow(Exports(spark, input_dir).pageviews(), options.rules)
 
 
-def conversion_paths(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_paths(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the fifty most common sequences of actions that lead up to a first conversion."""
-    return journeys.conversion_paths(Exports(spark, input_dir).events())
+    return journeys.conversion_paths(Exports(spark, input_dir).events(), options.funnel)
 
 
-def conversion_lift_by_event(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_lift_by_event(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find which events go with a later conversion, as candidates for funnel steps."""
-    return journeys.conversion_lift(Exports(spark, input_dir).events())
+    return journeys.conversion_lift(Exports(spark, input_dir).events(), options.funnel)
 
 
-def event_conversion_odds(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_conversion_odds(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Estimate, for each action, the chance that a session goes on from it to a conversion."""
-    return journeys.conversion_odds(Exports(spark, input_dir).events())
+    return journeys.conversion_odds(Exports(spark, input_dir).events(), options.funnel)
 
 
 def frequent_event_sequences(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
@@ -11,47 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import DAY, timestamp
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.learning import classifier, gap_mixture, next_action, propensity, segments
 from clickloom.operators.relational import having
 from clickloom.sources import Exports
 from clickloom.storage import Warehouse, materialize
 
 MODEL_METRICS = "model_metrics"
-TRAINED_BEFORE = datetime(2024, 3, 1)
-RETURN_CUTOFF = datetime(2024, 3, 4)
 RETURN_HORIZON = 28 * DAY
 
 logger = logging.getLogger(__name__)
 
 
-def conversion_propensity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, trained_before: datetime = TRAINED_BEFORE
-) -> DataFrame:
+def conversion_propensity(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Learn from past sessions how likely one is to convert, and score each later session at its first pageview."""
-    exports, cutoff = Exports(spark, input_dir), timestamp(trained_before)
-    examples = materialize(propensity.session_examples(exports.events(), exports.pageviews()), "examples")
+    exports, cutoff = Exports(spark, input_dir), timestamp(options.trained_before)
+    examples = propensity.session_examples(exports.events(), exports.pageviews(), options.funnel, options.rules)
+    examples = materialize(examples, "examples")
     model = classifier.train(examples.where(F.col("session_end_time") < cutoff), propensity.SESSION_FEATURES)
     later = examples.where(F.col("session_start_time") >= cutoff)
-    scored = _store_classifier(Warehouse.open(spark, output_dir), "conversion_propensity", model, later)
+    scored = _store_classifier(options.warehouse(spark), "conversion_propensity", model, later)
     return scored.selectExpr("session_id", "outcome AS converted", "score")
 
 
-def return_propensity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: datetime = RETURN_CUTOFF
-) -> DataFrame:
+def return_propensity(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Predict who will be active in the four weeks after the cutoff, from who came back in the four weeks before."""
-    activity = materialize(propensity.daily_activity(Exports(spark, input_dir).events()), "activity")
+    cutoff = options.returns_from
+    activity = materialize(propensity.daily_activity(Exports(spark, input_dir).events(), options.funnel), "activity")
     past = materialize(propensity.user_examples(activity, cutoff - RETURN_HORIZON, RETURN_HORIZON), "examples")
     model = classifier.train(past, propensity.USER_FEATURES)
     present = propensity.user_examples(activity, cutoff, RETURN_HORIZON)
-    scored = _store_classifier(Warehouse.open(spark, output_dir), "return_propensity", model, present)
+    scored = _store_classifier(options.warehouse(spark), "return_propensity", model, present)
     return scored.selectExpr("user_id", "outcome AS returned", "score")
 
 
-def user_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_segments(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Cluster users into four segments by the mix of their actions, and store each segment's mean profile."""
     found = segments.segment_users(segments.action_profiles(Exports(spark, input_dir).events()))
-    Warehouse.open(spark, output_dir).store("segment_profiles", found.means)
+    options.warehouse(spark).store("segment_profiles", found.means)
     return found.members
 
 
@@ -60,11 +56,9 @@ def session_gap_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     return gap_mixture.fit_gap_mixtures(gap_mixture.log_gaps(Exports(spark, input_dir).pageviews()))
 
 
-def next_event_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, trained_before: datetime = TRAINED_BEFORE
-) -> DataFrame:
+def next_event_model(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Learn which action follows which within a session, and predict each later action from those before it."""
-    warehouse, is_past = Warehouse.open(spark, output_dir), F.col("event_time") < timestamp(trained_before)
+    warehouse, is_past = options.warehouse(spark), F.col("event_time") < timestamp(options.trained_before)
     actions = materialize(next_action.actions_in_context(Exports(spark, input_dir).events()), "actions")
     model = warehouse.table("next_event_rules").overwrite(next_action.train(actions.where(is_past)))
     predicted = next_action.predict(model.read(), having(actions.where(~is_past), "previous_name"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.analytics import marketing
-from clickloom.plans.models import funnel_sessions
+from clickloom.jobs.inputs import counted_sessions
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.sources import Exports
 
 
@@ -19,41 +20,40 @@ def referrer_hosts(spark: SparkSession, input_dir: str) -> DataFrame:
     return marketing.referrer_hosts(Exports(spark, input_dir).native_sessions())
 
 
-def top_landing_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_landing_pages(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Rank each country's ten biggest landing pages by the tracker's sessions, with their conversions."""
     exports = Exports(spark, input_dir)
-    return marketing.top_landing_pages(exports.native_sessions(), exports.events())
+    return marketing.top_landing_pages(exports.native_sessions(), exports.events(), options.funnel)
 
 
-def funnel_by_campaign(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_by_campaign(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Compare campaigns by the sessions they bring, and by how far those get through the funnel."""
-    exports = Exports(spark, input_dir)
-    sessions = funnel_sessions(exports.events(), exports.pageviews(), attributes=marketing.CAMPAIGN_TAGS)
-    return marketing.funnel_by_campaign(sessions)
+    sessions = counted_sessions(spark, input_dir, options, marketing.CAMPAIGN_TAGS)
+    return marketing.funnel_by_campaign(sessions, options.funnel)
 
 
-def conversion_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_by_segment(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Give session conversion for every combination of source, device type and country, with all subtotals."""
-    exports = Exports(spark, input_dir)
-    sessions = funnel_sessions(exports.events(), exports.pageviews(), attributes=marketing.SEGMENT_ATTRIBUTES)
+    sessions = counted_sessions(spark, input_dir, options, marketing.SEGMENT_ATTRIBUTES)
     return marketing.conversion_by_segment(sessions)
 
 
-def conversion_touches(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_touches(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Give each conversion the first, last and last tagged channel of its user's sessions within thirty days."""
-    return marketing.first_and_last_touch(*_conversions_and_touches(spark, input_dir))
+    return marketing.first_and_last_touch(*_conversions_and_touches(spark, input_dir, options))
 
 
-def conversion_credit(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_credit(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Share each conversion among the sessions that led to it, evenly and by recency, and total per channel."""
-    return marketing.channel_credit(*_conversions_and_touches(spark, input_dir))
+    return marketing.channel_credit(*_conversions_and_touches(spark, input_dir, options))
 
 
-def channel_removal_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_removal_effect(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Value each channel by the conversion that would be lost without it, from users' channel journeys."""
-    return marketing.removal_effects(*_conversions_and_touches(spark, input_dir))
+    return marketing.removal_effects(*_conversions_and_touches(spark, input_dir, options))
 
 
-def _conversions_and_touches(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _conversions_and_touches(spark: SparkSession, input_dir: str, options: Options) -> tuple[DataFrame, DataFrame]:
     exports = Exports(spark, input_dir)
-    return marketing.timed_conversions(exports.events()), marketing.channel_touches(exports.pageviews())
+    conversions = marketing.timed_conversions(exports.events(), options.funnel)
+    return conversions, marketing.channel_touches(exports.pageviews(), options.rules)

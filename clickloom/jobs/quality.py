@@ -2,63 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.analytics import quality
-from clickloom.config import SIGNUP_FUNNEL
-from clickloom.operators.checks import column_tests, require_passed
-from clickloom.operators.relational import stack
+from clickloom.jobs.options import DEFAULTS, Options
+from clickloom.operators.checks import require_passed
 from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, StagingSettings, StagingTables
 from clickloom.sources import Exports, schemas
-from clickloom.storage import Warehouse
-
-CHECKED_AT = datetime(2024, 4, 1, 12)
 
 
-def source_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_tests(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Run the declared not-null and uniqueness tests on the raw sources, and store each result."""
-    return Warehouse.open(spark, output_dir).store("source_tests", quality.source_tests(Exports(spark, input_dir)))
+    return options.warehouse(spark).store("source_tests", quality.source_tests(Exports(spark, input_dir)))
 
 
-def source_duplicate_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_duplicate_keys(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the keys that break a uniqueness test, telling redeliveries from conflicting rows."""
     repeated = quality.duplicate_keys(Exports(spark, input_dir))
-    return Warehouse.open(spark, output_dir).store("source_duplicate_keys", repeated)
+    return options.warehouse(spark).store("source_duplicate_keys", repeated)
 
 
-def source_freshness(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checked_at: datetime = CHECKED_AT
-) -> DataFrame:
+def source_freshness(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the age of each source's newest row, with a warning if it is over a day old."""
-    report = quality.source_freshness(Exports(spark, input_dir), checked_at)
-    return Warehouse.open(spark, output_dir).store("source_freshness", report)
-
-
-def model_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build both facts and test their keys as read back from storage. Raises ``CheckFailed`` if a test fails."""
-    warehouse = Warehouse.open(spark, output_dir)
-    staging = StagingTables(warehouse, StagingSettings(tables=(EVENTS_FACT, SESSIONS_FACT)))
-    staging.build(Exports(spark, input_dir))
-    tables = {name: staging.table(name) for name in staging.settings.tables}
-    results = stack(
-        column_tests(table.read(), table.layout.unique_key, unique=True).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
-    report = warehouse.store("model_tests", results)
+    report = quality.source_freshness(Exports(spark, input_dir), options.checked_at)
+    return options.warehouse(spark).store("source_freshness", report)
+
+
+def model_tests(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Build both facts and test their keys as read back from storage, raising an error if a test fails."""
+    settings = StagingSettings(funnel=options.funnel, rules=options.rules, tables=(EVENTS_FACT, SESSIONS_FACT))
+    tables = StagingTables(options.warehouse(spark), settings).build(Exports(spark, input_dir))
+    report = tables.warehouse.store("model_tests", tables.key_tests())
     require_passed(report)
     return report
 
 
-def source_reconciliation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_reconciliation(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Compare the pageview and per-event tables with the table of all events, and store the ids that disagree."""
     exports = Exports(spark, input_dir)
-    names = [schemas.PAGEVIEWS.name, *SIGNUP_FUNNEL.event_names]
+    names = [schemas.PAGEVIEWS.name, *options.funnel.event_names]
     tables = {name: exports.read(schemas.event_table(name)) for name in names}
     found = quality.discrepancies(exports.events(), tables)
-    return quality.reconciliation(Warehouse.open(spark, output_dir).store("source_discrepancies", found), tables)
+    return quality.reconciliation(options.warehouse(spark).store("source_discrepancies", found), tables)
 
 
 def source_orphans(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,60 +2,69 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.analytics import sessions
-from clickloom.jobs.staging import FIRST_LOAD
+from clickloom.jobs.options import DEFAULTS, Options
+from clickloom.operators.native import complete_native_sessions
 from clickloom.operators.sessionize import generate_sessions, sessionize
+from clickloom.plans.models import SESSION_COLUMNS
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
 
 SWEPT_GAP_MINUTES = (1, 5, 10, 15, 30, 60, 120)
 
 
-def pageviews_sessionized(spark: SparkSession, input_dir: str) -> DataFrame:
+def pageviews_sessionized(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Give each pageview its gap, its start flag, its generated session and the facts about that session's end."""
-    return sessionize(Exports(spark, input_dir).pageviews()).drop("session_source")
+    return sessionize(Exports(spark, input_dir).pageviews(), options.rules).drop("session_source")
 
 
-def events_look_forward(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Attribute events to sessions up to the look-forward time, so that actions after the last pageview count."""
+def sessions_generated(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the sessions that inactivity cuts the pageviews into, with their number, extent and first pageview."""
+    return generate_sessions(Exports(spark, input_dir).pageviews(), options.rules)
+
+
+def sessions_native(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the tracker's own sessions that have a pageview, with their number, end and look-forward time."""
     exports = Exports(spark, input_dir)
-    events = sessions.events_up_to_look_forward(exports.events(), generate_sessions(exports.pageviews()))
+    completed = complete_native_sessions(exports.native_sessions(), exports.pageviews(), options.rules)
+    return completed.select(*SESSION_COLUMNS, "session_source")
+
+
+def events_look_forward(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Attribute events to sessions up to the look-forward time, so that actions after the last pageview count."""
+    generated = sessions_generated(spark, input_dir, options)
+    events = sessions.events_up_to_look_forward(Exports(spark, input_dir).events(), generated, options.rules)
     return events.select("event_id", "user_id", "event_name", "event_time", "session_id", "after_last_pageview")
 
 
-def events_latest_session(spark: SparkSession, input_dir: str) -> DataFrame:
+def events_latest_session(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Attach each event to its user's latest session on any source, so that back-end events find one too."""
-    exports = Exports(spark, input_dir)
-    return sessions.events_with_latest_session(exports.events(), generate_sessions(exports.pageviews()))
+    generated = sessions_generated(spark, input_dir, options)
+    return sessions.events_with_latest_session(Exports(spark, input_dir).events(), generated)
 
 
-def attribution_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def attribution_coverage(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Explain, per source, why events and conversions fall outside the generated sessions."""
-    exports = Exports(spark, input_dir)
-    return sessions.attribution_coverage(exports.events(), generate_sessions(exports.pageviews()))
+    generated = sessions_generated(spark, input_dir, options)
+    return sessions.attribution_coverage(Exports(spark, input_dir).events(), generated, options.funnel, options.rules)
 
 
-def sessions_legacy_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+def sessions_legacy_rules(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Reproduce the old warehouse's session numbers and ids, and show where those ids collide."""
-    return sessions.legacy_sessions(Exports(spark, input_dir).pageviews())
+    return sessions.legacy_sessions(Exports(spark, input_dir).pageviews(), options.rules)
 
 
-def session_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def session_changes(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the sessions that the rows after the first load add, change or remove, for downstream copies."""
-    exports = Exports(spark, input_dir)
-    old, new = generate_sessions(exports.as_of(first_load).pageviews()), generate_sessions(exports.pageviews())
-    return Warehouse.open(spark, output_dir).store("session_changes", sessions.session_changes(old, new))
+    pageviews = Exports(spark, input_dir).pageviews()
+    old, new = sessions.sessions_before_and_after(pageviews, options.first_load, options.rules)
+    return options.warehouse(spark).store("session_changes", sessions.session_changes(old, new))
 
 
-def sessions_native_vs_generated(spark: SparkSession, input_dir: str) -> DataFrame:
+def sessions_native_vs_generated(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Measure how generated sessions split and merge the tracker's own, to choose between the two."""
-    return sessions.compare_with_native(Exports(spark, input_dir).pageviews())
+    return sessions.compare_with_native(Exports(spark, input_dir).pageviews(), options.rules)
 
 
 def session_gap_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,6 +72,6 @@ def session_gap_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return sessions.gap_sweep(Exports(spark, input_dir).pageviews(), SWEPT_GAP_MINUTES)
 
 
-def cross_source_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+def cross_source_visits(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Merge each user's overlapping web and app sessions into single visits."""
-    return sessions.cross_source_visits(generate_sessions(Exports(spark, input_dir).pageviews()))
+    return sessions.cross_source_visits(sessions_generated(spark, input_dir, options))

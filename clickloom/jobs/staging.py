@@ -2,148 +2,143 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.config import SIGNUP_FUNNEL, SessionMode
+from clickloom.config import SessionMode
 from clickloom.functions.time import DAY, calendar_date
-from clickloom.plans import loading, models
-from clickloom.plans.incremental import refresh_sizes
+from clickloom.jobs.options import DEFAULTS, Options
+from clickloom.plans import incremental, loading, models
+from clickloom.plans.incremental import RefreshBy
 from clickloom.plans.runs import StagingRuns, run_staging
 from clickloom.plans.staging import ALL_TABLES, EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse, scratch_folder
 
-# The refresh jobs first store what had been loaded before this time, and then take in the rest.
-FIRST_LOAD = datetime(2024, 3, 25)
 LATENESS_HOURS = (0, 1, 24, 72, 168)
 
 _FACTS = (EVENTS_FACT, SESSIONS_FACT)
 _SESSION_TIMES = ("session_start_time", "session_end_time")
-_USER_TOTALS = ("user_id", "identity", *SIGNUP_FUNNEL.columns, "registration_cnt")
 
 
-def staging_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def staging_run(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Build all three tables from the first load, refresh them with the rest, and report what they hold."""
-    output_dir = output_dir or scratch_folder(spark, "warehouse")
-    return run_staging(spark, input_dir, output_dir, load_times=[first_load, None]).summary()
+    return _run_twice(spark, input_dir, options, RefreshBy.EVENT_TIME).summary()
+
+
+def staging_run_by_arrival(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Build all three tables, then refresh every user with a newly loaded row, so that no late row is missed."""
+    return _run_twice(spark, input_dir, options, RefreshBy.ARRIVAL).summary()
+
+
+def refresh_drift(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Count the rows in which the refreshed tables differ from a full build, to tell when one is due."""
+    return _run_twice(spark, input_dir, options, RefreshBy.EVENT_TIME).drift(Exports(spark, input_dir))
 
 
-def events_fact_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def events_fact_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store every event with its generated session, funnel position and conversion flag."""
-    return _build(spark, input_dir, output_dir, StagingSettings(tables=(EVENTS_FACT,)))
+    return _build(spark, input_dir, options, SessionMode.GENERATED, EVENTS_FACT)
 
 
-def sessions_fact_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sessions_fact_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the generated sessions with their funnel counts and the attributes of their first pageview."""
-    return _build(spark, input_dir, output_dir, StagingSettings(tables=_FACTS))
+    return _build(spark, input_dir, options, SessionMode.GENERATED, *_FACTS)
 
 
-def users_dim_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def users_dim_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the identified users with the funnel totals of their generated sessions."""
-    return _build(spark, input_dir, output_dir, StagingSettings(tables=ALL_TABLES))
+    return _build(spark, input_dir, options, SessionMode.GENERATED, *ALL_TABLES)
 
 
-def events_fact_native_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def events_fact_native_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store every event with the tracker's session, its funnel position and its conversion flag."""
-    return _build(spark, input_dir, output_dir, StagingSettings(SessionMode.NATIVE, tables=(EVENTS_FACT,)))
+    return _build(spark, input_dir, options, SessionMode.NATIVE, EVENTS_FACT)
 
 
-def sessions_fact_native_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sessions_fact_native_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the tracker's sessions with their end, look-forward, sequence number and funnel counts."""
-    return _build(spark, input_dir, output_dir, StagingSettings(SessionMode.NATIVE, tables=_FACTS))
+    return _build(spark, input_dir, options, SessionMode.NATIVE, *_FACTS)
 
 
-def users_dim_native_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def users_dim_native_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the identified users with the funnel totals of the tracker's sessions."""
-    return _build(spark, input_dir, output_dir, StagingSettings(SessionMode.NATIVE, tables=ALL_TABLES))
+    return _build(spark, input_dir, options, SessionMode.NATIVE, *ALL_TABLES)
 
 
-def events_fact_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def events_fact_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the events fact from the first load, then rebuild the users who were active after its latest event."""
-    return _refresh(spark, input_dir, output_dir, StagingSettings(tables=(EVENTS_FACT,)), first_load)
+    return _refresh(spark, input_dir, options, SessionMode.GENERATED, EVENTS_FACT)
 
 
-def sessions_fact_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def sessions_fact_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the sessions fact from the first load, then rebuild the users who were active after its latest start."""
-    sessions = _refresh(spark, input_dir, output_dir, StagingSettings(tables=(SESSIONS_FACT,)), first_load)
-    return sessions.select("session_id", "user_id", *_SESSION_TIMES, *SIGNUP_FUNNEL.columns, "conversion")
+    sessions = _refresh(spark, input_dir, options, SessionMode.GENERATED, SESSIONS_FACT)
+    return sessions.select("session_id", "user_id", *_SESSION_TIMES, *options.funnel.columns, "conversion")
 
 
-def users_dim_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def users_dim_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the users dimension from the first load, then recount the active users and leave all others alone."""
-    settings = StagingSettings(tables=(EVENTS_FACT, USERS_DIM))
-    return _refresh(spark, input_dir, output_dir, settings, first_load).select(*_USER_TOTALS)
+    users = _refresh(spark, input_dir, options, SessionMode.GENERATED, EVENTS_FACT, USERS_DIM)
+    return users.select("user_id", "identity", *options.funnel.columns, "registration_cnt")
 
 
-def events_fact_native_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def events_fact_native_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the first load's events in the tracker's sessions, then upsert all events of the active users."""
-    settings = StagingSettings(SessionMode.NATIVE, tables=(EVENTS_FACT,))
-    return _refresh(spark, input_dir, output_dir, settings, first_load)
+    return _refresh(spark, input_dir, options, SessionMode.NATIVE, EVENTS_FACT)
 
 
-def sessions_fact_native_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def sessions_fact_native_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the tracker's sessions from the first load, then rebuild the users active after its latest start."""
-    settings = StagingSettings(SessionMode.NATIVE, tables=(SESSIONS_FACT,))
-    sessions = _refresh(spark, input_dir, output_dir, settings, first_load)
+    sessions = _refresh(spark, input_dir, options, SessionMode.NATIVE, SESSIONS_FACT)
     return sessions.select("session_id", "user_id", "session_index", *_SESSION_TIMES, "conversion_cnt", "conversion")
 
 
-def users_dim_native_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: datetime = FIRST_LOAD
-) -> DataFrame:
+def users_dim_native_refresh(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the users dimension from the tracker's sessions in the first load, then recount the active users."""
-    settings = StagingSettings(SessionMode.NATIVE, tables=(EVENTS_FACT, USERS_DIM))
-    return _refresh(spark, input_dir, output_dir, settings, first_load).select(*_USER_TOTALS)
+    users = _refresh(spark, input_dir, options, SessionMode.NATIVE, EVENTS_FACT, USERS_DIM)
+    return users.select("user_id", "identity", *options.funnel.columns, "registration_cnt")
 
 
 def daily_refresh_history(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    first_load: datetime = FIRST_LOAD,
-    nights: int = 8,
+    spark: SparkSession, input_dir: str, options: Options = DEFAULTS, nights: int = 8
 ) -> DataFrame:
     """Build both facts, refresh them night after night, and return each night's line of the run log."""
-    tables = StagingTables(Warehouse.open(spark, output_dir), StagingSettings(tables=_FACTS))
-    runs = StagingRuns(Exports(spark, input_dir), tables)
-    log = runs.catch_up(first_load + night * DAY for night in range(nights + 1)).log()
+    runs = StagingRuns(Exports(spark, input_dir), _tables(spark, options, SessionMode.GENERATED, _FACTS))
+    log = runs.catch_up(options.first_load + night * DAY for night in range(nights + 1)).log()
     run_date = calendar_date("synced_before").alias("run_date")
     return log.where("NOT is_full").select(run_date, "watermark", "active_users", "events_stored", "sessions_stored")
 
 
-def active_users_with_lateness(spark: SparkSession, input_dir: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
+def active_users(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the users whom the refresh after the first load would rebuild, with the size of each one's history."""
+    exports = Exports(spark, input_dir)
+    watermark = incremental.high_water_mark(exports.as_of(options.first_load).events(), "event_time")
+    return incremental.active_histories(exports.events(), watermark)
+
+
+def active_users_with_lateness(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Size the refresh after the first load for several lateness allowances, to weigh its work against its misses."""
-    return refresh_sizes(Exports(spark, input_dir).events(), first_load, LATENESS_HOURS)
+    return incremental.refresh_sizes(Exports(spark, input_dir).events(), options.first_load, LATENESS_HOURS)
 
 
-def source_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_load(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the five sources under business names, without repeats, setting aside rows that no job can place."""
-    return loading.load_sources(Exports(spark, input_dir), Warehouse.open(spark, output_dir))
+    return loading.load_sources(Exports(spark, input_dir), options.warehouse(spark))
 
 
 def pageviews_native(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each pageview once, under business names and in the tracker's own session."""
+    """List each pageview once, under business names and in the tracker's own session."""
     return models.native_pageviews(Exports(spark, input_dir).pageviews())
 
 
-def events_compaction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def identified_users(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the tracker's users who have an account, under business names."""
+    return models.identified_users(Exports(spark, input_dir).users()).select(*models.USER_COLUMNS)
+
+
+def events_compaction(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the events as daily loads, compact them into few sorted files, and total the result by date."""
-    warehouse = Warehouse.open(spark, output_dir)
+    warehouse = options.warehouse(spark)
     loading.store_daily_loads(Exports(spark, input_dir).events(), warehouse, "events")
     events = loading.compact_table(warehouse, "events").read()
     return events.groupBy(calendar_date("event_time").alias("event_date")).agg(
@@ -154,16 +149,31 @@ def events_compaction(spark: SparkSession, input_dir: str, output_dir: str | Non
     )
 
 
-def _build(spark: SparkSession, input_dir: str, output_dir: str | None, settings: StagingSettings) -> DataFrame:
-    """Store the chosen tables from all rows, and read the last of them back."""
-    tables = StagingTables(Warehouse.open(spark, output_dir), settings)
-    return tables.build(Exports(spark, input_dir)).read(settings.tables[-1])
+def _run_twice(spark: SparkSession, input_dir: str, options: Options, refresh_by: RefreshBy) -> StagingTables:
+    return run_staging(
+        spark,
+        input_dir,
+        options.warehouse(spark).folder,
+        environment=options.environment,
+        funnel=options.funnel,
+        rules=options.rules,
+        refresh_by=refresh_by,
+        load_times=[options.first_load, None],
+    )
 
 
-def _refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None, settings: StagingSettings, first_load: datetime
-) -> DataFrame:
-    """Store the chosen tables from the first load, refresh them with all rows, and read the last of them back."""
-    tables = StagingTables(Warehouse.open(spark, output_dir), settings)
-    StagingRuns(Exports(spark, input_dir), tables).catch_up([first_load, None])
-    return tables.read(settings.tables[-1])
+def _tables(spark: SparkSession, options: Options, mode: SessionMode, names: tuple[str, ...]) -> StagingTables:
+    return StagingTables(options.warehouse(spark), StagingSettings(mode, options.funnel, options.rules, names))
+
+
+def _build(spark: SparkSession, input_dir: str, options: Options, mode: SessionMode, *names: str) -> DataFrame:
+    """Store the named tables from all rows, and read the last of them back."""
+    tables = _tables(spark, options, mode, names)
+    return tables.build(Exports(spark, input_dir).validate(tables.settings.sources)).read(names[-1])
+
+
+def _refresh(spark: SparkSession, input_dir: str, options: Options, mode: SessionMode, *names: str) -> DataFrame:
+    """Store the named tables from the first load, refresh them with all rows, and read the last of them back."""
+    tables = _tables(spark, options, mode, names)
+    StagingRuns(Exports(spark, input_dir), tables).catch_up([options.first_load, None])
+    return tables.read(names[-1])

@@ -1,70 +1,73 @@
-"""Jobs that replay the exports through a streaming consumer and return the table that it keeps."""
+"""Jobs that feed all exported rows to a streaming consumer and return the table that it keeps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.config import SIGNUP_FUNNEL
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
 from clickloom.streaming import events, sessions
+from clickloom.streaming.backfill import backfill
+from clickloom.streaming.consumer import Consumer
 from clickloom.streaming.identity import IdentityMap
-from clickloom.streaming.replay import replay
 
 
-def stream_event_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_event_ingest(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Append streamed events to a labelled table exactly once, setting aside those without a user or a time."""
-    return replay(Exports(spark, input_dir), events.EventIngest(Warehouse.open(spark, output_dir)))
+    return _consume(events.EventIngest, spark, input_dir, options)
 
 
-def stream_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sessions(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep a table of sessions current from the pageview stream, dropping no pageview as late."""
-    return replay(Exports(spark, input_dir), sessions.CurrentSessions(Warehouse.open(spark, output_dir)))
+    return _consume(sessions.CurrentSessions, spark, input_dir, options)
 
 
-def stream_closed_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_closed_sessions(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish each session once, when it can no longer change, setting aside pageviews over a day late."""
-    return replay(Exports(spark, input_dir), sessions.ClosedSessions(Warehouse.open(spark, output_dir)))
+    return _consume(sessions.ClosedSessions, spark, input_dir, options)
 
 
-def stream_live_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_sessions(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish provisional sessions four hours after they end, from the pageviews that arrive within two hours."""
-    return replay(Exports(spark, input_dir), sessions.LiveSessions(Warehouse.open(spark, output_dir)))
+    return _consume(sessions.LiveSessions, spark, input_dir, options)
 
 
-def stream_sessions_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sessions_fact(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Refresh continuously: keep the sessions and their funnel counts equal to a full build as rows stream in."""
-    fact = replay(Exports(spark, input_dir), sessions.SessionsFactRefresh(Warehouse.open(spark, output_dir)))
+    fact = _consume(sessions.SessionsFactRefresh, spark, input_dir, options)
     session = ("session_id", "user_id", "session_start_time", "session_end_time")
-    return fact.select(*session, *SIGNUP_FUNNEL.columns, "conversion")
+    return fact.select(*session, *options.funnel.columns, "conversion")
 
 
-def stream_event_pageviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_event_pageviews(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Match streamed funnel events to the pageview before them, for live reports by landing page and screen."""
-    return replay(Exports(spark, input_dir), sessions.EventPageviews(Warehouse.open(spark, output_dir)))
+    return _consume(sessions.EventPageviews, spark, input_dir, options)
 
 
-def stream_funnel_hourly(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_funnel_hourly(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep hourly counts for every position of every configured funnel current from the event stream."""
-    exports = Exports(spark, input_dir)
-    return replay(exports, events.FunnelHourly(Warehouse.open(spark, output_dir), steps=exports.funnel_steps()))
+    return _consume(events.FunnelHourly, spark, input_dir, options)
 
 
-def stream_funnel_progress(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_funnel_progress(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep each user's funnel progress current from the event stream."""
-    return replay(Exports(spark, input_dir), events.FunnelProgress(Warehouse.open(spark, output_dir)))
+    return _consume(events.FunnelProgress, spark, input_dir, options)
 
 
-def stream_abandonment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_abandonment(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Raise an alert when a sign-up isn't completed within a day, and withdraw it if the completion comes late."""
-    return replay(Exports(spark, input_dir), events.AbandonmentAlerts(Warehouse.open(spark, output_dir)))
+    return _consume(events.AbandonmentAlerts, spark, input_dir, options)
 
 
-def stream_active_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_active_users(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Count the users who were active in the last thirty minutes, every ten minutes and per source."""
-    return replay(Exports(spark, input_dir), events.ActiveUsers(Warehouse.open(spark, output_dir)))
+    return _consume(events.ActiveUsers, spark, input_dir, options)
 
 
-def stream_identity_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_identity_map(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Upsert streamed identify calls into a table from each old id to its current target."""
-    return replay(Exports(spark, input_dir), IdentityMap(Warehouse.open(spark, output_dir)))
+    return _consume(IdentityMap, spark, input_dir, options)
+
+
+def _consume(kind: type[Consumer], spark: SparkSession, input_dir: str, options: Options) -> DataFrame:
+    return backfill(kind(Exports(spark, input_dir), options.warehouse(spark), options.funnel, options.rules))

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.analytics import approximate, traffic
+from clickloom.jobs.inputs import counted_sessions
+from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.operators.relational import stack
 from clickloom.operators.sessionize import generate_sessions
-from clickloom.plans.models import funnel_sessions
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
 
 
-def daily_traffic(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_traffic(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The daily dashboard: sessions, users, pageviews, bounces, duration and converting sessions per source."""
-    exports = Exports(spark, input_dir)
-    return traffic.daily_traffic(funnel_sessions(exports.events(), exports.pageviews()))
+    return traffic.daily_traffic(counted_sessions(spark, input_dir, options))
 
 
 def rolling_active_users(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,25 +23,25 @@ def rolling_active_users(spark: SparkSession, input_dir: str) -> DataFrame:
     return traffic.rolling_active_users(Exports(spark, input_dir).events())
 
 
-def weekly_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Follow weekly cohorts of users, separately for those who converted in their first week."""
-    return traffic.weekly_retention(Exports(spark, input_dir).events())
+    return traffic.weekly_retention(Exports(spark, input_dir).events(), options.funnel)
 
 
-def concurrent_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+def concurrent_sessions(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find the peak number of sessions that are open at once in every hour."""
-    return traffic.concurrent_sessions(generate_sessions(Exports(spark, input_dir).pageviews()))
+    return traffic.concurrent_sessions(generate_sessions(Exports(spark, input_dir).pageviews(), options.rules))
 
 
-def approx_active_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_users(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store a small sketch of each day's users, and estimate users per day, week and month from those alone."""
     sketches = approximate.daily_user_sketches(Exports(spark, input_dir).events())
-    return approximate.active_user_estimates(Warehouse.open(spark, output_dir).store("daily_user_sketches", sketches))
+    return approximate.active_user_estimates(options.warehouse(spark).store("daily_user_sketches", sketches))
 
 
-def approx_session_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Estimate percentiles of session duration and depth for each source."""
-    return approximate.session_quantiles(generate_sessions(Exports(spark, input_dir).pageviews()))
+    return approximate.session_quantiles(generate_sessions(Exports(spark, input_dir).pageviews(), options.rules))
 
 
 def approx_heavy_hitters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,9 +54,9 @@ def approx_audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     return approximate.audience_overlaps(Exports(spark, input_dir).native_sessions())
 
 
-def user_sample(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_sample(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store all events and pageviews of a repeatable tenth of the users, and count them per user."""
-    exports, warehouse = Exports(spark, input_dir), Warehouse.open(spark, output_dir)
+    exports, warehouse = Exports(spark, input_dir), options.warehouse(spark)
     events = warehouse.store("sampled_events", approximate.of_sampled_users(exports.events()).distinct())
     pageviews = warehouse.store("sampled_pageviews", approximate.of_sampled_users(exports.pageviews()).distinct())
     counts = F.count("event_id").alias("event_count"), F.count("pageview_id").alias("pageview_count")

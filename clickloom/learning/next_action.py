@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.analytics.journeys import EVENT_ORDER, JOURNEY, journey_actions
-from clickloom.operators.ordered import Ordering, with_previous
+from clickloom.operators.ordered import Ordering, with_lags
 from clickloom.operators.relational import having, lookup, overall, stack
 from clickloom.storage import materialize
 
@@ -18,12 +18,9 @@ _MIN_Z_SCORE = 3
 
 def actions_in_context(events: DataFrame) -> DataFrame:
     """Each action with the names of the two before it in its journey, null where there are fewer."""
-    ordering = Ordering.in_time(JOURNEY, *EVENT_ORDER)
-    one_back = with_previous(journey_actions(events), ordering, "event_name")
-    one_back = materialize(one_back.selectExpr("* EXCEPT (previous)", "previous.event_name AS previous_name"), "actions")
-    return with_previous(one_back, ordering, "previous_name").selectExpr(
-        *EVENT_ORDER, "event_name", "previous_name", "previous.previous_name AS second_previous_name"
-    )
+    earlier = {name: ("event_name", back) for back, name in enumerate(CONTEXT, start=1)}
+    actions = with_lags(journey_actions(events).distinct(), Ordering.in_time(JOURNEY, *EVENT_ORDER), earlier)
+    return actions.select(*EVENT_ORDER, "event_name", *CONTEXT)
 
 
 def train(actions: DataFrame) -> DataFrame:

@@ -1,23 +1,23 @@
 """Cluster users by the mix of their actions, with k-means on sparse profiles.
 
-Profiles stay as one row per user and action, and each step is a join and two aggregations. Neither the number of
-users nor the number of different action names is therefore limited by the memory of one machine.
+Profiles stay as one row per user and action name, so a shared account is no larger than the list of names. Each step
+is one query that stores the new means as a table; only a few numbers per segment reach the application.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import is_action
 from clickloom.operators.relational import having, lookup, top
 from clickloom.storage import materialize
 
 _MAX_STEPS = 100
-# Distances that differ by less than this are equal, so that ties don't move users back and forth.
-_TIE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -49,46 +49,81 @@ def segment_users(profiles: DataFrame, segments: int = 4, tolerance: float = 0.0
     No step increases the summed squared distance, so the result is never worse than that first grouping.
     """
     profiles = materialize(profiles, "profiles")
-    members = materialize(_by_favourite_action(profiles, segments), "segments")
-    sizes = dict(members.groupBy("segment").count().collect())
+    grouped = lookup(profiles, materialize(_by_favourite_action(profiles, segments), "segments"), ["user_id"])
+    means = _Means.of(grouped.withColumn("moved", F.lit(False)), segments)
     for _ in range(_MAX_STEPS):
-        means = materialize(_mean_profiles(profiles, members, sizes or {0: 1}), "means")
-        measured = materialize(_distances(profiles, means).join(members, "user_id"), "segments")
-        distance = F.expr("distances[segment]")
-        nearest = F.expr("array_min(transform(map_entries(distances), entry -> struct(entry.value, entry.key)))")
-        moves = nearest["value"] < distance - _TIE
-        moved = measured.select("user_id", F.when(moves, nearest["key"]).otherwise(F.col("segment")).alias("segment"), moves.alias("moves"))
-        tally = moved.groupBy("segment").agg(F.count("*").alias("users"), F.count_if("moves").alias("moves")).collect()
-        if sum(row.moves for row in tally) <= tolerance * sum(sizes.values()):
-            break
-        members, sizes = moved.drop("moves"), {row.segment: row.users for row in tally}
-    long_means = means.unpivot("event_name", None, "segment", "mean_share").where("mean_share > 0")
-    return Segmentation(
-        measured.select("user_id", "action_count", "segment", F.greatest(distance, F.lit(0.0)).alias("squared_distance")),
-        long_means.selectExpr("int(segment) AS segment", "event_name", "mean_share"),
-    )
+        measured = means.measure(grouped)
+        regrouped = measured.withColumns({"moved": F.col("nearest") != F.col("segment"), "segment": F.col("nearest")})
+        next_means = _Means.of(regrouped, segments)
+        if next_means.moved_share <= tolerance:
+            distance = F.greatest(F.col("distances")[F.col("segment")], F.lit(0.0)).alias("squared_distance")
+            members = measured.select("user_id", "action_count", "segment", distance).distinct()
+            return Segmentation(members, means.as_rows())
+        grouped = means.measure(profiles).select(*profiles.columns, F.col("nearest").alias("segment"))
+        means = next_means
+    raise RuntimeError(f"the segments didn't settle within {_MAX_STEPS} steps")
 
 
 def _by_favourite_action(profiles: DataFrame, segments: int) -> DataFrame:
     """The most common favourite actions each get a segment, and all other users share segment 0."""
     favourites = profiles.groupBy("user_id").agg(F.expr("min_by(event_name, struct(-share, event_name)) AS favourite"))
-    common = top(favourites.groupBy("favourite").count(), [F.desc("count"), F.asc("favourite")], segments - 1, "segment")
-    return lookup(favourites, common, ["favourite"], "left").selectExpr("user_id", "coalesce(segment, 0) AS segment")
-
-
-def _mean_profiles(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """One row per action, with its mean share in one column per segment, named by the segment's number."""
-    means = [F.expr(f"sum(IF(segment = {segment}, share, 0)) / {size} AS `{segment}`") for segment, size in sizes.items()]
-    return lookup(profiles, members, ["user_id"]).groupBy("event_name").agg(*means)
-
-
-def _distances(profiles: DataFrame, means: DataFrame) -> DataFrame:
-    """For each user, a map from segment to squared distance. Actions that the user lacks enter through its norm."""
-    segments = means.columns[1:]
-    norms = means.selectExpr(*(f"coalesce(sum(`{segment}` * `{segment}`), 0D)" for segment in segments)).first()
-    distances = [
-        F.struct(F.lit(int(segment)), F.expr(f"sum(share * (share - 2 * `{segment}`))") + norm)
-        for segment, norm in zip(segments, norms, strict=True)
-    ]
-    users = lookup(profiles, means, ["event_name"]).groupBy("user_id", "action_count")
-    return users.agg(F.map_from_entries(F.array(*distances)).alias("distances"))
+    fans = favourites.groupBy("favourite").count()
+    common = top(fans, [F.desc("count"), F.asc("favourite")], segments - 1, "segment")
+    return lookup(favourites, common, ["favourite"], "left").select("user_id", or_zero("segment"))
+
+
+@dataclass(frozen=True)
+class _Means:
+    """The mean profiles of one grouping.
+
+    Attributes:
+        sums: For each ``event_name``, an array with the summed shares of each segment.
+        sizes: The users in each segment.
+        norms: The squared length of each segment's sum.
+        moved_share: The share of all users who changed their segment to make this grouping.
+    """
+
+    sums: DataFrame
+    sizes: list[int]
+    norms: list[float]
+    moved_share: float
+
+    @classmethod
+    def of(cls, grouped: DataFrame, segments: int) -> _Means:
+        def share_if(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("share")).otherwise(0.0))
+
+        per_segment = F.array(*(share_if(F.col("segment") == segment) for segment in range(segments)))
+        sums = grouped.groupBy("event_name").agg(per_segment.alias("sums"), share_if(F.col("moved")).alias("moved"))
+        sums = materialize(sums, "segment-sums")
+
+        # A user's shares add up to 1, so adding up over all actions counts users.
+        entries = [F.col("sums")[segment] for segment in range(segments)]
+        totals = sums.agg(F.sum("moved"), *map(F.sum, entries), *(F.sum(entry * entry) for entry in entries)).first()
+        moved, *totals = (total or 0.0 for total in totals)
+        sizes = [round(size) for size in totals[:segments]]
+        return cls(sums.drop("moved"), sizes, totals[segments:], round(moved) / max(sum(sizes), 1))
+
+    def measure(self, profiles: DataFrame) -> DataFrame:
+        """Add each user's squared ``distances`` to all means and the ``nearest`` segment, on all of the user's rows."""
+        # Summing in a fixed order gives the same distances, and so the same winner of a tie, every time.
+        user = Window.partitionBy("user_id").orderBy("event_name")
+        user = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        def distance(segment: int) -> Column:
+            share, size = F.col("share"), self.sizes[segment]
+            if not size:
+                return F.lit(math.inf)
+            # The actions that a user never takes enter through the norm of the mean.
+            mean = F.col("sums")[segment] / size
+            return F.sum(share * (share - 2 * mean)).over(user) + self.norms[segment] / size**2
+
+        distances = F.array(*map(distance, range(len(self.sizes))))
+        nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+        measured = lookup(profiles, self.sums, ["event_name"]).withColumn("distances", distances)
+        return measured.withColumn("nearest", nearest).drop("sums")
+
+    def as_rows(self) -> DataFrame:
+        entries = self.sums.select("event_name", F.posexplode("sums").alias("segment", "total")).where("total > 0")
+        mean_share = F.col("total") / F.lit(self.sizes)[F.col("segment")]
+        return entries.select("segment", "event_name", mean_share.alias("mean_share"))

@@ -1,48 +1,47 @@
-"""Find the session or the pageview that each event belongs to."""
+"""Find the session or the pageview that each event belongs to.
+
+A range join by user compares each of an account's events with each of its sessions. These joins also match on a slot
+of the calendar, into which only a few sessions reach. The work is then linear in the events, and those of a shared
+account spread over as many join keys as it has slots.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SessionRules
 from clickloom.functions.labels import gap_limit
-from clickloom.functions.time import micros_between
-from clickloom.operators.ordered import as_of
-from clickloom.operators.relational import having, stack
-from clickloom.operators.sessionize import CELL, TIMELINE, cell_of, session_cells
+from clickloom.functions.time import micros_between, slot_start, time_slot
+from clickloom.operators.ordered import SLICE_WIDTH
+from clickloom.operators.relational import having, lookup, stack
+from clickloom.operators.sessionize import TIMELINE, cell_of
 
 _SESSION_COLUMNS = ["session_id", "session_start_time", "session_end_time"]
 
 
-def attribute_events(
-    events: DataFrame, sessions: DataFrame, rules: SessionRules = DEFAULT_RULES, keep_unmatched: bool = True
-) -> DataFrame:
+def attribute_events(events: DataFrame, sessions: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Replace each event's ``session_id`` by the generated session of its user and source that holds its time.
 
-    A session holds both of its ends. ``session_start_time`` and ``session_end_time`` are added.
-
-    The join is on user, source and cell. At most two sessions reach into a cell, so the work is linear in the
-    events, and those of a shared account spread over as many join keys as it has cells.
-
-    Args:
-        keep_unmatched: Whether events outside all sessions stay, with nulls.
+    A session holds both of its ends. ``session_start_time`` and ``session_end_time`` are added. All three are null
+    for an event outside all sessions.
     """
-    until = "session_look_forward" if rules.attribute_to_look_forward else "session_end_time"
-    spans = sessions.select(*TIMELINE, *_SESSION_COLUMNS, F.col(until).alias("_until"))
-    aliases = {name: f"_{name}" for name in CELL}
-    cells = session_cells(spans, rules, "_until").withColumnsRenamed(aliases)
+    events = events.drop("session_id")
+    joined = _join_in_cells(events, sessions, rules, "left")
+    return joined.select("event.*", *(f"session.{name}" for name in _SESSION_COLUMNS))
 
-    # Untimed events match nothing. A cell of their own keeps them from piling up in one task.
-    cell = F.coalesce(cell_of("event_time", rules), F.xxhash64("event_id"))
-    placed = events.drop("session_id").withColumn("session_source", F.col("event_source")).withColumn("cell", cell)
 
-    condition = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
-    condition.append(F.expr("event_time BETWEEN session_start_time AND _until"))
-    joined = placed.join(cells, condition, "left" if keep_unmatched else "inner")
-    return joined.drop("session_source", "cell", "_until", *aliases.values())
+def aggregate_in_sessions(
+    sessions: DataFrame, events: DataFrame, aggregates: Sequence[Column], rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add to each generated session some ``aggregates`` of the events that it holds. The sessions are read once."""
+    # Numbers and times are carried by an aggregate instead of the grouping, so Spark can prune the unused ones.
+    grouping = [name for name, sql_type in sessions.dtypes if name in TIMELINE or sql_type == "string"]
+    carried = [F.max(f"session.{name}").alias(name) for name in sessions.columns if name not in grouping]
+    joined = _join_in_cells(events, sessions, rules, "right")
+    return joined.groupBy(*(f"session.{name}" for name in grouping)).agg(*carried, *aggregates)
 
 
 def attach_latest_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -50,14 +49,29 @@ def attach_latest_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
     This is an as-of join without a limit on the distance. A session that starts at the event's time counts, and
     among equal starts the smallest first pageview id wins. ``session_start_time`` and ``session_end_time`` are added.
+
+    Sessions are carried forward, not to the events, but to the beginning of each slot in which their user has any.
     """
     events = events.drop("session_id")
-    starts = sessions.groupBy("user_id", F.col("session_start_time").alias("event_time")).agg(
-        F.min_by(F.struct(*_SESSION_COLUMNS), "first_pageview_id").alias("session")
+    slot = time_slot("event_time", SLICE_WIDTH)
+    busy_slots = having(events, "user_id", "event_time").select("user_id", slot_start(slot, SLICE_WIDTH).alias("_from"))
+    starts = sessions.select(
+        "user_id",
+        "first_pageview_id",
+        F.col("session_start_time").alias("_from"),
+        F.struct(*_SESSION_COLUMNS).alias("_session"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("_from", F.desc_nulls_first("first_pageview_id"))
+    periods = stack([starts, busy_slots.distinct()]).select(
+        "user_id",
+        time_slot("_from", SLICE_WIDTH).alias("_slot"),
+        "_from",
+        F.lead("_from").over(in_order).alias("_until"),
+        F.last("_session", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_session"),
     )
-    placed = as_of(having(events, "user_id", "event_time"), starts, ["user_id"], "event_time", "session")
-    unplaceable = events.where("user_id IS NULL OR event_time IS NULL")
-    return stack([placed.select(*events.columns, "session.*"), unplaceable])
+    in_period = F.expr("event_time >= _from AND (event_time < _until OR _until IS NULL)")
+    joined = lookup(events.withColumn("_slot", _or_spread(slot)), periods, ["user_id", "_slot"], "left", in_period)
+    return joined.select(*events.columns, "_session.*")
 
 
 def attach_preceding_pageview(
@@ -67,16 +81,52 @@ def attach_preceding_pageview(
 
     Adds ``pageview_id``, ``pageview_time``, the ``attributes`` and ``delay_micros``. Among pageviews of one time, the
     greatest id wins.
+
+    That pageview lies in the event's cell or in the one before. So each pageview is offered to two cells, and is
+    carried forward to the events within each.
     """
-    keys = ["user_id", "event_source"]
-    views = (
+    keys = ["user_id", "event_source", "_cell"]
+    cell = cell_of("event_time", rules, "event_source")
+    asking = having(events, "user_id", "event_source", "event_time").withColumn("_cell", cell)
+    offered = (
         having(pageviews, "user_id", "pageview_source", "pageview_time")
-        .groupBy("user_id", F.col("pageview_source").alias("event_source"), F.col("pageview_time").alias("event_time"))
-        .agg(F.max(F.struct("pageview_id", "pageview_time", *attributes)).alias("pageview"))
+        .select(
+            "user_id",
+            F.col("pageview_source").alias("event_source"),
+            F.col("pageview_time").alias("event_time"),
+            F.struct("pageview_id", "pageview_time", *attributes).alias("_pageview"),
+        )
+        .withColumn("_cell", F.explode(F.array(cell, cell + 1)))
+    )
+    wanted = lookup(offered, asking.select(*keys).distinct(), keys, "left_semi").distinct()
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy("event_time", F.asc_nulls_last("_pageview.pageview_id"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        as_of(having(events, *keys, "event_time"), views, keys, "event_time", "pageview")
-        .select(*events.columns, "pageview.*")
+        stack([asking, wanted])
+        .withColumn("_match", F.last("_pageview", ignorenulls=True).over(so_far))
+        .where("_pageview IS NULL")
+        .select(*events.columns, "_match.*")
         .where(F.col("event_time") <= F.col("pageview_time") + gap_limit("event_source", rules))
         .withColumn("delay_micros", micros_between("pageview_time", "event_time"))
     )
+
+
+def _join_in_cells(events: DataFrame, sessions: DataFrame, rules: SessionRules, how: str) -> DataFrame:
+    """Join each ``event`` to the ``session`` that holds it. At most two sessions of a timeline reach into a cell."""
+    until = "session_look_forward" if rules.attribute_to_look_forward else "session_end_time"
+    covered = F.sequence(cell_of("session_start_time", rules), cell_of(until, rules))
+    holds = [
+        F.col("event.user_id") == F.col("session.user_id"),
+        F.col("event_source") == F.col("session_source"),
+        _or_spread(cell_of("event_time", rules, "event_source")) == F.col("_cell"),
+        F.col("event_time").between(F.col("session_start_time"), F.col(until)),
+    ]
+    return events.alias("event").join(sessions.withColumn("_cell", F.explode(covered)).alias("session"), holds, how)
+
+
+def _or_spread(slot: Column) -> Column:
+    """Untimed events match nothing. An arbitrary slot for each keeps them from piling up in one task."""
+    return F.coalesce(slot, F.xxhash64("event_id"))

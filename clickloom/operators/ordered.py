@@ -6,11 +6,13 @@ into slices of the sort order instead, and pass only one summary row per slice f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnLike, as_column
@@ -39,11 +41,6 @@ class Ordering:
         """Oldest first, with ``ties`` deciding between equal times."""
         return cls(keys, [time, *ties], time_slot(time, width))
 
-    def sortable(self, columns: Sequence[str]) -> Column:
-        """A struct that holds ``columns`` and compares in this order."""
-        place = [as_column(column).alias(f"_order_{number}") for number, column in enumerate(self.by)]
-        return F.struct(*place, *columns)
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -52,16 +49,6 @@ class Fold:
     combine: Callable[[ColumnLike], Column]
     value: ColumnLike
 
-    @classmethod
-    def first_row(cls, ordering: Ordering, *columns: str) -> Fold:
-        """A struct with ``columns`` of the first row in an order that has no ties."""
-        return cls(F.min, ordering.sortable(columns))
-
-    @classmethod
-    def last_row(cls, ordering: Ordering, *columns: str) -> Fold:
-        """A struct with ``columns`` of the last row in an order that has no ties."""
-        return cls(F.max, ordering.sortable(columns))
-
 
 def running(
     rows: DataFrame, ordering: Ordering, folds: Mapping[str, Fold], inclusive: bool = True, reverse: bool = False
@@ -102,27 +89,28 @@ def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame
     return running(rows, ordering, {name: Fold(F.sum, F.lit(1))})
 
 
-def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
-    """Add ``previous``, a struct with ``columns`` of the key's previous row; null for its first."""
-    return running(rows, ordering, {"previous": Fold.last_row(ordering, *columns)}, inclusive=False)
+def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[ColumnLike, int]]) -> DataFrame:
+    """Add one column per lag: a value and how many of the key's rows to look back for it, or ahead if negative.
 
-
-def with_next(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
-    """Add ``next``, a struct with ``columns`` of the key's next row; null for its last."""
-    return running(rows, ordering, {"next": Fold.first_row(ordering, *columns)}, inclusive=False, reverse=True)
-
-
-def as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add the ``value`` of the key's latest fact at or before each row's ``time``; null if there is none.
-
-    Both sides have the ``keys`` and a non-null ``time``, and ``facts`` has one row for each such pair.
+    The order must have no ties. Only the few rows at both ends of each slice meet in a window over the whole key.
     """
-    latest = F.struct(time, value)
-    merged = rows.withColumn("_asks", F.lit(True)).unionByName(
-        facts.select(*keys, time, latest.alias(value)), allowMissingColumns=True
-    )
-    answered = running(merged, Ordering.in_time(keys, time, "_asks"), {value: Fold(F.max, value)}).where("_asks")
-    return answered.select(*rows.columns, f"{value}.{value}")
+    reach = max(abs(offset) for _, offset in lags.values())
+    within_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.by)
+    across_slices = Window.partitionBy(*ordering.keys).orderBy(*ordering.by)
+
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(value, offset).over(window) for name, (value, offset) in lags.items()}
+
+    def leaves_slice(offsets: Iterable[int]) -> Column:
+        return reduce(operator.or_, (F.lag(F.lit(False), offset, True).over(within_slice) for offset in offsets))
+
+    flags = {
+        "_unanswered": leaves_slice({offset for _, offset in lags.values()}),
+        "_at_edge": leaves_slice([reach, -reach]),
+    }
+    marked = rows.withColumn("_slice", ordering.slice).withColumns(lagged(within_slice) | flags)
+    answered_later = marked.where("_at_edge").withColumns(lagged(across_slices)).where("_unanswered")
+    return marked.where("NOT _unanswered").unionByName(answered_later).drop("_slice", *flags)
 
 
 def peak_overlap(

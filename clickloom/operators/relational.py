@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -25,23 +24,40 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.select(aggregate).scalar()
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one of the rows that share a ``key``, and leave the result partitioned by it.
+
+    Spark drops copies in every map task before the shuffle. Unlike ``dropDuplicates``, it needs no aggregate per
+    column for that, which halves the time on wide rows.
+    """
+    return top_per_key(rows, key, [F.asc(key[0])], 1, "_copy").drop("_copy")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
     Null keys match each other, as they do in ``groupBy``.
 
-    Adaptive execution broadcasts ``table`` if it proves small, and otherwise splits the partitions of hot keys.
-    It only splits a join that has shuffles of its own, though, and a plain equi-join shares its partitioning with
-    an aggregation by the same key before or after it. A null-safe join hashes other expressions, so it never does.
+    Spark broadcasts ``table`` if it is under the session's size threshold, and otherwise splits the partitions of
+    hot keys. It only splits a join that has shuffles of its own, though, and a plain equi-join shares its
+    partitioning with an aggregation by the same key before or after it. A null-safe join hashes other expressions,
+    so it never does.
+
+    Args:
+        condition: What a pair must satisfy besides having equal keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if condition is not None:
+        conditions.append(condition)
+    return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose ``user_id`` is listed in ``users``, which holds each id once."""
-    return lookup(having(rows, "user_id"), users.select("user_id"), ["user_id"], "left_semi")
+    """The rows whose ``user_id`` is listed in ``users``, which holds each id once and may hold null."""
+    return lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:

@@ -28,24 +28,26 @@ def frequent_patterns(
 ) -> DataFrame:
     """Each ``pattern`` that at least ``min_support`` of all sequences contain, with ``sequence_count`` and ``support``.
 
-    A sequence is the text items of one key in an ``order`` without ties. It contains a pattern if the pattern's items
-    occur in it in that order, whatever lies between them.
+    A sequence is the text items of one key in an ``order`` without ties; copies of a row count once. It contains a
+    pattern if the pattern's items occur in it in that order, whatever lies between them.
 
     Args:
         thin_above_rows: Longer sequences are reduced to a short one that contains exactly the same patterns.
     """
-    steps = materialize(rows.select(*keys, F.struct(*order).alias("place"), F.col(item).alias("item")), "steps")
-    total = steps.select(*keys).distinct().count()
+    steps = rows.select(*keys, F.struct(*order).alias("place"), F.col(item).alias("item"))
+    lengths = steps.groupBy(*keys).agg((F.count("*") > thin_above_rows).alias("is_long"))
+    total, long_sequences = lengths.agg(F.count("*"), F.count_if("is_long")).first()
     needed = math.ceil(total * min_support)
 
-    item_counts = steps.select(*keys, "item").distinct().groupBy("item").count()
-    useful = lookup(steps, item_counts.where(F.col("count") >= needed), ["item"], "left_semi")
-    long_keys = steps.groupBy(*keys).count().where(F.col("count") > thin_above_rows)
-    short, long = (lookup(useful, long_keys, keys, how) for how in ("left_anti", "left_semi"))
+    if long_sequences:
+        long_keys = materialize(lengths.where("is_long"), "long-sequences")
+        short, long = (lookup(steps, long_keys, keys, how) for how in ("left_anti", "left_semi"))
+        item_counts = steps.select(*keys, "item").distinct().groupBy("item").count()
+        frequent = lookup(long, item_counts.where(F.col("count") >= needed), ["item"], "left_semi")
+        steps = short.unionByName(_thinned(materialize(frequent, "long-steps"), keys))
     sequences = (
-        short.unionByName(_thinned(long, keys))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "item"))).alias("steps"))
+        steps.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(F.struct("place", "item"))).alias("steps"))
         .where("size(steps) > 1")
         .selectExpr("transform(steps, step -> array(step.item)) AS sequence")
     )

@@ -18,72 +18,12 @@ from clickloom.config import DEFAULT_RULES, SessionRules
 from clickloom.functions.columns import ColumnLike
 from clickloom.functions.labels import gap_limit, source_or_unknown
 from clickloom.functions.time import epoch_seconds, micros_between, time_slot
-from clickloom.operators.ordered import SLICE_WIDTH, Ordering, with_row_number
 from clickloom.operators.relational import having, lookup
 
 # One user on one source. Sessions never cross timelines.
 TIMELINE = ["user_id", "session_source"]
 CELL = [*TIMELINE, "cell"]
 
-# Native sessions without a start are ordered by id alone, and sliced by this many leading digits of it.
-_ID_SLICE_DIGITS = 3
-
-
-def cell_of(time: ColumnLike, rules: SessionRules) -> Column:
-    """The cell that holds ``time`` on the row's ``session_source``."""
-    return time_slot(time, gap_limit("session_source", rules))
-
-
-def on_timelines(pageviews: DataFrame) -> DataFrame:
-    """The pageviews that can join a session, which are those with a user and a time, with their ``session_source``."""
-    usable = having(pageviews, "user_id", "pageview_time")
-    return usable.withColumn("session_source", source_or_unknown("pageview_source"))
-
-
-def pageview_spans(
-    pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = (), by: Sequence[str] = ()
-) -> DataFrame:
-    """Reduce pageviews to one span per timeline, cell and value of ``by``. Redelivered pageviews count once.
-
-    A span has ``session_start_time``, ``session_end_time``, ``pageview_count`` and ``first_pageview``, a struct of
-    the earliest pageview's time, id and ``attributes``. Spark computes only those that are used later.
-    """
-    return (
-        on_timelines(pageviews)
-        .groupBy(*TIMELINE, cell_of("pageview_time", rules).alias("cell"), *by)
-        .agg(
-            F.min("pageview_time").alias("session_start_time"),
-            F.max("pageview_time").alias("session_end_time"),
-            F.count_distinct("pageview_id").alias("pageview_count"),
-            F.min(F.struct("pageview_time", "pageview_id", *attributes)).alias("first_pageview"),
-        )
-    )
-
-
-def number_islands(spans: DataFrame, keys: Sequence[str], start: str, reach: Column, name: str) -> DataFrame:
-    """Number each key's groups of touching spans from 1. A span runs from ``start`` to ``reach``, both included."""
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reached = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_island = F.when(F.col(start) <= reached, 0).otherwise(1)
-    return spans.withColumn(name, opens_island).withColumn(name, F.sum(name).over(in_order))
-
-
-def merge_spans(spans: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Merge the spans that lie within the gap limit of each other, giving one span per ``session_index``.
-
-    Spans may overlap, so stored sessions can be merged with the spans of newly arrived pageviews.
-    """
-    return (
-        _with_session_index(spans, rules)
-        .groupBy(*TIMELINE, "session_index")
-        .agg(
-            F.min("session_start_time").alias("session_start_time"),
-            F.max("session_end_time").alias("session_end_time"),
-            F.sum("pageview_count").alias("pageview_count"),
-            F.min("first_pageview").alias("first_pageview"),
-        )
-    )
-
 
 def generate_sessions(
     pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = ()
@@ -93,30 +33,7 @@ def generate_sessions(
     Columns: ``session_id``, ``user_id``, ``session_source``, ``session_index``, ``session_start_time``,
     ``session_end_time``, ``session_look_forward``, ``pageview_count``, ``first_pageview_id`` and the attributes.
     """
-    sessions = _apply_numbering(merge_spans(pageview_spans(pageviews, rules, attributes), rules), rules)
-    return sessions.select(
-        _session_id(rules).alias("session_id"),
-        *TIMELINE,
-        "session_index",
-        "session_start_time",
-        "session_end_time",
-        look_forward(rules).alias("session_look_forward"),
-        "pageview_count",
-        F.col("first_pageview.pageview_id").alias("first_pageview_id"),
-        *(f"first_pageview.{name}" for name in attributes),
-    )
-
-
-def session_cells(sessions: DataFrame, rules: SessionRules, until: str = "session_end_time") -> DataFrame:
-    """Repeat each session once per ``cell`` between its start and ``until``, to turn range joins into equi-joins."""
-    cells = F.sequence(cell_of("session_start_time", rules), cell_of(until, rules))
-    return sessions.withColumn("cell", F.explode(cells))
-
-
-def in_sessions(rows: DataFrame, pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Add the generated ``session_id`` to rows that name the timeline and ``cell`` of one of the pageviews."""
-    cells = session_cells(generate_sessions(pageviews, rules), rules).select(*CELL, "session_id")
-    return lookup(rows, cells, CELL)
+    return sessions_of_spans(pageview_spans(pageviews, rules, attributes), rules, attributes)
 
 
 def sessionize(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, columns: Sequence[str] = ()) -> DataFrame:
@@ -157,27 +74,89 @@ def sessionize(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, column
     )
 
 
-def complete_native_sessions(
-    sessions: DataFrame, pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = ()
+def cell_of(time: ColumnLike, rules: SessionRules, source: ColumnLike = "session_source") -> Column:
+    """The cell that holds ``time`` on the row's source."""
+    return time_slot(time, gap_limit(source, rules))
+
+
+def look_forward(rules: SessionRules) -> Column:
+    """The last instant at which a pageview would still extend the session."""
+    return F.col("session_end_time") + gap_limit("session_source", rules)
+
+
+def on_timelines(pageviews: DataFrame) -> DataFrame:
+    """The pageviews that can join a session, which are those with a user and a time, with their ``session_source``."""
+    usable = having(pageviews, "user_id", "pageview_time")
+    return usable.withColumn("session_source", source_or_unknown("pageview_source"))
+
+
+def pageview_spans(
+    pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give the tracker's own sessions the end, look-forward and index that generated sessions have.
+    """Reduce pageviews to one span per timeline, cell and value of ``by``. Redelivered pageviews count once.
 
-    A session without a pageview of the same user is left out.
+    A span has ``session_start_time``, ``session_end_time``, ``pageview_count`` and ``first_pageview``, a struct of
+    the earliest pageview's time, id and ``attributes``. Spark computes only those that are used later.
     """
-    key = ["user_id", "session_id"]
-    ends = pageviews.groupBy(*key).agg(F.max("pageview_time").alias("session_end_time"))
-    viewed = sessions.select(*key, "session_source", "session_start_time").distinct().join(ends, key)
-    completed = with_row_number(viewed, _native_order(sessions), "session_index").withColumn(
-        "session_look_forward", look_forward(rules)
+    return (
+        on_timelines(pageviews)
+        .groupBy(*TIMELINE, cell_of("pageview_time", rules).alias("cell"), *by)
+        .agg(
+            F.min("pageview_time").alias("session_start_time"),
+            F.max("pageview_time").alias("session_end_time"),
+            F.count_distinct("pageview_id").alias("pageview_count"),
+            F.min(F.struct("pageview_time", "pageview_id", *attributes)).alias("first_pageview"),
+        )
     )
-    if not attributes:
-        return completed
-    return completed.join(sessions.select("session_id", *attributes).dropDuplicates(["session_id"]), "session_id")
 
 
-def look_forward(rules: SessionRules) -> Column:
-    """The last instant at which a pageview would still extend the session."""
-    return F.col("session_end_time") + gap_limit("session_source", rules)
+def merge_spans(spans: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Merge the spans that lie within the gap limit of each other, giving one span per ``session_index``.
+
+    Spans may overlap, so stored sessions can be merged with the spans of newly arrived pageviews.
+    """
+    totals = F.sum("pageview_count").alias("pageview_count"), F.min("first_pageview").alias("first_pageview")
+    return _with_session_index(spans, rules).groupBy(*TIMELINE, "session_index").agg(*extent(), *totals)
+
+
+def sessions_of_spans(spans: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = ()) -> DataFrame:
+    """:func:`generate_sessions` for pageviews that have already been reduced to spans."""
+    return _apply_numbering(merge_spans(spans, rules), rules).select(
+        _session_id(rules).alias("session_id"),
+        *TIMELINE,
+        "session_index",
+        "session_start_time",
+        "session_end_time",
+        look_forward(rules).alias("session_look_forward"),
+        "pageview_count",
+        F.col("first_pageview.pageview_id").alias("first_pageview_id"),
+        *(f"first_pageview.{name}" for name in attributes),
+    )
+
+
+def with_session_id(rows: DataFrame, spans: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Add the generated ``session_id`` to rows that name the timeline and ``cell`` of one of the spans.
+
+    Any number of rows and of spans may share a cell.
+    """
+    cells = _apply_numbering(_with_session_index(spans.groupBy(*CELL).agg(*extent()), rules), rules)
+    return lookup(rows, cells.select(*CELL, _session_id(rules).alias("session_id")), CELL)
+
+
+def extent() -> list[Column]:
+    """Aggregates for the start and the end of a group of spans."""
+    return [
+        F.min("session_start_time").alias("session_start_time"),
+        F.max("session_end_time").alias("session_end_time"),
+    ]
+
+
+def number_islands(spans: DataFrame, keys: Sequence[str], start: str, reach: Column, name: str) -> DataFrame:
+    """Number each key's groups of touching spans from 1. A span runs from ``start`` to ``reach``, both included."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_island = F.when(F.col(start) <= reached, 0).otherwise(1)
+    return spans.withColumn(name, opens_island).withColumn(name, F.sum(name).over(in_order))
 
 
 def _with_session_index(spans: DataFrame, rules: SessionRules) -> DataFrame:
@@ -185,6 +164,8 @@ def _with_session_index(spans: DataFrame, rules: SessionRules) -> DataFrame:
 
 
 def _cells_with_session_end(pageviews: DataFrame, rules: SessionRules) -> DataFrame:
+    timeline = Window.partitionBy(*TIMELINE).orderBy("session_start_time")
+    session = Window.partitionBy(*TIMELINE, "session_index")
     cells = (
         on_timelines(pageviews)
         .groupBy(*TIMELINE, cell_of("pageview_time", rules).alias("cell"))
@@ -193,11 +174,9 @@ def _cells_with_session_end(pageviews: DataFrame, rules: SessionRules) -> DataFr
             F.max("pageview_time").alias("session_end_time"),
             F.max(F.struct("pageview_time", "pageview_id")).alias("last_pageview"),
         )
+        .withColumn("time_before_cell", F.lag("session_end_time").over(timeline))
     )
-    timeline = Window.partitionBy(*TIMELINE).orderBy("session_start_time")
-    session = Window.partitionBy(*TIMELINE, "session_index")
-    numbered = _with_session_index(cells.withColumn("time_before_cell", F.lag("session_end_time").over(timeline)), rules)
-    return _apply_numbering(numbered, rules).select(
+    return _apply_numbering(_with_session_index(cells, rules), rules).select(
         *CELL,
         "time_before_cell",
         "session_index",
@@ -215,18 +194,3 @@ def _apply_numbering(rows: DataFrame, rules: SessionRules) -> DataFrame:
 def _session_id(rules: SessionRules) -> Column:
     parts = [*TIMELINE, "session_index"] if rules.id_includes_source else ["user_id", "session_index"]
     return F.concat_ws("_", *parts)
-
-
-def _native_order(sessions: DataFrame) -> Ordering:
-    """By start, then by id. Sessions without a start come last, and are sliced by id so that they too are spread."""
-    start, session_id = F.col("session_start_time"), F.col("session_id")
-    if dict(sessions.dtypes)["session_id"] == "string":
-        id_slice = F.left(session_id, F.lit(_ID_SLICE_DIGITS))
-    else:
-        id_slice = F.floor(F.asinh(session_id) * 10**_ID_SLICE_DIGITS)
-    slices = F.struct(
-        start.isNull().alias("untimed"),
-        time_slot(start, SLICE_WIDTH).alias("time"),
-        F.when(start.isNull(), id_slice).alias("id"),
-    )
-    return Ordering(TIMELINE, [start, session_id], slices)

@@ -5,14 +5,27 @@ A new pageview can lengthen, merge or renumber a user's earlier sessions, so a r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import HOUR, interval, timestamp
-from clickloom.operators.relational import having, overall
+from clickloom.operators.relational import having, of_users, overall, stack
+
+
+class RefreshBy(StrEnum):
+    """What makes a refresh rebuild a user.
+
+    Attributes:
+        EVENT_TIME: An event timed after the watermark. A row that arrives late waits until its user is next active.
+        ARRIVAL: Any row loaded since the previous run. The tables then stay equal to a full build.
+    """
+
+    EVENT_TIME = "event_time"
+    ARRIVAL = "arrival"
 
 
 def high_water_mark(rows: DataFrame, time_column: str) -> datetime | None:
@@ -25,6 +38,19 @@ def active_users(events: DataFrame, watermark: datetime | None) -> DataFrame:
     return having(events, "user_id").where(F.col("event_time") > timestamp(watermark)).select("user_id").distinct()
 
 
+def active_histories(events: DataFrame, watermark: datetime | None) -> DataFrame:
+    """For each active user, their ``new_events`` after the watermark and the ``history_events`` to be rebuilt."""
+    histories = of_users(events, active_users(events, watermark)).select("event_id", "user_id", "event_time").distinct()
+    is_new = F.col("event_time") > timestamp(watermark)
+    return histories.groupBy("user_id").agg(F.count_if(is_new).alias("new_events"), F.count("*").alias("history_events"))
+
+
+def users_with_arrivals(sources: Iterable[DataFrame], loaded_since: datetime) -> DataFrame:
+    """The distinct users, null included, with a row in any source that was loaded at or after the given time."""
+    arrivals = (rows.where(F.col("synced_at") >= timestamp(loaded_since)).select("user_id") for rows in sources)
+    return stack(arrivals).distinct()
+
+
 def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Sequence[int]) -> DataFrame:
     """Size the refresh that follows a load, once for each allowance by which its watermark could be lowered.
 
@@ -54,5 +80,23 @@ def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Se
         )
 
     sizes = users.agg(F.array(*map(size, lateness_hours)).alias("sizes")).select(F.inline("sizes"))
-    watermark = mark - interval(HOUR) * F.col("lateness_hours")
-    return sizes.select("lateness_hours", watermark.alias("watermark"), "active_users", "history_events", "missed_users")
+    watermark = (mark - interval(HOUR) * F.col("lateness_hours")).alias("watermark")
+    return sizes.select("lateness_hours", watermark, "active_users", "history_events", "missed_users")
+
+
+def drift(stored: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """One row that says how a refreshed table differs from a full rebuild.
+
+    Rows are ``current``, ``outdated`` in some column, ``missing`` from the stored table, or ``superfluous`` in it.
+    """
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*stored.columns).alias(name))
+
+    compared = keyed(stored, "stored").join(keyed(rebuilt, "rebuilt"), key, "full")
+    return compared.agg(
+        F.count_if(F.col("stored") == F.col("rebuilt")).alias("current_rows"),
+        F.count_if(F.col("stored") != F.col("rebuilt")).alias("outdated_rows"),
+        F.count_if(F.isnull("stored")).alias("missing_rows"),
+        F.count_if(F.isnull("rebuilt")).alias("superfluous_rows"),
+    )

@@ -38,8 +38,7 @@ def rejected_rows(rows: DataFrame, source: Source) -> DataFrame:
 def store_daily_loads(events: DataFrame, warehouse: Warehouse, name: str) -> Table:
     """Backfill a table with the distinct events as one load per day of arrival, unless it has been filled."""
     table = warehouse.table(name, Layout(distribute_by="event_id", sort_by="event_time"))
-    loads = events.distinct().withColumn("load_date", calendar_date("synced_at"))
-    return table.append(loads, batch=0, split_by="load_date")
+    return table.append_loads(events.distinct(), calendar_date("synced_at"), batch=0)
 
 
 def compact_table(warehouse: Warehouse, name: str) -> Table:

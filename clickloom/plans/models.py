@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
-from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import funnel_position, is_conversion, is_funnel_event, is_identified, position_counts
-from clickloom.operators.attribution import attribute_events
+from clickloom.operators.attribution import aggregate_in_sessions, attribute_events
+from clickloom.operators.native import NATIVE_SESSION, complete_native_sessions
+from clickloom.operators.relational import drop_copies
 from clickloom.operators.sessionize import generate_sessions
 from clickloom.sources.schemas import ENTRY_COLUMNS, PLACE_COLUMNS, SCREEN_COLUMNS, UTM_COLUMNS
 
@@ -36,15 +37,12 @@ USER_COLUMNS = (
     "signup_type",
 )
 
-_SESSION_KEY = ["user_id", "session_id"]
-
 
 def native_pageviews(pageviews: DataFrame) -> DataFrame:
     """Each pageview once, in the tracker's own session."""
     identifying = ("pageview_id", "user_id", "session_id", "pageview_time", "pageview_source")
-    return pageviews.select(
-        *identifying, "device_type", *SESSION_ATTRIBUTES, "carrier", "app_name", *SCREEN_COLUMNS
-    ).distinct()
+    describing = ("device_type", *SESSION_ATTRIBUTES, "carrier", "app_name", *SCREEN_COLUMNS)
+    return drop_copies(pageviews.select(*identifying, *describing), "pageview_id")
 
 
 def label_events(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
@@ -57,22 +55,31 @@ def label_events(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame
     )
 
 
+def native_events_fact(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
+    """Each event once, labelled, in the session that it names."""
+    return label_events(drop_copies(events.select(*EVENT_COLUMNS), "event_id"), funnel)
+
+
 def events_fact(
     events: DataFrame, sessions: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, rules: SessionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each event once, labelled, in the generated session that holds it."""
-    distinct = events.select(*SESSIONLESS_EVENT_COLUMNS).distinct()
-    return label_events(attribute_events(distinct, sessions, rules).select(*EVENT_COLUMNS), funnel)
+    """Each event once, labelled, in the generated session that holds it.
 
+    Copies are dropped after the join, so that one shuffle serves both that and the distribution of the stored table.
+    """
+    return native_events_fact(attribute_events(events, sessions, rules), funnel)
 
-def native_events_fact(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
-    """Each event once, labelled, in the tracker's own session."""
-    return label_events(events.select(*EVENT_COLUMNS).distinct(), funnel)
 
+def with_funnel_sources_only(labelled_events: DataFrame) -> DataFrame:
+    """Blank the ``event_source`` of events outside the funnel, for readers that expect the old warehouse's nulls."""
+    return labelled_events.withColumn("event_source", F.when(F.col("funnel_position") > 0, F.col("event_source")))
 
-def funnel_by_session(labelled_events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
+
+def funnel_by_session(
+    labelled_events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, key: Sequence[str] = ("session_id",)
+) -> DataFrame:
     """For each session with events: their count per funnel position, 0 included, and ``conversion_cnt``."""
-    return labelled_events.groupBy(*_SESSION_KEY).agg(
+    return labelled_events.groupBy(*key).agg(
         *position_counts([0, *funnel.positions], funnel.prefix),
         F.count_if("is_conversion_event").alias("conversion_cnt"),
     )
@@ -83,18 +90,37 @@ def sessions_fact(
     labelled_events: DataFrame,
     funnel: Funnel = SIGNUP_FUNNEL,
     attributes: Sequence[str] = SESSION_ATTRIBUTES,
+    key: Sequence[str] = ("session_id",),
 ) -> DataFrame:
-    """Each session with its attributes and funnel counts. The counts are null if it holds no event at all."""
-    return sessions.join(funnel_by_session(labelled_events, funnel), _SESSION_KEY, "left").select(
+    """Each session with its attributes and funnel counts. The counts are null if it holds no event at all.
+
+    Args:
+        key: The columns in which an event must agree with its session.
+    """
+    return sessions.join(funnel_by_session(labelled_events, funnel, key), list(key), "left").select(
         *SESSION_COLUMNS,
         funnel.column(0),
         *funnel.columns,
         "conversion_cnt",
-        F.expr("IF(conversion_cnt > 0, 1, 0) AS conversion"),
+        F.when(F.col("conversion_cnt") > 0, 1).otherwise(0).alias("conversion"),
         *attributes,
     )
 
 
+def native_sessions_fact(
+    native_sessions: DataFrame,
+    pageviews: DataFrame,
+    labelled_events: DataFrame,
+    funnel: Funnel = SIGNUP_FUNNEL,
+    rules: SessionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """:func:`sessions_fact` for the tracker's own sessions. The wide attributes join last, so they shuffle once."""
+    sessions = complete_native_sessions(native_sessions, pageviews, rules)
+    counted = sessions_fact(sessions, labelled_events, funnel, attributes=(), key=NATIVE_SESSION)
+    attributes = drop_copies(native_sessions.select("session_id", *SESSION_ATTRIBUTES), "session_id")
+    return counted.join(attributes, "session_id")
+
+
 def funnel_by_user(counted_sessions: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """For each user with sessions: the summed step counts, and the converting sessions as ``registration_cnt``."""
     return counted_sessions.groupBy("user_id").agg(
@@ -125,13 +151,11 @@ def funnel_sessions(
     This is the light form of the sessions fact that reports start from. It doesn't count events outside the funnel,
     so all of those are dropped at the scan.
     """
-    sessions = generate_sessions(pageviews, rules, attributes)
     steps = events.where(is_funnel_event("event_name", funnel)).select(*SESSIONLESS_EVENT_COLUMNS).distinct()
-    placed = label_events(attribute_events(steps, sessions, rules, keep_unmatched=False), funnel)
-    counts = placed.groupBy("session_id").agg(
+    aggregates = [
         *position_counts(funnel.positions, funnel.prefix),
-        F.expr("min(event_time) FILTER (WHERE is_conversion_event) AS conversion_time"),
-    )
-    return sessions.join(counts, "session_id", "left").withColumns(
-        {name: or_zero(name) for name in funnel.columns} | {"conversion": F.expr("IF(conversion_time IS NULL, 0, 1)")}
-    )
+        F.min(F.when(F.col("is_conversion_event"), F.col("event_time"))).alias("conversion_time"),
+    ]
+    sessions = generate_sessions(pageviews, rules, attributes)
+    counted = aggregate_in_sessions(sessions, label_events(steps, funnel), aggregates, rules)
+    return counted.withColumn("conversion", F.isnotnull("conversion_time").cast("int"))

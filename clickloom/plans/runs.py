@@ -7,7 +7,6 @@ the events fact has moved the watermark on or new loads have arrived since.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -18,57 +17,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
-from clickloom.functions.time import MICROSECOND, parse_time, timestamp
+from clickloom.functions.time import format_time, parse_time, timestamp
 from clickloom.operators.relational import overall
-from clickloom.plans.incremental import active_users
+from clickloom.plans.incremental import RefreshBy, active_users, users_with_arrivals
 from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
 from clickloom.sources import Exports
-from clickloom.storage import Warehouse
-from clickloom.storage.folders import Folder
+from clickloom.storage import Journal, Warehouse
 
 RUN_LOG = "run_log"
 ACTIVE_USERS = "active_users"
 
-# Older exports lack these columns; they are then null.
-_OPTIONAL_COLUMNS = ("bets_approved",)
 _COUNT_COLUMNS = {EVENTS_FACT: "events_stored", SESSIONS_FACT: "sessions_stored", USERS_DIM: "users_stored"}
+_PLAN_TIMES = ("synced_before", "watermark")
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunPlan:
-    """What a run is going to do, fixed before it changes any table."""
+    """What a run is going to do, fixed before it changes any table.
+
+    Attributes:
+        synced_before: The run reads the rows that were loaded before this time.
+        refresh_by: How active users are chosen; ``None`` for a full build.
+        watermark: The event time, or the load time, beyond which a row makes its user active.
+    """
 
     number: int
-    is_full: bool
+    settings: str
     synced_before: datetime
+    refresh_by: RefreshBy | None
     watermark: datetime | None
-    settings: str
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=datetime.isoformat)
+    @property
+    def is_full(self) -> bool:
+        return self.refresh_by is None
+
+    def to_record(self) -> dict[str, Any]:
+        return asdict(self) | {name: format_time(getattr(self, name)) for name in _PLAN_TIMES}
 
     @classmethod
-    def from_json(cls, text: str) -> RunPlan:
-        fields = json.loads(text)
-        return cls(**fields | {name: parse_time(fields[name]) for name in ("synced_before", "watermark")})
+    def from_record(cls, record: Mapping[str, Any]) -> RunPlan:
+        return cls(**{**record, **{name: parse_time(record[name]) for name in _PLAN_TIMES}})
 
 
 class StagingRuns:
     """Keeps the staging tables of one warehouse up to date with a folder of exports.
 
     Args:
-        lateness: How far below the latest stored time the watermark is set. With none, a row that arrives late is
-            only taken in when its user is next active.
+        lateness: How far the watermark is lowered, so that rows which arrive this late still make their user active.
     """
 
-    def __init__(self, exports: Exports, tables: StagingTables, lateness: timedelta = timedelta(0)) -> None:
-        exports.validate(tables.settings.sources, _OPTIONAL_COLUMNS)
+    def __init__(
+        self,
+        exports: Exports,
+        tables: StagingTables,
+        refresh_by: RefreshBy = RefreshBy.EVENT_TIME,
+        lateness: timedelta = timedelta(0),
+    ) -> None:
+        exports.validate(tables.settings.sources)
         self.exports = exports
         self.tables = tables
+        self.refresh_by = refresh_by
         self.lateness = lateness
-        self._plans = Folder(exports.spark, tables.warehouse.path("_runs"))
+        self._plans = Journal(exports.spark, tables.warehouse.path("_runs"))
         self._log = tables.warehouse.table(RUN_LOG)
 
     def run(self, synced_before: datetime | None = None, full_refresh: bool = False) -> RunPlan:
@@ -80,12 +92,12 @@ class StagingRuns:
         """
         last = self._last_plan()
         if last is None or full_refresh:
-            plan = self._new_plan(last, synced_before, is_full=True)
-        elif last.settings != repr(self.tables.settings):
-            raise ValueError("the stored tables were built with other settings; run a full refresh")
+            plan = self._new_plan(synced_before, refresh_by=None)
         elif self._log.holds(last.number):
-            plan = self._new_plan(last, synced_before, is_full=False)
+            self._require_same_settings(last)
+            plan = self._new_plan(synced_before, self.refresh_by)
         else:
+            self._require_same_settings(last)
             logger.info("resuming run %d", last.number)
             plan = last
         self._carry_out(plan)
@@ -93,6 +105,8 @@ class StagingRuns:
 
     def catch_up(self, load_times: Iterable[datetime | None]) -> StagingRuns:
         """Make one run per load time, oldest first, leaving out finished ones. ``None`` stands for the latest load."""
+        if last := self._last_plan():
+            self._require_same_settings(last)
         for load_time in load_times:
             synced_before = load_time or self._after_latest_load()
             while not self._has_covered(synced_before):
@@ -103,40 +117,52 @@ class StagingRuns:
         """One row per finished run: what it read, its watermark and active users, and the table sizes after it."""
         return self._log.read()
 
+    def _last_plan(self) -> RunPlan | None:
+        return RunPlan.from_record(self._plans.latest) if self._plans.latest else None
+
     def _has_covered(self, synced_before: datetime) -> bool:
         last = self._last_plan()
         return last is not None and self._log.holds(last.number) and last.synced_before >= synced_before
 
-    def _last_plan(self) -> RunPlan | None:
-        text = self._plans.read_latest()
-        return None if text is None else RunPlan.from_json(text)
+    def _require_same_settings(self, last: RunPlan) -> None:
+        if last.settings != repr(self.tables.settings):
+            raise ValueError("the stored tables were built with other settings; run a full refresh")
 
     def _after_latest_load(self) -> datetime:
-        _, latest = self.exports.sync_range(self.tables.settings.sources)
-        return (latest or datetime(1970, 1, 1)) + MICROSECOND
+        _, end = self.exports.load_period(self.tables.settings.sources)
+        return end
 
-    def _new_plan(self, last: RunPlan | None, synced_before: datetime | None, is_full: bool) -> RunPlan:
-        mark = None if is_full else self.tables.high_water_mark()
-        if mark is None and not is_full:
-            logger.warning("the stored tables hold no time, so nobody is active; run a full refresh to fill them")
+    def _new_plan(self, synced_before: datetime | None, refresh_by: RefreshBy | None) -> RunPlan:
         plan = RunPlan(
-            number=last.number + 1 if last else 1,
-            is_full=is_full,
-            synced_before=synced_before or self._after_latest_load(),
-            watermark=None if mark is None else mark - self.lateness,
+            number=self._plans.length + 1,
             settings=repr(self.tables.settings),
+            synced_before=synced_before or self._after_latest_load(),
+            refresh_by=refresh_by,
+            watermark=None if refresh_by is None else self._watermark(refresh_by),
         )
-        self._plans.publish(plan.number, plan.to_json())
+        self._plans.append(plan.to_record())
         return plan
 
+    def _watermark(self, refresh_by: RefreshBy) -> datetime | None:
+        mark = self._last_plan().synced_before if refresh_by == RefreshBy.ARRIVAL else self.tables.high_water_mark()
+        if mark is None:
+            logger.warning("the stored tables hold no time, so nobody is active; run a full refresh to fill them")
+            return None
+        return mark - self.lateness
+
     def _carry_out(self, plan: RunPlan) -> None:
         exports = self.exports.as_of(plan.synced_before)
-        users = None
-        if not plan.is_full:
-            stored_users = self.tables.warehouse.table(ACTIVE_USERS)
-            users = stored_users.overwrite(active_users(exports.events(), plan.watermark), batch=plan.number).read()
+        users = None if plan.is_full else self._store_active_users(exports, plan)
         self.tables.build(exports, users, plan.number)
         self._log.append_line(self._log_line(plan, users), batch=plan.number)
+        logger.info("finished run %d, which read the loads before %s", plan.number, plan.synced_before)
+
+    def _store_active_users(self, exports: Exports, plan: RunPlan) -> DataFrame:
+        if plan.refresh_by == RefreshBy.ARRIVAL:
+            users = users_with_arrivals(map(exports.read, self.tables.settings.sources), plan.watermark)
+        else:
+            users = active_users(exports.events(), plan.watermark)
+        return self.tables.warehouse.table(ACTIVE_USERS).overwrite(users, batch=plan.number).read()
 
     def _log_line(self, plan: RunPlan, users: DataFrame | None) -> dict[str, Column]:
         counts = {"active_users": F.lit(None) if users is None else overall(users, F.count("*"))}
@@ -159,6 +185,7 @@ def run_staging(
     funnel: Funnel | Iterable[Mapping[str, Any]] = SIGNUP_FUNNEL,
     full_refresh: bool = False,
     rules: SessionRules = DEFAULT_RULES,
+    refresh_by: RefreshBy | str = RefreshBy.EVENT_TIME,
     lateness: timedelta = timedelta(0),
     load_times: Iterable[datetime | None] = (None,),
 ) -> StagingTables:
@@ -173,13 +200,14 @@ def run_staging(
         session_mode: Whether sessions are generated from pageviews or are the tracker's own.
         funnel: A funnel, or its steps as records. One with a missing or repeated name or a missing position is refused.
         full_refresh: Rebuild everything in the first run instead of refreshing.
+        refresh_by: Whether users count as active by the time of their events or by the arrival of their rows.
         lateness: How far to lower the watermark in order to take in late rows.
         load_times: One run is made for each, reading the rows loaded before it. ``None`` reads all there are.
     """
     funnel = funnel if isinstance(funnel, Funnel) else Funnel.from_records(funnel)
     settings = StagingSettings(SessionMode(session_mode), funnel, rules)
     tables = StagingTables(Warehouse.open(spark, output_dir, environment), settings)
-    runs = StagingRuns(Exports(spark, input_dir), tables, lateness)
+    runs = StagingRuns(Exports(spark, input_dir), tables, RefreshBy(refresh_by), lateness)
     load_times = iter(load_times)
     if full_refresh:
         runs.run(next(load_times, None), full_refresh=True)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
+from clickloom.operators.checks import column_tests
 from clickloom.operators.relational import of_users, stack
-from clickloom.operators.sessionize import complete_native_sessions, generate_sessions
-from clickloom.plans import models
-from clickloom.plans.incremental import high_water_mark
-from clickloom.sources import Exports, Source, schemas
+from clickloom.operators.sessionize import generate_sessions
+from clickloom.plans import incremental, models
+from clickloom.sources import Exports, Source
+from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS, USERS
 from clickloom.storage import Layout, Table, Warehouse
 
 EVENTS_FACT = "events_fact"
@@ -20,6 +23,17 @@ SESSIONS_FACT = "sessions_fact"
 USERS_DIM = "users_dim"
 ALL_TABLES = (EVENTS_FACT, SESSIONS_FACT, USERS_DIM)
 
+_KEY_AND_TIME = {
+    EVENTS_FACT: ("event_id", "event_time"),
+    SESSIONS_FACT: ("session_id", "session_start_time"),
+    USERS_DIM: ("user_id", "last_updated"),
+}
+_CONVERSIONS = {
+    EVENTS_FACT: "count_if(is_conversion_event)",
+    SESSIONS_FACT: "count_if(conversion = 1)",
+    USERS_DIM: "coalesce(sum(registration_cnt), 0)",
+}
+
 
 @dataclass(frozen=True)
 class StagingSettings:
@@ -27,18 +41,26 @@ class StagingSettings:
 
     Attributes:
         tables: The tables to store. One that is left out is computed in passing where a later one needs it.
+        source_for_funnel_events_only: Whether events outside the funnel are stored without their source.
     """
 
     mode: SessionMode = SessionMode.GENERATED
     funnel: Funnel = SIGNUP_FUNNEL
     rules: SessionRules = DEFAULT_RULES
     tables: tuple[str, ...] = ALL_TABLES
+    source_for_funnel_events_only: bool = False
 
     def __post_init__(self) -> None:
         if unknown := set(self.tables) - set(ALL_TABLES):
             raise ValueError(f"unknown staging tables: {sorted(unknown)}")
         if EVENTS_FACT not in self.tables and SESSIONS_FACT not in self.tables:
             raise ValueError("one of the fact tables must be stored, as refreshes take their watermark from it")
+        if self.needs_sessions and not (self.is_native or self.rules.id_includes_source):
+            raise ValueError("session ids without the source collide, so they can't be the key of the sessions fact")
+
+    @property
+    def is_native(self) -> bool:
+        return self.mode == SessionMode.NATIVE
 
     @property
     def needs_sessions(self) -> bool:
@@ -47,12 +69,11 @@ class StagingSettings:
     @property
     def sources(self) -> list[Source]:
         """The exports that the chosen tables are made from."""
-        is_native = self.mode == SessionMode.NATIVE
         needs = (
-            (schemas.EVENTS, True),
-            (schemas.PAGEVIEWS, self.needs_sessions or not is_native),
-            (schemas.SESSIONS, self.needs_sessions and is_native),
-            (schemas.USERS, USERS_DIM in self.tables),
+            (EVENTS, True),
+            (PAGEVIEWS, self.needs_sessions or not self.is_native),
+            (SESSIONS, self.needs_sessions and self.is_native),
+            (USERS, USERS_DIM in self.tables),
         )
         return [source for source, needed in needs if needed]
 
@@ -65,15 +86,11 @@ class StagingTables:
     settings: StagingSettings = StagingSettings()
 
     def table(self, name: str) -> Table:
+        key, time = _KEY_AND_TIME[name]
         # An event in the tracker's own session never changes, so it is upserted. All other rows go by user, because
         # a rebuilt user may have fewer sessions than before and an upsert would leave the vanished ones behind.
-        events_by = "event_id" if self.settings.mode == SessionMode.NATIVE else "user_id"
-        key, sort_by, replace_by = {
-            EVENTS_FACT: ("event_id", "event_time", events_by),
-            SESSIONS_FACT: ("session_id", "session_start_time", "user_id"),
-            USERS_DIM: ("user_id", "last_updated", "user_id"),
-        }[name]
-        layout = Layout(distribute_by=key, sort_by=sort_by, replace_by=[replace_by], unique_key=key)
+        replace_by = key if name == EVENTS_FACT and self.settings.is_native else "user_id"
+        layout = Layout(distribute_by=key, sort_by=time, replace_by=[replace_by], unique_key=key)
         return self.warehouse.table(name, layout)
 
     def read(self, name: str) -> DataFrame:
@@ -81,9 +98,8 @@ class StagingTables:
 
     def high_water_mark(self) -> datetime | None:
         """The latest stored event time or, if events aren't stored, the latest stored session start."""
-        if EVENTS_FACT in self.settings.tables:
-            return high_water_mark(self.read(EVENTS_FACT), "event_time")
-        return high_water_mark(self.read(SESSIONS_FACT), "session_start_time")
+        table = self.table(EVENTS_FACT if EVENTS_FACT in self.settings.tables else SESSIONS_FACT)
+        return incremental.high_water_mark(table.read(), table.layout.sort_by)
 
     def build(self, exports: Exports, users: DataFrame | None = None, run: int | None = None) -> StagingTables:
         """Store the tables from ``exports``, each one counting from the rows just stored for the one before.
@@ -98,39 +114,43 @@ class StagingTables:
         def read(source: Source) -> DataFrame:
             return exports.read(source) if users is None else of_users(exports.read(source), users)
 
-        def sessions() -> DataFrame:
-            pageviews = read(schemas.PAGEVIEWS)
-            if settings.mode == SessionMode.NATIVE:
-                return complete_native_sessions(read(schemas.SESSIONS), pageviews, rules, models.SESSION_ATTRIBUTES)
-            return generate_sessions(pageviews, rules, models.SESSION_ATTRIBUTES)
-
-        if settings.mode == SessionMode.NATIVE:
-            events_fact = models.native_events_fact(read(schemas.EVENTS), funnel)
+        if settings.is_native:
+            events = models.native_events_fact(read(EVENTS), funnel)
         else:
-            events_fact = models.events_fact(read(schemas.EVENTS), sessions(), funnel, rules)
-        events_fact = self._store(EVENTS_FACT, events_fact, users, run)
-
-        if settings.needs_sessions:
-            sessions_fact = models.sessions_fact(sessions(), events_fact, funnel)
-            sessions_fact = self._store(SESSIONS_FACT, sessions_fact, users, run)
-            if USERS_DIM in settings.tables:
-                self._store(USERS_DIM, models.users_dim(read(schemas.USERS), sessions_fact, funnel), users, run)
+            generated = generate_sessions(read(PAGEVIEWS), rules, models.SESSION_ATTRIBUTES)
+            events = models.events_fact(read(EVENTS), generated, funnel, rules)
+        if settings.source_for_funnel_events_only:
+            events = models.with_funnel_sources_only(events)
+        events = self._store(EVENTS_FACT, events, users, run)
+        if not settings.needs_sessions:
+            return self
+
+        if settings.is_native:
+            sessions = models.native_sessions_fact(read(SESSIONS), read(PAGEVIEWS), events, funnel, rules)
+        else:
+            sessions = models.sessions_fact(generated, events, funnel)
+        sessions = self._store(SESSIONS_FACT, sessions, users, run)
+        if USERS_DIM in settings.tables:
+            self._store(USERS_DIM, models.users_dim(read(USERS), sessions, funnel), users, run)
         return self
 
     def summary(self) -> DataFrame:
         """One row per stored table: its rows, its distinct users and the conversions it records."""
-        conversions = {
-            EVENTS_FACT: "count_if(is_conversion_event)",
-            SESSIONS_FACT: "count_if(conversion = 1)",
-            USERS_DIM: "coalesce(sum(registration_cnt), 0)",
-        }
+        counts = ("count(*) AS row_count", "count(DISTINCT user_id) AS user_count")
+        return self._per_table(lambda name, _: self.read(name).selectExpr(*counts, f"{_CONVERSIONS[name]} AS conversions"))
+
+    def key_tests(self) -> DataFrame:
+        """The result of the not-null and the uniqueness test of each stored table's key, as read back from storage."""
+        return self._per_table(lambda name, key: column_tests(self.read(name), key, unique=True))
+
+    def drift(self, exports: Exports) -> DataFrame:
+        """One row per stored table that says how it differs from a full build, which is made in scratch space."""
+        rebuilt = StagingTables(Warehouse.open(exports.spark), self.settings).build(exports)
+        return self._per_table(lambda name, key: incremental.drift(self.read(name), rebuilt.read(name), key))
+
+    def _per_table(self, report: Callable[[str, str], DataFrame]) -> DataFrame:
         return stack(
-            self.read(name).selectExpr(
-                f"'{name}' AS table_name",
-                "count(*) AS row_count",
-                "count(DISTINCT user_id) AS user_count",
-                f"{conversions[name]} AS conversions",
-            )
+            report(name, _KEY_AND_TIME[name][0]).select(F.lit(name).alias("table_name"), "*")
             for name in self.settings.tables
         )
 
@@ -141,6 +161,8 @@ class StagingTables:
         table = self.table(name)
         if users is None:
             table.overwrite(rows, batch=run)
+        elif "user_id" in table.layout.replace_by:
+            table.replace(rows, users, batch=run)
         else:
-            table.replace(rows, keys=users if "user_id" in table.layout.replace_by else None, batch=run)
+            table.upsert(rows, batch=run)
         return table.last_written()

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import timestamp
+from clickloom.functions.time import EPOCH, MICROSECOND, timestamp
 from clickloom.operators.relational import stack
 from clickloom.sources import schemas
 from clickloom.sources.schemas import Source
+from clickloom.storage.files import Folder
 
 
 @dataclass(frozen=True)
@@ -37,16 +38,17 @@ class Exports:
         """The exports as they stood just before a given time."""
         return replace(self, synced_before=synced_before)
 
-    def validate(self, sources: Iterable[Source], optional: Collection[str] = ()) -> None:
+    def validate(self, sources: Iterable[Source]) -> Exports:
         """Raise ``SchemaMismatch`` if a source's files don't match its declaration."""
         for source in sources:
-            source.check(self.spark.read.parquet(self.path(source)).schema, optional)
+            source.check(self.spark.read.parquet(self.path(source)).schema)
+        return self
 
-    def sync_range(self, sources: Iterable[Source]) -> tuple[datetime | None, datetime | None]:
-        """The times of the first and the last load of the given sources."""
+    def load_period(self, sources: Iterable[Source]) -> tuple[datetime, datetime]:
+        """The time of the first load of the given sources, and the instant just after the last."""
         loads = stack(self.raw(source).select("synced_at") for source in sources)
         first, last = loads.agg(F.min("synced_at"), F.max("synced_at")).first()
-        return first, last
+        return first or EPOCH, (last or EPOCH) + MICROSECOND
 
     def raw(self, source: Source) -> DataFrame:
         """A source under its declared schema and the tracker's column names."""
@@ -61,7 +63,11 @@ class Exports:
         reader = self.spark.readStream.schema(source.ddl)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._visible(reader.parquet(self.path(source))).withColumnsRenamed(dict(source.business_names))
+        path, name = self.path(source), f"{source.name}.parquet"
+        if Folder(self.spark, self.folder).has_file(name):
+            # Spark streams from folders and patterns only.
+            path = f"{self.folder}/{{{name}}}"
+        return self._visible(reader.parquet(path)).withColumnsRenamed(dict(source.business_names))
 
     def events(self) -> DataFrame:
         return self.read(schemas.EVENTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ class Source:
         name: The table's name; its files lie under ``<name>.parquet``.
         columns: The SQL type of each column.
         business_names: The columns that the library knows under another name.
+        optional: Columns that older exports lack. They are read as null.
         row_key: Rows that agree in these columns are redeliveries of one row.
         required: Columns without which no job can place a row.
         not_null: Columns declared never to be null.
@@ -31,6 +32,7 @@ class Source:
     name: str
     columns: Mapping[str, str]
     business_names: Mapping[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
     row_key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
@@ -45,10 +47,10 @@ class Source:
     def business_name(self, column: str) -> str:
         return self.business_names.get(column, column)
 
-    def check(self, found: StructType, optional: Collection[str] = ()) -> None:
+    def check(self, found: StructType) -> None:
         """Raise :class:`SchemaMismatch` unless ``found`` has every declared column with its declared type."""
         types = {column.name: column.dataType.simpleString() for column in found}
-        problems = [f"{name} is missing" for name in self.columns if name not in types and name not in optional]
+        problems = [f"{name} is missing" for name in self.columns if name not in (*types, *self.optional)]
         problems += [
             f"{name} is {types[name]}, not {declared}"
             for name, declared in self.columns.items()
@@ -81,6 +83,7 @@ USERS = Source(
     | {"bets_approved": "boolean", "signup_type": "string"}
     | _SYNC,
     {"joindate": "first_session_time", "last_modified": "last_updated"},
+    optional=("bets_approved",),
     row_key=("user_id",),
     required=("user_id",),
     not_null=("user_id",),

@@ -1,6 +1,8 @@
 """Where results are kept: Parquet tables that change all at once or not at all, and shared working space."""
 
+from clickloom.storage.files import Journal
 from clickloom.storage.scratch import materialize, scratch_folder
-from clickloom.storage.tables import Layout, Table, Warehouse
+from clickloom.storage.tables import Layout, Table
+from clickloom.storage.warehouse import Warehouse
 
-__all__ = ["Layout", "Table", "Warehouse", "materialize", "scratch_folder"]
+__all__ = ["Journal", "Layout", "Table", "Warehouse", "materialize", "scratch_folder"]

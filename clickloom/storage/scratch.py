@@ -11,11 +11,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the session's ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/clickloom/{purpose}-{uuid4().hex}"
+    """A new, unused path under the session's ``spark.checkpoint.dir``.
+
+    All paths of one application share a folder named after it, which can be expired once the application has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark).rstrip('/')}/clickloom-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size of the rows.

@@ -1,18 +1,19 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder leaves a broken table if the job stops. So every write goes
-to a new folder, and a small JSON commit, published last, lists the folders that make up the table. Replacing the
-rows of some keys writes only those rows and keys, as a *patch* that readers apply with an anti-join, so a refresh
-doesn't rewrite the rows it leaves alone. Nothing is ever deleted here; see :meth:`Table.unused_folders`.
+to a new folder, is checked there, and only then is named in the table's manifest, a small JSON file. Replacing the
+rows of some keys writes just the new rows and those keys, and readers leave out the older rows with an anti-join.
+A refresh therefore doesn't rewrite the history that it leaves alone.
+
+Nothing is ever deleted here; see :meth:`Table.unused_folders`.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, TypedDict
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.checks import require_key
-from clickloom.operators.relational import lookup, stack
-from clickloom.storage.folders import Folder
-from clickloom.storage.scratch import scratch_folder
+from clickloom.operators.relational import lookup
+from clickloom.storage.files import Folder, Journal
 
-PRODUCTION_ENVIRONMENTS = ("prod", "production")
-MAX_PATCHES = 16
+# A table that is spread over more writes than this is compacted.
+MAX_FOLDERS = 32
 TARGET_FILE_BYTES = 256 * 2**20
+MIN_FILE_BYTES = 2**20
+
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Layout:
     Attributes:
         distribute_by: The column whose hash spreads rows evenly over files.
         sort_by: The column that each file is sorted by, so that range filters skip row groups and pages.
-        replace_by: The columns whose values a patch replaces.
+        replace_by: The columns by which :meth:`Table.replace` and :meth:`Table.upsert` find outdated rows.
         unique_key: A column that must be unique and never null. A write that breaks this isn't published.
     """
 
@@ -45,24 +48,27 @@ class Layout:
     replace_by: Sequence[str] = ()
     unique_key: str | None = None
 
-
-class _Layer(TypedDict):
-    """Folders of rows, and the folder of the keys whose rows they replace in all earlier layers."""
-
-    rows: list[str]
-    replaces: str | None
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """Distribute and sort rows for writing. Without a number of ``files``, Spark chooses one."""
+        if self.distribute_by:
+            rows = rows.repartition(files, self.distribute_by) if files else rows.repartition(self.distribute_by)
+        elif files:
+            rows = rows.repartitionByRange(files, self.sort_by) if self.sort_by else rows.repartition(files)
+        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    batch: int | None = None
-    schema: dict[str, Any] | None = None
+class _Manifest:
+    """One version of a table. A row is outdated if a key folder of a later version lists its key."""
+
+    schema: Mapping[str, Any] | None = None
     layout: Mapping[str, Any] = field(default_factory=dict)
-    layers: list[_Layer] = field(default_factory=list)
+    row_folders: Sequence[str] = ()
+    key_folders: Sequence[str] = ()
     last_written: str | None = None
+    batch: int | None = None
     row_count: int | None = None
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
 
 class Table:
@@ -77,98 +83,89 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._commits = Folder(spark, f"{path}/_commits")
-        latest = self._commits.read_latest()
-        self._commit = _Commit(**json.loads(latest)) if latest else _Commit()
-        self.layout = layout or Layout(**self._commit.layout)
+        self._versions = Journal(spark, f"{path}/_manifests")
+        self.layout = layout or Layout(**self._manifest.layout)
 
     @property
     def exists(self) -> bool:
-        return self._commit.version > 0
+        return self._versions.length > 0
 
     @property
-    def notes(self) -> Mapping[str, Any]:
-        return self._commit.notes
+    def notes(self) -> Notes:
+        return self._manifest.notes
 
     @property
     def row_count(self) -> int | None:
         """The number of rows that the last key check saw; ``None`` without a ``unique_key``."""
-        return self._commit.row_count
+        return self._manifest.row_count
 
     def holds(self, batch: int | None) -> bool:
         """Whether the write of this batch, or of a later one, has been published."""
-        return batch is not None and self._commit.batch is not None and self._commit.batch >= batch
+        return batch is not None and self._manifest.batch is not None and self._manifest.batch >= batch
 
     def read(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._rows_of(self._commit)
+        return self._rows_of(self._manifest)
 
     def last_written(self) -> DataFrame:
         """Only the rows that the latest write brought."""
-        return self._scan([self._commit.last_written], StructType.fromJson(self._commit.schema))
+        return self._rows_of(replace(self._manifest, row_folders=[self._manifest.last_written], key_folders=()))
 
-    def overwrite(self, rows: DataFrame, batch: int | None = None, notes: Mapping[str, Any] | None = None) -> Table:
+    def overwrite(self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None) -> Table:
         """Make ``rows`` the whole table."""
         if not self.holds(batch):
-            folder = self._write(self._arranged(rows))
-            self._publish_write(rows.schema, [_Layer(rows=[folder], replaces=None)], folder, batch, notes)
+            empty = _Manifest(batch=self._manifest.batch)
+            self._publish(empty, rows.schema, self._write(self.layout.arrange(rows)), None, batch, notes)
         return self
 
-    def append(
-        self,
-        rows: DataFrame,
-        batch: int | None = None,
-        notes: Mapping[str, Any] | None = None,
-        split_by: str | None = None,
-    ) -> Table:
-        """Add ``rows``. With ``split_by``, each value of that column is stored as a load of its own, without it."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
+        """Add ``rows``."""
+        if not self.holds(batch):
+            self._publish(self._manifest, self._checked(rows.schema), self._write(self.layout.arrange(rows)), None, batch)
+        return self
+
+    def append_loads(self, rows: DataFrame, load: Column, batch: int | None = None) -> Table:
+        """Backfill an append-only table in one pass, with separate files for each value of ``load``."""
+        if self.layout.replace_by:
+            raise ValueError(f"{self.path} isn't append-only")
         if not self.holds(batch):
-            schema = self._same_schema(rows.drop(split_by) if split_by else rows)
-            folder = self._write(rows.hint("rebalance", split_by) if split_by else self._arranged(rows), split_by)
-            *older, top = self._commit.layers or [_Layer(rows=[], replaces=None)]
-            top = _Layer(rows=[*top["rows"], folder], replaces=top["replaces"])
-            self._publish_write(schema, [*older, top], folder, batch, notes)
+            loads = rows.withColumn("load", load).hint("rebalance", "load")
+            self._publish(self._manifest, self._checked(rows.schema), self._write(loads, "load"), None, batch)
         return self
 
     def append_line(self, values: Mapping[str, Column], batch: int | None = None) -> Table:
         """Add one row, as to a log."""
-        line = self.spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
-        return self.append(line, batch)
+        return self.append(self.spark.range(1, numPartitions=1).select().withColumns(dict(values)), batch)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> Table:
+        """Add ``rows``, which hold each ``replace_by`` key once, in the place of the stored rows of those keys."""
+        return self.replace(rows, None, batch)
 
     def replace(
-        self,
-        rows: DataFrame,
-        keys: DataFrame | None = None,
-        batch: int | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, keys: DataFrame | None, batch: int | None = None, notes: Notes | None = None
     ) -> Table:
-        """Put ``rows`` in the place of all stored rows whose ``replace_by`` values are among ``keys``.
-
-        A key without new rows loses its stored ones. Without ``keys``, those of ``rows`` are taken: an upsert.
-        """
+        """Put ``rows`` in the place of all stored rows of the distinct ``keys``, also of keys without new rows."""
         if not self.layout.replace_by:
             raise ValueError(f"{self.path} has no replace_by columns")
         if not self.exists:
             return self.overwrite(rows, batch, notes)
         if not self.holds(batch):
-            schema = self._same_schema(rows)
-            folder = self._write(self._arranged(rows))
-            replaces = folder if keys is None else self._write(keys.select(*self.layout.replace_by))
-            layers = [*self._commit.layers, _Layer(rows=[folder], replaces=replaces)]
-            self._publish_write(schema, layers, folder, batch, notes)
-        if len(self._commit.layers) > MAX_PATCHES:
-            self.compact()
+            schema, row_folder = self._checked(rows.schema), self._write(self.layout.arrange(rows))
+            key_folder = row_folder if keys is None else self._write(keys.select(*self.layout.replace_by))
+            self._publish(self._manifest, schema, row_folder, key_folder, batch, notes)
         return self
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[int, int]:
         """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
         files_before = self.file_count()
         if files_before:
-            size = sum(Folder(self.spark, f"{self.path}/{name}").size() for name in self._live_folders())
-            files = min(files_before, math.ceil(size / target_file_bytes))
-            folder = self._write(self._arranged(self.read(), files))
-            self._publish(replace(self._commit, layers=[_Layer(rows=[folder], replaces=None)]))
+            size = sum(map(Folder(self.spark, self.path).size_of, self._manifest.row_folders))
+            # A table that would fit into a few files is still rewritten by all cores, unless it is tiny.
+            cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+            files = min(files_before, max(math.ceil(size / target_file_bytes), cores))
+            folder = self._write(self.layout.arrange(self.read(), files))
+            self._versions.append(asdict(replace(self._manifest, row_folders=[folder], key_folders=())))
         return files_before, self.file_count()
 
     def file_count(self) -> int:
@@ -176,89 +173,62 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and of stopped writes. Remove them once no job is using the table."""
-        needed = self._live_folders() | {self._commit.last_written, "_commits"}
-        return sorted(f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in needed)
-
-    def _live_folders(self) -> set[str]:
-        return {name for layer in self._commit.layers for name in (*layer["rows"], layer["replaces"]) if name}
-
-    def _rows_of(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        *older, top = commit.layers
-        newest = self._scan(top["rows"], schema)
-        if not older:
-            return newest
-        key = list(self.layout.replace_by)
-        rows = stack(self._scan(layer["rows"], schema).selectExpr("*", f"{n} AS _layer") for n, layer in enumerate(older))
-        replaced = stack(
-            self._scan([layer["replaces"]], StructType([schema[name] for name in key])).selectExpr("*", f"{n} AS _patch")
-            for n, layer in enumerate(commit.layers[1:], start=1)
-        )
-        latest_patch = replaced.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-        kept = lookup(rows, latest_patch, key, "left").where("_patch IS NULL OR _patch <= _layer")
-        return kept.drop("_layer", "_patch").unionByName(newest)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _same_schema(self, rows: DataFrame) -> StructType:
-        schema = rows.schema
-        if self.exists and schema.simpleString() != (stored := StructType.fromJson(self._commit.schema).simpleString()):
-            raise ValueError(f"{self.path} holds {stored}, not {schema.simpleString()}")
-        return schema
+        manifest, root = self._manifest, Folder(self.spark, self.path)
+        versions = [name for name in root.names() if name.startswith("table_version=")]
+        written = {f"{version}/{write}" for version in versions for write in root.names(version)}
+        needed = {*manifest.row_folders, *manifest.key_folders, manifest.last_written}
+        return [f"{self.path}/{folder}" for folder in sorted(written - needed)]
 
-    def _arranged(self, rows: DataFrame, files: int | None = None) -> DataFrame:
-        distribution = [argument for argument in (files, self.layout.distribute_by) if argument]
-        if distribution:
-            rows = rows.repartition(*distribution)
-        return rows.sortWithinPartitions(self.layout.sort_by) if self.layout.sort_by else rows
+    @property
+    def _manifest(self) -> _Manifest:
+        return _Manifest(**(self._versions.latest or {}))
+
+    def _rows_of(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        if not manifest.key_folders:
+            return self._scan(manifest.row_folders, schema, recursiveFileLookup=True)
+        *older, newest = manifest.row_folders
+        keys = self._scan(manifest.key_folders, schema, basePath=self.path)
+        replaced = keys.select(*self.layout.replace_by, F.col("table_version").alias("replaced_in_version"))
+        is_outdated = F.col("replaced_in_version") > F.col("table_version")
+        rows = self._scan(older, schema, basePath=self.path)
+        kept = lookup(rows, replaced, self.layout.replace_by, "left_anti", is_outdated)
+        return kept.select(*schema.names).unionByName(self._scan([newest], schema))
+
+    def _scan(self, folders: Sequence[str], schema: StructType, **options: Any) -> DataFrame:
+        return self.spark.read.schema(schema).options(**options).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _checked(self, schema: StructType) -> StructType:
+        stored = StructType.fromJson(self._manifest.schema) if self.exists else schema
+        if schema.simpleString() != stored.simpleString():
+            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
+        return schema
 
     def _write(self, rows: DataFrame, split_by: str | None = None) -> str:
-        folder = f"v{self._commit.version + 1}-{uuid4().hex[:12]}"
+        folder = f"table_version={self._versions.length + 1}/write_id=w{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=split_by, compression="zstd")
         return folder
 
-    def _publish_write(
-        self, schema: StructType, layers: list[_Layer], folder: str, batch: int | None, notes: Mapping[str, Any] | None
+    def _publish(
+        self,
+        base: _Manifest,
+        schema: StructType,
+        row_folder: str,
+        key_folder: str | None,
+        batch: int | None,
+        notes: Notes | None = None,
     ) -> None:
-        commit = replace(
-            self._commit,
-            batch=self._commit.batch if batch is None else batch,
+        manifest = _Manifest(
             schema=schema.jsonValue(),
-            layers=layers,
-            last_written=folder,
-            notes={**self.notes, **(notes or {})},
+            layout=asdict(self.layout),
+            row_folders=[*base.row_folders, row_folder],
+            key_folders=[*base.key_folders, key_folder] if key_folder else base.key_folders,
+            last_written=row_folder,
+            batch=base.batch if batch is None else batch,
+            notes={**base.notes, **(notes or {})},
         )
-        key = self.layout.unique_key
-        self._publish(replace(commit, row_count=require_key(self._rows_of(commit), key, self.path) if key else None))
-
-    def _publish(self, commit: _Commit) -> None:
-        commit = replace(commit, version=commit.version + 1, layout=asdict(self.layout))
-        self._commits.publish(commit.version, json.dumps(asdict(commit)))
-        self._commit = commit
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """The tables of one namespace, each at ``<folder>/<namespace>/<table>``."""
-
-    spark: SparkSession
-    folder: str
-    namespace: str = "default"
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str | None = None, environment: str = "dev") -> Warehouse:
-        """Production writes to ``staging``, all else to ``default``. Without a folder, a new shared one is taken."""
-        namespace = "staging" if environment in PRODUCTION_ENVIRONMENTS else "default"
-        return cls(spark, folder or scratch_folder(spark, "warehouse"), namespace)
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{self.namespace}/{name}"
-
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        return Table(self.spark, self.path(name), layout)
-
-    def store(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Make ``rows`` the whole table ``name``, and return them as read back from it."""
-        return self.table(name, layout).overwrite(rows).read()
+        if key := self.layout.unique_key:
+            manifest = replace(manifest, row_count=require_key(self._rows_of(manifest), key, self.path))
+        self._versions.append(asdict(manifest))
+        if len(manifest.row_folders) > MAX_FOLDERS:
+            self.compact()

@@ -24,11 +24,16 @@ class Consumer(ABC):
     """Reads some exports as a stream and keeps the table :attr:`name` of a warehouse up to date.
 
     Every write carries the number of its micro-batch, so a batch that is repeated after a stop changes nothing.
+
+    Attributes:
+        needs_load_order: Whether batches must come in the order of ``synced_at``. Most consumers take any order.
     """
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
+    needs_load_order: ClassVar[bool] = False
 
+    exports: Exports
     warehouse: Warehouse
     funnel: Funnel = SIGNUP_FUNNEL
     rules: SessionRules = DEFAULT_RULES
@@ -49,13 +54,15 @@ class Consumer(ABC):
         return self.warehouse.table(self.name).read()
 
     def start(
-        self, exports: Exports, every: timedelta | None = None, max_files_per_batch: int | None = None
+        self, every: timedelta | None = None, max_files_per_batch: int | None = None, landing: Exports | None = None
     ) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint in the warehouse.
 
         Args:
             every: How often to look for new files. Without it, the query takes in what has arrived and then ends.
+            landing: A folder to watch instead of the exports.
         """
+        exports = landing or self.exports
         stream = self.prepare(stack(exports.stream(source, max_files_per_batch) for source in self.sources))
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
         writer = stream.writeStream.foreachBatch(self.update).trigger(**trigger)
@@ -97,4 +104,4 @@ def merge_into(
         stored = table.read().select(*key, *combine)
         rows = rows.unionByName(lookup(stored, rows.select(*key).distinct(), key, "left_semi"))
     merged = rows.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in combine.items()))
-    table.replace(merged.withColumns(dict(derive or {})), batch=batch)
+    table.upsert(merged.withColumns(dict(derive or {})), batch)

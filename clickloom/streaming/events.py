@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -52,20 +52,19 @@ class EventIngest(Consumer):
 
 @dataclass(frozen=True)
 class FunnelHourly(Consumer):
-    """Counts events and conversions per hour for every position of every funnel in the catalog ``steps``."""
+    """Counts events and conversions per hour for every position of every funnel in the ``funnel_steps`` table."""
 
     name = "funnel_hourly"
     sources = (EVENTS,)
 
-    steps: DataFrame = field(kw_only=True)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return having(stream, "event_time").select("event_id", "event_name", "event_time", "synced_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        listed = lookup(rows, self.steps, ["event_name"], "left_semi")
+        steps = self.exports.funnel_steps()
+        listed = lookup(rows, steps, ["event_name"], "left_semi")
         unseen = append_unseen(self.warehouse.table(f"{self.name}_events"), listed, ["event_id"], batch)
-        counts = lookup(unseen, self.steps, ["event_name"]).select(
+        counts = lookup(unseen, steps, ["event_name"]).select(
             floor_time("event_time", HOUR).alias("hour_start"),
             "funnel_name",
             "funnel_position",

@@ -26,4 +26,4 @@ class IdentityMap(Consumer):
         append_unseen(self.warehouse.table("rejected_migrations"), rejected_rows(rows, MIGRATIONS), rows.columns, batch)
         calls = self.warehouse.table(f"{self.name}_calls").append(real_migrations(rows).distinct(), batch)
         touched = lookup(calls.read(), calls.last_written().select(*key).distinct(), key, "left_semi")
-        self.warehouse.table(self.name, Layout(replace_by=key)).replace(current_targets(touched), batch=batch)
+        self.warehouse.table(self.name, Layout(replace_by=key)).upsert(current_targets(touched), batch)

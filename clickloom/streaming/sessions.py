@@ -9,22 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import funnel_position, gap_limit, is_funnel_event
-from clickloom.functions.time import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    epoch_micros,
-    format_time,
-    interval,
-    latest_of,
-    parse_time,
-    time_slot,
-    timestamp,
-)
+from clickloom.functions.time import DAY, HOUR, epoch_micros, format_time, interval, latest_of, parse_time, timestamp
 from clickloom.operators.attribution import attach_preceding_pageview
 from clickloom.operators.relational import having, lookup, of_users, stack
 from clickloom.operators.sessionize import (
     TIMELINE,
+    cell_of,
     generate_sessions,
     look_forward,
     merge_spans,
@@ -53,11 +43,11 @@ class CurrentSessions(Consumer):
     def update(self, rows: DataFrame, batch: int) -> None:
         unseen = append_unseen(self.warehouse.table(f"{self.name}_pageviews"), rows, ["pageview_id"], batch)
         spans = pageview_spans(unseen, self.rules, ["landing_page"])
+        touched = on_timelines(unseen).select(*TIMELINE).distinct()
         table = self.warehouse.table(self.name, Layout(replace_by=TIMELINE))
         if table.exists:
-            touched = on_timelines(unseen).select(*TIMELINE).distinct()
             spans = stack([spans, lookup(table.read(), touched, TIMELINE, "left_semi")])
-        table.replace(merge_spans(spans, self.rules), batch=batch)
+        table.replace(merge_spans(spans, self.rules), touched, batch)
 
     def result(self) -> DataFrame:
         first_pageview = ("first_pageview.pageview_id AS first_pageview_id", "first_pageview.landing_page")
@@ -76,6 +66,7 @@ class ClosedSessions(Consumer):
 
     name = "closed_sessions"
     sources = (PAGEVIEWS,)
+    needs_load_order = True
 
     late_after: timedelta = DAY
     close_after: timedelta = 2 * DAY
@@ -134,6 +125,7 @@ class LiveSessions(Consumer):
 
     name = "live_sessions"
     sources = (PAGEVIEWS,)
+    needs_load_order = True
 
     late_after: timedelta = 2 * HOUR
     early_after: timedelta = HOUR
@@ -142,15 +134,13 @@ class LiveSessions(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         lag = F.col("synced_at") - F.col("pageview_time")
         prompt = on_timelines(stream).where(lag.between(interval(-self.early_after), interval(self.late_after)))
-        # A session window ends at a gap equal to its width, while a gap equal to the limit must not end a session.
-        width = gap_limit("session_source", self.rules) + interval(MICROSECOND)
-        seconds = F.make_interval(secs=width.cast("decimal(18, 6)"))
+        gap = F.make_interval(secs=gap_limit("session_source", self.rules).cast("decimal(18, 6)"))
         return (
             prompt.select(*TIMELINE, "pageview_id", "pageview_time")
             .withColumn("instant", F.timestamp_micros(epoch_micros("pageview_time")))
             .withWatermark("instant", f"{self.watermark_delay.total_seconds()} seconds")
             .dropDuplicates(["pageview_id", "instant"])
-            .groupBy(*TIMELINE, F.session_window("instant", seconds))
+            .groupBy(*TIMELINE, F.session_window("instant", gap))
             .agg(
                 F.min("pageview_time").alias("session_start_time"),
                 F.max("pageview_time").alias("session_end_time"),
@@ -180,12 +170,13 @@ class SessionsFactRefresh(Consumer):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         history = self.warehouse.table(f"{self.name}_history").append(rows, batch)
-        touched = of_users(history.read(), history.last_written().select("user_id").distinct())
+        users = history.last_written().select("user_id").distinct()
+        users = self.warehouse.table(f"{self.name}_users").overwrite(users, batch).read()
+        touched = of_users(history.read(), users)
         sessions = generate_sessions(touched, self.rules)
         events = models.events_fact(having(touched, "event_id"), sessions, self.funnel, self.rules)
-        # Pageviews are never taken back, so a user with stored sessions has new ones, and an upsert by user is whole.
         table = self.warehouse.table(self.name, Layout(sort_by="session_start_time", replace_by=["user_id"]))
-        table.replace(models.sessions_fact(sessions, events, self.funnel, attributes=()), batch=batch)
+        table.replace(models.sessions_fact(sessions, events, self.funnel, attributes=()), users, batch)
 
 
 @dataclass(frozen=True)
@@ -214,19 +205,13 @@ class EventPageviews(Consumer):
         news = history.last_written()
         # New rows can change the matches of events one gap limit away, whose pageviews lie one more limit back.
         is_near = time_range(news, "time", 2 * max(self.rules.web_gap, self.rules.other_gap))
-        cell = time_slot("time", gap_limit("source", self.rules))
-        stored = history.read().where(is_near("time")).withColumn("cell", cell)
-
-        def in_cells(*offsets: int) -> DataFrame:
-            cells = news.select("user_id", "source", F.explode(F.array(*(cell + n for n in offsets))).alias("cell"))
-            return lookup(stored, cells.distinct(), cells.columns, "left_semi")
+        stored = history.read().where(is_near("time"))
 
-        events = having(in_cells(0, 1), "event_id").selectExpr(
-            "event_id", "funnel_position", "user_id", "source AS event_source", "time AS event_time"
-        )
-        pageviews = having(in_cells(-1, 0, 1), "pageview_id").selectExpr(
-            "pageview_id", *self.attributes, "user_id", "source AS pageview_source", "time AS pageview_time"
-        )
+        cell = cell_of("time", self.rules, "source")
+        affected = news.select("user_id", "source", F.explode(F.array(cell, cell + 1)).alias("cell")).distinct()
+        events = lookup(having(stored, "event_id").withColumn("cell", cell), affected, affected.columns, "left_semi")
+        events = events.selectExpr("event_id", "funnel_position", "user_id", "source AS event_source", "time AS event_time")
+        pageviews = having(stored, "pageview_id").withColumnsRenamed({"source": "pageview_source", "time": "pageview_time"})
         matches = attach_preceding_pageview(events.distinct(), pageviews, self.rules, self.attributes)
         matches = matches.select("event_id", "funnel_position", "pageview_id", *self.attributes, "delay_micros")
-        self.warehouse.table(self.name, Layout(replace_by=["event_id"])).replace(matches, batch=batch)
+        self.warehouse.table(self.name, Layout(replace_by=["event_id"])).upsert(matches, batch)
