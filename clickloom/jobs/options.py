@@ -40,15 +40,16 @@ class Options:
     def from_toml(cls, text: str) -> Options:
         """Read a settings file. Its keys are the attributes' names; gap limits are given in minutes."""
         values = tomllib.loads(text)
-        if "funnel" in values:
-            funnel = values["funnel"]
-            values["funnel"] = Funnel.from_records(funnel.pop("steps", ()), **funnel)
-        if "rules" in values:
-            rules = values["rules"]
-            in_minutes = [name for name in rules if name.endswith("_minutes")]
-            gaps = {name.removesuffix("_minutes"): timedelta(minutes=rules.pop(name)) for name in in_minutes}
-            values["rules"] = SessionRules(**rules, **gaps)
-        return cls(**values)
+        try:
+            if (funnel := values.get("funnel")) is not None:
+                values["funnel"] = Funnel.from_records(funnel.pop("steps", ()), **funnel)
+            if (rules := values.get("rules")) is not None:
+                in_minutes = [name for name in rules if name.endswith("_minutes")]
+                gaps = {name.removesuffix("_minutes"): timedelta(minutes=rules.pop(name)) for name in in_minutes}
+                values["rules"] = SessionRules(**rules, **gaps)
+            return cls(**values)
+        except TypeError as problem:
+            raise ValueError(f"invalid settings: {problem}") from problem
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse.open(spark, self.output_dir, self.environment)

@@ -4,3 +4,32 @@ Rows reach the tracker weeks late and devices' clocks run ahead, so an event-tim
 consumers that promise complete results therefore keep their state in tables rather than in executors' memory, and
 each micro-batch writes only the keys it touches.
 """
+
+from clickloom.streaming.consumer import Consumer
+from clickloom.streaming.events import AbandonmentAlerts, ActiveUsers, EventIngest, FunnelHourly, FunnelProgress
+from clickloom.streaming.identity import IdentityMap
+from clickloom.streaming.sessions import (
+    ClosedSessions,
+    CurrentSessions,
+    EventPageviews,
+    LiveSessions,
+    SessionsFactRefresh,
+)
+
+# Each kind of consumer, by the name of the table that it keeps.
+CONSUMERS: dict[str, type[Consumer]] = {
+    kind.name: kind
+    for kind in (
+        AbandonmentAlerts,
+        ActiveUsers,
+        ClosedSessions,
+        CurrentSessions,
+        EventIngest,
+        EventPageviews,
+        FunnelHourly,
+        FunnelProgress,
+        IdentityMap,
+        LiveSessions,
+        SessionsFactRefresh,
+    )
+}
