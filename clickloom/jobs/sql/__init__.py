@@ -1,4 +1,4 @@
-"""What each job returns, stated in plain DuckDB SQL over the raw exports.
+"""What each job returns with the default options, stated in plain DuckDB SQL over the raw exports.
 
 The statements are written for clarity, not for scale: whole-user windows, range joins and recursion. The tests
 compare each job with the statement of its name.
@@ -8,14 +8,20 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = "shared_definitions.sql"
+_SHARED = "shared_definitions"
 
 
 def plain_sql() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    files = {file.name: file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}
-    shared = files.pop(_SHARED).read_text(encoding="utf-8")
-    return {
-        name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for name, file in sorted(files.items())
-    }
+    files = (file.name for file in resources.files(__name__).iterdir())
+    names = sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
+    return {name: with_shared_definitions(_text(name)) for name in names if name != _SHARED}
+
+
+def with_shared_definitions(statement: str) -> str:
+    """Complete a statement with the definitions of sessions, events and users that all statements may use."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{statement}\n)"
+
+
+def _text(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE, interval, seconds_between
-from clickloom.operators.ordered import Fold, Ordering, running
+from clickloom.operators.ordered import Ordering, with_lags
 from clickloom.operators.relational import having, lookup
 from clickloom.operators.sessionize import TIMELINE, on_timelines
 from clickloom.storage import materialize
@@ -32,8 +32,7 @@ _TOLERANCE = 1e-9
 def log_gaps(pageviews: DataFrame, first_split: timedelta = 30 * MINUTE) -> DataFrame:
     """Each positive gap on a timeline: its ``library``, ``x``, the logarithm of its seconds, and ``is_short``."""
     times = on_timelines(pageviews).select(*TIMELINE, "pageview_time").distinct()
-    earlier = {"previous_time": Fold(F.max, "pageview_time")}
-    gaps = running(times, Ordering.in_time(TIMELINE, "pageview_time"), earlier, inclusive=False)
+    gaps = with_lags(times, Ordering.in_time(TIMELINE, "pageview_time"), {"previous_time": ("pageview_time", 1)})
     return having(gaps, "previous_time").select(
         F.col("session_source").alias("library"),
         F.log(seconds_between("previous_time", "pageview_time")).alias("x"),

@@ -50,13 +50,10 @@ class Fold:
     value: ColumnLike
 
 
-def running(
-    rows: DataFrame, ordering: Ordering, folds: Mapping[str, Fold], inclusive: bool = True, reverse: bool = False
-) -> DataFrame:
-    """Add one column per fold, aggregated over the key's rows up to each row.
+def running(rows: DataFrame, ordering: Ordering, folds: Mapping[str, Fold], reverse: bool = False) -> DataFrame:
+    """Add one column per fold, aggregated over the key's rows up to and including each row.
 
     Args:
-        inclusive: Whether a row's own value counts. If not, the row at which a key begins gets null.
         reverse: Aggregate over the rows from each row on instead.
     """
     keys = list(ordering.keys)
@@ -73,7 +70,7 @@ def running(
     within_slice = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(F.asc_nulls_first("_is_row"), *map(onward, ordering.by))
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         sliced.withColumn("_is_row", F.lit(True))
@@ -94,20 +91,18 @@ def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[Colu
 
     The order must have no ties. Only the few rows at both ends of each slice meet in a window over the whole key.
     """
-    reach = max(abs(offset) for _, offset in lags.values())
+    offsets = {offset for _, offset in lags.values()}
+    reach = max(0, *offsets) - min(0, *offsets)
     within_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.by)
     across_slices = Window.partitionBy(*ordering.keys).orderBy(*ordering.by)
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(value, offset).over(window) for name, (value, offset) in lags.items()}
 
-    def leaves_slice(offsets: Iterable[int]) -> Column:
-        return reduce(operator.or_, (F.lag(F.lit(False), offset, True).over(within_slice) for offset in offsets))
+    def leaves_slice(steps: Iterable[int]) -> Column:
+        return reduce(operator.or_, (F.lag(F.lit(False), step, True).over(within_slice) for step in steps))
 
-    flags = {
-        "_unanswered": leaves_slice({offset for _, offset in lags.values()}),
-        "_at_edge": leaves_slice([reach, -reach]),
-    }
+    flags = {"_unanswered": leaves_slice(offsets), "_at_edge": leaves_slice([reach, -reach])}
     marked = rows.withColumn("_slice", ordering.slice).withColumns(lagged(within_slice) | flags)
     answered_later = marked.where("_at_edge").withColumns(lagged(across_slices)).where("_unanswered")
     return marked.where("NOT _unanswered").unionByName(answered_later).drop("_slice", *flags)

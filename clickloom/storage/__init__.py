@@ -2,7 +2,7 @@
 
 from clickloom.storage.files import Journal
 from clickloom.storage.scratch import materialize, scratch_folder
-from clickloom.storage.tables import Layout, Table
+from clickloom.storage.tables import Layout, Notes, Table
 from clickloom.storage.warehouse import Warehouse
 
-__all__ = ["Journal", "Layout", "Table", "Warehouse", "materialize", "scratch_folder"]
+__all__ = ["Journal", "Layout", "Notes", "Table", "Warehouse", "materialize", "scratch_folder"]

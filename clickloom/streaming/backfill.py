@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +33,20 @@ def _deliver_in_load_order(consumer: Consumer, periods: int) -> None:
     exports = consumer.exports
     landing = Exports(exports.spark, consumer.warehouse.path(f"_landing/{consumer.name}"))
     progress = Journal(exports.spark, f"{landing.folder}/_progress")
+
+    def consume_what_has_landed() -> None:
+        if progress.latest and not progress.latest["consumed"]:
+            consumer.start(landing=landing).awaitTermination()
+            progress.append(progress.latest | {"consumed": True})
+
+    consume_what_has_landed()
     first, end = exports.load_period(consumer.sources)
-    for since, before in pairwise(first + (end - first) * number // periods for number in range(periods + 1)):
-        delivered_before = parse_time(progress.latest["before"]) if progress.latest else datetime.min
-        if before <= delivered_before:
-            continue
-        is_due = F.col("synced_at") >= timestamp(max(since, delivered_before))
-        for source in consumer.sources:
-            exports.as_of(before).raw(source).where(is_due).write.mode("append").parquet(landing.path(source))
-        consumer.start(landing=landing).awaitTermination()
-        progress.append({"before": format_time(before)})
+    for number in range(1, periods + 1):
+        since = parse_time(progress.latest["landed_before"]) if progress.latest else first
+        before = first + (end - first) * number // periods
+        if before > since:
+            for source in consumer.sources:
+                rows = exports.as_of(before).raw(source).where(F.col("synced_at") >= timestamp(since))
+                rows.write.mode("append").parquet(landing.path(source))
+            progress.append({"landed_before": format_time(before), "consumed": False})
+            consume_what_has_landed()

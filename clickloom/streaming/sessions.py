@@ -23,7 +23,7 @@ from clickloom.operators.sessionize import (
 )
 from clickloom.plans import models
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS
-from clickloom.storage import Layout
+from clickloom.storage import Layout, Notes, Table
 from clickloom.streaming.consumer import Consumer, append_unseen, time_range
 
 _PUBLISHED_SESSION = ("user_id", "session_source AS library", "session_start_time", "session_end_time")
@@ -73,38 +73,43 @@ class ClosedSessions(Consumer):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_late = F.col("synced_at") > F.col("pageview_time") + interval(self.late_after)
+        counts = F.isnotnull("user_id") & ~is_late
         append_unseen(self.warehouse.table("late_pageviews"), rows.where(is_late), ["pageview_id"], batch)
-        on_time = having(rows, "user_id").where(~is_late)
-        on_time = on_time.select("pageview_id", "user_id", "pageview_source", "pageview_time", "synced_at")
+        on_time = rows.where(counts).select("pageview_id", "user_id", "pageview_source", "pageview_time", "synced_at")
         unseen = append_unseen(self.warehouse.table(f"{self.name}_pageviews"), on_time, ["pageview_id"], batch)
-        # Odd numbers are left for finish(), which may come between any two batches.
-        self._advance(unseen, 2 * batch)
+
+        in_batch = rows.agg(F.max(F.when(counts, F.col("pageview_time"))), F.max("synced_at")).first()
+        latest_time, latest_load = map(latest_of, in_batch, self._marks())
+        closes = self._is_past(latest_time, self.close_after) & self._is_past(latest_load, self.late_after)
+        notes = {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load), "batch": batch}
+        # Odd steps are left for finish(), which may come between any two batches.
+        self._advance(pageview_spans(unseen, self.rules), closes, 2 * batch, notes)
 
     def finish(self) -> None:
         """Close the sessions that were only waiting for further loads."""
-        notes = self.warehouse.table("open_sessions").notes
-        latest, loaded = parse_time(notes.get("latest_time")), parse_time(notes.get("latest_load"))
-        if latest is not None and latest - loaded > self.close_after - self.late_after:
-            nothing_new = self.warehouse.table(f"{self.name}_pageviews").last_written().limit(0)
-            self._advance(nothing_new, notes["step"] | 1, expect_loads=False)
-
-    def _advance(self, unseen: DataFrame, step: int, expect_loads: bool = True) -> None:
-        """Merge pageviews into the open sessions and mark those that close, then publish the marked ones."""
-        state = self.warehouse.table("open_sessions")
-        seen = unseen.selectExpr("max(pageview_time) AS latest_time", "max(synced_at) AS latest_load").first()
-        marks = {name: latest_of(time, parse_time(state.notes.get(name))) for name, time in seen.asDict().items()}
-
-        def is_past(mark: str, wait: timedelta) -> Column:
-            return look_forward(self.rules) + interval(wait) < timestamp(marks[mark])
-
-        closes = is_past("latest_time", self.close_after)
-        if expect_loads:
-            closes &= is_past("latest_load", self.late_after)
-        spans = pageview_spans(unseen, self.rules)
+        latest_time, latest_load = self._marks()
+        if latest_time is not None and latest_time - self.close_after > latest_load - self.late_after:
+            step = 2 * self._open_sessions().notes["batch"] + 1
+            self._advance(None, self._is_past(latest_time, self.close_after), step)
+
+    def _open_sessions(self) -> Table:
+        return self.warehouse.table("open_sessions")
+
+    def _marks(self) -> tuple[datetime | None, datetime | None]:
+        """The latest pageview time and the latest load that have been taken in."""
+        notes = self._open_sessions().notes
+        return parse_time(notes.get("latest_time")), parse_time(notes.get("latest_load"))
+
+    def _is_past(self, mark: datetime | None, wait: timedelta) -> Column:
+        return look_forward(self.rules) + interval(wait) < timestamp(mark)
+
+    def _advance(self, new_spans: DataFrame | None, closes: Column, step: int, notes: Notes | None = None) -> None:
+        """Merge spans into the open sessions and mark those that close, then publish the marked ones."""
+        state = self._open_sessions()
+        spans = [] if new_spans is None else [new_spans]
         if state.exists:
-            spans = stack([spans, state.read().where("NOT closes")])
-        notes = {name: format_time(time) for name, time in marks.items()} | {"step": step}
-        state.overwrite(merge_spans(spans, self.rules).withColumn("closes", closes), step, notes)
+            spans.append(state.read().where("NOT closes"))
+        state.overwrite(merge_spans(stack(spans), self.rules).withColumn("closes", closes), step, notes or state.notes)
         closed = state.read().where("closes").selectExpr(*_PUBLISHED_SESSION, "pageview_count")
         self.warehouse.table(self.name).append(closed, step)
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from clickloom.jobs.sql import plain_sql
+from clickloom.jobs.sql import plain_sql, with_shared_definitions
 
 STATEMENTS = plain_sql()
 
@@ -35,8 +35,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def query(folder: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the exports and the shared definitions."""
     with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
+        return connection.sql(with_shared_definitions(sql)).fetchall()
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:

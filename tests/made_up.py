@@ -43,8 +43,11 @@ def write_exports(folder: Path, part: int = 0, **tables: Rows) -> str:
     for name, columns in _COLUMNS.items():
         schema = pa.schema({column: _ARROW_TYPES[sql_type] for column, sql_type in columns.items()})
         rows = [{"synced_at": FIRST_SYNC, **row} for row in tables.get(name, ())]
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet" / f"part-{part}.parquet")
+        # The file is hidden until it is whole, because a stream may be watching the folder.
+        hidden = folder / f"{name}.parquet" / ".unfinished"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+        hidden.rename(hidden.with_name(f"part-{part}.parquet"))
     return str(folder)
 
 

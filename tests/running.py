@@ -65,7 +65,7 @@ def stop_before_each_publish(of: str = "") -> Iterator[None]:
 
 def restart_until_done(work: Callable[[], Any]) -> tuple[Any, int]:
     """The result of ``work`` once it gets through, and how often it was stopped before that."""
-    for stops in range(100):
+    for stops in range(30):
         try:
             return work(), stops
         except Stopped:
