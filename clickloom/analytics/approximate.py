@@ -32,7 +32,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 def active_user_estimates(daily_sketches: DataFrame) -> DataFrame:
     """Distinct users per day, week and month, from the daily sketches alone."""
-    starts = daily_sketches.select("users", "day", week_start("day").alias("week"), F.trunc("day", "month").alias("month"))
+    starts = daily_sketches.withColumns({"week": week_start("day"), "month": F.trunc("day", "month")})
     periods = starts.unpivot("users", ["day", "week", "month"], "grain", "period_start")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("users"))
     return periods.groupBy("grain", "period_start").agg(estimate.alias("user_estimate"))

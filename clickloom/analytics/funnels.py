@@ -162,7 +162,9 @@ def step_times(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     )
 
 
-def abandoners(events: DataFrame, users: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, start_position: int = 2) -> DataFrame:
+def abandoners(
+    events: DataFrame, users: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, start_position: int = 2
+) -> DataFrame:
     """Identified users who got to ``start_position`` or beyond, but converted under none of their account's ids."""
     position = F.col("funnel_position")
     progress = (

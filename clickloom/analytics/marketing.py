@@ -80,7 +80,7 @@ def top_landing_pages(
     )
     pages = with_share(pages, ["country"], "session_count", "session_share")
     ranked = top_per_key(pages, ["country"], [F.desc("session_count"), F.asc("landing_page")], limit, "page_rank")
-    return ranked.select("country", "page_rank", "landing_page", "session_count", "converting_sessions", "session_share")
+    return ranked.select("country", "page_rank", *pages.drop("country").columns)
 
 
 def funnel_by_campaign(counted_sessions: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
@@ -108,7 +108,8 @@ def conversion_by_segment(counted_sessions: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("user_count"),
         F.sum("converting").alias("converting_sessions"),
     )
-    return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)", "converting_sessions / session_count AS conversion_rate")
+    rate = (F.col("converting_sessions") / F.col("session_count")).alias("conversion_rate")
+    return cube.select("rolled_up", *dimensions, "session_count", "user_count", "converting_sessions", rate)
 
 
 def channel_touches(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -151,8 +152,8 @@ def channel_credit(
     """
     touches = _of_converters(touches, conversions)
     one = Fold(F.sum, F.lit(1))
-    weights = {"touches": one, "weight": one}
-    weighed = fold_nearby(conversions, touches, ["user_id"], "time", lookback, weights, half_lives={"weight": half_life})
+    totals = {"touches": one, "weight": one}
+    weighed = fold_nearby(conversions, touches, ["user_id"], "time", lookback, totals, half_lives={"weight": half_life})
     weighed = materialize(having(weighed, "touches"), "conversions")
     shares = {
         "touch_count": one,
@@ -202,8 +203,8 @@ def _channel_moves(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     journey = Window.partitionBy("user_id").orderBy("time", "first_pageview_id")
     steps = kept.select(
         "channel",
-        F.lag("channel").over(journey).isNull().alias("is_first"),
+        F.when(F.lag("channel").over(journey).isNull(), _START).alias("start"),
         F.coalesce(F.lead("channel").over(journey), F.when(F.isnotnull("converted_at"), _CONVERTED)).alias("following"),
     )
-    moves = steps.selectExpr(f"stack(2, channel, following, IF(is_first, '{_START}', NULL), channel) AS (origin, target)")
+    moves = steps.selectExpr("stack(2, channel, following, start, channel) AS (origin, target)")
     return having(moves, "origin").groupBy("origin", "target").agg(F.count("*").alias("move_count"))

@@ -11,7 +11,9 @@ from clickloom.plans.models import funnel_sessions
 from clickloom.sources import Exports
 
 
-def counted_sessions(spark: SparkSession, input_dir: str, options: Options, attributes: Sequence[str] = ()) -> DataFrame:
+def counted_sessions(
+    spark: SparkSession, input_dir: str, options: Options, attributes: Sequence[str] = ()
+) -> DataFrame:
     """The generated sessions of a folder of exports, with their funnel counts."""
     exports = Exports(spark, input_dir)
     return funnel_sessions(exports.events(), exports.pageviews(), options.funnel, options.rules, attributes)

@@ -1,4 +1,6 @@
-SELECT c.event_id, c.user_id, count(channel) AS touch_count,
+SELECT
+    c.event_id, c.user_id,
+    count(channel) AS touch_count,
     first(channel ORDER BY start_time, s.event_id) AS first_channel,
     last(channel ORDER BY start_time, s.event_id) AS last_channel,
     last(channel ORDER BY start_time, s.event_id) FILTER (channel <> '(none)') AS last_tagged_channel

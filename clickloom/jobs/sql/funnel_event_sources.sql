@@ -1 +1,2 @@
-SELECT DISTINCT name AS event_name, library AS event_source FROM event_tables
+SELECT DISTINCT name AS event_name, library AS event_source
+FROM event_tables

@@ -1,12 +1,20 @@
 WITH minutes AS (
-    SELECT *, count(*) OVER (
-        PARTITION BY user_id ORDER BY epoch_us(time) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING
-    ) AS in_minute
+    SELECT
+        *,
+        count(*) OVER (
+            PARTITION BY user_id
+            ORDER BY epoch_us(time) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING
+        ) AS in_minute
     FROM timed
 )
-SELECT user_id, row_number() OVER (ORDER BY count(*) DESC, user_id)::INT AS user_rank, count(*) AS event_count,
-    count(*) / sum(count(*)) OVER () AS event_share, count(DISTINCT session_id) AS native_sessions,
-    count(DISTINCT time::DATE) AS active_days, max(in_minute) AS peak_per_minute
+SELECT
+    user_id,
+    row_number() OVER (ORDER BY count(*) DESC, user_id)::INT AS user_rank,
+    count(*) AS event_count,
+    count(*) / sum(count(*)) OVER () AS event_share,
+    count(DISTINCT session_id) AS native_sessions,
+    count(DISTINCT time::DATE) AS active_days,
+    max(in_minute) AS peak_per_minute
 FROM minutes
 GROUP BY user_id
 QUALIFY user_rank <= 100

@@ -1,6 +1,10 @@
-SELECT session_id, user_id, session_index, start_time AS session_start_time, end_time AS session_end_time,
+SELECT
+    session_id, user_id, session_index,
+    start_time AS session_start_time,
+    end_time AS session_end_time,
     end_time + gap_limit AS session_look_forward,
-    step_0, step_1, step_2, step_3, step_4, step_4 AS conversion_cnt, conversion,
-    country, region, city, ip, referrer, landing_page, landing_page_query, landing_page_hash, browser,
-    utm_source, utm_campaign, utm_medium, utm_term, utm_content
+    step_0, step_1, step_2, step_3, step_4,
+    step_4 AS conversion_cnt,
+    conversion, country, region, city, ip, referrer, landing_page, landing_page_query, landing_page_hash,
+    browser, utm_source, utm_campaign, utm_medium, utm_term, utm_content
 FROM counted

@@ -1,4 +1,4 @@
-"""Train, apply and judge a yes-or-no model. Examples carry their outcome in the boolean column ``outcome``."""
+"""Train, apply and evaluate a yes-or-no model. Examples carry their outcome in the boolean column ``outcome``."""
 
 from __future__ import annotations
 

@@ -18,26 +18,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every pass extends each unfinished walk by the walk of the node it has reached, which doubles its length. When
     two consecutive stretches have the same smallest id, the walk has gone around a cycle, and that id is its smallest.
     """
-    unfinished = materialize(
-        pointers.selectExpr("node", "target AS reached", "1L AS hops", "target AS lowest", "'open' AS state"), "walks"
-    )
-    finished: list[DataFrame] = []
-    while True:
-        onward = stack([unfinished, *finished]).selectExpr("node AS reached", "struct(reached, hops, lowest, state) AS rest")
-        extended = lookup(unfinished, onward, ["reached"], "left").selectExpr(
-            "node",
-            "IF(rest.state = 'open' AND rest.lowest = lowest, lowest, coalesce(rest.reached, reached)) AS reached",
-            "hops + coalesce(rest.hops, 0) AS hops",
-            "least(lowest, rest.lowest) AS lowest",
-            "CASE WHEN rest IS NULL THEN 'ended' WHEN rest.lowest = lowest THEN 'cycle' ELSE rest.state END AS state",
-        )
-        walks = materialize(extended, "walks")
+    first_hops = pointers.selectExpr("node", "target AS reached", "1L AS hops", "target AS lowest", "'open' AS state")
+    unfinished, finished = materialize(first_hops, "walks"), []
+    while not finished or not unfinished.isEmpty():
+        walks = materialize(_extend(unfinished, stack([unfinished, *finished])), "walks")
         finished.append(walks.where("state != 'open'"))
         unfinished = walks.where("state = 'open'")
-        if unfinished.isEmpty():
-            return stack(finished).selectExpr(
-                "node", "reached AS final", "IF(state = 'ended', hops, NULL) AS hops", "state = 'cycle' AS reaches_cycle"
-            )
+    return stack(finished).selectExpr(
+        "node", "reached AS final", "IF(state = 'ended', hops, NULL) AS hops", "state = 'cycle' AS reaches_cycle"
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,6 +44,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def _extend(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Continue each walk with the ``rest``, which is the walk of the node that it has reached."""
+    onward = all_walks.selectExpr("node AS reached", "struct(reached, hops, lowest, state) AS rest")
+    return lookup(walks, onward, ["reached"], "left").selectExpr(
+        "node",
+        "IF(rest.state = 'open' AND rest.lowest = lowest, lowest, coalesce(rest.reached, reached)) AS reached",
+        "hops + coalesce(rest.hops, 0) AS hops",
+        "least(lowest, rest.lowest) AS lowest",
+        "CASE WHEN rest IS NULL THEN 'ended' WHEN rest.lowest = lowest THEN 'cycle' ELSE rest.state END AS state",
+    )
+
+
 def _smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("smallest"))
 

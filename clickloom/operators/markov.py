@@ -68,8 +68,9 @@ def _solve_stepwise(shares: DataFrame, goals: DataFrame) -> DataFrame:
             .where("origin != goal")
             .selectExpr("goal", "origin AS state", "share * gain AS probability", "share * gain AS gain")
         )
-        summed = stack([chances.drop("gain"), one_move_earlier]).groupBy("goal", "state")
-        chances = materialize(summed.agg(F.sum("probability").alias("probability"), F.sum("gain").alias("gain")), "walk")
+        totals = F.sum("probability").alias("probability"), F.sum("gain").alias("gain")
+        chances = stack([chances.drop("gain"), one_move_earlier]).groupBy("goal", "state").agg(*totals)
+        chances = materialize(chances, "walk")
         if chances.where(F.col("gain") > F.col("probability") * _TOLERANCE).isEmpty():
             return chances.drop("gain")
     raise RuntimeError(f"the walk didn't settle within {_MAX_STEPS} steps")

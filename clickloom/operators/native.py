@@ -18,7 +18,9 @@ NATIVE_SESSION = ["user_id", "session_id"]
 _ID_SLICE_DIGITS = 3
 
 
-def complete_native_sessions(sessions: DataFrame, pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+def complete_native_sessions(
+    sessions: DataFrame, pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
     """Each session once, with its timeline, its start, and the end, look-forward and index of a generated session.
 
     A session without a pageview of the same user is left out.

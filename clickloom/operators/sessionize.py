@@ -119,7 +119,9 @@ def merge_spans(spans: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFr
     return _with_session_index(spans, rules).groupBy(*TIMELINE, "session_index").agg(*extent(), *totals)
 
 
-def sessions_of_spans(spans: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = ()) -> DataFrame:
+def sessions_of_spans(
+    spans: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = ()
+) -> DataFrame:
     """:func:`generate_sessions` for pageviews that have already been reduced to spans."""
     return _apply_numbering(merge_spans(spans, rules), rules).select(
         _session_id(rules).alias("session_id"),

@@ -41,8 +41,8 @@ def active_users(events: DataFrame, watermark: datetime | None) -> DataFrame:
 def active_histories(events: DataFrame, watermark: datetime | None) -> DataFrame:
     """For each active user, their ``new_events`` after the watermark and the ``history_events`` to be rebuilt."""
     histories = of_users(events, active_users(events, watermark)).select("event_id", "user_id", "event_time").distinct()
-    is_new = F.col("event_time") > timestamp(watermark)
-    return histories.groupBy("user_id").agg(F.count_if(is_new).alias("new_events"), F.count("*").alias("history_events"))
+    new_events = F.count_if(F.col("event_time") > timestamp(watermark))
+    return histories.groupBy("user_id").agg(new_events.alias("new_events"), F.count("*").alias("history_events"))
 
 
 def users_with_arrivals(sources: Iterable[DataFrame], loaded_since: datetime) -> DataFrame:

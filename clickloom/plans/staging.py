@@ -29,9 +29,9 @@ _KEY_AND_TIME = {
     USERS_DIM: ("user_id", "last_updated"),
 }
 _CONVERSIONS = {
-    EVENTS_FACT: "count_if(is_conversion_event)",
-    SESSIONS_FACT: "count_if(conversion = 1)",
-    USERS_DIM: "coalesce(sum(registration_cnt), 0)",
+    EVENTS_FACT: "count_if(is_conversion_event) AS conversions",
+    SESSIONS_FACT: "count_if(conversion = 1) AS conversions",
+    USERS_DIM: "coalesce(sum(registration_cnt), 0) AS conversions",
 }
 
 
@@ -137,7 +137,7 @@ class StagingTables:
     def summary(self) -> DataFrame:
         """One row per stored table: its rows, its distinct users and the conversions it records."""
         counts = ("count(*) AS row_count", "count(DISTINCT user_id) AS user_count")
-        return self._per_table(lambda name, _: self.read(name).selectExpr(*counts, f"{_CONVERSIONS[name]} AS conversions"))
+        return self._per_table(lambda name, _: self.read(name).selectExpr(*counts, _CONVERSIONS[name]))
 
     def key_tests(self) -> DataFrame:
         """The result of the not-null and the uniqueness test of each stored table's key, as read back from storage."""

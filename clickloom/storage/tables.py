@@ -122,7 +122,8 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add ``rows``."""
         if not self.holds(batch):
-            self._publish(self._manifest, self._checked(rows.schema), self._write(self.layout.arrange(rows)), None, batch)
+            schema = self._checked(rows.schema)
+            self._publish(self._manifest, schema, self._write(self.layout.arrange(rows)), None, batch)
         return self
 
     def append_loads(self, rows: DataFrame, load: Column, batch: int | None = None) -> Table:

@@ -158,7 +158,8 @@ class AbandonmentAlerts(Consumer):
     time_allowed: timedelta = DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return having(stream, "user_id", "event_time").select("event_id", "user_id", "event_name", "event_time", "synced_at")
+        usable = having(stream, "user_id", "event_time")
+        return usable.select("event_id", "user_id", "event_name", "event_time", "synced_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_start, converts = F.col("event_name") == self.start_event, is_conversion("event_name", self.funnel)

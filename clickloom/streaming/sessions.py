@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,7 +171,7 @@ class SessionsFactRefresh(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = having(stream, "user_id").where("pageview_time IS NOT NULL OR event_time IS NOT NULL")
-        return usable.select("pageview_id", "pageview_source", "pageview_time", *models.EVENT_COLUMNS).drop("session_id")
+        return usable.select("pageview_id", "pageview_source", "pageview_time", *models.SESSIONLESS_EVENT_COLUMNS)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         history = self.warehouse.table(f"{self.name}_history").append(rows, batch)
@@ -215,8 +215,10 @@ class EventPageviews(Consumer):
         cell = cell_of("time", self.rules, "source")
         affected = news.select("user_id", "source", F.explode(F.array(cell, cell + 1)).alias("cell")).distinct()
         events = lookup(having(stored, "event_id").withColumn("cell", cell), affected, affected.columns, "left_semi")
-        events = events.selectExpr("event_id", "funnel_position", "user_id", "source AS event_source", "time AS event_time")
-        pageviews = having(stored, "pageview_id").withColumnsRenamed({"source": "pageview_source", "time": "pageview_time"})
+        events = events.selectExpr(
+            "event_id", "funnel_position", "user_id", "source AS event_source", "time AS event_time"
+        )
+        pageviews = having(stored, "pageview_id").selectExpr("*", "source AS pageview_source", "time AS pageview_time")
         matches = attach_preceding_pageview(events.distinct(), pageviews, self.rules, self.attributes)
         matches = matches.select("event_id", "funnel_position", "pageview_id", *self.attributes, "delay_micros")
         self.warehouse.table(self.name, Layout(replace_by=["event_id"])).upsert(matches, batch)

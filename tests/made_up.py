@@ -53,15 +53,17 @@ def write_exports(folder: Path, part: int = 0, **tables: Rows) -> str:
 
 # The broken URLs, escapes and near-miss names below are corrupted on purpose.
 _SOURCES = ["web"] * 6 + ["ios"] * 3 + ["Web", "web ", "unknown", "a_1", "", None]
-_NAMES = [*SIGNUP_FUNNEL.event_names * 3, "log_in", "share_link", "sessions", "View_Offer", "é", "😀", "\uffee", "", None]
+_ODD_NAMES = ["View_Offer", "é", "😀", "\uffee", "", None]
+_NAMES = [*SIGNUP_FUNNEL.event_names * 3, "log_in", "share_link", "sessions", *_ODD_NAMES]
 _VALUES = {
     "device_type": ["Desktop", "Mobile", None],
     "country": ["Peru", "Côte d'Ivoire", "", None],
     "ip": ["192.0.2.1", "2001:db8::1", None],
     "landing_page": [f"https://shop.example/{page}" for page in "abcdefghijk😀\uffee"] + [None],
     "referrer": [
-        *("https://WWW.Search.example/?q=1", "http://www.www.example:80", "app+x://News.example#a", "https://a\n.example"),
-        *("https://www./", "https:///x", "1http://a.example", " https://a.example", "a.example", "", None),
+        *("https://WWW.Search.example/?q=1", "http://www.www.example:80", "app+x://News.example#a"),
+        *("https://a\n.example", "https://www./", "https:///x", "1http://a.example", " https://a.example"),
+        *("a.example", "", None),
     ],
     "landing_page_query": [
         *("?utm_source=a+b&utm_medium=%C3%A9&utm_source=second", "utm_term=%2541&utm_content=x=y", "??utm_source=a"),
@@ -147,7 +149,8 @@ def _add_visit(chance: random.Random, tables: dict[str, list], users: list[int],
             tables[name].append(event | {"library": _sometimes_null(chance, event["library"])})
 
     if chance.random() < 0.95:
-        tables["raw_sessions"].append(row(start) | {"session_id": session_id, "time": _sometimes_null(chance, start, 0.1)})
+        session = row(start) | {"session_id": session_id, "time": _sometimes_null(chance, start, 0.1)}
+        tables["raw_sessions"].append(session)
     time = start
     for _ in range(chance.randrange(1, 7)):
         track("pageviews", time)

@@ -48,7 +48,8 @@ def test_active_users_are_estimated_within_five_percent(spark, folder):
 
 def test_quantile_estimates_are_values_within_half_a_percent_of_their_rank(spark, folder):
     exact = """
-        SELECT source, list(epoch_us(end_time) - epoch_us(start_time)), list(pageview_count) FROM sessions GROUP BY ALL"""
+        SELECT source, list(epoch_us(end_time) - epoch_us(start_time)), list(pageview_count)
+        FROM sessions GROUP BY ALL"""
     measures = by_key(query(folder, exact), 1)
     found = traffic.approx_session_quantiles(spark, folder).collect()
     assert len(found) == 6 * len(measures)
@@ -62,7 +63,7 @@ def test_quantile_estimates_are_values_within_half_a_percent_of_their_rank(spark
 def test_heavy_hitters_are_all_found_and_counted_closely(spark, folder):
     exact = """
         SELECT name, value, count(*), sum(count(*)) OVER (PARTITION BY name)
-        FROM (UNPIVOT (SELECT DISTINCT event_id, landing_page, referrer, ip FROM pageviews) ON landing_page, referrer, ip)
+        FROM (UNPIVOT (SELECT DISTINCT * FROM pageviews) ON landing_page, referrer, ip)
         GROUP BY name, value"""
     expected = by_key(query(folder, exact), 2)
     found = by_key(traffic.approx_heavy_hitters(spark, folder).collect(), 2)

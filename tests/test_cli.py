@@ -22,7 +22,8 @@ def test_jobs_are_listed(capsys):
 
 
 def test_a_job_is_shown_and_stored_and_flags_override_the_settings(export, warehouse, settings, capsys):
-    folders = ["--input", export(all_events=[{"event_id": 1, "time": at("09:00")}]).folder, "--output", warehouse.folder]
+    exports = export(all_events=[{"event_id": 1, "time": at("09:00")}])
+    folders = ["--input", exports.folder, "--output", warehouse.folder]
     overridden = settings("checked_at = 2030-01-01T00:00:00")
     assert main(["run", "source_freshness", *folders, *overridden, "--checked-at", "2024-01-01 10:00"]) == 0
     assert "pass" in capsys.readouterr().out

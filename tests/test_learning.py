@@ -37,7 +37,8 @@ def test_conversion_scores_find_the_channel_that_converts(spark, export, warehou
         {"user_id": n, "library": "web", "time": NEW_YEAR + n % 90 * DAY, "utm_medium": chance.choice(list(rates))}
         for n in range(1_500)
     ]
-    signups = [view | {"event_table_name": "complete_signup"} for view in views if chance.random() < rates[view["utm_medium"]]]
+    lucky = [view for view in views if chance.random() < rates[view["utm_medium"]]]
+    signups = [view | {"event_table_name": "complete_signup"} for view in lucky]
     exports = export(pageviews=numbered(views), all_events=numbered(signups))
 
     scored = learning.conversion_propensity(spark, exports.folder, Options(warehouse.folder)).collect()
@@ -64,8 +65,8 @@ def test_return_scores_beat_recency(spark, samples):
 
 def test_later_events_change_no_return_score(spark, awkward, awkward_rows, export):
     earlier = [row for row in awkward_rows["all_events"] if row["time"] and row["time"] < Options().returns_from]
-    with_future, without = (learning.return_propensity(spark, exports.folder) for exports in (awkward, export(all_events=earlier)))
-    scores = dict(with_future.drop("returned").collect())
+    scores = dict(learning.return_propensity(spark, awkward.folder).drop("returned").collect())
+    without = learning.return_propensity(spark, export(all_events=earlier).folder)
     assert dict(without.drop("returned").collect()) == pytest.approx(scores, abs=1e-6)
 
 
@@ -121,7 +122,7 @@ def test_the_gap_fit_is_no_worse_than_splitting_at_thirty_minutes(spark, awkward
         SELECT source, list((epoch_us(time) - epoch_us(previous_time)) / 1e6)
         FROM session_views WHERE time > previous_time GROUP BY ALL"""
     gaps = {source: np.array(seconds) for source, seconds in query(awkward.folder, listed)}
-    sides = {source: (np.log(all_gaps[all_gaps <= 1_800]), np.log(all_gaps[all_gaps > 1_800])) for source, all_gaps in gaps.items()}
+    sides = {source: (np.log(gap[gap <= 1_800]), np.log(gap[gap > 1_800])) for source, gap in gaps.items()}
     fits = learning.session_gap_fit(spark, awkward.folder).collect()
     assert {fit.library for fit in fits} == {source for source in sides if min(map(len, sides[source])) >= 20} != set()
     for fit in fits:

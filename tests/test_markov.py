@@ -21,15 +21,16 @@ def chances(paths, goal, blocked=None):
     chance = defaultdict(float, {goal: 1.0})
     for _ in range(3_000):
         for origin in moves.keys() - {goal, blocked}:
-            chance[origin] = sum(chance[target] * count for target, count in moves[origin].items()) / moves[origin].total()
+            onward = moves[origin]
+            chance[origin] = sum(chance[target] * count for target, count in onward.items()) / onward.total()
     return chance
 
 
 @pytest.mark.parametrize("max_direct_states", [1_000, 2])
 def test_small_and_large_chains_are_solved_alike(spark, max_direct_states):
     paths = [["a", "a", "b", "win", None], ["b", "a", "c", None], ["c", "c", None], *[["a", None], ["b", None]] * 40]
-    counts = Counter(move for path in paths for move in pairwise(path))
-    moves = spark.createDataFrame([(*move, n) for move, n in counts.items()], "origin string, target string, move_count long")
+    counts = [(*move, count) for move, count in Counter(move for path in paths for move in pairwise(path)).items()]
+    moves = spark.createDataFrame(counts, "origin string, target string, move_count long")
     found = reach_probabilities(moves, spark.createDataFrame([("win",), ("b",)], "goal string"), max_direct_states)
     expected = [(goal, state, value) for goal in ("win", "b") for state, value in chances(paths, goal).items() if value]
     assert_same_rows(found, expected)

@@ -50,7 +50,8 @@ def test_counts_are_null_for_a_session_without_events(sessions, events):
 @pytest.mark.parametrize("prefix", ["step_", ""])
 def test_identified_users_get_the_totals_of_their_sessions(spark, sessions, events, prefix):
     funnel = replace(FUNNEL, prefix=prefix)
-    users = models.users_dim(example.users(spark), models.sessions_fact(sessions, events, funnel, attributes=()), funnel)
+    fact = models.sessions_fact(sessions, events, funnel, attributes=())
+    users = models.users_dim(example.users(spark), fact, funnel)
     expected = [("u1", 1, 1, 1, 1), ("u2", 0, 0, 1, 1), ("u5", None, None, None, None)]
     assert_same_rows(users.select("user_id", *funnel.columns, "registration_cnt"), expected)
 

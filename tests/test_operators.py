@@ -63,7 +63,8 @@ def test_the_peak_overlap_is_the_most_intervals_open_at_any_start(frame):
     rows, length = random_rows(3, 120), 20 * MINUTE
     peaks = Counter()
     for _, key, instant, _ in rows:
-        peaks[key] = max(peaks[key], sum(key == other and start <= instant < start + length for _, other, start, _ in rows))
+        open_now = sum(key == other and start <= instant < start + length for _, other, start, _ in rows)
+        peaks[key] = max(peaks[key], open_now)
     found = peak_overlap(frame(rows), ["key"], F.col("time"), F.col("time") + interval(length), "peak")
     assert_same_rows(found, peaks.items())
 
@@ -109,7 +110,8 @@ def test_frequent_patterns_equal_counting_all_subsequences(spark, thin_above_row
 
     rows = [(key, place, item) for key, items in enumerate(sequences) for place, item in enumerate(items)]
     redelivered = spark.createDataFrame(rows + rows[::3], "key long, place long, item string")
-    assert_same_rows(frequent_patterns(redelivered, ["key"], ["place"], "item", Fraction(4, 41), thin_above_rows), expected)
+    found = frequent_patterns(redelivered, ["key"], ["place"], "item", Fraction(4, 41), thin_above_rows)
+    assert_same_rows(found, expected)
 
 
 def test_pointers_are_followed_through_long_chains_and_into_cycles(spark):
@@ -146,11 +148,13 @@ def test_components_equal_merging_sets(spark):
 def test_null_is_a_key_like_any_other(spark):
     rows = spark.createDataFrame([(1,), (1,), (None,), (None,), (0,)], "key long")
     names = spark.createDataFrame([(None, "nobody"), (1, "one")], "key long, name string")
-    assert_same_rows(lookup(drop_copies(rows, "key"), names, ["key"], "left"), [(1, "one"), (None, "nobody"), (0, None)])
+    named = lookup(drop_copies(rows, "key"), names, ["key"], "left")
+    assert_same_rows(named, [(1, "one"), (None, "nobody"), (0, None)])
 
 
 def test_column_tests_count_null_rows_and_repeated_values(spark):
-    report = checks.column_tests(spark.createDataFrame([(1,), (1,), (1,), (None,), (None,), (2,)], "id long"), "id", True)
+    rows = spark.createDataFrame([(1,), (1,), (1,), (None,), (None,), (2,)], "id long")
+    report = checks.column_tests(rows, "id", unique=True)
     assert_same_rows(report, [("id", "not_null", 6, 2, False), ("id", "unique", 6, 1, False)])
     with pytest.raises(checks.CheckFailed, match="not_null"):
         checks.require_passed(report)
@@ -158,7 +162,12 @@ def test_column_tests_count_null_rows_and_repeated_values(spark):
 
 @pytest.mark.parametrize(
     ("age", "expected"),
-    [(DAY, (86_400, "pass")), (DAY + MICROSECOND, (86_400, "warn")), (-MICROSECOND, (-1, "pass")), (None, (None, "warn"))],
+    [
+        (DAY, (86_400, "pass")),
+        (DAY + MICROSECOND, (86_400, "warn")),
+        (-MICROSECOND, (-1, "pass")),
+        (None, (None, "warn")),
+    ],
 )
 def test_freshness_is_judged_by_the_exact_age(frame, age, expected):
     now = datetime(2024, 3, 10, 12)

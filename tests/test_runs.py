@@ -17,7 +17,7 @@ def load(export):
     """Delivers a numbered load of ``(user, time of day)`` pageviews, each of which is also a conversion."""
 
     def deliver(number, *views):
-        shared = {"library": "web", "event_table_name": "complete_signup", "synced_at": datetime(2024, 1, 2) + number * DAY}
+        shared = {"library": "web", "event_table_name": "complete_signup", "synced_at": at("23:00") + number * DAY}
         rows = [
             shared | {"event_id": 100 * number + place, "user_id": user, "time": at(clock)}
             for place, (user, clock) in enumerate(views)

@@ -12,16 +12,19 @@ from tests.example import at
 
 def sessions_by_walking(pageviews, rules):
     """Go through all pageviews in order, and start a session wherever the user, the source or a gap calls for it."""
+    views = {
+        ((row["user_id"], "unknown" if row["library"] is None else row["library"]), row["time"], row["event_id"])
+        for row in pageviews
+        if row["user_id"] is not None and row["time"] is not None
+    }
     sessions = []
-    usable = (row for row in pageviews if row["user_id"] is not None and row["time"] is not None)
-    views = {(row["user_id"], "unknown" if row["library"] is None else row["library"], row["time"], row["event_id"]) for row in usable}
-    for user, source, time, pageview_id in sorted(views):
-        last = sessions[-1] if sessions and sessions[-1]["timeline"] == (user, source) else None
-        if last and time - last["end"] <= (rules.web_gap if source == rules.web_source else rules.other_gap):
+    for timeline, time, pageview_id in sorted(views):
+        last = sessions[-1] if sessions and sessions[-1]["timeline"] == timeline else None
+        if last and time - last["end"] <= (rules.web_gap if timeline[1] == rules.web_source else rules.other_gap):
             last.update(end=time, count=last["count"] + 1)
         else:
             index = last["index"] + 1 if last else 1
-            sessions.append(dict(timeline=(user, source), index=index, start=time, end=time, count=1, first=pageview_id))
+            sessions.append(dict(timeline=timeline, index=index, start=time, end=time, count=1, first=pageview_id))
     return [(*session.pop("timeline"), *session.values()) for session in sessions]
 
 
@@ -94,7 +97,10 @@ def test_events_find_the_pageview_just_before_them(spark):
 
 @pytest.mark.parametrize(
     ("id_type", "ids"),
-    [("long", [-(2**63), -(10**12), -(10**8), -(10**7), -1, 0, 10**8, 2**63 - 1]), ("string", ["", "a", "abcd", "abce"])],
+    [
+        ("long", [-(2**63), -(10**12), -(10**8), -(10**7), -1, 0, 10**8, 2**63 - 1]),
+        ("string", ["", "a", "abcd", "abce"]),
+    ],
 )
 def test_native_sessions_without_a_start_come_last_in_the_order_of_their_ids(spark, id_type, ids):
     rows = [(session_id, at("10:00") if session_id == ids[-1] else None) for session_id in ids]

@@ -133,7 +133,8 @@ def stand_in_session(master, shared_folder):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
-    assert scratch_folder(stand_in_session("yarn", "hdfs://lake/shared/"), "x").startswith("hdfs://lake/shared/clickloom-")
+    session = stand_in_session("yarn", "hdfs://lake/shared/")
+    assert scratch_folder(session, "x").startswith("hdfs://lake/shared/clickloom-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

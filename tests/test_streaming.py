@@ -43,7 +43,8 @@ def test_an_alert_is_raised_after_its_deadline_and_withdrawn_by_a_late_completio
 def test_an_event_is_matched_again_when_a_closer_pageview_arrives(deliver):
     assert deliver(EventPageviews, all_events=[tracked(1, at("10:10"), "view_offer")]).isEmpty()
     assert deliver(EventPageviews, pageviews=[tracked(2, at("09:40"))]).first().pageview_id == 2
-    assert deliver(EventPageviews, pageviews=[tracked(3, at("10:05")), tracked(4, at("10:11"))]).first().pageview_id == 3
+    closer_and_later = [tracked(3, at("10:05")), tracked(4, at("10:11"))]
+    assert deliver(EventPageviews, pageviews=closer_and_later).first().pageview_id == 3
     assert deliver(EventPageviews, pageviews=[tracked(5, at("09:50"))]).first().pageview_id == 3
 
 
@@ -55,7 +56,8 @@ def test_a_clock_that_runs_ahead_closes_no_session_early(deliver):
 
 
 def test_a_running_query_takes_in_new_files_and_an_older_call_never_wins(export, warehouse):
-    consumer = IdentityMap(export(user_migrations=[{"from_user_id": 1, "to_user_id": 2, "time": at("10:00")}]), warehouse)
+    exports = export(user_migrations=[{"from_user_id": 1, "to_user_id": 2, "time": at("10:00")}])
+    consumer = IdentityMap(exports, warehouse)
     query = consumer.start(every=timedelta(milliseconds=200))
     try:
         query.processAllAvailable()
