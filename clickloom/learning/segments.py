@@ -1,7 +1,8 @@
-"""Cluster users by the mix of their actions, with k-means on sparse profiles.
+"""Cluster users by the mix of their actions.
 
-Profiles stay as one row per user and action name, so a shared account is no larger than the list of names. Each step
-is one query that stores the new means as a table; only a few numbers per segment reach the application.
+Spark's k-means proposes a grouping from the common actions, which fit into vectors of a fixed width. The grouping
+is then measured, and refined if need be, on the whole profiles. Those stay as one row per user and action, so the
+number of different action names isn't limited by the memory of any machine.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import or_zero
@@ -17,7 +20,10 @@ from clickloom.functions.labels import is_action
 from clickloom.operators.relational import having, lookup, top
 from clickloom.storage import materialize
 
+_COMMON_ACTIONS = 256
 _MAX_STEPS = 100
+# Distances that differ by less than this are equal, so that ties don't move users back and forth.
+_TIE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -43,87 +49,86 @@ def action_profiles(events: DataFrame, min_actions: int = 10) -> DataFrame:
     )
 
 
-def segment_users(profiles: DataFrame, segments: int = 4, tolerance: float = 0.02) -> Segmentation:
-    """Improve a grouping by favourite action until at most ``tolerance`` of the users are nearer to another segment.
+def segment_users(
+    profiles: DataFrame, segments: int = 4, tolerance: float = 0.02, common_actions: int = _COMMON_ACTIONS
+) -> Segmentation:
+    """Group users so that at most ``tolerance`` of them are nearer to the mean of another segment than to their own.
 
-    No step increases the summed squared distance, so the result is never worse than that first grouping.
+    The summed squared distance is never greater than when users are grouped by their favourite action, because that
+    grouping is one of the starting points and no step increases the sum.
     """
     profiles = materialize(profiles, "profiles")
-    grouped = lookup(profiles, materialize(_by_favourite_action(profiles, segments), "segments"), ["user_id"])
-    means = _Means.of(grouped.withColumn("moved", F.lit(False)), segments)
+    starts = [_by_favourite_action(profiles, segments), _by_common_actions(profiles, segments, common_actions)]
+    grouping = max((_Grouping(profiles, start, segments) for start in starts), key=_Grouping.tightness)
+    own = F.col("distances")[F.col("segment")]
+    is_misplaced = F.array_min("distances") < own - _TIE
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     for _ in range(_MAX_STEPS):
-        measured = means.measure(grouped)
-        regrouped = measured.withColumns({"moved": F.col("nearest") != F.col("segment"), "segment": F.col("nearest")})
-        next_means = _Means.of(regrouped, segments)
-        if next_means.moved_share <= tolerance:
-            distance = F.greatest(F.col("distances")[F.col("segment")], F.lit(0.0)).alias("squared_distance")
-            members = measured.select("user_id", "action_count", "segment", distance).distinct()
-            return Segmentation(members, means.as_rows())
-        grouped = means.measure(profiles).select(*profiles.columns, F.col("nearest").alias("segment"))
-        means = next_means
+        measured = materialize(grouping.with_distances(), "distances")
+        if measured.where(is_misplaced).count() <= tolerance * sum(grouping.sizes):
+            distance = F.greatest(own, F.lit(0.0)).alias("squared_distance")
+            return Segmentation(measured.select("user_id", "action_count", "segment", distance), grouping.means())
+        moved = measured.select("user_id", F.when(is_misplaced, nearest).otherwise(F.col("segment")).alias("segment"))
+        grouping = _Grouping(profiles, moved, segments)
     raise RuntimeError(f"the segments didn't settle within {_MAX_STEPS} steps")
 
 
 def _by_favourite_action(profiles: DataFrame, segments: int) -> DataFrame:
     """The most common favourite actions each get a segment, and all other users share segment 0."""
     favourites = profiles.groupBy("user_id").agg(F.expr("min_by(event_name, struct(-share, event_name)) AS favourite"))
+    favourites = materialize(favourites, "favourites")
     fans = favourites.groupBy("favourite").count()
     common = top(fans, [F.desc("count"), F.asc("favourite")], segments - 1, "segment")
     return lookup(favourites, common, ["favourite"], "left").select("user_id", or_zero("segment"))
 
 
-@dataclass(frozen=True)
-class _Means:
-    """The mean profiles of one grouping.
-
-    Attributes:
-        sums: For each ``event_name``, an array with the summed shares of each segment.
-        sizes: The users in each segment.
-        norms: The squared length of each segment's sum.
-        moved_share: The share of all users who changed their segment to make this grouping.
-    """
+def _by_common_actions(profiles: DataFrame, segments: int, width: int) -> DataFrame:
+    """K-means on the shares of the ``width`` actions that weigh most."""
+    weights = profiles.groupBy("event_name").agg(F.sum("share").alias("weight"))
+    names = sorted(row.event_name for row in weights.orderBy(F.desc("weight"), "event_name").limit(width).collect())
+    if not names:
+        return profiles.select("user_id", F.lit(0).alias("segment"))
+    slots = profiles.withColumn("slot", F.array_position(F.lit(names), F.col("event_name")))
+    shares = slots.groupBy("user_id").pivot("slot", list(range(1, len(names) + 1))).sum("share").fillna(0.0)
+    vectors = shares.select("user_id", array_to_vector(F.array(*shares.columns[1:])).alias("features"))
+    vectors = materialize(vectors, "vectors")
+    model = KMeans(k=segments, seed=0, maxIter=_MAX_STEPS, tol=1e-3, predictionCol="segment").fit(vectors)
+    return model.transform(vectors).select("user_id", "segment")
 
-    sums: DataFrame
-    sizes: list[int]
-    norms: list[float]
-    moved_share: float
 
-    @classmethod
-    def of(cls, grouped: DataFrame, segments: int) -> _Means:
-        def share_if(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("share")).otherwise(0.0))
+class _Grouping:
+    """An assignment of users to segments, with the summed profile of each segment."""
 
-        per_segment = F.array(*(share_if(F.col("segment") == segment) for segment in range(segments)))
-        sums = grouped.groupBy("event_name").agg(per_segment.alias("sums"), share_if(F.col("moved")).alias("moved"))
-        sums = materialize(sums, "segment-sums")
+    def __init__(self, profiles: DataFrame, members: DataFrame, segments: int) -> None:
+        self._grouped = lookup(profiles, members, ["user_id"])
+        sums = [F.expr(f"sum(IF(segment = {segment}, share, 0))") for segment in range(segments)]
+        self._sums = materialize(self._grouped.groupBy("event_name").agg(F.array(*sums).alias("sums")), "sums")
 
-        # A user's shares add up to 1, so adding up over all actions counts users.
+        # A user's shares add up to 1, so the entries of a segment's sum add up to its number of users.
         entries = [F.col("sums")[segment] for segment in range(segments)]
-        totals = sums.agg(F.sum("moved"), *map(F.sum, entries), *(F.sum(entry * entry) for entry in entries)).first()
-        moved, *totals = (total or 0.0 for total in totals)
-        sizes = [round(size) for size in totals[:segments]]
-        return cls(sums.drop("moved"), sizes, totals[segments:], round(moved) / max(sum(sizes), 1))
-
-    def measure(self, profiles: DataFrame) -> DataFrame:
-        """Add each user's squared ``distances`` to all means and the ``nearest`` segment, on all of the user's rows."""
-        # Summing in a fixed order gives the same distances, and so the same winner of a tie, every time.
-        user = Window.partitionBy("user_id").orderBy("event_name")
-        user = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-        def distance(segment: int) -> Column:
-            share, size = F.col("share"), self.sizes[segment]
+        totals = self._sums.agg(*map(F.sum, entries), *(F.sum(entry * entry) for entry in entries)).first()
+        self.sizes = [round(total or 0) for total in totals[:segments]]
+        self._squared_lengths = totals[segments:]
+
+    def tightness(self) -> float:
+        """The summed squared length of all profiles, less their summed squared distance to their means."""
+        return sum(length / size for length, size in zip(self._squared_lengths, self.sizes, strict=True) if size)
+
+    def with_distances(self) -> DataFrame:
+        """Each user's ``action_count``, ``segment``, and an array of their squared ``distances`` to all means."""
+
+        def distance(segment: int, size: int) -> Column:
             if not size:
                 return F.lit(math.inf)
-            # The actions that a user never takes enter through the norm of the mean.
-            mean = F.col("sums")[segment] / size
-            return F.sum(share * (share - 2 * mean)).over(user) + self.norms[segment] / size**2
+            # The actions that a user never takes enter through the length of the mean.
+            share, mean = F.col("share"), F.col("sums")[segment] / size
+            return F.sum(share * (share - 2 * mean)) + self._squared_lengths[segment] / size**2
 
-        distances = F.array(*map(distance, range(len(self.sizes))))
-        nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-        measured = lookup(profiles, self.sums, ["event_name"]).withColumn("distances", distances)
-        return measured.withColumn("nearest", nearest).drop("sums")
+        distances = F.array(*(distance(segment, size) for segment, size in enumerate(self.sizes)))
+        users = lookup(self._grouped, self._sums, ["event_name"]).groupBy("user_id", "action_count", "segment")
+        return users.agg(distances.alias("distances"))
 
-    def as_rows(self) -> DataFrame:
-        entries = self.sums.select("event_name", F.posexplode("sums").alias("segment", "total")).where("total > 0")
+    def means(self) -> DataFrame:
+        entries = self._sums.select("event_name", F.posexplode("sums").alias("segment", "total")).where("total > 0")
         mean_share = F.col("total") / F.lit(self.sizes)[F.col("segment")]
         return entries.select("segment", "event_name", mean_share.alias("mean_share"))

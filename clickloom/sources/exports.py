@@ -18,7 +18,7 @@ from clickloom.storage.files import Folder
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder that holds one ``<table>.parquet`` file or folder per exported table.
+    """A folder that holds one ``<table>.parquet`` file or folder per exported table. Folders may be partitioned.
 
     Rows come back as delivered, redeliveries included. Each transformation drops repeats itself, after it has
     narrowed the rows to the columns it needs, or not at all where repeats can't change its result.
@@ -52,7 +52,7 @@ class Exports:
 
     def raw(self, source: Source) -> DataFrame:
         """A source under its declared schema and the tracker's column names."""
-        return self._visible(self.spark.read.schema(source.ddl).parquet(self.path(source)))
+        return self._visible(self.spark.read.schema(source.schema).parquet(self.path(source)).to(source.schema))
 
     def read(self, source: Source) -> DataFrame:
         """A source under its declared schema and business column names."""
@@ -60,14 +60,14 @@ class Exports:
 
     def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
         """A source as a stream of the files that arrive in its folder, under business column names."""
-        reader = self.spark.readStream.schema(source.ddl)
+        reader = self.spark.readStream.schema(source.schema)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         path, name = self.path(source), f"{source.name}.parquet"
         if Folder(self.spark, self.folder).has_file(name):
             # Spark streams from folders and patterns only.
             path = f"{self.folder}/{{{name}}}"
-        return self._visible(reader.parquet(path)).withColumnsRenamed(dict(source.business_names))
+        return self._visible(reader.parquet(path).to(source.schema)).withColumnsRenamed(dict(source.business_names))
 
     def events(self) -> DataFrame:
         return self.read(schemas.EVENTS)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+_TYPES = {kind().simpleString(): kind() for kind in (BooleanType, IntegerType, LongType, StringType, TimestampNTZType)}
 
 
 class SchemaMismatch(ValueError):
@@ -41,8 +43,8 @@ class Source:
     freshness_column: str = "time"
 
     @property
-    def ddl(self) -> str:
-        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
+    def schema(self) -> StructType:
+        return StructType([StructField(name, _TYPES[sql_type]) for name, sql_type in self.columns.items()])
 
     def business_name(self, column: str) -> str:
         return self.business_names.get(column, column)

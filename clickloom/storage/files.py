@@ -34,6 +34,13 @@ class Folder:
         """The bytes of all files in and below an entry."""
         return self._files.getContentSummary(self._hadoop_path(self.path, name)).getLength()
 
+    def move(self, name: str, into: str, new_name: str) -> None:
+        """Move an entry, if it is there, into a subfolder, which is made in any case."""
+        self._files.mkdirs(self._hadoop_path(self.path, into))
+        source, target = self._hadoop_path(self.path, name), self._hadoop_path(self.path, f"{into}/{new_name}")
+        if self.has(name) and not self._files.rename(source, target):
+            raise OSError(f"could not move {self.path}/{name}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.path, name))
         try:

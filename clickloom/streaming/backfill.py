@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import format_time, parse_time, timestamp
+from clickloom.functions.columns import whole_quotient
+from clickloom.functions.time import MICROSECOND, format_time, interval, parse_time, timestamp
 from clickloom.sources import Exports
-from clickloom.storage import Journal
+from clickloom.storage.files import Folder, Journal
 from clickloom.streaming.consumer import Consumer
 
 
@@ -23,30 +25,47 @@ def backfill(consumer: Consumer, batches: int = 3) -> DataFrame:
     if files >= batches and not consumer.needs_load_order:
         consumer.start(max_files_per_batch=math.ceil(files / batches)).awaitTermination()
     else:
-        _deliver_in_load_order(consumer, batches)
+        landing = _Landing(consumer)
+        landing.deliver()
+        landing.divide_new_loads(batches)
+        landing.deliver()
     consumer.finish()
     return consumer.result()
 
 
-def _deliver_in_load_order(consumer: Consumer, periods: int) -> None:
-    """Copy the rows into a landing folder one period at a time. Rows that land twice after a stop count once."""
-    exports = consumer.exports
-    landing = Exports(exports.spark, consumer.warehouse.path(f"_landing/{consumer.name}"))
-    progress = Journal(exports.spark, f"{landing.folder}/_progress")
-
-    def consume_what_has_landed() -> None:
-        if progress.latest and not progress.latest["consumed"]:
-            consumer.start(landing=landing).awaitTermination()
-            progress.append(progress.latest | {"consumed": True})
-
-    consume_what_has_landed()
-    first, end = exports.load_period(consumer.sources)
-    for number in range(1, periods + 1):
-        since = parse_time(progress.latest["landed_before"]) if progress.latest else first
-        before = first + (end - first) * number // periods
-        if before > since:
-            for source in consumer.sources:
-                rows = exports.as_of(before).raw(source).where(F.col("synced_at") >= timestamp(since))
-                rows.write.mode("append").parquet(landing.path(source))
-            progress.append({"landed_before": format_time(before), "consumed": False})
-            consume_what_has_landed()
+class _Landing:
+    """A copy of the exports, divided into periods of loads that are shown to the consumer one after the other."""
+
+    def __init__(self, consumer: Consumer) -> None:
+        spark, path = consumer.exports.spark, consumer.warehouse.path(f"_landing/{consumer.name}")
+        self._consumer = consumer
+        self._folder = Folder(spark, path)
+        self._watched = Exports(spark, path)
+        self._copies = Journal(spark, f"{path}/_copies")
+
+    def divide_new_loads(self, periods: int) -> None:
+        """Copy the loads that no earlier backfill has copied, in one pass over each source."""
+        exports, sources = self._consumer.exports, self._consumer.sources
+        since, before = exports.load_period(sources)
+        if self._copies.latest:
+            since = parse_time(self._copies.latest["before"])
+        if since >= before:
+            return
+        length = (before - since) // periods + MICROSECOND
+        period = whole_quotient(F.col("synced_at") - timestamp(since), interval(length))
+        name = f"copy-{uuid4().hex[:12]}"
+        for source in sources:
+            rows = exports.as_of(before).raw(source).where(F.col("synced_at") >= timestamp(since))
+            writer = rows.withColumn("period", period).write.partitionBy("period")
+            writer.parquet(f"{self._folder.path}/{name}/{source.name}")
+        self._copies.append({"name": name, "before": format_time(before), "waiting": list(range(periods))})
+
+    def deliver(self) -> None:
+        """Move each waiting period into the watched folder, and resume the consumer from its checkpoint."""
+        while (copy := self._copies.latest) and copy["waiting"]:
+            period, *later = copy["waiting"]
+            for source in self._consumer.sources:
+                waiting = f"{copy['name']}/{source.name}/period={period}"
+                self._folder.move(waiting, f"{source.name}.parquet", f"delivery={copy['name']}-{period}")
+            self._consumer.start(landing=self._watched).awaitTermination()
+            self._copies.append(copy | {"waiting": later})

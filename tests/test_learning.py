@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.ml import PipelineModel
 
 from clickloom.functions.time import DAY, MINUTE
 from clickloom.jobs import Options, learning
+from clickloom.learning import segments
 from tests.comparing import assert_same_rows, query
 
 NEW_YEAR = datetime(2024, 1, 1)
@@ -70,7 +72,9 @@ def test_later_events_change_no_return_score(spark, awkward, awkward_rows, expor
     assert dict(without.drop("returned").collect()) == pytest.approx(scores, abs=1e-6)
 
 
-def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export, warehouse):
+@pytest.mark.parametrize("common_actions", [256, 1])
+def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export, warehouse, monkeypatch, common_actions):
+    monkeypatch.setattr(segments, "segment_users", partial(segments.segment_users, common_actions=common_actions))
     chance = random.Random(2)
     tastes = [[6, 3, 1, 0, 0], [6, 0, 0, 3, 1], [1, 1, 6, 1, 1], [3, 0, 0, 0, 7], [2, 2, 2, 2, 2]]
     actions = [
