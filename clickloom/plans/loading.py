@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from clickloom.functions.time import calendar_date
 from clickloom.operators.relational import having, overall, stack
 from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import TRACKER_SOURCES
-from clickloom.storage import Layout, Table, Warehouse
+from clickloom.storage import Layout, Table, Warehouse, map_side_by_side
 
 COMPACTION_LOG = "compaction_log"
 
@@ -24,7 +25,7 @@ def load_sources(exports: Exports, warehouse: Warehouse) -> DataFrame:
     All schemas are checked before anything is written.
     """
     exports.validate(TRACKER_SOURCES)
-    return stack(_load_source(exports, warehouse, source) for source in TRACKER_SOURCES)
+    return stack(map_side_by_side(exports.spark, partial(_load_source, exports, warehouse), TRACKER_SOURCES))
 
 
 def rejected_rows(rows: DataFrame, source: Source) -> DataFrame:

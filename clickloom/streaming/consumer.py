@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,11 +28,13 @@ class Consumer(ABC):
 
     Attributes:
         needs_load_order: Whether batches must come in the order of ``synced_at``. Most consumers take any order.
+        spark_settings: Settings for this query alone.
     """
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
     needs_load_order: ClassVar[bool] = False
+    spark_settings: ClassVar[Mapping[str, str]] = {}
 
     exports: Exports
     warehouse: Warehouse
@@ -66,7 +69,21 @@ class Consumer(ABC):
         stream = self.prepare(stack(exports.stream(source, max_files_per_batch) for source in self.sources))
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
         writer = stream.writeStream.foreachBatch(self.update).trigger(**trigger)
-        return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}")).start()
+        with session_settings(exports.spark, self.spark_settings):
+            return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}")).start()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for a while. A streaming query keeps those with which it was started."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Callable[[str], Column]:

@@ -27,7 +27,7 @@ from clickloom.plans.incremental import high_water_mark
 from clickloom.plans.loading import rejected_rows
 from clickloom.plans.models import EVENT_COLUMNS, label_events
 from clickloom.sources.schemas import EVENTS
-from clickloom.storage import Layout, materialize
+from clickloom.storage import Layout
 from clickloom.streaming.consumer import Consumer, append_unseen, merge_into, time_range
 
 
@@ -176,7 +176,7 @@ class AbandonmentAlerts(Consumer):
             was_due = time < timestamp(judged_until) - allowed
             near_news = due.where(was_due & time_range(unseen, "event_time", self.time_allowed)("event_time"))
             due = stack([due.where(~was_due), of_users(near_news, unseen.select("user_id").distinct())])
-        due = materialize(due.select("event_id", "user_id", "event_time"), "due-starts")
+        due = self.warehouse.table(f"{self.name}_due").overwrite(due.select("event_id", "user_id", time), batch).read()
 
         conversions = ledger.read().where(converts & time_range(due, "event_time", self.time_allowed)("event_time"))
         answered = {"converted_at": Fold(F.min, "event_time")}

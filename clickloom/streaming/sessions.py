@@ -131,6 +131,8 @@ class LiveSessions(Consumer):
     name = "live_sessions"
     sources = (PAGEVIEWS,)
     needs_load_order = True
+    # Merging before the shuffle keeps the pageviews of a shared account from meeting in one task.
+    spark_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     late_after: timedelta = 2 * HOUR
     early_after: timedelta = HOUR

@@ -1,4 +1,4 @@
-"""Ways to run the code under test: several cases at once, with other settings, or with failing writes."""
+"""Ways to run the code under test: several cases at once, or with failing writes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
 
 from clickloom.storage.files import Folder
 
@@ -32,18 +31,6 @@ def run_ahead(request: pytest.FixtureRequest, work: Callable[..., Any]) -> Itera
         pool.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before_each_publish(of: str = "") -> Iterator[None]:
     """Make the first attempt at each manifest or record fail, after its rows have been written.

@@ -10,7 +10,7 @@ from clickloom import Exports
 from clickloom.jobs import all_jobs
 from clickloom.operators.relational import lookup
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS
-from tests.running import spark_settings
+from clickloom.streaming.consumer import session_settings
 
 ROWS = 90_000
 PARTITIONS = 32
@@ -31,7 +31,7 @@ def nothing_is_small(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": str(PARTITIONS),
     }
-    with spark_settings(spark, settings):
+    with session_settings(spark, settings):
         yield
 
 
@@ -102,7 +102,7 @@ def test_the_partition_of_a_hot_key_is_split_in_a_lookup(spark, skewed):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with spark_settings(spark, small_limits):
+    with session_settings(spark, small_limits):
         joined = lookup(skewed.events(), skewed.pageviews().groupBy("user_id").count(), ["user_id"], "left")
         assert "skew=true" in final_plan(joined.groupBy("user_id").agg(F.max("event_time"), F.max("count"))).toString()
 

@@ -6,8 +6,9 @@ import pytest
 
 from clickloom.operators.checks import CheckFailed
 from clickloom.storage import Journal, Layout, Warehouse, scratch_folder, tables
+from clickloom.streaming.consumer import session_settings
 from tests.comparing import assert_same_rows
-from tests.running import Stopped, spark_settings, stop_before_each_publish
+from tests.running import Stopped, stop_before_each_publish
 
 BY_OWNER = Layout(distribute_by="id", sort_by="id", replace_by=["owner"], unique_key="id")
 
@@ -96,7 +97,7 @@ def test_many_small_writes_are_compacted(table, rows, owners, monkeypatch):
 
 def test_files_are_distributed_sorted_and_compressed(spark, warehouse):
     scattered = spark.range(2_000).selectExpr("id % 50 AS owner", "xxhash64(id) AS time")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = warehouse.table("things", Layout(distribute_by="owner", sort_by="time")).overwrite(scattered)
     files = [pq.ParquetFile(path) for path in Path(table.path).rglob("*.parquet")]
     contents = [file.read().to_pydict() for file in files]
