@@ -152,13 +152,14 @@ def step_times(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     if not hops:
         raise ValueError("step times need a funnel with at least two positions")
     users = step_chains(events, funnel).groupBy("user_id").agg(F.array(*hops).alias("hops"))
-    waits = materialize(having(users.select(F.inline("hops")), "wait"), "waits")
-    totals = waits.groupBy("to_step").agg(
-        F.count("*").alias("user_count"), F.avg("wait").alias("mean_micros"), F.max("wait").alias("max_micros")
-    )
-    percentiles = exact_percentiles(waits, ["to_step"], "wait", {"median_micros": 50, "p90_micros": 90})
-    return totals.join(percentiles, "to_step").select(
-        "to_step", "user_count", "mean_micros", "median_micros", "p90_micros", "max_micros"
+    waits = materialize(having(users.select("user_id", F.inline("hops")), "wait"), "waits")
+    totals = {
+        "user_count": Fold(F.sum, F.lit(1)),
+        "all_micros": Fold(F.sum, F.col("wait").cast("double")),
+        "max_micros": Fold(F.max, "wait"),
+    }
+    return exact_percentiles(waits, ["to_step"], "wait", {"median_micros": 50, "p90_micros": 90}, totals).selectExpr(
+        "to_step", "user_count", "all_micros / user_count AS mean_micros", "median_micros", "p90_micros", "max_micros"
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.labels import source_or_unknown
 from clickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, calendar_date, interval, micros_between
 from clickloom.operators import checks
-from clickloom.operators.ordered import peak_overlap
+from clickloom.operators.ordered import Fold, peak_overlap
 from clickloom.operators.quantiles import exact_percentiles
 from clickloom.operators.relational import having, lookup, overall, stack, top
 from clickloom.sources import Exports, Source
@@ -112,26 +112,25 @@ def late_arrivals(exports: Exports) -> DataFrame:
     """How long rows take to arrive, per table and library. The 99th percentile is exact."""
 
     def lags(source: Source) -> DataFrame:
-        return (
-            having(exports.raw(source), "time")
-            .select(
-                *source.row_key,
-                source_or_unknown("library").alias("library"),
-                micros_between("time", "synced_at").alias("lag"),
-            )
-            .distinct()
-            .drop(*source.row_key)
+        (key,) = source.row_key
+        return having(exports.raw(source), "time").select(
+            F.col(key).alias("row_id"),
+            source_or_unknown("library").alias("library"),
+            micros_between("time", "synced_at").alias("lag"),
         )
 
+    def count_if(condition: Column) -> Fold:
+        return Fold(F.sum, condition.cast("int"))
+
+    lag = F.col("lag")
+    totals = {
+        "row_count": count_if(F.lit(True)),
+        "early_rows": count_if(lag < 0),
+        **{name: count_if(lag > limit // MICROSECOND) for name, limit in LAG_THRESHOLDS.items()},
+        "max_lag_micros": Fold(F.max, lag),
+    }
     rows = stack(_of_source(source, lags(source)) for source in (EVENTS, PAGEVIEWS, SESSIONS))
-    keys, lag = ["source_table", "library"], F.col("lag")
-    counts = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(lag < 0).alias("early_rows"),
-        *(F.count_if(lag > limit // MICROSECOND).alias(name) for name, limit in LAG_THRESHOLDS.items()),
-        F.max(lag).alias("max_lag_micros"),
-    )
-    return counts.join(exact_percentiles(rows, keys, "lag", {"p99_lag_micros": 99}), keys)
+    return exact_percentiles(rows, ["source_table", "library"], "lag", {"p99_lag_micros": 99}, totals)
 
 
 def heaviest_users(events: DataFrame, limit: int = 100) -> DataFrame:

@@ -30,7 +30,7 @@ def attribute_events(events: DataFrame, sessions: DataFrame, rules: SessionRules
     """
     events = events.drop("session_id")
     joined = _join_in_cells(events, sessions, rules, "left")
-    return joined.select("event.*", *(f"session.{name}" for name in _SESSION_COLUMNS))
+    return joined.select("event.*", *(f"session.{name}" for name in _SESSION_COLUMNS)).drop("_cell")
 
 
 def aggregate_in_sessions(
@@ -118,13 +118,15 @@ def _join_in_cells(events: DataFrame, sessions: DataFrame, rules: SessionRules,
     """Join each ``event`` to the ``session`` that holds it. At most two sessions of a timeline reach into a cell."""
     until = "session_look_forward" if rules.attribute_to_look_forward else "session_end_time"
     covered = F.sequence(cell_of("session_start_time", rules), cell_of(until, rules))
+    sessions = sessions.withColumn("_cell", F.explode(covered)).alias("session")
+    events = events.withColumn("_cell", _or_spread(cell_of("event_time", rules, "event_source"))).alias("event")
     holds = [
         F.col("event.user_id") == F.col("session.user_id"),
+        F.col("event._cell") == F.col("session._cell"),
         F.col("event_source") == F.col("session_source"),
-        _or_spread(cell_of("event_time", rules, "event_source")) == F.col("_cell"),
         F.col("event_time").between(F.col("session_start_time"), F.col(until)),
     ]
-    return events.alias("event").join(sessions.withColumn("_cell", F.explode(covered)).alias("session"), holds, how)
+    return events.join(sessions, holds, how)
 
 
 def _or_spread(slot: Column) -> Column:

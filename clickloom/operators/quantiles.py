@@ -7,36 +7,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.ordered import Fold
 from clickloom.operators.relational import lookup
+from clickloom.storage import materialize
 
 # A bucket covers 2**22 consecutive values, which is about four seconds of microseconds.
 _BUCKET_BITS = 22
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """For each key, the ``value`` at position ``ceil(n * percent / 100)`` of its ``n`` rows, one column per percent.
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], totals: Mapping[str, Fold]
+) -> DataFrame:
+    """For each key, its ``totals`` and the ``value`` at position ``ceil(n * percent / 100)`` of its ``n`` rows.
 
-    ``value`` is a non-null integer. A histogram finds the bucket that holds each position, and only the distinct
-    values of that bucket are sorted. Both passes are aggregated before their shuffle.
+    ``value`` is a non-null integer. Rows that are equal in all columns count once.
+
+    A histogram finds the bucket that holds each position, and gathers the totals on the way. A second pass keeps
+    only the rows of those buckets, and sorts their distinct values.
     """
-    bucketed = rows.select(*keys, value, F.shiftright(value, _BUCKET_BITS).alias("bucket"))
+    bucketed = rows.withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
     group = Window.partitionBy(*keys)
     targets = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(F.count("*").alias("size"))
+        bucketed.distinct()
+        .groupBy(*keys, "bucket")
+        .agg(F.count("*").alias("size"), *(fold.combine(fold.value).alias(name) for name, fold in totals.items()))
         .withColumns({"through": F.sum("size").over(group.orderBy("bucket")), "n": F.sum("size").over(group)})
+        .withColumns({name: fold.combine(name).over(group) for name, fold in totals.items()})
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("place", F.expr("(n * percent + 99) div 100 - (through - size)"))
         .where("place BETWEEN 1 AND size")
-        .select(*keys, "bucket", "percent", "place")
+        .select(*keys, *totals, "bucket", "percent", "place")
     )
     reached = (
-        lookup(bucketed, targets, [*keys, "bucket"])
-        .groupBy(*keys, "percent", "place", value)
+        lookup(bucketed, materialize(targets, "percentile-buckets"), [*keys, "bucket"])
+        .distinct()
+        .groupBy(*keys, *totals, "percent", "place", value)
         .agg(F.count("*").alias("size"))
         .withColumn("through", F.sum("size").over(Window.partitionBy(*keys, "percent").orderBy(value)))
         .where("through >= place")
     )
-    return reached.groupBy(*keys).agg(
+    return reached.groupBy(*keys, *totals).agg(
         *(F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
     )

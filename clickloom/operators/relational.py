@@ -60,6 +60,13 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
 
 
+def new_or_changed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that differ from the stored row with their unique ``key``, or have none."""
+    content = F.struct(*rows.columns)
+    compared = rows.join(stored.select(key, content.alias("_stored")), key, "left")
+    return compared.where(~content.eqNullSafe(F.col("_stored"))).select(*rows.columns)
+
+
 def with_share(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
     """Add each row's ``count`` as a share of the total of its key."""
     totals = rows.groupBy(*keys).agg(F.sum(count).alias("_total"))

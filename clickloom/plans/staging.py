@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
 from clickloom.operators.checks import column_tests
-from clickloom.operators.relational import of_users, stack
+from clickloom.operators.relational import new_or_changed, of_users, stack
 from clickloom.operators.sessionize import generate_sessions
 from clickloom.plans import incremental, models
 from clickloom.sources import Exports, Source
@@ -87,8 +87,8 @@ class StagingTables:
 
     def table(self, name: str) -> Table:
         key, time = _KEY_AND_TIME[name]
-        # An event in the tracker's own session never changes, so it is upserted. All other rows go by user, because
-        # a rebuilt user may have fewer sessions than before and an upsert would leave the vanished ones behind.
+        # An event in the tracker's own session depends on no other row, so it is upserted. All other rows go by user,
+        # because a rebuilt user may have fewer sessions than before and an upsert would leave the vanished ones behind.
         replace_by = key if name == EVENTS_FACT and self.settings.is_native else "user_id"
         layout = Layout(distribute_by=key, sort_by=time, replace_by=[replace_by], unique_key=key)
         return self.warehouse.table(name, layout)
@@ -160,9 +160,8 @@ class StagingTables:
             return rows
         table = self.table(name)
         if users is None:
-            table.overwrite(rows, batch=run)
-        elif "user_id" in table.layout.replace_by:
-            table.replace(rows, users, batch=run)
-        else:
-            table.upsert(rows, batch=run)
-        return table.last_written()
+            return table.overwrite(rows, batch=run).read()
+        if "user_id" in table.layout.replace_by:
+            return table.replace(rows, users, batch=run).last_written()
+        changes = new_or_changed(rows, of_users(table.read(), users), table.layout.unique_key)
+        return of_users(table.upsert(changes, batch=run).read(), users)

@@ -24,8 +24,10 @@ from clickloom.operators.checks import require_key
 from clickloom.operators.relational import lookup
 from clickloom.storage.files import Folder, Journal
 
-# A table that is spread over more writes than this is compacted.
+# A table compacts itself when it is spread over too many writes, or when replacements have doubled its size.
 MAX_FOLDERS = 32
+TOLERATED_REPLACEMENT_BYTES = 2**30
+
 TARGET_FILE_BYTES = 256 * 2**20
 MIN_FILE_BYTES = 2**20
 
@@ -161,7 +163,7 @@ class Table:
         """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
         files_before = self.file_count()
         if files_before:
-            size = sum(map(Folder(self.spark, self.path).size_of, self._manifest.row_folders))
+            size = sum(self._folder_sizes())
             # A table that would fit into a few files is still rewritten by all cores, unless it is tiny.
             cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
             files = min(files_before, max(math.ceil(size / target_file_bytes), cores))
@@ -231,5 +233,16 @@ class Table:
         if key := self.layout.unique_key:
             manifest = replace(manifest, row_count=require_key(self._rows_of(manifest), key, self.path))
         self._versions.append(asdict(manifest))
-        if len(manifest.row_folders) > MAX_FOLDERS:
+        if self._needs_compaction():
             self.compact()
+
+    def _needs_compaction(self) -> bool:
+        if len(self._manifest.row_folders) > MAX_FOLDERS:
+            return True
+        if not self._manifest.key_folders:
+            return False
+        base, *replacements = self._folder_sizes()
+        return sum(replacements) > max(base, TOLERATED_REPLACEMENT_BYTES)
+
+    def _folder_sizes(self) -> list[int]:
+        return list(map(Folder(self.spark, self.path).size_of, self._manifest.row_folders))

@@ -1,5 +1,7 @@
 """Each job that has a plain SQL statement returns that statement's columns, types and rows."""
 
+from pathlib import Path
+
 import pytest
 
 from clickloom.jobs import all_jobs
@@ -31,5 +33,7 @@ def test_a_wrong_result_does_not_match(spark, awkward):
             assert_matches_sql(wrong, "referrer_hosts", awkward.folder)
 
 
-def test_every_job_says_what_it_is_for():
-    assert all(job.__doc__ for job in all_jobs().values())
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed

@@ -17,7 +17,7 @@ from clickloom.operators.graphs import connected_components, follow_pointers
 from clickloom.operators.nearby import fold_nearby
 from clickloom.operators.ordered import Fold, Ordering, peak_overlap, running, with_lags
 from clickloom.operators.quantiles import exact_percentiles
-from clickloom.operators.relational import drop_copies, lookup
+from clickloom.operators.relational import drop_copies, lookup, new_or_changed
 from clickloom.operators.sequences import frequent_patterns
 from tests.comparing import assert_same_rows
 
@@ -93,12 +93,14 @@ def test_percentiles_are_the_values_at_their_positions(spark):
         None: [7],
     }
     percents = {"lowest": 1, "median": 50, "high": 99, "highest": 100}
-    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value long")
+    rows = [(key, *numbered) for key, values in groups.items() for numbered in enumerate(values)]
+    redelivered = spark.createDataFrame(rows + rows[::3], "key string, id long, value long")
     expected = [
-        (key, *(sorted(values)[math.ceil(Fraction(len(values) * percent, 100)) - 1] for percent in percents.values()))
+        (key, sum(values), *(sorted(values)[math.ceil(Fraction(len(values) * p, 100)) - 1] for p in percents.values()))
         for key, values in groups.items()
     ]
-    assert_same_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
+    found = exact_percentiles(redelivered, ["key"], "value", percents, {"total": Fold(F.sum, "value")})
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("thin_above_rows", [1_000, 3])
@@ -152,6 +154,12 @@ def test_null_is_a_key_like_any_other(spark):
     assert_same_rows(named, [(1, "one"), (None, "nobody"), (0, None)])
 
 
+def test_only_rows_that_differ_from_the_stored_ones_count_as_changed(spark):
+    stored = spark.createDataFrame([(None, 1), (None, 2), ("a", 3), ("a", 4), ("a", 9)], "name string, id long")
+    rows = spark.createDataFrame([(None, 1), ("a", 2), (None, 3), ("a", 4), (None, 5)], stored.schema)
+    assert_same_rows(new_or_changed(rows, stored, "id"), [("a", 2), (None, 3), (None, 5)])
+
+
 def test_column_tests_count_null_rows_and_repeated_values(spark):
     rows = spark.createDataFrame([(1,), (1,), (1,), (None,), (None,), (2,)], "id long")
     report = checks.column_tests(rows, "id", unique=True)

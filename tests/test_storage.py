@@ -95,6 +95,12 @@ def test_many_small_writes_are_compacted(table, rows, owners, monkeypatch):
     assert table.holds(2) and table.notes == {"mark": 1}
 
 
+def test_a_table_is_compacted_once_replacements_outweigh_it(table, rows, owners, monkeypatch):
+    monkeypatch.setattr(tables, "TOLERATED_REPLACEMENT_BYTES", 0)
+    assert table.replace(rows((5, "a")), owners("a")).file_count() > 1
+    assert table.replace(rows((6, "a")), owners("a")).file_count() == 1
+
+
 def test_files_are_distributed_sorted_and_compressed(spark, warehouse):
     scattered = spark.range(2_000).selectExpr("id % 50 AS owner", "xxhash64(id) AS time")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
