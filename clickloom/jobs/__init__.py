@@ -24,6 +24,8 @@ from clickloom.jobs import (
 )
 from clickloom.jobs.options import DEFAULTS, Options
 
+__all__ = ["Options", "all_jobs", "run_job"]
+
 _GROUPS = (staging, quality, sessions, funnels, marketing, traffic, journeys, identity, streaming, learning)
 
 

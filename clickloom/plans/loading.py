@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.time import calendar_date
 from clickloom.operators.relational import having, overall, stack
+from clickloom.runtime import map_side_by_side
 from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import TRACKER_SOURCES
-from clickloom.storage import Layout, Table, Warehouse, map_side_by_side
+from clickloom.storage import Layout, Table, Warehouse
 
 COMPACTION_LOG = "compaction_log"
 

@@ -13,7 +13,6 @@ from clickloom.functions.time import EPOCH, MICROSECOND, timestamp
 from clickloom.operators.relational import stack
 from clickloom.sources import schemas
 from clickloom.sources.schemas import Source
-from clickloom.storage.files import Folder
 
 
 @dataclass(frozen=True)
@@ -59,15 +58,17 @@ class Exports:
         return self.raw(source).withColumnsRenamed(dict(source.business_names))
 
     def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
-        """A source as a stream of the files that arrive in its folder, under business column names."""
-        reader = self.spark.readStream.schema(source.schema)
+        """A source as a stream of the files that arrive in and below its folder, under business column names.
+
+        The names of subfolders are ignored, so the files themselves must hold all declared columns.
+        """
+        path = self.path(source)
+        if self.raw(source).inputFiles():
+            source.check(self.spark.read.parquet(path, recursiveFileLookup=True).schema)
+        reader = self.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        path, name = self.path(source), f"{source.name}.parquet"
-        if Folder(self.spark, self.folder).has_file(name):
-            # Spark streams from folders and patterns only.
-            path = f"{self.folder}/{{{name}}}"
-        return self._visible(reader.parquet(path).to(source.schema)).withColumnsRenamed(dict(source.business_names))
+        return self._visible(reader.parquet(path)).withColumnsRenamed(dict(source.business_names))
 
     def events(self) -> DataFrame:
         return self.read(schemas.EVENTS)

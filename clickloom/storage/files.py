@@ -22,9 +22,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 
-    def has_file(self, name: str) -> bool:
-        return self.has(name) and self._files.getFileStatus(self._hadoop_path(self.path, name)).isFile()
-
     def names(self, below: str = ".") -> list[str]:
         """The names of the entries of this folder, or of a folder in it."""
         entries = self._files.listStatus(self._hadoop_path(self.path, below)) if self.has(below) else []

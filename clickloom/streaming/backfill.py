@@ -66,6 +66,6 @@ class _Landing:
             period, *later = copy["waiting"]
             for source in self._consumer.sources:
                 waiting = f"{copy['name']}/{source.name}/period={period}"
-                self._folder.move(waiting, f"{source.name}.parquet", f"delivery={copy['name']}-{period}")
+                self._folder.move(waiting, f"{source.name}.parquet", f"{copy['name']}-{period}")
             self._consumer.start(landing=self._watched).awaitTermination()
             self._copies.append(copy | {"waiting": later})

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
 from clickloom.functions.time import timestamp
 from clickloom.operators.relational import lookup, stack
+from clickloom.runtime import session_settings
 from clickloom.sources import Exports, Source
 from clickloom.storage import Table, Warehouse
 
@@ -73,19 +73,6 @@ class Consumer(ABC):
             return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}")).start()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings for a while. A streaming query keeps those with which it was started."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Callable[[str], Column]:
     """A filter for the times that ``rows`` span. It lets a scan skip the stored files that a batch can't affect."""
     earliest, latest = rows.agg(F.min(time), F.max(time)).first()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clickloom import Exports
 from clickloom.jobs import all_jobs
 from clickloom.operators.relational import lookup
+from clickloom.runtime import session_settings
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS
-from clickloom.streaming.consumer import session_settings
 
 ROWS = 90_000
 PARTITIONS = 32

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom import SessionRules, attribute_events, generate_sessions, sessionize
 from clickloom.operators.attribution import attach_latest_session, attach_preceding_pageview
@@ -55,6 +56,13 @@ def test_sessions_equal_a_walk_through_all_pageviews(awkward, awkward_rows, rule
     assert_same_rows(sessions, sessions_by_walking(awkward_rows["pageviews"], rules))
 
 
+def test_sessions_equal_sparks_own_session_windows(awkward):
+    web = awkward.pageviews().where("pageview_source = 'web' AND user_id IS NOT NULL")
+    windows = web.groupBy("user_id", F.session_window("pageview_time", "30 minutes"))
+    expected = windows.agg(F.min("pageview_time"), F.max("pageview_time")).drop("session_window")
+    assert_same_rows(generate_sessions(web).select("user_id", "session_start_time", "session_end_time"), expected)
+
+
 def test_each_pageview_learns_its_gap_and_the_end_of_its_session(spark):
     views = sessionize(example.pageviews(spark)).where("pageview_source = 'web'")
     expected = [

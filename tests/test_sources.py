@@ -36,6 +36,15 @@ def test_an_optional_column_that_is_missing_is_null(awkward, tmp_path):
     assert users.where("bets_approved IS NOT NULL").isEmpty()
 
 
+def test_a_column_that_only_names_folders_can_be_read_but_not_streamed(spark, awkward, tmp_path):
+    events = awkward.raw(schemas.EVENTS).where("library IN ('web', 'ios')")
+    partitioned = Exports(spark, str(tmp_path))
+    events.selectExpr("*", "1 AS shard").write.partitionBy("shard", "library").parquet(partitioned.path(schemas.EVENTS))
+    assert_same_rows(partitioned.raw(schemas.EVENTS), events)
+    with pytest.raises(SchemaMismatch, match="library is missing"):
+        partitioned.stream(schemas.EVENTS)
+
+
 def test_exports_can_be_read_as_they_stood_before_a_load(export):
     first, second = datetime(2024, 1, 2), datetime(2024, 1, 3)
     exports = export(all_events=[{"event_id": 1, "synced_at": first}, {"event_id": 2, "synced_at": second}])

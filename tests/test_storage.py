@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom.operators.checks import CheckFailed
+from clickloom.runtime import session_settings
 from clickloom.storage import Journal, Layout, Warehouse, scratch_folder, tables
-from clickloom.streaming.consumer import session_settings
 from tests.comparing import assert_same_rows
 from tests.running import Stopped, stop_before_each_publish
 

@@ -5,6 +5,7 @@ import pytest
 from clickloom import Exports
 from clickloom.functions.time import DAY, HOUR
 from clickloom.streaming import AbandonmentAlerts, ClosedSessions, CurrentSessions, EventPageviews, IdentityMap
+from clickloom.streaming.backfill import backfill
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.example import at
 
@@ -74,3 +75,12 @@ def test_an_export_that_is_a_single_file_can_be_streamed(spark, samples, warehou
     consumer = IdentityMap(Exports(spark, str(samples / "sf0.001")), warehouse)
     consumer.start().awaitTermination()
     assert_matches_sql(consumer.result(), "stream_identity_map", consumer.exports.folder)
+
+
+def test_a_consumer_can_go_live_after_a_backfill(export, awkward_rows, warehouse):
+    pageviews = awkward_rows["pageviews"]
+    consumer = CurrentSessions(export(pageviews=pageviews[:500]), warehouse)
+    backfill(consumer, batches=2)
+    export(1, pageviews=pageviews[500:])
+    consumer.start().awaitTermination()
+    assert_matches_sql(consumer.result(), "stream_sessions", consumer.exports.folder)
