@@ -58,7 +58,7 @@ def join_sources_by_name(events: DataFrame, sources: DataFrame) -> DataFrame:
     """Repeat each event for every source that sends events of its name, as the old events fact did."""
     own = events.selectExpr("event_id", "event_name", "event_source AS own_source").distinct()
     counted = sources.withColumn("copies", F.count("*").over(Window.partitionBy("event_name")))
-    return lookup(own, counted, ["event_name"], "left").selectExpr(
+    return lookup(own, materialize(counted, "event-sources"), ["event_name"], "left").selectExpr(
         "event_id", "event_source", "event_name", "own_source", "coalesce(copies, 1) AS copies"
     )
 

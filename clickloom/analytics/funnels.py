@@ -70,7 +70,8 @@ def step_chains(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
         # At equal times the later step sorts first, so it doesn't count as coming after the earlier one.
         ordering = Ordering.in_time(["user_id"], "event_time", -position)
         next_times = {f"time_{to}": Fold(F.min, F.when(position == to, F.col("event_time"))) for _, to in hops}
-        steps = materialize(running(steps, ordering, next_times, reverse=True), "funnel-steps")
+        steps = running(materialize(steps, "funnel-steps"), ordering, next_times, reverse=True)
+        steps = materialize(steps, "next-steps")
 
     def events_at(at: int, *columns: str) -> DataFrame:
         return steps.where(position == at).select("user_id", F.col("event_time").alias(f"time_{at}"), *columns)
@@ -179,6 +180,7 @@ def abandoners(
         )
     )
     accounts = identified_users(users).select("user_id", "identity", "email").join(progress, "user_id")
+    accounts = materialize(accounts, "account-progress")
     converted = accounts.where("converted").select("identity").distinct()
     started = accounts.where(F.col("furthest_step") >= start_position).drop("converted")
     return lookup(started, converted, ["identity"], "left_anti")

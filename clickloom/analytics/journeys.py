@@ -100,7 +100,7 @@ def conversion_odds(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFr
     """For each action, the chance that a memoryless walk from it converts before its journey ends."""
     converts, place = is_conversion("event_name", funnel), F.struct(*EVENT_ORDER)
     actions = journey_actions(events)
-    goals = actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal"))
+    goals = materialize(actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal")), "goals")
     up_to_goal = lookup(actions, goals, JOURNEY, "left_anti", place > F.col("goal")).distinct()
     arrivals = (
         with_lags(up_to_goal, Ordering.in_time(JOURNEY, *EVENT_ORDER), {"origin": ("event_name", 1)})

@@ -137,7 +137,7 @@ def first_and_last_touch(conversions: DataFrame, touches: DataFrame, lookback: t
         "last_tagged_channel": Fold(F.max, F.when(F.col("channel") != NO_TAG, touch)),
     }
     folds = {"touch_count": Fold(F.sum, F.lit(1))} | ends
-    touched = fold_nearby(conversions, _of_converters(touches, conversions), ["user_id"], "time", lookback, folds)
+    touched = fold_nearby(*_stored_for_converters(conversions, touches), ["user_id"], "time", lookback, folds)
     channels = [F.col(f"{name}.channel").alias(name) for name in ends]
     return touched.select("event_id", "user_id", or_zero("touch_count"), *channels)
 
@@ -150,11 +150,11 @@ def channel_credit(
     Each conversion first learns the total weight of its touches. Each touch then gathers its shares from the
     conversions that follow it. Neither step pairs conversions with touches.
     """
-    touches = _of_converters(touches, conversions)
+    conversions, touches = _stored_for_converters(conversions, touches)
     one = Fold(F.sum, F.lit(1))
     totals = {"touches": one, "weight": one}
     weighed = fold_nearby(conversions, touches, ["user_id"], "time", lookback, totals, half_lives={"weight": half_life})
-    weighed = materialize(having(weighed, "touches"), "conversions")
+    weighed = materialize(having(weighed, "touches"), "weights")
     shares = {
         "touch_count": one,
         "linear_credit": Fold(F.sum, 1 / F.col("touches")),
@@ -192,8 +192,10 @@ def removal_effects(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def _of_converters(touches: DataFrame, conversions: DataFrame) -> DataFrame:
-    return materialize(of_users(touches, conversions.select("user_id").distinct()), "touches")
+def _stored_for_converters(conversions: DataFrame, touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The conversions and their users' touches. Both are few compared with their sources, and are read repeatedly."""
+    conversions = materialize(conversions, "conversions")
+    return conversions, materialize(of_users(touches, conversions.select("user_id").distinct()), "touches")
 
 
 def _channel_moves(conversions: DataFrame, touches: DataFrame) -> DataFrame:

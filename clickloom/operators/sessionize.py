@@ -91,20 +91,28 @@ def on_timelines(pageviews: DataFrame) -> DataFrame:
 
 
 def pageview_spans(
-    pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES, attributes: Sequence[str] = (), by: Sequence[str] = ()
+    pageviews: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    attributes: Sequence[str] = (),
+    by: Sequence[str] = (),
+    has_copies: bool = True,
 ) -> DataFrame:
     """Reduce pageviews to one span per timeline, cell and value of ``by``. Redelivered pageviews count once.
 
     A span has ``session_start_time``, ``session_end_time``, ``pageview_count`` and ``first_pageview``, a struct of
     the earliest pageview's time, id and ``attributes``. Spark computes only those that are used later.
+
+    Args:
+        has_copies: If the pageviews are known to be distinct, counting them takes one shuffle less.
     """
+    count = F.count_distinct if has_copies else F.count
     return (
         on_timelines(pageviews)
         .groupBy(*TIMELINE, cell_of("pageview_time", rules).alias("cell"), *by)
         .agg(
             F.min("pageview_time").alias("session_start_time"),
             F.max("pageview_time").alias("session_end_time"),
-            F.count_distinct("pageview_id").alias("pageview_count"),
+            count("pageview_id").alias("pageview_count"),
             F.min(F.struct("pageview_time", "pageview_id", *attributes)).alias("first_pageview"),
         )
     )

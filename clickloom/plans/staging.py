@@ -16,7 +16,7 @@ from clickloom.operators.sessionize import generate_sessions
 from clickloom.plans import incremental, models
 from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS, USERS
-from clickloom.storage import Layout, Table, Warehouse
+from clickloom.storage import Layout, Table, Warehouse, materialize
 
 EVENTS_FACT = "events_fact"
 SESSIONS_FACT = "sessions_fact"
@@ -118,6 +118,8 @@ class StagingTables:
             events = models.native_events_fact(read(EVENTS), funnel)
         else:
             generated = generate_sessions(read(PAGEVIEWS), rules, models.SESSION_ATTRIBUTES)
+            if settings.needs_sessions:
+                generated = materialize(generated.drop("pageview_count"), "sessions")
             events = models.events_fact(read(EVENTS), generated, funnel, rules)
         if settings.source_for_funnel_events_only:
             events = models.with_funnel_sources_only(events)

@@ -68,6 +68,7 @@ class _Manifest:
     row_folders: Sequence[str] = ()
     key_folders: Sequence[str] = ()
     last_written: str | None = None
+    is_compact: bool = False
     batch: int | None = None
     row_count: int | None = None
     notes: Notes = field(default_factory=dict)
@@ -161,14 +162,16 @@ class Table:
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[int, int]:
         """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
-        files_before = self.file_count()
-        if files_before:
+        manifest, files_before = self._manifest, self.file_count()
+        if files_before and not manifest.is_compact:
             size = sum(self._folder_sizes())
             # A table that would fit into a few files is still rewritten by all cores, unless it is tiny.
             cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
             files = min(files_before, max(math.ceil(size / target_file_bytes), cores))
             folder = self._write(self.layout.arrange(self.read(), files))
-            self._versions.append(asdict(replace(self._manifest, row_folders=[folder], key_folders=())))
+            if len(manifest.row_folders) == 1:
+                manifest = replace(manifest, last_written=folder)
+            self._versions.append(asdict(replace(manifest, row_folders=[folder], key_folders=(), is_compact=True)))
         return files_before, self.file_count()
 
     def file_count(self) -> int:

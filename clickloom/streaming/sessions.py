@@ -42,7 +42,7 @@ class CurrentSessions(Consumer):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         unseen = append_unseen(self.warehouse.table(f"{self.name}_pageviews"), rows, ["pageview_id"], batch)
-        spans = pageview_spans(unseen, self.rules, ["landing_page"])
+        spans = pageview_spans(unseen, self.rules, ["landing_page"], has_copies=False)
         touched = on_timelines(unseen).select(*TIMELINE).distinct()
         table = self.warehouse.table(self.name, Layout(replace_by=TIMELINE))
         if table.exists:
@@ -83,7 +83,7 @@ class ClosedSessions(Consumer):
         closes = self._is_past(latest_time, self.close_after) & self._is_past(latest_load, self.late_after)
         notes = {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load), "batch": batch}
         # Odd steps are left for finish(), which may come between any two batches.
-        self._advance(pageview_spans(unseen, self.rules), closes, 2 * batch, notes)
+        self._advance(pageview_spans(unseen, self.rules, has_copies=False), closes, 2 * batch, notes)
 
     def finish(self) -> None:
         """Close the sessions that were only waiting for further loads."""

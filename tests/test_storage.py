@@ -69,6 +69,12 @@ def test_a_stop_leaves_the_old_table_and_only_unused_folders(table, warehouse, r
     assert not any(folder in file for folder in reopened.unused_folders() for file in reopened.read().inputFiles())
 
 
+def test_compacting_frees_the_old_folder_and_is_not_done_twice(table):
+    for _ in range(2):
+        table.compact()
+        assert len(table.unused_folders()) == 1
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(table, rows):
     earlier = table.read()
     table.overwrite(rows((9, "z"))).compact()
