@@ -12,15 +12,18 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from clickloom.analytics.quality import source_freshness, source_tests
 from clickloom.config import SessionMode
 from clickloom.jobs import Options, all_jobs, run_job
-from clickloom.operators.checks import CheckFailed
+from clickloom.operators.checks import CheckFailed, require_passed
 from clickloom.plans.incremental import RefreshBy
 from clickloom.plans.loading import compact_table
 from clickloom.plans.runs import run_staging
 from clickloom.sources import Exports
+from clickloom.sources.schemas import TRACKER_SOURCES
 from clickloom.streaming import CONSUMERS
 
+_INPUT_HELP = "the folder of the tracker's exports, or catalog:<database>"
 _TIME_OPTIONS = ("first_load", "checked_at", "trained_before", "returns_from")
 
 logger = logging.getLogger(__name__)
@@ -54,6 +57,14 @@ def _run(arguments: Namespace) -> None:
     result.show(arguments.rows)
 
 
+def _check(arguments: Namespace) -> None:
+    """Test the exports' schemas and keys, failing if a test does, and warn about exports that are over a day old."""
+    exports = Exports(_session("check"), arguments.input_dir).validate(TRACKER_SOURCES)
+    for stale in source_freshness(exports, arguments.checked_at).where("status = 'warn'").collect():
+        logger.warning("%s is stale: its newest row is from %s", stale.source_table, stale.newest_time)
+    require_passed(source_tests(exports))
+
+
 def _staging(arguments: Namespace) -> None:
     """Build the three staging tables, refresh them, or resume a run that was stopped."""
     options = _options(arguments)
@@ -87,7 +98,10 @@ def _compact(arguments: Namespace) -> None:
     """Rewrite tables as few sorted files, and list the folders that they no longer need."""
     warehouse = _options(arguments).warehouse(_session("compact"))
     for name in arguments.tables or warehouse.table_names():
-        for folder in compact_table(warehouse, name).unused_folders():
+        table = compact_table(warehouse, name)
+        if arguments.register:
+            warehouse.register(name)
+        for folder in table.unused_folders():
             print(folder)
 
 
@@ -111,7 +125,7 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         if reads:
-            added.add_argument("--input", dest="input_dir", required=True, help="the folder of the tracker's exports")
+            added.add_argument("--input", dest="input_dir", required=True, help=_INPUT_HELP)
         added.add_argument("--output", dest="output_dir", required=stores, help="the folder of the warehouse")
         added.add_argument("--environment", help="prod writes to the namespace staging, any other to default")
         added.add_argument("--settings", type=Path, help="a TOML file with the funnel and the session rules")
@@ -123,6 +137,11 @@ def _parser() -> ArgumentParser:
     for name in _TIME_OPTIONS:
         run.add_argument(f"--{name.replace('_', '-')}", type=datetime.fromisoformat, metavar="TIME")
 
+    check = commands.add_parser("check", help=_check.__doc__, description=_check.__doc__)
+    check.set_defaults(command=_check)
+    check.add_argument("--input", dest="input_dir", required=True, help=_INPUT_HELP)
+    check.add_argument("--checked-at", type=datetime.fromisoformat, required=True, metavar="TIME")
+
     staging = add("staging", _staging)
     staging.add_argument("--session-mode", choices=list(SessionMode), default=SessionMode.GENERATED)
     staging.add_argument("--refresh-by", choices=list(RefreshBy), default=RefreshBy.EVENT_TIME)
@@ -136,4 +155,5 @@ def _parser() -> ArgumentParser:
 
     compact = add("compact", _compact, reads=False)
     compact.add_argument("tables", nargs="*", help="by default, all tables of the namespace")
+    compact.add_argument("--register", action="store_true", help="also point tables of Spark's catalog at them")
     return parser

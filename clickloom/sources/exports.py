@@ -1,4 +1,4 @@
-"""Readers for a folder of tracker exports."""
+"""Readers for the tracker's exports."""
 
 from __future__ import annotations
 
@@ -14,62 +14,25 @@ from clickloom.operators.relational import stack
 from clickloom.sources import schemas
 from clickloom.sources.schemas import Source
 
+CATALOG_PREFIX = "catalog:"
+
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder that holds one ``<table>.parquet`` file or folder per exported table. Folders may be partitioned.
+    """The exported tables.
 
     Rows come back as delivered, redeliveries included. Each transformation drops repeats itself, after it has
     narrowed the rows to the columns it needs, or not at all where repeats can't change its result.
 
     Attributes:
+        location: A folder with one ``<table>.parquet`` file or folder per table, or ``catalog:<database>``.
         synced_before: If set, rows that were loaded at or after this time are hidden.
     """
 
     spark: SparkSession
-    folder: str
+    location: str
     synced_before: datetime | None = None
 
-    def path(self, source: Source) -> str:
-        return f"{self.folder}/{source.name}.parquet"
-
-    def as_of(self, synced_before: datetime | None) -> Exports:
-        """The exports as they stood just before a given time."""
-        return replace(self, synced_before=synced_before)
-
-    def validate(self, sources: Iterable[Source]) -> Exports:
-        """Raise ``SchemaMismatch`` if a source's files don't match its declaration."""
-        for source in sources:
-            source.check(self.spark.read.parquet(self.path(source)).schema)
-        return self
-
-    def load_period(self, sources: Iterable[Source]) -> tuple[datetime, datetime]:
-        """The time of the first load of the given sources, and the instant just after the last."""
-        loads = stack(self.raw(source).select("synced_at") for source in sources)
-        first, last = loads.agg(F.min("synced_at"), F.max("synced_at")).first()
-        return first or EPOCH, (last or EPOCH) + MICROSECOND
-
-    def raw(self, source: Source) -> DataFrame:
-        """A source under its declared schema and the tracker's column names."""
-        return self._visible(self.spark.read.schema(source.schema).parquet(self.path(source)).to(source.schema))
-
-    def read(self, source: Source) -> DataFrame:
-        """A source under its declared schema and business column names."""
-        return self.raw(source).withColumnsRenamed(dict(source.business_names))
-
-    def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
-        """A source as a stream of the files that arrive in and below its folder, under business column names.
-
-        The names of subfolders are ignored, so the files themselves must hold all declared columns.
-        """
-        path = self.path(source)
-        if self.raw(source).inputFiles():
-            source.check(self.spark.read.parquet(path, recursiveFileLookup=True).schema)
-        reader = self.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._visible(reader.parquet(path)).withColumnsRenamed(dict(source.business_names))
-
     def events(self) -> DataFrame:
         return self.read(schemas.EVENTS)
 
@@ -91,9 +54,65 @@ class Exports:
     def event_table(self, event_name: str) -> DataFrame:
         """The table of one event, with whatever property columns it has besides the declared ones."""
         source = schemas.event_table(event_name)
-        rows = self.spark.read.parquet(self.path(source))
+        rows = self._as_stored(source)
         source.check(rows.schema)
-        return self._visible(rows).withColumnsRenamed(dict(source.business_names))
+        return source.rename(self._visible(rows))
+
+    def read(self, source: Source) -> DataFrame:
+        """A source under its declared schema and business column names."""
+        return source.rename(self.raw(source))
+
+    def raw(self, source: Source) -> DataFrame:
+        """A source under its declared schema and the tracker's column names."""
+        if table := self._table_name(source):
+            rows = self.spark.table(table)
+        else:
+            rows = self.spark.read.schema(source.schema).parquet(self.path(source))
+        return self._visible(rows.to(source.schema))
+
+    def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
+        """A source as a stream of the files that arrive for it, under business column names.
+
+        The names of subfolders are ignored, so the files themselves must hold all declared columns.
+        """
+        reader = self.spark.readStream
+        if max_files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if table := self._table_name(source):
+            rows = reader.table(table).to(source.schema)
+        else:
+            if self.raw(source).inputFiles():
+                source.check(self.spark.read.parquet(self.path(source), recursiveFileLookup=True).schema)
+            rows = reader.schema(source.schema).parquet(self.path(source), recursiveFileLookup=True)
+        return source.rename(self._visible(rows))
+
+    def as_of(self, synced_before: datetime | None) -> Exports:
+        """The exports as they stood just before a given time."""
+        return replace(self, synced_before=synced_before)
+
+    def validate(self, sources: Iterable[Source]) -> Exports:
+        """Raise ``SchemaMismatch`` if a source doesn't match its declaration."""
+        for source in sources:
+            source.check(self._as_stored(source).schema)
+        return self
+
+    def load_period(self, sources: Iterable[Source]) -> tuple[datetime, datetime]:
+        """The time of the first load of the given sources, and the instant just after the last."""
+        loads = stack(self.raw(source).select("synced_at") for source in sources)
+        first, last = loads.agg(F.min("synced_at"), F.max("synced_at")).first()
+        return first or EPOCH, (last or EPOCH) + MICROSECOND
+
+    def path(self, source: Source) -> str:
+        return f"{self.location}/{source.name}.parquet"
+
+    def _table_name(self, source: Source) -> str | None:
+        if not str(self.location).startswith(CATALOG_PREFIX):
+            return None
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.`{source.name}`"
+
+    def _as_stored(self, source: Source) -> DataFrame:
+        table = self._table_name(source)
+        return self.spark.table(table) if table else self.spark.read.parquet(self.path(source))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         if self.synced_before is None or "synced_at" not in rows.columns:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 _TYPES = {kind().simpleString(): kind() for kind in (BooleanType, IntegerType, LongType, StringType, TimestampNTZType)}
@@ -49,6 +50,10 @@ class Source:
     def business_name(self, column: str) -> str:
         return self.business_names.get(column, column)
 
+    def rename(self, rows: DataFrame) -> DataFrame:
+        """Give rows of this source their business column names."""
+        return rows.withColumnsRenamed(dict(self.business_names))
+
     def check(self, found: StructType) -> None:
         """Raise :class:`SchemaMismatch` unless ``found`` has every declared column with its declared type."""
         types = {column.name: column.dataType.simpleString() for column in found}

@@ -174,6 +174,11 @@ class Table:
             self._versions.append(asdict(replace(manifest, row_folders=[folder], key_folders=(), is_compact=True)))
         return files_before, self.file_count()
 
+    def plain_folder(self) -> str:
+        """A folder of ordinary Parquet files that holds just this version's rows. Compacts the table if need be."""
+        self.compact()
+        return f"{self.path}/{self._manifest.row_folders[0]}"
+
     def file_count(self) -> int:
         return len(self.read().inputFiles())
 

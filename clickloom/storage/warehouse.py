@@ -46,3 +46,20 @@ class Warehouse:
         """Let ``spark.sql`` read each table, as it stands now, under its name."""
         for name in self.table_names():
             self.table(name).read().createOrReplaceTempView(name)
+
+    def register(self, name: str) -> None:
+        """Compact a table, and point the external table ``<namespace>.<name>`` of Spark's catalog at its files.
+
+        Other applications and engines can then read it. The switch from the previous version is a single step.
+        """
+        table = self.table(name)
+        folder, qualified = table.plain_folder(), f"`{self.namespace}`.`{name}`"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}` LOCATION {{home}}", home=self.path("_managed"))
+        if not self.spark.catalog.tableExists(qualified):
+            self.spark.catalog.createTable(qualified, folder, "parquet")
+        elif self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is in the catalog already, but not as an external table")
+        elif self.spark.table(qualified).dtypes != table.read().dtypes:
+            raise ValueError(f"{qualified} is in the catalog with other columns; drop it there first")
+        else:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {{folder}}", folder=folder)

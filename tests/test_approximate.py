@@ -15,7 +15,7 @@ from tests.made_up import write_exports
 @pytest.fixture(scope="module", params=["awkward", "large"])
 def folder(request, awkward, tmp_path_factory):
     if request.param == "awkward":
-        return awkward.folder
+        return awkward.location
     rows = [
         {
             "event_id": n,

@@ -23,7 +23,7 @@ def test_jobs_are_listed(capsys):
 
 def test_a_job_is_shown_and_stored_and_flags_override_the_settings(export, warehouse, settings, capsys):
     exports = export(all_events=[{"event_id": 1, "time": at("09:00")}])
-    folders = ["--input", exports.folder, "--output", warehouse.folder]
+    folders = ["--input", exports.location, "--output", warehouse.folder]
     overridden = settings("checked_at = 2030-01-01T00:00:00")
     assert main(["run", "source_freshness", *folders, *overridden, "--checked-at", "2024-01-01 10:00"]) == 0
     assert "pass" in capsys.readouterr().out
@@ -31,9 +31,18 @@ def test_a_job_is_shown_and_stored_and_flags_override_the_settings(export, wareh
     assert_same_rows(fresh, [("all_events", at("09:00"), 3_600, "pass")])
 
 
+def test_checks_fail_on_a_broken_key_but_only_warn_about_stale_exports(export, caplog):
+    exports = export(pageviews=[{"event_id": 1, "time": at("09:00")}])
+    command = ["check", "--input", exports.location, "--checked-at", "2024-01-01 10:00"]
+    assert main(command) == 0
+    assert "all_events is stale" in caplog.text and "pageviews is stale" not in caplog.text
+    export(1, pageviews=[{"event_id": 1}])
+    assert main(command) == 1
+
+
 def test_the_staging_tables_follow_the_settings(spark, awkward, warehouse, settings):
     funnel = settings('funnel = { prefix = "", steps = [{ event_name = "log_in", funnel_position = 2 }] }')
-    folders = ["--input", awkward.folder, "--output", warehouse.folder, "--environment", "prod"]
+    folders = ["--input", awkward.location, "--output", warehouse.folder, "--environment", "prod"]
     assert main(["staging", *folders, *funnel, "--session-mode", "native"]) == 0
     sessions = Warehouse(spark, warehouse.folder, "staging").table("sessions_fact").read()
     assert {"session_id": "bigint", "0": "bigint", "2": "bigint"}.items() <= dict(sessions.dtypes).items()
@@ -41,12 +50,12 @@ def test_the_staging_tables_follow_the_settings(spark, awkward, warehouse, setti
 
 def test_a_broken_funnel_ends_with_an_error_status(awkward, warehouse, settings, caplog):
     funnel = settings('funnel = { steps = [{ event_name = "log_in" }] }')
-    assert main(["staging", "--input", awkward.folder, "--output", warehouse.folder, *funnel]) == 1
+    assert main(["staging", "--input", awkward.location, "--output", warehouse.folder, *funnel]) == 1
     assert "needs a position" in caplog.text
 
 
-def test_a_streamed_table_can_be_compacted(awkward, warehouse):
-    assert main(["stream", "identity_map", "--input", awkward.folder, "--output", warehouse.folder]) == 0
-    assert main(["compact", "--output", warehouse.folder]) == 0
-    assert_matches_sql(warehouse.table("identity_map").read(), "stream_identity_map", awkward.folder)
+def test_a_streamed_table_can_be_compacted_and_registered(spark, awkward, warehouse):
+    assert main(["stream", "identity_map", "--input", awkward.location, "--output", warehouse.folder]) == 0
+    assert main(["compact", "--output", warehouse.folder, "--register"]) == 0
+    assert_matches_sql(spark.table("default.identity_map"), "stream_identity_map", awkward.location)
     assert warehouse.table("compaction_log").read().count() == 3

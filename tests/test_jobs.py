@@ -11,7 +11,7 @@ from tests.running import run_ahead
 
 @pytest.fixture(scope="module")
 def compared(request, spark, samples, awkward):
-    folders = {"sample": str(samples / "sf0.001"), "awkward": awkward.folder}
+    folders = {"sample": str(samples / "sf0.001"), "awkward": awkward.location}
 
     def compare(job, data):
         assert_matches_sql(all_jobs()[job](spark, folders[data]), job, folders[data])
@@ -27,10 +27,10 @@ def test_job_matches_its_sql(compared, job, data):
 
 
 def test_a_wrong_result_does_not_match(spark, awkward):
-    hosts = all_jobs()["referrer_hosts"](spark, awkward.folder)
+    hosts = all_jobs()["referrer_hosts"](spark, awkward.location)
     for wrong in (hosts.where("host != '(invalid)'"), hosts.withColumn("user_count", hosts.session_count)):
         with pytest.raises(AssertionError):
-            assert_matches_sql(wrong, "referrer_hosts", awkward.folder)
+            assert_matches_sql(wrong, "referrer_hosts", awkward.location)
 
 
 def test_every_job_is_documented():

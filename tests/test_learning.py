@@ -43,7 +43,7 @@ def test_conversion_scores_find_the_channel_that_converts(spark, export, warehou
     signups = [view | {"event_table_name": "complete_signup"} for view in lucky]
     exports = export(pageviews=numbered(views), all_events=numbered(signups))
 
-    scored = learning.conversion_propensity(spark, exports.folder, Options(warehouse.folder)).collect()
+    scored = learning.conversion_propensity(spark, exports.location, Options(warehouse.folder)).collect()
     converters = {signup["user_id"] for signup in signups}
     later = {f"{view['user_id']}_web_1": view for view in views if view["time"] >= Options().trained_before}
     assert_same_rows([row[:2] for row in scored], [(key, view["user_id"] in converters) for key, view in later.items()])
@@ -67,8 +67,8 @@ def test_return_scores_beat_recency(spark, samples):
 
 def test_later_events_change_no_return_score(spark, awkward, awkward_rows, export):
     earlier = [row for row in awkward_rows["all_events"] if row["time"] and row["time"] < Options().returns_from]
-    scores = dict(learning.return_propensity(spark, awkward.folder).drop("returned").collect())
-    without = learning.return_propensity(spark, export(all_events=earlier).folder)
+    scores = dict(learning.return_propensity(spark, awkward.location).drop("returned").collect())
+    without = learning.return_propensity(spark, export(all_events=earlier).location)
     assert dict(without.drop("returned").collect()) == pytest.approx(scores, abs=1e-6)
 
 
@@ -84,7 +84,7 @@ def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export,
     ]
     ignored = [{"user_id": 1, "event_table_name": name} for name in ("pageviews", None)]
     exports = export(all_events=numbered(actions + ignored))
-    members = learning.user_segments(spark, exports.folder, Options(warehouse.folder)).toPandas().set_index("user_id")
+    members = learning.user_segments(spark, exports.location, Options(warehouse.folder)).toPandas().set_index("user_id")
 
     counts = pd.DataFrame(actions).value_counts().unstack(fill_value=0).loc[lambda rows: rows.sum(axis=1) >= 10]
     profiles, members = counts.div(counts.sum(axis=1), axis=0), members.sort_index()
@@ -116,7 +116,7 @@ def test_the_gap_fit_recovers_the_mixture_that_made_the_gaps(spark, export):
     for user in range(3_000):
         seconds = math.exp(chance.gauss(4, 1) if chance.random() < 0.7 else chance.gauss(9, 1.5))
         views += [{"user_id": user, "time": time} for time in (NEW_YEAR, NEW_YEAR, NEW_YEAR + MINUTE * seconds / 60)]
-    (fit,) = learning.session_gap_fit(spark, export(pageviews=numbered(views)).folder).collect()
+    (fit,) = learning.session_gap_fit(spark, export(pageviews=numbered(views)).location).collect()
     assert fit[:2] == ("unknown", 3_000)
     assert fit[2:7] == pytest.approx((0.7, 4, 1, 9, 1.5), rel=0.06)
 
@@ -125,9 +125,9 @@ def test_the_gap_fit_is_no_worse_than_splitting_at_thirty_minutes(spark, awkward
     listed = """
         SELECT source, list((epoch_us(time) - epoch_us(previous_time)) / 1e6)
         FROM session_views WHERE time > previous_time GROUP BY ALL"""
-    gaps = {source: np.array(seconds) for source, seconds in query(awkward.folder, listed)}
+    gaps = {source: np.array(seconds) for source, seconds in query(awkward.location, listed)}
     sides = {source: (np.log(gap[gap <= 1_800]), np.log(gap[gap > 1_800])) for source, gap in gaps.items()}
-    fits = learning.session_gap_fit(spark, awkward.folder).collect()
+    fits = learning.session_gap_fit(spark, awkward.location).collect()
     assert {fit.library for fit in fits} == {source for source in sides if min(map(len, sides[source])) >= 20} != set()
     for fit in fits:
         x, (short, long) = np.log(gaps[fit.library]), sides[fit.library]
@@ -143,7 +143,8 @@ def test_the_next_action_is_predicted_from_two_actions_where_one_is_not_enough(s
         for n in range(180)
         for place, name in enumerate(["new", "unheard_of"] if n == 89 else paths[n % 2])
     ]
-    predicted = learning.next_event_model(spark, export(all_events=numbered(actions)).folder, Options(warehouse.folder))
+    exports = export(all_events=numbered(actions))
+    predicted = learning.next_event_model(spark, exports.location, Options(warehouse.folder))
     wrong = predicted.where("event_name IS DISTINCT FROM predicted_name").drop("event_id")
     assert_same_rows(wrong, [("new", "unheard_of", "list")])
     assert predicted.count() == 119

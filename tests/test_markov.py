@@ -40,12 +40,12 @@ def test_conversion_odds(spark, awkward):
     listed = "SELECT list(name ORDER BY place) FROM actions GROUP BY user_id, session_id"
     paths = [
         names[: names.index(CONVERSION) + 1] if CONVERSION in names else [*names, None]
-        for (names,) in query(awkward.folder, listed)
+        for (names,) in query(awkward.location, listed)
     ]
     chance = chances(paths, CONVERSION)
     occurrences = Counter(name for path in paths for name in path if name is not None)
     expected = [(name, count, chance[name]) for name, count in occurrences.items()]
-    assert_same_rows(journeys.event_conversion_odds(spark, awkward.folder), expected)
+    assert_same_rows(journeys.event_conversion_odds(spark, awkward.location), expected)
 
 
 def test_removal_effects(spark, awkward):
@@ -55,14 +55,14 @@ def test_removal_effects(spark, awkward):
         LEFT JOIN (SELECT user_id, min(time) AS converted_at FROM timed WHERE step = 4 GROUP BY ALL) USING (user_id)
         WHERE converted_at IS NULL OR start_time <= converted_at
         GROUP BY user_id, converted_at"""
-    start, observed = object(), query(awkward.folder, listed)
+    start, observed = object(), query(awkward.location, listed)
     paths = [[start, *channels, converted] for channels, converted in observed]
     base = chances(paths, True)[start]
     without = {channel: chances(paths, True, channel)[start] for channel in {c for path in paths for c in path[1:-1]}}
     expected = [(channel, base, value, 1 - value / base) for channel, value in without.items()]
-    assert_same_rows(marketing.channel_removal_effect(spark, awkward.folder), expected)
+    assert_same_rows(marketing.channel_removal_effect(spark, awkward.location), expected)
 
 
 def test_without_conversions_no_channel_has_an_effect(spark, export, awkward_rows):
-    effects = marketing.channel_removal_effect(spark, export(pageviews=awkward_rows["pageviews"]).folder)
+    effects = marketing.channel_removal_effect(spark, export(pageviews=awkward_rows["pageviews"]).location)
     assert_same_rows(effects.drop("channel").distinct(), [(0.0, 0.0, None)])

@@ -68,4 +68,4 @@ def test_a_discovered_pivot_has_columns_only_for_positions_that_occur(awkward, f
         LEFT JOIN funnel_steps ON event_name = event_table_name AND funnel_name = '{funnel_name}'
         GROUP BY ALL"""
     assert pivot.columns == ["user_id", "session_id", *(f"step_{position}" for position in positions), "conversion_cnt"]
-    assert_same_rows(pivot, query(awkward.folder, expected))
+    assert_same_rows(pivot, query(awkward.location, expected))

@@ -34,7 +34,7 @@ def run(spark, load, warehouse):
     exports = load(0, (1, "09:00"), (1, "10:00"), (2, "11:00"))
 
     def run_again(**options):
-        return run_staging(spark, exports.folder, warehouse.folder, **options)
+        return run_staging(spark, exports.location, warehouse.folder, **options)
 
     run_again()
     return run_again
@@ -86,16 +86,16 @@ def test_nothing_runs_without_a_new_load_and_other_settings_need_a_full_refresh(
 
 def test_a_broken_funnel_is_refused_before_anything_is_written(spark, awkward, warehouse):
     with pytest.raises(ValueError, match="position"):
-        run_staging(spark, awkward.folder, warehouse.folder, funnel=[{"event_name": "view_offer"}])
+        run_staging(spark, awkward.location, warehouse.folder, funnel=[{"event_name": "view_offer"}])
     assert warehouse.table_names() == []
 
 
 def test_stopping_at_every_step_changes_nothing(spark, awkward, tmp_path):
     options = Options(output_dir=str(tmp_path), environment="prod")
     with stop_before_each_publish():
-        summary, stops = restart_until_done(lambda: staging.staging_run(spark, awkward.folder, options))
+        summary, stops = restart_until_done(lambda: staging.staging_run(spark, awkward.location, options))
     assert stops == 11
-    assert_matches_sql(summary, "staging_run", awkward.folder)
+    assert_matches_sql(summary, "staging_run", awkward.location)
     assert EVENTS_FACT in Warehouse(spark, str(tmp_path), "staging").table_names()
 
 
@@ -103,7 +103,7 @@ def test_stopping_at_every_step_changes_nothing(spark, awkward, tmp_path):
 def test_refreshing_by_arrival_equals_a_full_build(spark, awkward, warehouse, mode):
     load_times = [datetime(2024, 3, 10, 3), datetime(2024, 3, 25), None]
     tables = run_staging(
-        spark, awkward.folder, warehouse.folder, session_mode=mode, refresh_by="arrival", load_times=load_times
+        spark, awkward.location, warehouse.folder, session_mode=mode, refresh_by="arrival", load_times=load_times
     )
     for table in tables.drift(awkward).collect():
         assert table.current_rows > 0

@@ -87,7 +87,7 @@ def largest_task_input(rows):
     ],
 )
 def test_no_task_receives_a_large_share_of_the_rows(spark, skewed, job):
-    assert largest_task_input(all_jobs()[job](spark, skewed.folder)) < ROWS / 8
+    assert largest_task_input(all_jobs()[job](spark, skewed.location)) < ROWS / 8
 
 
 @pytest.mark.parametrize("skewed", ["account"], indirect=True)
@@ -108,7 +108,7 @@ def test_the_partition_of_a_hot_key_is_split_in_a_lookup(spark, skewed):
 
 
 def test_funnel_reports_read_only_the_rows_and_columns_that_they_need(spark, awkward, capsys):
-    all_jobs()["funnel_drop_off"](spark, awkward.folder).explain("formatted")
+    all_jobs()["funnel_drop_off"](spark, awkward.location).explain("formatted")
     plan = capsys.readouterr().out
     assert "In(event_table_name, [complete_signup,start_signup,submit_details,view_offer])" in plan
     assert sorted(re.sub(r":\w+", "", columns) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

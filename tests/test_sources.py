@@ -6,7 +6,8 @@ from clickloom import Exports
 from clickloom.functions.time import DAY, MICROSECOND
 from clickloom.plans import loading
 from clickloom.sources import SchemaMismatch, schemas
-from tests.comparing import assert_same_rows
+from clickloom.streaming import IdentityMap
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.example import at
 
 
@@ -45,6 +46,19 @@ def test_a_column_that_only_names_folders_can_be_read_but_not_streamed(spark, aw
         partitioned.stream(schemas.EVENTS)
 
 
+def test_exports_can_be_tables_of_the_catalog(spark, awkward, warehouse):
+    spark.sql("CREATE SCHEMA tracker LOCATION {home}", home=warehouse.path("tracker"))
+    for name in ("user_migrations", "view_offer"):
+        spark.catalog.createTable(f"tracker.{name}", f"{awkward.location}/{name}.parquet", "parquet")
+    exports = Exports(spark, "catalog:tracker").validate([schemas.MIGRATIONS])
+    assert_same_rows(exports.migrations(), awkward.migrations())
+    assert_same_rows(exports.event_table("view_offer"), awkward.event_table("view_offer"))
+
+    consumer = IdentityMap(exports, warehouse)
+    consumer.start().awaitTermination()
+    assert_matches_sql(consumer.result(), "stream_identity_map", awkward.location)
+
+
 def test_exports_can_be_read_as_they_stood_before_a_load(export):
     first, second = datetime(2024, 1, 2), datetime(2024, 1, 3)
     exports = export(all_events=[{"event_id": 1, "synced_at": first}, {"event_id": 2, "synced_at": second}])

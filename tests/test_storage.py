@@ -125,6 +125,20 @@ def test_tables_can_be_queried_by_name(spark, table, warehouse):
         warehouse.table("missing").read()
 
 
+def test_the_catalog_shows_the_version_that_was_last_registered(spark, tmp_path, rows, owners):
+    production = Warehouse.open(spark, str(tmp_path / "it's a lake"), "prod")
+    production.store("things", rows((1, "a"), (2, "b")), BY_OWNER)
+    production.register("things")
+    production.table("things").replace(rows((3, "a")), owners("a"))
+    assert_same_rows(spark.table("staging.things"), [(1, "a"), (2, "b")])
+    production.register("things")
+    assert_same_rows(spark.table("staging.things"), [(3, "a"), (2, "b")])
+
+    production.store("things", owners("a"), Layout())
+    with pytest.raises(ValueError, match="other columns"):
+        production.register("things")
+
+
 @pytest.mark.parametrize(("environment", "namespace"), [("prod", "staging"), ("dev", "default"), ("ci", "default")])
 def test_only_production_writes_to_the_staging_namespace(spark, environment, namespace):
     assert Warehouse.open(spark, "/lake", environment).path("things") == f"/lake/{namespace}/things"

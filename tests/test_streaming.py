@@ -74,7 +74,7 @@ def test_a_running_query_takes_in_new_files_and_an_older_call_never_wins(export,
 def test_an_export_that_is_a_single_file_can_be_streamed(spark, samples, warehouse):
     consumer = IdentityMap(Exports(spark, str(samples / "sf0.001")), warehouse)
     consumer.start().awaitTermination()
-    assert_matches_sql(consumer.result(), "stream_identity_map", consumer.exports.folder)
+    assert_matches_sql(consumer.result(), "stream_identity_map", consumer.exports.location)
 
 
 def test_a_consumer_can_go_live_after_a_backfill(export, awkward_rows, warehouse):
@@ -83,4 +83,4 @@ def test_a_consumer_can_go_live_after_a_backfill(export, awkward_rows, warehouse
     backfill(consumer, batches=2)
     export(1, pageviews=pageviews[500:])
     consumer.start().awaitTermination()
-    assert_matches_sql(consumer.result(), "stream_sessions", consumer.exports.folder)
+    assert_matches_sql(consumer.result(), "stream_sessions", consumer.exports.location)
