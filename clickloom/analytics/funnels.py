@@ -189,6 +189,7 @@ def abandoners(
 def sessions_to_conversion(counted_sessions: DataFrame) -> DataFrame:
     """For each user who converts: the sessions, pageviews and sources up to their first converting session."""
     place = F.struct("session_start_time", "first_pageview_id")
+    # The gap limit bounds a user's sessions per day, so this window is small even for a shared account.
     first_converting = F.min(F.when(F.col("conversion") == 1, place)).over(Window.partitionBy("user_id"))
     return (
         counted_sessions.withColumn("leads_up", place <= first_converting)

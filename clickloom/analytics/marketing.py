@@ -202,6 +202,7 @@ def _channel_moves(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     """Count the moves between channels up to each user's first conversion. A null target is a lost user."""
     converted = conversions.groupBy("user_id").agg(F.min("time").alias("converted_at"))
     kept = lookup(touches, converted, ["user_id"], "left").where("converted_at IS NULL OR time <= converted_at")
+    # The gap limit bounds a user's sessions per day, so this window is small even for a shared account.
     journey = Window.partitionBy("user_id").orderBy("time", "first_pageview_id")
     steps = kept.select(
         "channel",

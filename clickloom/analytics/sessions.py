@@ -13,7 +13,7 @@ from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
 from clickloom.functions.labels import is_conversion, source_or_unknown
 from clickloom.functions.time import MINUTE, interval, micros_between, seconds_between, timestamp
 from clickloom.operators.attribution import attach_latest_session, attribute_events
-from clickloom.operators.relational import lookup, stack
+from clickloom.operators.relational import having, lookup, stack
 from clickloom.operators.sessionize import (
     TIMELINE,
     generate_sessions,
@@ -123,18 +123,20 @@ def session_changes(old_sessions: DataFrame, new_sessions: DataFrame) -> DataFra
 def compare_with_native(pageviews: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Count, per source, how generated sessions split, merge or equal the tracker's own."""
     spans = pageview_spans(pageviews.withColumnRenamed("session_id", "native_id"), rules, by=["native_id"])
+    spans = materialize(spans.drop("pageview_count", "first_pageview"), "spans")
     overlaps = with_session_id(spans, spans, rules).select("session_source", "session_id", "native_id").distinct()
 
-    # A generated session is filed under a native id only if all of its pageviews carry that id.
+    # Each generated session is filed under the native id that all of its pageviews carry, or else under null.
     generated = overlaps.groupBy("session_source", "session_id").agg(
         F.expr("IF(count(*) = 1, max(native_id), NULL) AS native_id"), F.count("native_id").alias("ids_held")
     )
+    found = having(overlaps, "native_id").withColumn("found", F.lit(True))
     native_ids = (
-        stack([generated, overlaps])
+        stack([generated, found])
         .groupBy("session_source", "native_id")
         .agg(
-            F.expr("count_if(ids_held IS NULL AND native_id IS NOT NULL) AS found_in"),
-            F.expr("count(ids_held) AS filed"),
+            F.count("found").alias("found_in"),
+            F.count("ids_held").alias("filed"),
             F.expr("count_if(ids_held > 1) AS merged"),
         )
     )
@@ -178,6 +180,7 @@ def gap_sweep(pageviews: DataFrame, gap_minutes: Sequence[int]) -> DataFrame:
 
 def cross_source_visits(sessions: DataFrame) -> DataFrame:
     """Merge a user's sessions into visits wherever they overlap, each session lasting until its look-forward."""
+    # The gap limit bounds a user's sessions per day, so this window is small even for a shared account.
     numbered = number_islands(sessions, ["user_id"], "session_start_time", F.col("session_look_forward"), "visit_index")
     return numbered.groupBy("user_id", "visit_index").agg(
         F.min("session_start_time").alias("visit_start"),

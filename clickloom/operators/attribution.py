@@ -51,6 +51,7 @@ def attach_latest_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
     among equal starts the smallest first pageview id wins. ``session_start_time`` and ``session_end_time`` are added.
 
     Sessions are carried forward, not to the events, but to the beginning of each slot in which their user has any.
+    The window that does so holds a user's sessions and slots, both of which the calendar bounds.
     """
     events = events.drop("session_id")
     slot = time_slot("event_time", SLICE_WIDTH)

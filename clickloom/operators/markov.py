@@ -38,6 +38,7 @@ def reach_probabilities(moves: DataFrame, goals: DataFrame, max_direct_states: i
 
 
 def _solve_directly(states: list[str], shares: DataFrame, goals: DataFrame) -> DataFrame:
+    """The chance of reaching a state is the expected visits to it, over those of a walk that begins there."""
     number = {state: index for index, state in enumerate(states)}
     step = np.zeros((len(states), len(states)))
     for origin, target, share in shares.select("origin", "target", "share").collect():

@@ -1,8 +1,14 @@
 """Aggregate, for each row, the facts of its key within a time span, without forming the pairs.
 
 A range join of an account's conversions with its sessions is quadratic. Here the calendar is cut into blocks as long
-as the span, so that every range is the head of one block plus the tail of its neighbour. Heads and tails are running
-aggregates, which makes the work linear, and nothing is ever subtracted, which keeps sums of decayed values precise.
+as the span, so that every range is the head of the row's block plus the tail of its neighbour::
+
+    |   previous block  |     own block     |
+    |           [ tail  | head      ]       |
+            row - span             row
+
+Heads and tails are running aggregates, which makes the work linear, and nothing is ever subtracted, which keeps sums
+of decayed values precise.
 """
 
 from __future__ import annotations
@@ -46,6 +52,7 @@ def fold_nearby(
     lanes = F.explode(F.array(F.lit(0), F.lit(1))).alias("_lane")
     lane = F.col("_lane")
 
+    # A value decays in two legs: from its fact to the start of the fact's block, and from there to the row.
     def decayed(name: str, value: Column, micros: Column) -> Column:
         return value * F.pow(0.5, micros / (half_lives[name] / MICROSECOND)) if name in half_lives else value
 

@@ -83,5 +83,5 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows of all, numbered from 1 in the column ``rank``."""
+    """The first ``limit`` rows of all, numbered from 1 in the column ``rank``. Only those rows reach the window."""
     return top_per_key(rows.orderBy(*order).limit(limit), [], order, limit, rank)
