@@ -16,7 +16,7 @@ from clickloom.operators.ordered import Ordering, with_lags
 from clickloom.operators.relational import having, lookup, overall, top, top_per_key, with_share
 from clickloom.operators.sequences import frequent_patterns
 from clickloom.operators.sessionize import TIMELINE, cell_of, on_timelines, pageview_spans, with_session_id
-from clickloom.storage import materialize
+from clickloom.storage import materialize, materialize_keys
 
 # A journey is the actions of one user in one of the tracker's sessions.
 JOURNEY = ["user_id", "session_id"]
@@ -100,8 +100,8 @@ def conversion_odds(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFr
     """For each action, the chance that a memoryless walk from it converts before its journey ends."""
     converts, place = is_conversion("event_name", funnel), F.struct(*EVENT_ORDER)
     actions = journey_actions(events)
-    goals = materialize(actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal")), "goals")
-    up_to_goal = lookup(actions, goals, JOURNEY, "left_anti", place > F.col("goal")).distinct()
+    goals = actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal"))
+    up_to_goal = materialize_keys(goals, JOURNEY, "goals").unlisted(actions, place > F.col("goal")).distinct()
     arrivals = (
         with_lags(up_to_goal, Ordering.in_time(JOURNEY, *EVENT_ORDER), {"origin": ("event_name", 1)})
         .groupBy("origin", F.col("event_name").alias("target"))

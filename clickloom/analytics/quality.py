@@ -13,10 +13,11 @@ from clickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, calendar_da
 from clickloom.operators import checks
 from clickloom.operators.ordered import Fold, peak_overlap
 from clickloom.operators.quantiles import exact_percentiles
-from clickloom.operators.relational import having, lookup, overall, stack, top
+from clickloom.operators.relational import having, overall, stack, top
+from clickloom.runtime import map_side_by_side
 from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS, TRACKER_SOURCES
-from clickloom.storage import materialize
+from clickloom.storage import materialize, materialize_keys
 
 LAG_THRESHOLDS = {"over_2_hours": 2 * HOUR, "over_1_day": DAY, "over_7_days": 7 * DAY}
 
@@ -31,15 +32,19 @@ def source_tests(exports: Exports) -> DataFrame:
 
 
 def duplicate_keys(exports: Exports) -> DataFrame:
-    """The values that break a uniqueness test. A ``version_count`` of 1 means that the row was merely redelivered."""
+    """The values that break a uniqueness test. A ``version_count`` of 1 means that the row was merely redelivered.
+
+    The key column alone finds those values, so only their rows are compared in all columns.
+    """
 
     def repeated(source: Source) -> DataFrame:
         rows = having(exports.raw(source), source.unique).withColumnRenamed(source.unique, "key_value")
-        keys = rows.groupBy("key_value").count().where("count > 1")
-        versions = lookup(rows, keys, ["key_value"], "left_semi").groupBy(*rows.columns).count()
-        return versions.groupBy("key_value").agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        keys = materialize_keys(rows.groupBy("key_value").count().where("count > 1"), ["key_value"], "repeated-keys")
+        versions = keys.listed(rows).groupBy(*rows.columns).count()
+        counts = F.sum("count").alias("row_count"), F.count("*").alias("version_count")
+        return _of_source(source, versions.groupBy("key_value").agg(*counts))
 
-    return stack(_of_source(source, repeated(source)) for source in TRACKER_SOURCES if source.unique)
+    return stack(map_side_by_side(exports.spark, repeated, [source for source in TRACKER_SOURCES if source.unique]))
 
 
 def source_freshness(exports: Exports, checked_at: datetime, max_age: timedelta = DAY) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Keep or drop the rows of a large table by a list of keys, without shuffling the table.
+
+Spark broadcasts a short list. Against a long one it would shuffle the whole table just to filter it. So a long list
+is first condensed into a Bloom filter of bounded size. That settles most rows where they are read, and only the rows
+that may be listed go on to the exact join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.operators.relational import lookup
+
+SHORT_LIST_BYTES = 10 * 2**20
+
+# The filter has one 64-bit word for about four stored ids, up to this many words, whatever the length of the list.
+_MAX_WORDS = 2**22
+_STORED_BYTES_PER_WORD = 32
+_BITS_PER_KEY = 4
+
+
+@dataclass(frozen=True)
+class KeyList:
+    """Stored ``entries`` that hold each value of the ``keys`` only a few times. Null is a value like any other."""
+
+    entries: DataFrame
+    keys: Sequence[str]
+    stored_bytes: int
+
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is on the list."""
+        candidates = rows if self._is_short() else self._sift(rows, may_be_listed=True)
+        return lookup(candidates, self.entries, self.keys, "left_semi")
+
+    def unlisted(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The rows for which no entry has their key and satisfies the ``condition``."""
+        if self._is_short():
+            return lookup(rows, self.entries, self.keys, "left_anti", condition)
+        cleared = lookup(self._sift(rows, may_be_listed=True), self.entries, self.keys, "left_anti", condition)
+        return self._sift(rows, may_be_listed=False).unionByName(cleared)
+
+    def _is_short(self) -> bool:
+        return self.stored_bytes <= SHORT_LIST_BYTES
+
+    def _sift(self, rows: DataFrame, may_be_listed: bool) -> DataFrame:
+        """The rows that pass the filter, or those that don't. A key sets a few bits in one word of it."""
+        words = min(_MAX_WORDS, self.stored_bytes // _STORED_BYTES_PER_WORD + 1)
+        word = F.pmod(F.xxhash64(*self.keys), F.lit(words))
+        places = (F.shiftright(F.hash(*self.keys), 6 * number).bitwiseAND(63) for number in range(_BITS_PER_KEY))
+        single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda some, other: some.bitwiseOR(other), single_bits)
+
+        bloom_filter = self.entries.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        probed = rows.join(F.broadcast(bloom_filter), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(passes == may_be_listed).drop("_word", "_bits")

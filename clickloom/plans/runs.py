@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
 from clickloom.functions.time import format_time, parse_time, timestamp
+from clickloom.operators.membership import KeyList
 from clickloom.operators.relational import overall
 from clickloom.plans.incremental import RefreshBy, active_users, users_with_arrivals
 from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
@@ -157,15 +158,15 @@ class StagingRuns:
         self._log.append_line(self._log_line(plan, users), batch=plan.number)
         logger.info("finished run %d, which read the loads before %s", plan.number, plan.synced_before)
 
-    def _store_active_users(self, exports: Exports, plan: RunPlan) -> DataFrame:
+    def _store_active_users(self, exports: Exports, plan: RunPlan) -> KeyList:
         if plan.refresh_by == RefreshBy.ARRIVAL:
             users = users_with_arrivals(map(exports.read, self.tables.settings.sources), plan.watermark)
         else:
             users = active_users(exports.events(), plan.watermark)
-        return self.tables.warehouse.table(ACTIVE_USERS).overwrite(users, batch=plan.number).read()
+        return self.tables.warehouse.table(ACTIVE_USERS).overwrite(users, batch=plan.number).as_key_list()
 
-    def _log_line(self, plan: RunPlan, users: DataFrame | None) -> dict[str, Column]:
-        counts = {"active_users": F.lit(None) if users is None else overall(users, F.count("*"))}
+    def _log_line(self, plan: RunPlan, users: KeyList | None) -> dict[str, Column]:
+        counts = {"active_users": F.lit(None) if users is None else overall(users.entries, F.count("*"))}
         counts |= {column: F.lit(self.tables.table(name).row_count) for name, column in _COUNT_COLUMNS.items()}
         return {
             "run": F.lit(plan.number),

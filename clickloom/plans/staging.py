@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
 from clickloom.operators.checks import column_tests
-from clickloom.operators.relational import new_or_changed, of_users, stack
+from clickloom.operators.membership import KeyList
+from clickloom.operators.relational import new_or_changed, stack
 from clickloom.operators.sessionize import generate_sessions
 from clickloom.plans import incremental, models
 from clickloom.sources import Exports, Source
@@ -101,7 +102,7 @@ class StagingTables:
         table = self.table(EVENTS_FACT if EVENTS_FACT in self.settings.tables else SESSIONS_FACT)
         return incremental.high_water_mark(table.read(), table.layout.sort_by)
 
-    def build(self, exports: Exports, users: DataFrame | None = None, run: int | None = None) -> StagingTables:
+    def build(self, exports: Exports, users: KeyList | None = None, run: int | None = None) -> StagingTables:
         """Store the tables from ``exports``, each one counting from the rows just stored for the one before.
 
         Args:
@@ -112,7 +113,7 @@ class StagingTables:
         funnel, rules = settings.funnel, settings.rules
 
         def read(source: Source) -> DataFrame:
-            return exports.read(source) if users is None else of_users(exports.read(source), users)
+            return exports.read(source) if users is None else users.listed(exports.read(source))
 
         if settings.is_native:
             events = models.native_events_fact(read(EVENTS), funnel)
@@ -156,7 +157,7 @@ class StagingTables:
             for name in self.settings.tables
         )
 
-    def _store(self, name: str, rows: DataFrame, users: DataFrame | None, run: int | None) -> DataFrame:
+    def _store(self, name: str, rows: DataFrame, users: KeyList | None, run: int | None) -> DataFrame:
         """Store the rows if the table is among the chosen ones, and return the cheapest way to read them."""
         if name not in self.settings.tables:
             return rows
@@ -164,6 +165,6 @@ class StagingTables:
         if users is None:
             return table.overwrite(rows, batch=run).read()
         if "user_id" in table.layout.replace_by:
-            return table.replace(rows, users, batch=run).last_written()
-        changes = new_or_changed(rows, of_users(table.read(), users), table.layout.unique_key)
-        return of_users(table.upsert(changes, batch=run).read(), users)
+            return table.replace(rows, users.entries, batch=run).last_written()
+        changes = new_or_changed(rows, users.listed(table.read()), table.layout.unique_key)
+        return users.listed(table.upsert(changes, batch=run).read())

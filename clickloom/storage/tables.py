@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.checks import require_key
-from clickloom.operators.relational import lookup
+from clickloom.operators.membership import KeyList
 from clickloom.storage.files import Folder, Journal
 
 # A table compacts itself when it is spread over too many writes, or when replacements have doubled its size.
@@ -111,6 +111,11 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return self._rows_of(self._manifest)
 
+    def as_key_list(self) -> KeyList:
+        """The table, whose rows are distinct, as a list by which to filter other tables."""
+        entries = self.read()
+        return KeyList(entries, entries.columns, self._bytes_in(self._manifest.row_folders))
+
     def last_written(self) -> DataFrame:
         """Only the rows that the latest write brought."""
         return self._rows_of(replace(self._manifest, row_folders=[self._manifest.last_written], key_folders=()))
@@ -164,7 +169,7 @@ class Table:
         """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
         manifest, files_before = self._manifest, self.file_count()
         if files_before and not manifest.is_compact:
-            size = sum(self._folder_sizes())
+            size = self._bytes_in(manifest.row_folders)
             # A table that would fit into a few files is still rewritten by all cores, unless it is tiny.
             cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
             files = min(files_before, max(math.ceil(size / target_file_bytes), cores))
@@ -200,10 +205,10 @@ class Table:
             return self._scan(manifest.row_folders, schema, recursiveFileLookup=True)
         *older, newest = manifest.row_folders
         keys = self._scan(manifest.key_folders, schema, basePath=self.path)
-        replaced = keys.select(*self.layout.replace_by, F.col("table_version").alias("replaced_in_version"))
+        keys = keys.select(*self.layout.replace_by, F.col("table_version").alias("replaced_in_version"))
+        replaced = KeyList(keys, self.layout.replace_by, self._bytes_in(manifest.key_folders))
         is_outdated = F.col("replaced_in_version") > F.col("table_version")
-        rows = self._scan(older, schema, basePath=self.path)
-        kept = lookup(rows, replaced, self.layout.replace_by, "left_anti", is_outdated)
+        kept = replaced.unlisted(self._scan(older, schema, basePath=self.path), is_outdated)
         return kept.select(*schema.names).unionByName(self._scan([newest], schema))
 
     def _scan(self, folders: Sequence[str], schema: StructType, **options: Any) -> DataFrame:
@@ -249,8 +254,8 @@ class Table:
             return True
         if not self._manifest.key_folders:
             return False
-        base, *replacements = self._folder_sizes()
-        return sum(replacements) > max(base, TOLERATED_REPLACEMENT_BYTES)
+        base, *replacements = self._manifest.row_folders
+        return self._bytes_in(replacements) > max(self._bytes_in([base]), TOLERATED_REPLACEMENT_BYTES)
 
-    def _folder_sizes(self) -> list[int]:
-        return list(map(Folder(self.spark, self.path).size_of, self._manifest.row_folders))
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(map(Folder(self.spark, self.path).size_of, folders))

@@ -28,13 +28,11 @@ class Consumer(ABC):
 
     Attributes:
         needs_load_order: Whether batches must come in the order of ``synced_at``. Most consumers take any order.
-        spark_settings: Settings for this query alone.
     """
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
     needs_load_order: ClassVar[bool] = False
-    spark_settings: ClassVar[Mapping[str, str]] = {}
 
     exports: Exports
     warehouse: Warehouse
@@ -49,6 +47,10 @@ class Consumer(ABC):
         """The streaming part of the plan, which runs before :meth:`update`."""
         return stream
 
+    def spark_settings(self) -> dict[str, str]:
+        """Settings for this query alone."""
+        return {}
+
     def finish(self) -> None:
         """Do whatever has to wait until it is known that no more rows will come."""
 
@@ -69,7 +71,7 @@ class Consumer(ABC):
         stream = self.prepare(stack(exports.stream(source, max_files_per_batch) for source in self.sources))
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
         writer = stream.writeStream.foreachBatch(self.update).trigger(**trigger)
-        with session_settings(exports.spark, self.spark_settings):
+        with session_settings(exports.spark, self.spark_settings()):
             return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}")).start()
 
 

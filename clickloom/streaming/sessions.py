@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.labels import funnel_position, gap_limit, is_funnel_event
 from clickloom.functions.time import DAY, HOUR, epoch_micros, format_time, interval, latest_of, parse_time, timestamp
 from clickloom.operators.attribution import attach_preceding_pageview
-from clickloom.operators.relational import having, lookup, of_users, stack
+from clickloom.operators.relational import having, lookup, stack
 from clickloom.operators.sessionize import (
     TIMELINE,
     cell_of,
@@ -126,17 +126,25 @@ class LiveSessions(Consumer):
         early_after: Pageviews timed more than this after their load are ignored, so they can't drag the watermark on.
         watermark_delay: How far the watermark trails the latest pageview. No other pageview is lost as long as this
             exceeds the two limits together, and loads arrive in order.
+        state_partitions: How widely the state is spread, which the first start fixes for good. By default, per core.
     """
 
     name = "live_sessions"
     sources = (PAGEVIEWS,)
     needs_load_order = True
-    # Merging before the shuffle keeps the pageviews of a shared account from meeting in one task.
-    spark_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     late_after: timedelta = 2 * HOUR
     early_after: timedelta = HOUR
     watermark_delay: timedelta = 4 * HOUR
+    state_partitions: int | None = None
+
+    def spark_settings(self) -> dict[str, str]:
+        cores = self.exports.spark.sparkContext.defaultParallelism
+        return {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or cores),
+            # Merging before the shuffle keeps the pageviews of a shared account from meeting in one task.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lag = F.col("synced_at") - F.col("pageview_time")
@@ -178,12 +186,12 @@ class SessionsFactRefresh(Consumer):
     def update(self, rows: DataFrame, batch: int) -> None:
         history = self.warehouse.table(f"{self.name}_history").append(rows, batch)
         users = history.last_written().select("user_id").distinct()
-        users = self.warehouse.table(f"{self.name}_users").overwrite(users, batch).read()
-        touched = of_users(history.read(), users)
+        users = self.warehouse.table(f"{self.name}_users").overwrite(users, batch).as_key_list()
+        touched = users.listed(history.read())
         sessions = generate_sessions(touched, self.rules)
         events = models.events_fact(having(touched, "event_id"), sessions, self.funnel, self.rules)
         table = self.warehouse.table(self.name, Layout(sort_by="session_start_time", replace_by=["user_id"]))
-        table.replace(models.sessions_fact(sessions, events, self.funnel, attributes=()), users, batch)
+        table.replace(models.sessions_fact(sessions, events, self.funnel, attributes=()), users.entries, batch)
 
 
 @dataclass(frozen=True)

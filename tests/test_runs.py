@@ -5,6 +5,7 @@ import pytest
 from clickloom import SessionMode, SessionRules, Warehouse, run_staging
 from clickloom.functions.time import DAY, HOUR
 from clickloom.jobs import Options, staging
+from clickloom.operators import membership
 from clickloom.plans.runs import ACTIVE_USERS, RUN_LOG
 from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -100,7 +101,8 @@ def test_stopping_at_every_step_changes_nothing(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize("mode", list(SessionMode))
-def test_refreshing_by_arrival_equals_a_full_build(spark, awkward, warehouse, mode):
+def test_refreshing_by_arrival_equals_a_full_build_also_for_many_users(spark, awkward, warehouse, monkeypatch, mode):
+    monkeypatch.setattr(membership, "SHORT_LIST_BYTES", 0)
     load_times = [datetime(2024, 3, 10, 3), datetime(2024, 3, 25), None]
     tables = run_staging(
         spark, awkward.location, warehouse.folder, session_mode=mode, refresh_by="arrival", load_times=load_times

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom import Exports
 from clickloom.jobs import all_jobs
+from clickloom.operators.membership import KeyList
 from clickloom.operators.relational import lookup
 from clickloom.runtime import session_settings
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS
@@ -107,6 +108,13 @@ def test_the_partition_of_a_hot_key_is_split_in_a_lookup(spark, skewed):
         assert "skew=true" in final_plan(joined.groupBy("user_id").agg(F.max("event_time"), F.max("count"))).toString()
 
 
+def test_a_long_key_list_shuffles_little_more_than_the_listed_rows(spark):
+    rows = spark.range(ROWS)
+    keys = KeyList(spark.range(0, ROWS, 100), ["id"], stored_bytes=2**30)
+    for filtered in (keys.listed(rows), keys.unlisted(rows)):
+        assert sum(count for _, count in shuffles(final_plan(filtered))) < ROWS / 10
+
+
 def test_funnel_reports_read_only_the_rows_and_columns_that_they_need(spark, awkward, capsys):
     all_jobs()["funnel_drop_off"](spark, awkward.location).explain("formatted")
     plan = capsys.readouterr().out
