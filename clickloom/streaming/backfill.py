@@ -56,8 +56,10 @@ class _Landing:
         name = f"copy-{uuid4().hex[:12]}"
         for source in sources:
             rows = exports.as_of(before).raw(source).where(F.col("synced_at") >= timestamp(since))
-            writer = rows.withColumn("period", period).write.partitionBy("period")
-            writer.parquet(f"{self._folder.path}/{name}/{source.name}")
+            copy = f"{self._folder.path}/{name}/{source.name}"
+            rows.withColumn("period", period).write.partitionBy("period").parquet(copy)
+            # An export without rows still gets a file, so that the consumer runs once and creates its tables.
+            rows.limit(0).write.mode("ignore").parquet(f"{copy}/period=0")
         self._copies.append({"name": name, "before": format_time(before), "waiting": list(range(periods))})
 
     def deliver(self) -> None:

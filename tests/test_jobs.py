@@ -6,24 +6,33 @@ import pytest
 
 from clickloom.jobs import all_jobs
 from tests.comparing import STATEMENTS, assert_matches_sql
+from tests.made_up import write_exports
 from tests.running import run_ahead
 
 
 @pytest.fixture(scope="module")
-def compared(request, spark, samples, awkward):
-    folders = {"sample": str(samples / "sf0.001"), "awkward": awkward.location}
+def checked(request, spark, samples, awkward, tmp_path_factory):
+    empty = write_exports(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": str(samples / "sf0.001"), "awkward": awkward.location, "empty": empty}
 
-    def compare(job, data):
-        assert_matches_sql(all_jobs()[job](spark, folders[data]), job, folders[data])
+    def check(job, data):
+        result = all_jobs()[job](spark, folders[data])
+        return assert_matches_sql(result, job, folders[data]) if job in STATEMENTS else result.collect()
 
-    with run_ahead(request, compare) as outcome:
+    with run_ahead(request, check) as outcome:
         yield outcome
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(compared, job, data):
-    compared(job=job, data=data)
+def test_job_matches_its_sql(checked, job, data):
+    checked(job=job, data=data)
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+@pytest.mark.parametrize("job", [name for name in all_jobs() if name not in STATEMENTS])
+def test_job_without_sql_has_rows_unless_its_input_has_none(checked, job, data):
+    assert bool(checked(job=job, data=data)) == (data != "empty")
 
 
 def test_a_wrong_result_does_not_match(spark, awkward):
