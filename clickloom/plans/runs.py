@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
-from clickloom.functions.time import format_time, parse_time, timestamp
+from clickloom.functions.time import DAY, format_time, parse_time, timestamp
 from clickloom.operators.membership import KeyList
 from clickloom.operators.relational import overall
 from clickloom.plans.incremental import RefreshBy, active_users, users_with_arrivals
@@ -145,10 +145,13 @@ class StagingRuns:
         return plan
 
     def _watermark(self, refresh_by: RefreshBy) -> datetime | None:
-        mark = self._last_plan().synced_before if refresh_by == RefreshBy.ARRIVAL else self.tables.high_water_mark()
+        last_load = self._last_plan().synced_before
+        mark = last_load if refresh_by == RefreshBy.ARRIVAL else self.tables.high_water_mark()
         if mark is None:
             logger.warning("the stored tables hold no time, so nobody is active; run a full refresh to fill them")
             return None
+        if mark - last_load > DAY:
+            logger.warning("a wrong clock has moved the watermark to %s, hiding active users; refresh by arrival", mark)
         return mark - self.lateness
 
     def _carry_out(self, plan: RunPlan) -> None:

@@ -24,9 +24,9 @@ from clickloom.operators.checks import require_key
 from clickloom.operators.membership import KeyList
 from clickloom.storage.files import Folder, Journal
 
-# A table compacts itself when it is spread over too many writes, or when replacements have doubled its size.
+# A table merges its latest writes when it has too many, and all of them when replacements have doubled a large table.
 MAX_FOLDERS = 32
-TOLERATED_REPLACEMENT_BYTES = 2**30
+SMALL_TABLE_BYTES = 2**31
 
 TARGET_FILE_BYTES = 256 * 2**20
 MIN_FILE_BYTES = 2**20
@@ -165,18 +165,11 @@ class Table:
             self._publish(self._manifest, schema, row_folder, key_folder, batch, notes)
         return self
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[int, int]:
+    def compact(self) -> tuple[int, int]:
         """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
-        manifest, files_before = self._manifest, self.file_count()
-        if files_before and not manifest.is_compact:
-            size = self._bytes_in(manifest.row_folders)
-            # A table that would fit into a few files is still rewritten by all cores, unless it is tiny.
-            cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
-            files = min(files_before, max(math.ceil(size / target_file_bytes), cores))
-            folder = self._write(self.layout.arrange(self.read(), files))
-            if len(manifest.row_folders) == 1:
-                manifest = replace(manifest, last_written=folder)
-            self._versions.append(asdict(replace(manifest, row_folders=[folder], key_folders=(), is_compact=True)))
+        files_before = self.file_count()
+        if files_before and not self._manifest.is_compact:
+            self._merge_folders(first=0)
         return files_before, self.file_count()
 
     def plain_folder(self) -> str:
@@ -246,16 +239,43 @@ class Table:
         if key := self.layout.unique_key:
             manifest = replace(manifest, row_count=require_key(self._rows_of(manifest), key, self.path))
         self._versions.append(asdict(manifest))
-        if self._needs_compaction():
-            self.compact()
-
-    def _needs_compaction(self) -> bool:
-        if len(self._manifest.row_folders) > MAX_FOLDERS:
-            return True
-        if not self._manifest.key_folders:
-            return False
-        base, *replacements = self._manifest.row_folders
-        return self._bytes_in(replacements) > max(self._bytes_in([base]), TOLERATED_REPLACEMENT_BYTES)
+        self._tidy()
+
+    def _tidy(self) -> None:
+        """Keep reads cheap. A folder is only rewritten once as much has been written after it as it holds itself."""
+        manifest = self._manifest
+        is_scattered = len(manifest.row_folders) > MAX_FOLDERS
+        if not is_scattered and not manifest.key_folders:
+            return
+        sizes = [self._bytes_in([folder]) for folder in manifest.row_folders]
+        first_outgrown = next((place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :])), None)
+        if is_scattered or (first_outgrown == 0 and sum(sizes) > SMALL_TABLE_BYTES):
+            self._merge_folders(first_outgrown or 0)
+
+    def _merge_folders(self, first: int) -> None:
+        """Rewrite the row folders from the ``first`` on as one."""
+        manifest = self._manifest
+        kept, merged = manifest.row_folders[:first], manifest.row_folders[first:]
+        rows, size = self._rows_of(replace(manifest, row_folders=merged)), self._bytes_in(merged)
+        # Rows that would fit into a few files are still rewritten by all cores, unless they are tiny.
+        cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+        files = min(len(rows.inputFiles()), max(math.ceil(size / TARGET_FILE_BYTES), cores))
+        folder = self._write(self.layout.arrange(rows, files))
+
+        key_folders = []
+        if kept and manifest.key_folders:
+            key_folders = [name for name in manifest.key_folders if _version(name) < _version(merged[0])]
+            if later := manifest.key_folders[len(key_folders) :]:
+                keys = self._scan(later, rows.schema, recursiveFileLookup=True).select(*self.layout.replace_by)
+                key_folders.append(self._write(keys.distinct()))
+        if merged == [manifest.last_written]:
+            manifest = replace(manifest, last_written=folder)
+        manifest = replace(manifest, row_folders=[*kept, folder], key_folders=key_folders, is_compact=not kept)
+        self._versions.append(asdict(manifest))
 
     def _bytes_in(self, folders: Sequence[str]) -> int:
         return sum(map(Folder(self.spark, self.path).size_of, folders))
+
+
+def _version(folder: str) -> int:
+    return int(folder.removeprefix("table_version=").partition("/")[0])

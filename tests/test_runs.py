@@ -6,8 +6,8 @@ from clickloom import SessionMode, SessionRules, Warehouse, run_staging
 from clickloom.functions.time import DAY, HOUR
 from clickloom.jobs import Options, staging
 from clickloom.operators import membership
-from clickloom.plans.runs import ACTIVE_USERS, RUN_LOG
-from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM
+from clickloom.plans.runs import ACTIVE_USERS, RUN_LOG, StagingRuns
+from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.example import at
 from tests.running import Stopped, restart_until_done, stop_before_each_publish
@@ -85,6 +85,13 @@ def test_nothing_runs_without_a_new_load_and_other_settings_need_a_full_refresh(
     assert extents(run(rules=rules, full_refresh=True)).count() == 2
 
 
+def test_a_watermark_in_the_future_is_reported(spark, export, warehouse, caplog):
+    exports = export(all_events=[{"event_id": 1, "user_id": 1, "time": datetime(2031, 1, 1)}])
+    tables = StagingTables(warehouse, StagingSettings(SessionMode.NATIVE, tables=(EVENTS_FACT,)))
+    StagingRuns(exports, tables).catch_up([datetime(2024, 2, 1), datetime(2024, 2, 2)])
+    assert "wrong clock" in caplog.text
+
+
 def test_a_broken_funnel_is_refused_before_anything_is_written(spark, awkward, warehouse):
     with pytest.raises(ValueError, match="position"):
         run_staging(spark, awkward.location, warehouse.folder, funnel=[{"event_name": "view_offer"}])

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -101,8 +102,28 @@ def test_many_small_writes_are_compacted(table, rows, owners, monkeypatch):
     assert table.holds(2) and table.notes == {"mark": 1}
 
 
+def test_merging_small_writes_leaves_a_large_folder_alone_and_changes_no_row(warehouse, rows, owners, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    chance, names = random.Random(1), [*"abcdefghij", None]
+    expected = [(chance.getrandbits(60), chance.choice(names)) for _ in range(5_000)]
+    table = warehouse.table("things", BY_OWNER).overwrite(rows(*expected))
+    large_files = set(table.read().inputFiles())
+    for number in range(10):
+        replaced, added = chance.sample(names, 2), (number, chance.choice(names))
+        if number % 3 == 2:
+            table.append(rows(added))
+        else:
+            table.replace(rows(added), owners(*replaced))
+            expected = [row for row in expected if row[1] not in replaced]
+        expected.append(added)
+        assert_same_rows(table.read(), expected)
+        files = set(table.read().inputFiles())
+        # Every row folder but the first may come with a folder of keys.
+        assert large_files < files and len({Path(file).parent for file in files}) < 2 * tables.MAX_FOLDERS
+
+
 def test_a_table_is_compacted_once_replacements_outweigh_it(table, rows, owners, monkeypatch):
-    monkeypatch.setattr(tables, "TOLERATED_REPLACEMENT_BYTES", 0)
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     assert table.replace(rows((5, "a")), owners("a")).file_count() > 1
     assert table.replace(rows((6, "a")), owners("a")).file_count() == 1
 
