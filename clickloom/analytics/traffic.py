@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +24,6 @@ from clickloom.storage import materialize
 
 ACTIVITY_WINDOW_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 
-# The sessions of all users meet in one hour, so it is sliced more finely than one user's rows are.
-_CONCURRENCY_SLICE = timedelta(seconds=10)
-
 
 def daily_traffic(counted_sessions: DataFrame) -> DataFrame:
     """The dashboard figures per source and date. A session counts wholly on the date on which it starts."""
@@ -122,5 +117,5 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
         F.count_if(opens >= hour_start).alias("started_sessions"), F.count("*").alias("open_sessions")
     )
     # Before the hour these sessions only open and after it they only close, so their peak lies within it.
-    peaks = peak_overlap(by_hour, ["hour_start"], opens, closes, "peak_sessions", _CONCURRENCY_SLICE)
+    peaks = peak_overlap(by_hour, ["hour_start"], opens, closes, "peak_sessions")
     return counts.join(peaks, "hour_start")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import ColumnLike, as_column, floor_quotient, whole_quotient
 
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.analytics import catalog, funnels
+from clickloom.analytics import configured, funnels
 from clickloom.jobs.inputs import counted_sessions
 from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.operators.relational import having
@@ -15,36 +15,36 @@ from clickloom.sources import Exports
 
 def funnel_event_sources(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find which sources send each funnel event, from the table that each of those events has."""
-    return catalog.event_sources(catalog.stack_event_tables(Exports(spark, input_dir), options.funnel))
+    return configured.event_sources(configured.stack_event_tables(Exports(spark, input_dir), options.funnel))
 
 
 def funnel_events_stacked(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Stack the funnel events' own tables, whose properties differ, into one labelled table."""
-    return catalog.stack_event_tables(Exports(spark, input_dir), options.funnel).distinct()
+    return configured.stack_event_tables(Exports(spark, input_dir), options.funnel).distinct()
 
 
 def events_source_by_name(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Look sources up by event name as the old events fact did, which repeats events, to explain its row counts."""
     sources = funnel_event_sources(spark, input_dir, options)
-    return catalog.join_sources_by_name(Exports(spark, input_dir).events(), sources)
+    return configured.join_sources_by_name(Exports(spark, input_dir).events(), sources)
 
 
 def funnel_position_values(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the positions that occur in each configured funnel, most frequent first, with their pivot columns."""
     exports = Exports(spark, input_dir)
-    return catalog.position_values(exports.events(), exports.funnel_steps(), options.funnel.prefix)
+    return configured.position_values(exports.events(), exports.funnel_steps(), options.funnel.prefix)
 
 
 def session_pivot_discovered(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Pivot the events of the tracker's sessions into one count per funnel position found in the data."""
     exports, prefix = Exports(spark, input_dir), options.funnel.prefix
-    return catalog.pivot_found_positions(exports.events(), exports.funnel_steps(), options.catalog_funnel, prefix)
+    return configured.pivot_found_positions(exports.events(), exports.funnel_steps(), options.pivot_funnel, prefix)
 
 
 def funnel_catalog_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Evaluate all configured funnels at once: the users at each position, and how many of them convert."""
     exports = Exports(spark, input_dir)
-    return catalog.catalog_report(exports.events(), exports.funnel_steps())
+    return configured.catalog_report(exports.events(), exports.funnel_steps())
 
 
 def funnel_by_session(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -77,8 +77,8 @@ def funnel_weekly_trend(spark: SparkSession, input_dir: str, options: Options =
 
 def funnel_by_property(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Compare the offers, forms and other properties of funnel events by how many of their users go on to convert."""
-    stacked = catalog.stack_event_tables(Exports(spark, input_dir), options.funnel)
-    return funnels.conversion_by_property(stacked, catalog.property_columns(stacked))
+    stacked = configured.stack_event_tables(Exports(spark, input_dir), options.funnel)
+    return funnels.conversion_by_property(stacked, configured.property_columns(stacked))
 
 
 def funnel_step_times(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:

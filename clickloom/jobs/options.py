@@ -19,7 +19,7 @@ class Options:
     Attributes:
         output_dir: The folder of the warehouse. Without it, each job takes a new one under ``spark.checkpoint.dir``.
         environment: ``prod`` or ``production`` writes to the namespace ``staging``, any other to ``default``.
-        catalog_funnel: The funnel of the ``funnel_steps`` table to use where a job needs just one of them.
+        pivot_funnel: The funnel of the ``funnel_steps`` table whose positions the discovered pivot counts.
         first_load: Jobs about refreshing treat the rows loaded before this time as stored, and the rest as new.
         checked_at: The time at which freshness is judged.
         trained_before: Models of sessions and actions learn from before this time, and are judged on what follows.
@@ -30,7 +30,7 @@ class Options:
     environment: str = "dev"
     funnel: Funnel = SIGNUP_FUNNEL
     rules: SessionRules = DEFAULT_RULES
-    catalog_funnel: str = "signup"
+    pivot_funnel: str = "signup"
     first_load: datetime = datetime(2024, 3, 25)
     checked_at: datetime = datetime(2024, 4, 1, 12)
     trained_before: datetime = datetime(2024, 3, 1)

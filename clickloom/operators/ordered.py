@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnLike, as_column
-from clickloom.functions.time import time_slot
+from clickloom.functions.time import SECOND, floor_time, time_slot
 
 # Wide enough to hold most visits whole, and narrow enough to cut a month of one account into 2,880 pieces.
 SLICE_WIDTH = timedelta(minutes=15)
@@ -108,14 +108,24 @@ def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[Colu
     return marked.where("NOT _unanswered").unionByName(answered_later).drop("_slice", *flags)
 
 
-def peak_overlap(
-    intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, name: str, width: timedelta = SLICE_WIDTH
-) -> DataFrame:
-    """For each key, the most intervals that are open at one instant. An interval excludes its end."""
+def peak_overlap(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, name: str) -> DataFrame:
+    """For each key, the most intervals that are open at one instant. An interval excludes its end.
+
+    Peaks are looked for where rows come in bursts, so each second is first reduced to its net change and its
+    highest rise. Only those summaries are added up along the key.
+    """
     edges = F.array(
         F.struct(start.alias("instant"), F.lit(1).alias("change")),
         F.struct(end.alias("instant"), F.lit(-1).alias("change")),
     )
-    changes = intervals.select(*keys, F.inline(edges)).groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
-    levels = running(changes, Ordering.in_time(keys, "instant", width=width), {"level": Fold(F.sum, "change")})
-    return levels.groupBy(*keys).agg(F.max("level").alias(name))
+    seconds = (
+        intervals.select(*keys, F.inline(edges))
+        .groupBy(*keys, "instant")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("second", floor_time("instant", SECOND))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy(*keys, "second").orderBy("instant")))
+        .groupBy(*keys, "second")
+        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"))
+    )
+    levels = running(seconds, Ordering.in_time(keys, "second"), {"level_after": Fold(F.sum, "change")})
+    return levels.groupBy(*keys).agg(F.expr("max(level_after - change + rise)").alias(name))

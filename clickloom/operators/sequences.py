@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.relational import lookup
-from clickloom.storage import materialize
+from clickloom.storage import materialize, materialize_keys
 
 # Thinning preserves patterns up to this length and no further.
 MAX_PATTERN_LENGTH = 4
@@ -40,26 +40,18 @@ def frequent_patterns(
     needed = math.ceil(total * min_support)
 
     if long_sequences:
-        long_keys = materialize(lengths.where("is_long"), "long-sequences")
-        short, long = (lookup(steps, long_keys, keys, how) for how in ("left_anti", "left_semi"))
+        long = materialize_keys(lengths.where("is_long"), keys, "long-sequences")
         item_counts = steps.select(*keys, "item").distinct().groupBy("item").count()
-        frequent = lookup(long, item_counts.where(F.col("count") >= needed), ["item"], "left_semi")
-        steps = short.unionByName(_thinned(materialize(frequent, "long-steps"), keys))
+        frequent = materialize_keys(item_counts.where(F.col("count") >= needed), ["item"], "frequent-items")
+        long_steps = materialize(frequent.listed(long.listed(steps)).distinct(), "long-steps")
+        steps = long.unlisted(steps).unionByName(_thinned(long_steps, keys))
     sequences = (
         steps.groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct("place", "item"))).alias("steps"))
         .where("size(steps) > 1")
         .selectExpr("transform(steps, step -> array(step.item)) AS sequence")
     )
-    sequences = materialize(sequences, "sequences")
-    candidates = sequences.count()
-
-    if candidates < max(needed, 1):
-        found = sequences.selectExpr("sequence", "0L AS freq").limit(0)
-    else:
-        # Half a sequence below the needed count, so that PrefixSpan's ceiling lands on it exactly.
-        miner = PrefixSpan(minSupport=(needed - 0.5) / candidates, maxPatternLength=MAX_PATTERN_LENGTH)
-        found = miner.findFrequentSequentialPatterns(sequences)
+    found = _contained_in_at_least(needed, materialize(sequences, "sequences"))
     return found.where("size(sequence) > 1").select(
         F.flatten("sequence").alias("pattern"),
         F.col("freq").alias("sequence_count"),
@@ -67,6 +59,15 @@ def frequent_patterns(
     )
 
 
+def _contained_in_at_least(needed: int, sequences: DataFrame) -> DataFrame:
+    candidates = sequences.count()
+    if candidates < max(needed, 1):
+        return sequences.selectExpr("sequence", "0L AS freq").limit(0)
+    # Half a sequence below the needed count, so that PrefixSpan's ceiling lands on it exactly.
+    miner = PrefixSpan(minSupport=(needed - 0.5) / candidates, maxPatternLength=MAX_PATTERN_LENGTH)
+    return miner.findFrequentSequentialPatterns(sequences)
+
+
 def _thinned(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep a number of steps per sequence that depends only on how many different items it has.
 
@@ -78,5 +79,6 @@ def _thinned(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     item_ends = steps.groupBy(*keys, "item").agg(ends)
     landmarks = item_ends.groupBy(*keys).agg(F.flatten(F.collect_list("ends")).alias("landmarks"))
     stretch = F.expr("aggregate(landmarks, 0, (passed, mark) -> passed + int(mark < place) + int(mark <= place))")
-    stretches = lookup(steps, landmarks, keys).groupBy(*keys, "item", stretch.alias("stretch")).agg(ends)
+    with_landmarks = lookup(steps, materialize(landmarks, "landmarks"), keys)
+    stretches = with_landmarks.groupBy(*keys, "item", stretch.alias("stretch")).agg(ends)
     return stretches.select(*keys, F.explode("ends").alias("place"), "item")

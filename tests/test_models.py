@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from clickloom import generate_sessions
-from clickloom.analytics.catalog import pivot_found_positions
+from clickloom.analytics.configured import pivot_found_positions
 from clickloom.plans import models
 from tests import example
 from tests.comparing import assert_same_rows, query

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from clickloom import Funnel, FunnelStep, SessionRules
-from clickloom.analytics.catalog import configured_funnel
+from clickloom.analytics.configured import configured_funnel
 from clickloom.config import SIGNUP_FUNNEL
 from clickloom.jobs import Options
 from clickloom.plans.staging import EVENTS_FACT, USERS_DIM, StagingSettings
