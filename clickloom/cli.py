@@ -19,6 +19,7 @@ from clickloom.operators.checks import CheckFailed, require_passed
 from clickloom.plans.incremental import RefreshBy
 from clickloom.plans.loading import compact_table
 from clickloom.plans.runs import run_staging
+from clickloom.runtime import QUICK_PLANNING
 from clickloom.sources import Exports
 from clickloom.sources.schemas import TRACKER_SOURCES
 from clickloom.streaming import CONSUMERS
@@ -106,7 +107,7 @@ def _compact(arguments: Namespace) -> None:
 
 
 def _session(purpose: str) -> SparkSession:
-    return SparkSession.builder.appName(f"clickloom {purpose}").getOrCreate()
+    return SparkSession.builder.appName(f"clickloom {purpose}").config(map=QUICK_PLANNING).getOrCreate()
 
 
 def _options(arguments: Namespace) -> Options:

@@ -10,6 +10,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Jobs consist of many similar queries. They are planned sooner if PySpark doesn't record where each expression was
+# written, and if Spark keeps more of the code that it has generated.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clickloom import Exports, Warehouse
+from clickloom.runtime import QUICK_PLANNING
 from tests.made_up import Rows, awkward_exports, write_exports
 
 # On small data, planning and compiling take most of the time. These settings make both quicker.
-_QUICK_START = {
+_QUICK_START = QUICK_PLANNING | {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
 }
 
