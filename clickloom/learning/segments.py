@@ -92,8 +92,9 @@ def _by_common_actions(profiles: DataFrame, segments: int, width: int) -> DataFr
     shares = slots.groupBy("user_id").pivot("slot", list(range(1, len(names) + 1))).sum("share").fillna(0.0)
     vectors = shares.select("user_id", array_to_vector(F.array(*shares.columns[1:])).alias("features"))
     vectors = materialize(vectors, "vectors")
-    model = KMeans(k=segments, seed=0, maxIter=_MAX_STEPS, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("user_id", "segment")
+    # The other solver fails if there are fewer different profiles than segments.
+    k_means = KMeans(k=segments, seed=0, maxIter=_MAX_STEPS, tol=1e-3, solver="row", predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).select("user_id", "segment")
 
 
 class _Grouping:

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from clickloom.functions.time import DAY, MINUTE
+from clickloom.functions.time import DAY, MINUTE, SECOND
 from clickloom.jobs import Options, learning
 from clickloom.learning import segments
 from tests.comparing import assert_same_rows, query
@@ -104,6 +104,14 @@ def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export,
     assert_same_rows(warehouse.table("segment_profiles").read(), stored)
 
 
+@pytest.mark.parametrize("favourites", ["a", "aaaaa", "abb"])
+def test_there_may_be_fewer_different_profiles_than_segments(spark, export, favourites):
+    actions = [{"user_id": user, "event_table_name": name} for user, name in enumerate(favourites)] * 10
+    members = learning.user_segments(spark, export(all_events=numbered(actions)).location).collect()
+    assert [member.squared_distance for member in members] == [0.0] * len(favourites)
+    assert len({member.segment for member in members}) == len(set(favourites))
+
+
 def log_likelihood(x, weight, short_mean, short_sd, long_mean, long_sd):
     def density(mean, deviation):
         return np.exp(-(((x - mean) / deviation) ** 2) / 2) / (deviation * math.sqrt(2 * math.pi))
@@ -115,12 +123,24 @@ def test_the_gap_fit_recovers_the_mixture_that_made_the_gaps(spark, export):
     chance, views = random.Random(3), []
     for user in range(3_000):
         seconds = math.exp(chance.gauss(4, 1) if chance.random() < 0.7 else chance.gauss(9, 1.5))
-        views += [{"user_id": user, "time": time} for time in (NEW_YEAR, NEW_YEAR, NEW_YEAR + MINUTE * seconds / 60)]
+        views += [{"user_id": user, "time": time} for time in (NEW_YEAR, NEW_YEAR, NEW_YEAR + seconds * SECOND)]
     (fit,) = learning.session_gap_fit(spark, export(pageviews=numbered(views)).location).collect()
     assert fit[:2] == ("unknown", 3_000)
     assert fit[2:7] == pytest.approx((0.7, 4, 1, 9, 1.5), rel=0.06)
 
 
+@pytest.mark.parametrize("seconds", [(60, 7_200), (1_800, 1_800.000_001), (0.000_001, 10**9)])
+def test_the_gap_fit_copes_with_gaps_of_only_two_lengths(spark, export, seconds):
+    gaps = [seconds[0]] * 30 + [seconds[1]] * 20
+    times = [(user, time) for user, gap in enumerate(gaps) for time in (NEW_YEAR, NEW_YEAR + gap * SECOND)]
+    views = [{"user_id": user, "time": time} for user, time in times]
+    (fit,) = learning.session_gap_fit(spark, export(pageviews=numbered(views)).location).collect()
+    short, long = np.log(seconds)
+    assert fit[3:7] == pytest.approx((short, 0.01, long, 0.01))
+    # The likelihood fixes the weight, unless the two components coincide and any weight will do.
+    assert fit.mean_log_likelihood == pytest.approx(log_likelihood(np.log(gaps), 0.6, *fit[3:7]), abs=1e-9)
+
+
 def test_the_gap_fit_is_no_worse_than_splitting_at_thirty_minutes(spark, awkward):
     listed = """
         SELECT source, list((epoch_us(time) - epoch_us(previous_time)) / 1e6)
