@@ -164,17 +164,15 @@ def step_times(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     )
 
 
-def abandoners(
-    events: DataFrame, users: DataFrame, funnel: Funnel = SIGNUP_FUNNEL, start_position: int = 2
-) -> DataFrame:
-    """Identified users who got to ``start_position`` or beyond, but converted under none of their account's ids."""
+def abandoners(events: DataFrame, users: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
+    """Identified users who got to the funnel's start or beyond, but converted under none of their account's ids."""
     position = F.col("funnel_position")
     progress = (
         funnel_events(events, funnel)
         .groupBy("user_id")
         .agg(
             F.max(position).alias("furthest_step"),
-            F.count_distinct(F.when(position == start_position, F.col("event_id"))).alias("attempts"),
+            F.count_distinct(F.when(position == funnel.start_position, F.col("event_id"))).alias("attempts"),
             F.max("event_time").alias("last_step_time"),
             F.max("is_conversion_event").alias("converted"),
         )
@@ -182,7 +180,7 @@ def abandoners(
     accounts = identified_users(users).select("user_id", "identity", "email").join(progress, "user_id")
     accounts = materialize(accounts, "account-progress")
     converted = accounts.where("converted").select("identity").distinct()
-    started = accounts.where(F.col("furthest_step") >= start_position).drop("converted")
+    started = accounts.where(F.col("furthest_step") >= funnel.start_position).drop("converted")
     return lookup(started, converted, ["identity"], "left_anti")
 
 

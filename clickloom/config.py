@@ -99,6 +99,12 @@ class Funnel:
     def positions(self) -> list[int]:
         return sorted({step.position for step in self.steps})
 
+    @property
+    def start_position(self) -> int:
+        """Where a user has really begun and not just looked: the second position before a conversion, or the first."""
+        leading_up = sorted({step.position for step in self.steps if not step.is_conversion})
+        return leading_up[1] if len(leading_up) > 1 else self.positions[0]
+
     @property
     def columns(self) -> list[str]:
         """The count columns of all positions, in funnel order."""

@@ -149,15 +149,11 @@ class AbandonmentAlerts(Consumer):
     """Raises an alert for each start that no conversion follows in time, and withdraws it if one arrives late.
 
     A deadline has passed when any event is timed after it. The clock plays no part, so a replay gives the same alerts.
-
-    Attributes:
-        start_position: The funnel position whose events count as a start.
     """
 
     name = "abandonment_alerts"
     sources = (EVENTS,)
 
-    start_position: int = 2
     time_allowed: timedelta = DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -165,7 +161,7 @@ class AbandonmentAlerts(Consumer):
         return usable.select("event_id", "user_id", "event_name", "event_time", "synced_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        is_start = funnel_position("event_name", self.funnel) == self.start_position
+        is_start = funnel_position("event_name", self.funnel) == self.funnel.start_position
         converts = is_conversion("event_name", self.funnel)
         ledger = self.warehouse.table(f"{self.name}_events", Layout(sort_by="event_time"))
         unseen = append_unseen(ledger, rows.where(is_start | converts), ["event_id"], batch)

@@ -32,6 +32,12 @@ def test_positions_may_be_shared_and_have_holes():
     assert (funnel.positions, funnel.columns, funnel.conversion_names) == ([1, 5], ["at_1", "at_5"], ["pay"])
 
 
+@pytest.mark.parametrize(("positions", "start"), [([1, 2, 3, 4], 2), ([1, 5, 9], 5), ([1, 1, 3], 1), ([4], 4)])
+def test_a_funnel_starts_at_its_second_position_unless_that_is_the_conversion(positions, start):
+    steps = (FunnelStep(f"event {n}", position, position == positions[-1]) for n, position in enumerate(positions))
+    assert Funnel(tuple(steps)).start_position == start
+
+
 def test_a_funnel_can_come_from_the_catalog(awkward):
     assert configured_funnel(awkward.funnel_steps(), "signup") == SIGNUP_FUNNEL
     with pytest.raises(ValueError, match="no funnel"):
