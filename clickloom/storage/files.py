@@ -45,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Raises ``FileExistsError`` if it is there already."""
         draft = self._hadoop_path(self.path, f".{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
@@ -73,7 +73,7 @@ class Journal:
     def append(self, record: Mapping[str, Any]) -> None:
         """Add a record. Raises ``FileExistsError`` if another writer has added one since this journal was opened."""
         text = json.dumps(record)
-        self._folder.create_text(_file_name(self.length + 1), text)
+        self._folder.create(_file_name(self.length + 1), text.encode())
         self.length, self.latest = self.length + 1, json.loads(text)
 
     def _count(self) -> int:

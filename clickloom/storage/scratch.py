@@ -23,12 +23,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/clickloom-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size of the rows.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose), compression)
 
 
 def materialize_keys(entries: DataFrame, keys: Sequence[str], purpose: str) -> KeyList:
@@ -38,8 +38,8 @@ def materialize_keys(entries: DataFrame, keys: Sequence[str], purpose: str) -> K
     return KeyList(_write_and_read(entries, path), keys, Folder(spark, path).size_of("."))
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

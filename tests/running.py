@@ -38,15 +38,15 @@ def stop_before_each_publish(of: str = "") -> Iterator[None]:
     Args:
         of: Only paths that contain this text are affected.
     """
-    create_text, attempted = Folder.create_text, set()
+    create, attempted = Folder.create, set()
 
-    def create_at_second_attempt(folder: Folder, name: str, text: str) -> None:
+    def create_at_second_attempt(folder: Folder, name: str, content: bytes) -> None:
         if of in folder.path and (folder.path, name) not in attempted:
             attempted.add((folder.path, name))
             raise Stopped
-        create_text(folder, name, text)
+        create(folder, name, content)
 
-    with patch.object(Folder, "create_text", create_at_second_attempt):
+    with patch.object(Folder, "create", create_at_second_attempt):
         yield
 
 
