@@ -13,14 +13,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.boosting import Forest
+from clickloom.llm.embedding_dedup import link_embeddings
 from clickloom.llm.html_text import extract_main_text
+from clickloom.llm.jaccard import Similarity, near_duplicates
 from clickloom.llm.packing import pack_documents
+from clickloom.llm.passages import remove_repeated_passages
+from clickloom.llm.quality import fit_quality_model, rate_quality
 from clickloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from clickloom.llm.sharding import shuffle_into_shards
 from clickloom.llm.token_store import read_token_store, write_token_store
 from clickloom.llm.tokens import Vocabulary
+from clickloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from clickloom.storage.scratch import scratch_folder
 
+TOXIC_FROM = 0.3
+
+# The quarter of the documents whose labels are kept for measuring the toxicity model.
+_HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -32,6 +43,17 @@ def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
 
 
+def quality_model(spark: SparkSession, input_dir: str) -> Forest:
+    """Boosted trees fitted on the folder's labelled documents."""
+    return fit_quality_model(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
+
+
+def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
+    """A toxicity model fitted on the folder's documents, and on the labels that aren't held out."""
+    labels = read_table(spark, input_dir, "labels").where(f"NOT ({_HELD_OUT})")
+    return fit_toxicity_model(read_table(spark, input_dir, "documents"), labels)
+
+
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
     pieces = pack_documents(read_table(spark, input_dir, "documents"), packing_vocabulary(tokenizer_dir), window=1024)
@@ -39,6 +61,26 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity score, the verdict, and whether its label was held out from training."""
+    scored = score_toxicity(read_table(spark, input_dir, "documents"), toxicity_model(spark, input_dir))
+    return scored.selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "toxicity AS score", f"int(toxicity >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the boosted trees keep it."""
+    rated = rate_quality(read_table(spark, input_dir, "documents"), quality_model(spark, input_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rated.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
+def embedding_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's number of partners with a cosine of 0.9 or more, its component, and whether it represents that."""
+    return link_embeddings(read_table(spark, input_dir, "embeddings"), min_cosine=0.9)
+
+
 def shuffled_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's place after a uniform shuffle into 16 shards, which are balanced by their number of rows."""
     text = F.coalesce("text", F.lit(""))
@@ -53,6 +95,11 @@ def shuffled_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by four-word shingles and a Jaccard similarity of 0.85 or more."""
+    return near_duplicates(read_table(spark, input_dir, "documents"), Similarity(words=4, percent=85))
+
+
 def stored_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a new token store, and report where and how each is found on reading it back."""
     vocabulary = Vocabulary.from_file(_tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
@@ -79,5 +126,13 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much each document loses when strings of 50 bytes are kept only in the first document that has them."""
+    documents = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents, min_bytes=50).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
