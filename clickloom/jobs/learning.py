@@ -34,11 +34,17 @@ def conversion_propensity(spark: SparkSession, input_dir: str, options: Options
 
 
 def return_propensity(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Predict who will be active in the four weeks after the cutoff, from who came back in the four weeks before."""
+    """Predict who will be active in the four weeks after the cutoff, from who came back in the weeks before."""
     cutoff = options.returns_from
     activity = materialize(propensity.daily_activity(Exports(spark, input_dir).events(), options.funnel), "activity")
-    past = materialize(propensity.user_examples(activity, cutoff - RETURN_HORIZON, RETURN_HORIZON), "examples")
-    model = classifier.train(past, propensity.USER_FEATURES)
+    horizon = propensity.training_horizon(activity, cutoff, RETURN_HORIZON)
+    past = materialize(propensity.user_examples(activity, cutoff - horizon, horizon), "examples")
+    if classifier.has_both_outcomes(past):
+        logger.info("learning from returns within %d days", horizon.days)
+        model = classifier.train(past, propensity.USER_FEATURES)
+    else:
+        logger.warning("the history doesn't show both outcomes, so users are scored by recency")
+        model = classifier.fixed_rule(propensity.RECENCY_RULE)
     present = propensity.user_examples(activity, cutoff, RETURN_HORIZON)
     scored = _store_classifier(options.warehouse(spark), "return_propensity", model, present)
     return scored.selectExpr("user_id", "outcome AS returned", "score")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-# Hashing fixes the model's size however many different values the text features take.
-_FEATURE_SLOTS = 2**12
+logger = logging.getLogger(__name__)
 
 
-def train(examples: DataFrame, features: Sequence[str], prior_strength: float = 3.0) -> PipelineModel:
+def train(
+    examples: DataFrame,
+    features: Sequence[str],
+    prior_strength: float = 3.0,
+    feature_slots: int = 2**12,
+    max_steps: int = 100,
+) -> PipelineModel:
     """Fit a logistic regression. Text and boolean features are categories, and a null feature is left out.
 
     Laplace's rule counts one featureless case of each outcome, so that a history in which an outcome never occurs
@@ -24,25 +30,43 @@ def train(examples: DataFrame, features: Sequence[str], prior_strength: float =
     Args:
         prior_strength: The precision of a normal prior on each weight. It keeps rare categories from being trusted,
             and matters less the more examples there are.
+        feature_slots: Features are hashed into so many weights, however many different values the text features take.
+        max_steps: A fit that hasn't converged after so many steps is used with a warning.
     """
     laplace_prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     labelled = examples.selectExpr(*features, "double(outcome) AS label")
     labelled = labelled.unionByName(laplace_prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=feature_slots)
     regression = LogisticRegression(
-        regParam=prior_strength / labelled.count(), standardization=False, maxIter=60, tol=1e-5, family="binomial"
+        regParam=prior_strength / labelled.count(), standardization=False, maxIter=max_steps, tol=1e-5, family="binomial"
     )
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    model = Pipeline(stages=[hasher, regression]).fit(labelled)
+    if model.stages[-1].summary.totalIterations >= max_steps:
+        logger.warning("the regression hasn't converged after %d steps", max_steps)
+    return model
+
+
+def fixed_rule(chance: str) -> PipelineModel:
+    """A model that scores by a SQL expression over the features, for when there is nothing to learn from."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {chance} AS score FROM __THIS__")])
+
+
+def has_both_outcomes(examples: DataFrame) -> bool:
+    """Whether some examples are true and some false."""
+    return examples.select("outcome").distinct().count() == 2
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``score``, the model's chance that the outcome is true."""
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(examples)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*examples.columns, "score")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a true example scores above a false one; ``None`` unless both outcomes occur."""
-    if scored.select("outcome").distinct().count() < 2:
+    if not has_both_outcomes(scored):
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     return evaluator.evaluate(scored.selectExpr("score", "double(outcome) AS label"))

@@ -6,6 +6,7 @@ task per source, and the fit is then scored on every gap.
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import timedelta
 
@@ -25,9 +26,10 @@ PARAMETERS = ("short_weight", "short_mean", "short_sd", "long_mean", "long_sd")
 
 # Gaps from a microsecond to ten thousand years fill about 40,000 bins of this width.
 _BIN_WIDTH = 0.001
-_MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
+logger = logging.getLogger(__name__)
+
 
 def log_gaps(pageviews: DataFrame, first_split: timedelta = 30 * MINUTE) -> DataFrame:
     """Each positive gap on a timeline: its ``library``, ``x``, the logarithm of its seconds, and ``is_short``."""
@@ -40,8 +42,11 @@ def log_gaps(pageviews: DataFrame, first_split: timedelta = 30 * MINUTE) -> Data
     )
 
 
-def fit_gap_mixtures(gaps: DataFrame, min_gaps: int = 20) -> DataFrame:
-    """The mixture and its ``mean_log_likelihood`` for each library with ``min_gaps`` short and as many long gaps."""
+def fit_gap_mixtures(gaps: DataFrame, min_gaps: int = 20, max_steps: int = 2_000) -> DataFrame:
+    """The mixture and its ``mean_log_likelihood`` for each library with ``min_gaps`` short and as many long gaps.
+
+    A fit that hasn't converged after ``max_steps`` is used with a warning.
+    """
     gaps = materialize(gaps, "gaps")
     histogram = gaps.groupBy("library", "is_short", F.floor(F.col("x") / _BIN_WIDTH).alias("bin")).agg(
         F.count("*").alias("gaps"), F.avg("x").alias("centre"), F.var_pop("x").alias("variance")
@@ -54,7 +59,7 @@ def fit_gap_mixtures(gaps: DataFrame, min_gaps: int = 20) -> DataFrame:
         counts, centres, variances = (bins[name].to_numpy(float) for name in ("gaps", "centre", "variance"))
         membership = np.stack([bins["is_short"], ~bins["is_short"]]).astype(float)
         likelihood = -math.inf
-        for _ in range(_MAX_STEPS):
+        for _ in range(max_steps):
             mass = membership * counts
             totals = mass.sum(axis=1, keepdims=True)
             weights, means = totals / counts.sum(), (mass * centres).sum(axis=1, keepdims=True) / totals
@@ -64,15 +69,19 @@ def fit_gap_mixtures(gaps: DataFrame, min_gaps: int = 20) -> DataFrame:
             mixed = np.logaddexp(*densities)
             membership = np.exp(densities - mixed)
             previous, likelihood = likelihood, np.average(mixed, weights=counts)
-            if likelihood - previous < _TOLERANCE:
+            if converged := likelihood - previous < _TOLERANCE:
                 break
         short, long = np.hstack([weights, means, deviations])[np.argsort(means.ravel())]
-        return pd.DataFrame([(bins["library"].iloc[0], *short, *long[1:])], columns=["library", *PARAMETERS])
+        fitted = bins["library"].iloc[0], converged, *short, *long[1:]
+        return pd.DataFrame([fitted], columns=["library", "converged", *PARAMETERS])
 
-    schema = ", ".join(["library string", *(f"{name} double" for name in PARAMETERS)])
+    schema = ", ".join(["library string", "converged boolean", *(f"{name} double" for name in PARAMETERS)])
     mixtures = histogram.join(eligible, "library", "left_semi").groupBy("library").applyInPandas(fit, schema)
+    mixtures = materialize(mixtures, "mixtures")
+    if unsettled := mixtures.where("NOT converged").count():
+        logger.warning("the fits of %d sources haven't converged after %d steps", unsettled, max_steps)
     return (
-        lookup(gaps, materialize(mixtures, "mixtures"), ["library"])
+        lookup(gaps, mixtures, ["library"])
         .groupBy("library", *PARAMETERS)
         .agg(F.count("*").alias("gap_count"), F.avg(_log_density()).alias("mean_log_likelihood"))
         .select("library", "gap_count", *PARAMETERS, "mean_log_likelihood")

@@ -16,6 +16,8 @@ from clickloom.plans.models import funnel_sessions
 
 SESSION_FEATURES = ("channel", "campaign_source", "session_source", "device_type", "funnel_history", "log_visit_number")
 USER_FEATURES = ("log_idle_days", "log_recent_days", "log_active_days", "log_events_per_day", "has_converted")
+# Laplace's rule for someone who was active on one day and on none since.
+RECENCY_RULE = "2 / (2 + exp(log_idle_days))"
 
 _RECENCY_HALF_LIFE_DAYS = 14
 
@@ -64,6 +66,13 @@ def daily_activity(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFra
     )
 
 
+def training_horizon(activity: DataFrame, cutoff: datetime, longest: timedelta) -> timedelta:
+    """How many days before ``cutoff`` returns can be learned from: half of the users must have been seen by then."""
+    firsts = activity.where(F.col("last_time") < timestamp(cutoff)).groupBy("user_id").agg(F.min("day").alias("day"))
+    days_since = firsts.agg(F.median(F.datediff(F.lit(cutoff.date()), "day") - 1)).first()[0]
+    return min(longest, int(days_since or 0) * DAY)
+
+
 def user_examples(activity: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Each user seen before ``cutoff``, with whether they come back within ``horizon`` as the ``outcome``.
 

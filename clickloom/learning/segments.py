@@ -1,8 +1,7 @@
 """Cluster users by the mix of their actions.
 
-Spark's k-means proposes a grouping from the common actions, which fit into vectors of a fixed width. The grouping
-is then measured, and refined if need be, on the whole profiles. Those stay as one row per user and action, so the
-number of different action names isn't limited by the memory of any machine.
+Spark's k-means proposes a grouping from sparse vectors over all action names. It is then measured against a simple
+rule, and refined if need be, on profiles that stay as one row per user and action.
 """
 
 from __future__ import annotations
@@ -11,17 +10,17 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import is_action
 from clickloom.operators.relational import having, lookup, top
 from clickloom.storage import materialize
 
-_COMMON_ACTIONS = 256
-_MAX_STEPS = 100
 # Distances that differ by less than this are equal, so that ties don't move users back and forth.
 _TIE = 1e-12
 
@@ -49,28 +48,25 @@ def action_profiles(events: DataFrame, min_actions: int = 10) -> DataFrame:
     )
 
 
-def segment_users(
-    profiles: DataFrame, segments: int = 4, tolerance: float = 0.02, common_actions: int = _COMMON_ACTIONS
-) -> Segmentation:
+def segment_users(profiles: DataFrame, segments: int = 4, tolerance: float = 0.02) -> Segmentation:
     """Group users so that at most ``tolerance`` of them are nearer to the mean of another segment than to their own.
 
     The summed squared distance is never greater than when users are grouped by their favourite action, because that
-    grouping is one of the starting points and no step increases the sum.
+    grouping is one of the starting points and every step lowers the sum. For the same reason the steps come to an end.
     """
     profiles = materialize(profiles, "profiles")
-    starts = [_by_favourite_action(profiles, segments), _by_common_actions(profiles, segments, common_actions)]
+    starts = [_by_favourite_action(profiles, segments), _by_k_means(profiles, segments)]
     grouping = max((_Grouping(profiles, start, segments) for start in starts), key=_Grouping.tightness)
     own = F.col("distances")[F.col("segment")]
     is_misplaced = F.array_min("distances") < own - _TIE
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-    for _ in range(_MAX_STEPS):
+    while True:
         measured = materialize(grouping.with_distances(), "distances")
         if measured.where(is_misplaced).count() <= tolerance * sum(grouping.sizes):
             distance = F.greatest(own, F.lit(0.0)).alias("squared_distance")
             return Segmentation(measured.select("user_id", "action_count", "segment", distance), grouping.means())
         moved = measured.select("user_id", F.when(is_misplaced, nearest).otherwise(F.col("segment")).alias("segment"))
         grouping = _Grouping(profiles, moved, segments)
-    raise RuntimeError(f"the segments didn't settle within {_MAX_STEPS} steps")
 
 
 def _by_favourite_action(profiles: DataFrame, segments: int) -> DataFrame:
@@ -82,18 +78,18 @@ def _by_favourite_action(profiles: DataFrame, segments: int) -> DataFrame:
     return lookup(favourites, common, ["favourite"], "left").select("user_id", or_zero("segment"))
 
 
-def _by_common_actions(profiles: DataFrame, segments: int, width: int) -> DataFrame:
-    """K-means on the shares of the ``width`` actions that weigh most."""
-    weights = profiles.groupBy("event_name").agg(F.sum("share").alias("weight"))
-    names = sorted(row.event_name for row in weights.orderBy(F.desc("weight"), "event_name").limit(width).collect())
-    if not names:
+def _by_k_means(profiles: DataFrame, segments: int) -> DataFrame:
+    indexer = StringIndexer(inputCol="event_name", outputCol="slot", stringOrderType="alphabetAsc").fit(profiles)
+    if not (width := len(indexer.labels)):
         return profiles.select("user_id", F.lit(0).alias("segment"))
-    slots = profiles.withColumn("slot", F.array_position(F.lit(names), F.col("event_name")))
-    shares = slots.groupBy("user_id").pivot("slot", list(range(1, len(names) + 1))).sum("share").fillna(0.0)
-    vectors = shares.select("user_id", array_to_vector(F.array(*shares.columns[1:])).alias("features"))
+    entries = F.sort_array(F.collect_list(F.expr("struct(int(slot) AS slot, share)"))).alias("entries")
+    # No SQL function makes a sparse vector, but one can be parsed from its stored form.
+    stored = F.expr(f"struct(struct(0 AS type, {width} AS size, entries.slot AS indices, entries.share AS values) AS v)")
+    features = F.from_json(F.to_json(stored), StructType().add("v", VectorUDT()))["v"].alias("features")
+    vectors = indexer.transform(profiles).groupBy("user_id").agg(entries).select("user_id", features)
     vectors = materialize(vectors, "vectors")
     # The other solver fails if there are fewer different profiles than segments.
-    k_means = KMeans(k=segments, seed=0, maxIter=_MAX_STEPS, tol=1e-3, solver="row", predictionCol="segment")
+    k_means = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, solver="row", predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select("user_id", "segment")
 
 

@@ -3,7 +3,6 @@
 import math
 import random
 from datetime import datetime
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -50,19 +49,22 @@ def test_conversion_scores_find_the_channel_that_converts(spark, export, warehou
     sessions, outcomes, scores = zip(*scored, strict=True)
     best_possible = area_under_roc(outcomes, [rates[later[session]["utm_medium"]] for session in sessions])
     assert area_under_roc(outcomes, scores) >= best_possible - 0.01
-    assert reported(warehouse).value == pytest.approx(area_under_roc(outcomes, scores), abs=1e-3)
+    assert reported(warehouse).value == pytest.approx(area_under_roc(outcomes, scores), abs=1e-9)
     assert PipelineModel.load(reported(warehouse).path).stages
 
 
-def test_return_scores_beat_recency(spark, samples):
-    folder = str(samples / "sf0.1")
+@pytest.mark.parametrize(("first_day", "margin"), [("2024-01-01", 0), ("2024-02-05", 0), ("2024-03-03", 1e-9)])
+def test_return_scores_beat_recency_or_match_it_on_a_days_history(spark, samples, tmp_path, first_day, margin):
+    folder, events = str(tmp_path), spark.read.parquet(str(samples / "sf0.1" / "all_events.parquet"))
+    events.where(f"time >= TIMESTAMP_NTZ '{first_day}'").write.parquet(f"{folder}/all_events.parquet")
     latest = "SELECT user_id, max(time) FILTER (time < '2024-03-04') AS seen, bool_or(time >= '2024-03-04') FROM timed"
     latest = query(folder, f"{latest} WHERE time < '2024-04-01' GROUP BY ALL")
     users, last_seen, outcomes = zip(*(row for row in latest if row[1]), strict=True)
 
     scored = {row.user_id: row for row in learning.return_propensity(spark, folder).collect()}
     assert_same_rows([row[:2] for row in scored.values()], zip(users, outcomes, strict=True))
-    assert area_under_roc(outcomes, [scored[user].score for user in users]) > area_under_roc(outcomes, last_seen)
+    scores = [scored[user].score for user in users]
+    assert area_under_roc(outcomes, scores) > area_under_roc(outcomes, last_seen) - margin
 
 
 def test_later_events_change_no_return_score(spark, awkward, awkward_rows, export):
@@ -72,9 +74,9 @@ def test_later_events_change_no_return_score(spark, awkward, awkward_rows, expor
     assert dict(without.drop("returned").collect()) == pytest.approx(scores, abs=1e-6)
 
 
-@pytest.mark.parametrize("common_actions", [256, 1])
-def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export, warehouse, monkeypatch, common_actions):
-    monkeypatch.setattr(segments, "segment_users", partial(segments.segment_users, common_actions=common_actions))
+@pytest.mark.parametrize("proposal", [segments._by_k_means, segments._by_favourite_action])
+def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export, warehouse, monkeypatch, proposal):
+    monkeypatch.setattr(segments, "_by_k_means", proposal)
     chance = random.Random(2)
     tastes = [[6, 3, 1, 0, 0], [6, 0, 0, 3, 1], [1, 1, 6, 1, 1], [3, 0, 0, 0, 7], [2, 2, 2, 2, 2]]
     actions = [
@@ -104,6 +106,14 @@ def test_segments_are_settled_and_tighter_than_favourite_actions(spark, export,
     assert_same_rows(warehouse.table("segment_profiles").read(), stored)
 
 
+def test_users_who_differ_only_in_rare_actions_are_told_apart(spark, export):
+    common = [f"common {number}" for number in range(300)] * 2
+    actions = [{"user_id": user, "event_table_name": name} for user in range(8) for name in [*common, f"{user % 4}"]]
+    members = learning.user_segments(spark, export(all_events=numbered(actions)).location).collect()
+    assert len({member.segment for member in members}) == 4
+    assert len({(member.user_id % 4, member.segment) for member in members}) == 4
+
+
 @pytest.mark.parametrize("favourites", ["a", "aaaaa", "abb"])
 def test_there_may_be_fewer_different_profiles_than_segments(spark, export, favourites):
     actions = [{"user_id": user, "event_table_name": name} for user, name in enumerate(favourites)] * 10
