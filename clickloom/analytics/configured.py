@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.config import SIGNUP_FUNNEL, Funnel
+from clickloom.config import SIGNUP_FUNNEL, CatalogFunnel, CatalogStep, Funnel, FunnelStep
 from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import position_counts
 from clickloom.operators.native import NATIVE_SESSION
@@ -29,12 +29,19 @@ _SHARED_COLUMNS = (
 )
 
 
+def catalog_funnel(steps: DataFrame, funnel_name: str) -> Funnel:
+    """Whatever the catalog lists under a name."""
+    listed = steps.where(F.col("funnel_name") == funnel_name).select("event_name", "funnel_position", "is_conversion")
+    distinct = {CatalogStep(*row) for row in listed.collect()}
+    return CatalogFunnel(tuple(sorted(distinct, key=lambda step: (step.position, step.event_name))))
+
+
 def configured_funnel(steps: DataFrame, funnel_name: str) -> Funnel:
-    """One funnel of the catalog as settings."""
-    listed = steps.where(F.col("funnel_name") == funnel_name).orderBy("funnel_position", "event_name").collect()
+    """One funnel of the catalog, checked as settings are."""
+    listed = catalog_funnel(steps, funnel_name).steps
     if not listed:
         raise ValueError(f"no funnel is configured under the name {funnel_name!r}")
-    return Funnel.from_records(row.asDict() for row in listed)
+    return Funnel(tuple(FunnelStep(*step) for step in listed))
 
 
 def stack_event_tables(exports: Exports, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
@@ -80,6 +87,8 @@ def position_values(events: DataFrame, steps: DataFrame, prefix: str = "step_")
     by_frequency = Window.partitionBy("funnel_name").orderBy(F.desc("event_count"), "funnel_position")
     return (
         listed.unionByName(unlisted)
+        .groupBy("funnel_name", "funnel_position")
+        .agg(F.sum("event_count").alias("event_count"))
         .where("event_count > 0")
         .select(
             "funnel_name",

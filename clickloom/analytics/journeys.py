@@ -11,12 +11,12 @@ from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
 from clickloom.functions.columns import or_zero
 from clickloom.functions.labels import is_action, is_conversion
 from clickloom.functions.time import seconds_between
-from clickloom.operators.markov import reach_probabilities
+from clickloom.operators.markov import solve_walk
 from clickloom.operators.ordered import Ordering, with_lags
-from clickloom.operators.relational import having, lookup, overall, top, top_per_key, with_share
+from clickloom.operators.relational import having, lookup, overall, stack, top, top_per_key, with_share
 from clickloom.operators.sequences import frequent_patterns
 from clickloom.operators.sessionize import TIMELINE, cell_of, on_timelines, pageview_spans, with_session_id
-from clickloom.storage import materialize, materialize_keys
+from clickloom.storage import materialize
 
 # A journey is the actions of one user in one of the tracker's sessions.
 JOURNEY = ["user_id", "session_id"]
@@ -101,7 +101,7 @@ def conversion_odds(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFr
     converts, place = is_conversion("event_name", funnel), F.struct(*EVENT_ORDER)
     actions = journey_actions(events)
     goals = actions.where(converts).groupBy(*JOURNEY).agg(F.min(place).alias("goal"))
-    up_to_goal = materialize_keys(goals, JOURNEY, "goals").unlisted(actions, place > F.col("goal")).distinct()
+    up_to_goal = lookup(actions, materialize(goals, "goals"), JOURNEY, "left_anti", place > F.col("goal")).distinct()
     arrivals = (
         with_lags(up_to_goal, Ordering.in_time(JOURNEY, *EVENT_ORDER), {"origin": ("event_name", 1)})
         .groupBy("origin", F.col("event_name").alias("target"))
@@ -116,9 +116,8 @@ def conversion_odds(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFr
         .groupBy("origin")
         .agg(F.sum("balance").alias("move_count"))
     )
-    moves = having(arrivals.unionByName(exits, allowMissingColumns=True), "origin")
-    reach = reach_probabilities(moves, names.where(converts).selectExpr("event_name AS goal"))
-    odds = reach.groupBy(F.col("state").alias("event_name")).agg(F.sum("probability").alias("conversion_probability"))
+    moves = having(stack([arrivals, exits.withColumn("converts", is_conversion("origin", funnel))]), "origin")
+    odds = solve_walk(moves).selectExpr("state AS event_name", "converts AS conversion_probability")
     return names.join(odds, "event_name", "left").select("event_name", "occurrences", or_zero("conversion_probability"))
 
 

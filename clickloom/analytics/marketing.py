@@ -19,7 +19,7 @@ from clickloom.functions.urls import (
     query_parameter,
     referrer_host,
 )
-from clickloom.operators.markov import reach_probabilities
+from clickloom.operators.markov import solve_walk
 from clickloom.operators.nearby import fold_nearby
 from clickloom.operators.ordered import Fold
 from clickloom.operators.relational import having, lookup, of_users, overall, top_per_key, with_share
@@ -31,8 +31,6 @@ CAMPAIGN_TAGS = ("utm_source", "utm_medium", "utm_campaign")
 SEGMENT_ATTRIBUTES = ("device_type", "country")
 LOOKBACK = 30 * DAY
 
-# Channels are in lower case, so none can have the name of these two states.
-_START, _CONVERTED = "START", "CONVERTED"
 _NEGLIGIBLE_EFFECT = 1e-9
 
 
@@ -172,17 +170,13 @@ def removal_effects(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     Because the walk has no memory, that loss is the chance of reaching the channel times the chance of converting
     from it. One solution of the chain therefore serves all channels.
     """
-    moves = materialize(_channel_moves(conversions, touches), "channel-moves")
-    reach = reach_probabilities(moves, having(moves, "target").selectExpr("target AS goal"))
-    converting = reach.where(F.col("goal") == _CONVERTED).selectExpr("state AS channel", "probability AS converts")
-    reached = reach.where((F.col("state") == _START) & (F.col("goal") != _CONVERTED))
-    base = overall(converting.where(F.col("channel") == _START), F.expr("coalesce(max(converts), 0D)"))
+    chances = solve_walk(materialize(_channel_moves(conversions, touches), "channel-moves"))
+    base = overall(chances.where("state IS NULL"), F.max("converts"))
     effect = F.expr("try_divide(loss, base_probability)")
     return (
-        reached.selectExpr("goal AS channel", "probability AS reached")
-        .join(converting, "channel", "left")
-        .withColumn("base_probability", base)
-        .withColumn("loss", F.expr("least(reached * coalesce(converts, 0D), base_probability)"))
+        having(chances, "state")
+        .withColumns({"channel": F.col("state"), "base_probability": base})
+        .withColumn("loss", F.expr("least(reaches * converts, base_probability)"))
         .select(
             "channel",
             "base_probability",
@@ -199,15 +193,17 @@ def _stored_for_converters(conversions: DataFrame, touches: DataFrame) -> tuple[
 
 
 def _channel_moves(conversions: DataFrame, touches: DataFrame) -> DataFrame:
-    """Count the moves between channels up to each user's first conversion. A null target is a lost user."""
+    """Count the moves between channels up to each user's first conversion. Null is the start or the end."""
     converted = conversions.groupBy("user_id").agg(F.min("time").alias("converted_at"))
     kept = lookup(touches, converted, ["user_id"], "left").where("converted_at IS NULL OR time <= converted_at")
     # The gap limit bounds a user's sessions per day, so this window is small even for a shared account.
     journey = Window.partitionBy("user_id").orderBy("time", "first_pageview_id")
     steps = kept.select(
         "channel",
-        F.when(F.lag("channel").over(journey).isNull(), _START).alias("start"),
-        F.coalesce(F.lead("channel").over(journey), F.when(F.isnotnull("converted_at"), _CONVERTED)).alias("following"),
+        F.lag("channel").over(journey).isNull().alias("is_first"),
+        F.lead("channel").over(journey).alias("following"),
+        F.isnotnull("converted_at").alias("converts"),
     )
-    moves = steps.selectExpr("stack(2, channel, following, start, channel) AS (origin, target)")
-    return having(moves, "origin").groupBy("origin", "target").agg(F.count("*").alias("move_count"))
+    onward_and_opening = "stack(2, channel, following, true, NULL, channel, is_first) AS (origin, target, made)"
+    moves = steps.selectExpr(onward_and_opening, "converts").where("made")
+    return moves.groupBy("origin", "target", "converts").agg(F.count("*").alias("move_count"))

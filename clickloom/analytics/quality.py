@@ -13,11 +13,11 @@ from clickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, calendar_da
 from clickloom.operators import checks
 from clickloom.operators.ordered import Fold, peak_overlap
 from clickloom.operators.quantiles import exact_percentiles
-from clickloom.operators.relational import having, overall, stack, top
+from clickloom.operators.relational import having, lookup, overall, stack, top
 from clickloom.runtime import map_side_by_side
 from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS, TRACKER_SOURCES
-from clickloom.storage import materialize, materialize_keys
+from clickloom.storage import materialize
 
 LAG_THRESHOLDS = {"over_2_hours": 2 * HOUR, "over_1_day": DAY, "over_7_days": 7 * DAY}
 
@@ -39,14 +39,54 @@ def duplicate_keys(exports: Exports) -> DataFrame:
 
     def repeated(source: Source) -> DataFrame:
         rows = having(exports.raw(source), source.unique).withColumnRenamed(source.unique, "key_value")
-        keys = materialize_keys(rows.groupBy("key_value").count().where("count > 1"), ["key_value"], "repeated-keys")
-        versions = keys.listed(rows).groupBy(*rows.columns).count()
+        keys = materialize(rows.groupBy("key_value").count().where("count > 1").drop("count"), "repeated-keys")
+        versions = lookup(rows, keys, ["key_value"], "left_semi").groupBy(*rows.columns).count()
         counts = F.sum("count").alias("row_count"), F.count("*").alias("version_count")
         return _of_source(source, versions.groupBy("key_value").agg(*counts))
 
     return stack(map_side_by_side(exports.spark, repeated, [source for source in TRACKER_SOURCES if source.unique]))
 
 
+def column_profiles(exports: Exports) -> DataFrame:
+    """:func:`column_profile` of every raw source."""
+    return stack(_of_source(source, column_profile(exports.raw(source))) for source in TRACKER_SOURCES)
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of the distinct rows: its nulls, its exact number of values and the count of the most frequent one.
+
+    Text columns also have that ``top_value``, their ``max_bytes``, and the rows with an empty or "null" placeholder.
+    All columns share one scan, and each value is counted before it is shuffled.
+    """
+    cells = rows.distinct().select(F.posexplode(F.array(*(F.col(name).cast("string") for name in rows.columns))))
+    values = cells.toDF("place", "value").groupBy("place", "value").agg(F.count("*").alias("rows"))
+    # One entry without rows for each column keeps the columns of an empty table.
+    declared = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id) AS place", "0L AS rows")
+    measures = {
+        "row_count": "sum(rows)",
+        "null_count": "sum(IF(value IS NULL, rows, 0))",
+        "distinct_count": "count(value)",
+        "top_count": "max(IF(value IS NULL, 0, rows))",
+    }
+    text_measures = {
+        "top_value": "min_by(value, struct(value IS NULL, -rows, value))",
+        "max_bytes": "bigint(max(octet_length(value)))",
+        "placeholder_count": "sum(IF(lower(trim(value)) IN ('', 'null'), rows, 0))",
+    }
+    aggregates = (F.expr(measure).alias(name) for name, measure in (measures | text_measures).items())
+    is_text = F.lit([kind == "string" for _, kind in rows.dtypes])[F.col("place")]
+    return (
+        stack([values, declared])
+        .groupBy("place")
+        .agg(*aggregates)
+        .select(
+            F.lit(rows.columns)[F.col("place")].alias("column_name"),
+            *measures,
+            *(F.when(is_text, F.col(name)).alias(name) for name in text_measures),
+        )
+    )
+
+
 def source_freshness(exports: Exports, checked_at: datetime, max_age: timedelta = DAY) -> DataFrame:
     """The age of each source's newest row, with a warning if it is over ``max_age``."""
     return stack(

@@ -19,13 +19,14 @@ from clickloom.operators.checks import CheckFailed, require_passed
 from clickloom.plans.incremental import RefreshBy
 from clickloom.plans.loading import compact_table
 from clickloom.plans.runs import run_staging
+from clickloom.plans.staging import ALL_TABLES
 from clickloom.runtime import QUICK_PLANNING
 from clickloom.sources import Exports
 from clickloom.sources.schemas import TRACKER_SOURCES
 from clickloom.streaming import CONSUMERS
 
 _INPUT_HELP = "the folder of the tracker's exports, or catalog:<database>"
-_TIME_OPTIONS = ("first_load", "checked_at", "trained_before", "returns_from")
+_TIME_OPTIONS = ("first_load", "first_migrations", "checked_at", "trained_before", "returns_from")
 
 logger = logging.getLogger(__name__)
 
@@ -78,10 +79,13 @@ def _staging(arguments: Namespace) -> None:
         funnel=options.funnel,
         full_refresh=arguments.full_refresh,
         rules=options.rules,
+        tables=arguments.tables,
+        select=arguments.select,
+        source_for_funnel_events_only=arguments.funnel_sources_only,
         refresh_by=arguments.refresh_by,
         lateness=timedelta(hours=arguments.lateness_hours),
     )
-    for name in tables.settings.tables:
+    for name in tables.runnable(arguments.select):
         table = tables.table(name)
         print(f"{table.path}: {table.row_count} rows")
 
@@ -92,7 +96,7 @@ def _stream(arguments: Namespace) -> None:
     exports, warehouse = Exports(spark, arguments.input_dir), options.warehouse(spark)
     consumer = CONSUMERS[arguments.table](exports, warehouse, options.funnel, options.rules)
     every = None if arguments.every is None else timedelta(seconds=arguments.every)
-    consumer.start(every, arguments.max_files).awaitTermination()
+    consumer.start(every, arguments.max_batch_bytes).awaitTermination()
 
 
 def _compact(arguments: Namespace) -> None:
@@ -148,11 +152,14 @@ def _parser() -> ArgumentParser:
     staging.add_argument("--refresh-by", choices=list(RefreshBy), default=RefreshBy.EVENT_TIME)
     staging.add_argument("--lateness-hours", type=float, default=0, help="how far to lower the watermark")
     staging.add_argument("--full-refresh", action="store_true", help="rebuild everything instead of refreshing")
+    staging.add_argument("--tables", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, help="the tables to keep at all")
+    staging.add_argument("--select", nargs="+", choices=ALL_TABLES, help="run only these, and leave the others alone")
+    staging.add_argument("--funnel-sources-only", action="store_true", help="store a source on funnel events only")
 
     stream = add("stream", _stream)
     stream.add_argument("table", choices=CONSUMERS)
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running, and look for files this often")
-    stream.add_argument("--max-files", type=int, help="the most files of a source in one batch")
+    stream.add_argument("--max-batch-bytes", type=int, help="how much of a source one batch may hold")
 
     compact = add("compact", _compact, reads=False)
     compact.add_argument("tables", nargs="*", help="by default, all tables of the namespace")

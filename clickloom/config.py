@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
-from typing import Any
+from typing import Any, NamedTuple
 
 UNKNOWN_SOURCE = "unknown"
 
@@ -97,7 +97,7 @@ class Funnel:
 
     @property
     def positions(self) -> list[int]:
-        return sorted({step.position for step in self.steps})
+        return sorted({step.position for step in self.steps if step.position > 0})
 
     @property
     def start_position(self) -> int:
@@ -115,6 +115,25 @@ class Funnel:
         return f"{self.prefix}{position}"
 
 
+class CatalogStep(NamedTuple):
+    """A row of the catalog of funnels."""
+
+    event_name: str
+    position: int
+    is_conversion: bool
+
+
+@dataclass(frozen=True)
+class CatalogFunnel(Funnel):
+    """A funnel as the catalog lists it. It may be empty, and a position below 1 labels events but has no count."""
+
+    steps: tuple[CatalogStep, ...]
+
+    def __post_init__(self) -> None:
+        if self.steps:
+            super().__post_init__()
+
+
 DEFAULT_RULES = SessionRules()
 
 SIGNUP_FUNNEL = Funnel(

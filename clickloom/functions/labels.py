@@ -38,7 +38,8 @@ def is_funnel_event(event_name: ColumnLike, funnel: Funnel) -> Column:
 
 def is_conversion(event_name: ColumnLike, funnel: Funnel) -> Column:
     """Whether the event is one of the funnel's conversions; null for a null name."""
-    return as_column(event_name).isin(funnel.conversion_names)
+    name = as_column(event_name)
+    return name.isin(funnel.conversion_names) if funnel.conversion_names else F.when(name.isNotNull(), False)
 
 
 def is_action(event_name: ColumnLike) -> Column:

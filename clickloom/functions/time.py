@@ -94,6 +94,12 @@ def calendar_date(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
+def dates_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """An array of the dates from that of one time to that of a later one."""
+    first = calendar_date(start)
+    return F.transform(F.sequence(F.lit(0), F.datediff(calendar_date(end), first)), lambda days: first + days)
+
+
 def week_start(time: ColumnLike) -> Column:
     """The Monday of the week that holds a time or date."""
     return F.trunc(calendar_date(time), "week")

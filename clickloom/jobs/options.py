@@ -20,6 +20,9 @@ class Options:
         output_dir: The folder of the warehouse. Without it, each job takes a new one under ``spark.checkpoint.dir``.
         environment: ``prod`` or ``production`` writes to the namespace ``staging``, any other to ``default``.
         pivot_funnel: The funnel of the ``funnel_steps`` table whose positions the discovered pivot counts.
+        sources_funnel: The funnel of that table whose events alone keep their source in one kind of events fact.
+        funnel_change: The funnels of that table from which and to which the stored tables are relabelled.
+        first_migrations: The migration backfill treats the identify calls loaded before this time as applied.
         first_load: Jobs about refreshing treat the rows loaded before this time as stored, and the rest as new.
         checked_at: The time at which freshness is judged.
         trained_before: Models of sessions and actions learn from before this time, and are judged on what follows.
@@ -31,6 +34,9 @@ class Options:
     funnel: Funnel = SIGNUP_FUNNEL
     rules: SessionRules = DEFAULT_RULES
     pivot_funnel: str = "signup"
+    sources_funnel: str = "deposit"
+    funnel_change: tuple[str, str] = ("signup", "slip")
+    first_migrations: datetime = datetime(2024, 2, 1)
     first_load: datetime = datetime(2024, 3, 25)
     checked_at: datetime = datetime(2024, 4, 1, 12)
     trained_before: datetime = datetime(2024, 3, 1)

@@ -22,6 +22,11 @@ def source_duplicate_keys(spark: SparkSession, input_dir: str, options: Options
     return options.warehouse(spark).store("source_duplicate_keys", repeated)
 
 
+def source_column_profile(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store a profile of every raw column: its nulls, placeholders, dominant value and longest text."""
+    return options.warehouse(spark).store("source_column_profile", quality.column_profiles(Exports(spark, input_dir)))
+
+
 def source_freshness(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the age of each source's newest row, with a warning if it is over a day old."""
     report = quality.source_freshness(Exports(spark, input_dir), options.checked_at)

@@ -8,7 +8,7 @@ from clickloom.analytics import sessions
 from clickloom.jobs.options import DEFAULTS, Options
 from clickloom.operators.native import complete_native_sessions
 from clickloom.operators.sessionize import generate_sessions, sessionize
-from clickloom.plans.models import SESSION_COLUMNS
+from clickloom.plans.models import PAGEVIEW_PROPERTIES, SESSION_COLUMNS
 from clickloom.sources import Exports
 
 SWEPT_GAP_MINUTES = (1, 5, 10, 15, 30, 60, 120)
@@ -19,6 +19,11 @@ def pageviews_sessionized(spark: SparkSession, input_dir: str, options: Options
     return sessionize(Exports(spark, input_dir).pageviews(), options.rules).drop("session_source")
 
 
+def pageviews_with_properties(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List each pageview in its generated session, with its own device, place, campaign and screen."""
+    return sessionize(Exports(spark, input_dir).pageviews(), options.rules, PAGEVIEW_PROPERTIES).drop("session_source")
+
+
 def sessions_generated(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the sessions that inactivity cuts the pageviews into, with their number, extent and first pageview."""
     return generate_sessions(Exports(spark, input_dir).pageviews(), options.rules)

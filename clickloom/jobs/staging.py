@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.analytics.configured import catalog_funnel
+from clickloom.analytics.identity import final_ids
 from clickloom.config import SessionMode
 from clickloom.functions.time import DAY, calendar_date
 from clickloom.jobs.options import DEFAULTS, Options
-from clickloom.plans import incremental, loading, models
+from clickloom.plans import history, incremental, loading, models, stitching
 from clickloom.plans.incremental import RefreshBy
-from clickloom.plans.runs import StagingRuns, run_staging
+from clickloom.plans.runs import RUN_LOG, StagingRuns, run_staging
 from clickloom.plans.staging import ALL_TABLES, EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
 from clickloom.sources import Exports
 
@@ -22,12 +27,21 @@ _SESSION_TIMES = ("session_start_time", "session_end_time")
 
 def staging_run(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Build all three tables from the first load, refresh them with the rest, and report what they hold."""
-    return _run_twice(spark, input_dir, options, RefreshBy.EVENT_TIME).summary()
+    return _run_twice(spark, input_dir, options, RefreshBy.EVENT_TIME).summary().drop("last_run")
 
 
 def staging_run_by_arrival(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Build all three tables, then refresh every user with a newly loaded row, so that no late row is missed."""
-    return _run_twice(spark, input_dir, options, RefreshBy.ARRIVAL).summary()
+    return _run_twice(spark, input_dir, options, RefreshBy.ARRIVAL).summary().drop("last_run")
+
+
+def staging_run_selected(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Build all three tables from the first load, then rebuild only the events and the users, and report on all."""
+    options = replace(options, output_dir=options.warehouse(spark).folder)
+    if not options.warehouse(spark).table(RUN_LOG).exists:
+        _run(spark, input_dir, options, load_times=[options.first_load])
+    is_due = StagingRuns(Exports(spark, input_dir), _tables(spark, options)).count < 2
+    return _run(spark, input_dir, options, select=[USERS_DIM, EVENTS_FACT], full_refresh=is_due).summary()
 
 
 def refresh_drift(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -40,6 +54,13 @@ def events_fact_build(spark: SparkSession, input_dir: str, options: Options = DE
     return _build(spark, input_dir, options, SessionMode.GENERATED, EVENTS_FACT)
 
 
+def events_fact_funnel_sources(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store the events fact for a funnel of the catalog, with a source on that funnel's events only."""
+    funnel = catalog_funnel(Exports(spark, input_dir).funnel_steps(), options.sources_funnel)
+    choices = {"tables": [EVENTS_FACT], "source_for_funnel_events_only": True}
+    return _run(spark, input_dir, replace(options, funnel=funnel), full_refresh=True, **choices).read(EVENTS_FACT)
+
+
 def sessions_fact_build(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the generated sessions with their funnel counts and the attributes of their first pageview."""
     return _build(spark, input_dir, options, SessionMode.GENERATED, *_FACTS)
@@ -109,6 +130,33 @@ def daily_refresh_history(
     return log.where("NOT is_full").select(run_date, "watermark", "active_users", "events_stored", "sessions_stored")
 
 
+def users_dim_history(spark: SparkSession, input_dir: str, options: Options = DEFAULTS, nights: int = 8) -> DataFrame:
+    """Record the users' funnel counts night after night, keeping every version with its dates of validity."""
+    exports, warehouse = Exports(spark, input_dir), options.warehouse(spark)
+    for night in range(nights + 1):
+        day = options.first_load.date() + night * DAY
+        history.record_user_versions(exports, warehouse, day, options.funnel, options.rules)
+    return warehouse.table(history.USERS_DIM_HISTORY).read()
+
+
+def funnel_change_backfill(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Build the tables for one funnel of the catalog, then relabel them for another without regenerating sessions."""
+    exports, warehouse = Exports(spark, input_dir), options.warehouse(spark)
+    funnels = [catalog_funnel(exports.funnel_steps(), name) for name in options.funnel_change]
+    old, new = (StagingTables(warehouse, StagingSettings(funnel=funnel, rules=options.rules)) for funnel in funnels)
+    if not StagingRuns(exports, new).has_these_settings:
+        StagingRuns(exports, old, RefreshBy.ARRIVAL).catch_up([None])
+    return StagingRuns(exports, new).relabel(previous=old.settings.funnel).tables.step_counts()
+
+
+def migration_backfill(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store the facts under the first identify calls, apply the later ones, and list the events that moved."""
+    exports, tables = Exports(spark, input_dir), _tables(spark, options, names=_FACTS)
+    for run, loaded_before in enumerate([options.first_migrations, None], start=1):
+        stitching.apply_final_ids(exports, tables, final_ids(exports.as_of(loaded_before).migrations()), run)
+    return tables.warehouse.table(stitching.MOVED_EVENTS).read()
+
+
 def active_users(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the users whom the refresh after the first load would rebuild, with the size of each one's history."""
     exports = Exports(spark, input_dir)
@@ -149,20 +197,18 @@ def events_compaction(spark: SparkSession, input_dir: str, options: Options = DE
     )
 
 
+def _run(spark: SparkSession, input_dir: str, options: Options, **choices: Any) -> StagingTables:
+    settings = {"environment": options.environment, "funnel": options.funnel, "rules": options.rules}
+    return run_staging(spark, input_dir, options.warehouse(spark).folder, **settings, **choices)
+
+
 def _run_twice(spark: SparkSession, input_dir: str, options: Options, refresh_by: RefreshBy) -> StagingTables:
-    return run_staging(
-        spark,
-        input_dir,
-        options.warehouse(spark).folder,
-        environment=options.environment,
-        funnel=options.funnel,
-        rules=options.rules,
-        refresh_by=refresh_by,
-        load_times=[options.first_load, None],
-    )
+    return _run(spark, input_dir, options, refresh_by=refresh_by, load_times=[options.first_load, None])
 
 
-def _tables(spark: SparkSession, options: Options, mode: SessionMode, names: tuple[str, ...]) -> StagingTables:
+def _tables(
+    spark: SparkSession, options: Options, mode: SessionMode = SessionMode.GENERATED, names: tuple[str, ...] = ALL_TABLES
+) -> StagingTables:
     return StagingTables(options.warehouse(spark), StagingSettings(mode, options.funnel, options.rules, names))
 
 

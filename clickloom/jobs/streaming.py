@@ -27,11 +27,6 @@ def stream_closed_sessions(spark: SparkSession, input_dir: str, options: Options
     return _consume(sessions.ClosedSessions, spark, input_dir, options)
 
 
-def stream_live_sessions(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Publish provisional sessions four hours after they end, from the pageviews that arrive within two hours."""
-    return _consume(sessions.LiveSessions, spark, input_dir, options)
-
-
 def stream_sessions_fact(spark: SparkSession, input_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Refresh continuously: keep the sessions and their funnel counts equal to a full build as rows stream in."""
     fact = _consume(sessions.SessionsFactRefresh, spark, input_dir, options)

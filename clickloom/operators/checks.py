@@ -42,12 +42,24 @@ def column_tests(rows: DataFrame, column: str, unique: bool) -> DataFrame:
     )
 
 
-def require_key(rows: DataFrame, column: str, table_name: str) -> int:
-    """Raise :class:`CheckFailed` unless ``column`` is unique and never null. Returns the number of rows."""
-    row_count, nulls, repeated = key_profile(rows, column).first()
+def require_key(
+    added: DataFrame, kept: DataFrame | None, column: str, measured: str, table_name: str
+) -> tuple[int, str | None]:
+    """Raise :class:`CheckFailed` unless ``column`` stays unique and never null when rows are added to checked ones.
+
+    Only the added rows are grouped; the ``kept`` ones are merely probed for their keys. The same pass finds the number
+    of all rows and, as text, the greatest value of the column ``measured``, which are returned.
+    """
+    values = added.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"), F.max(measured).alias("top"))
+    findings = values.selectExpr("rows", "IF(value IS NULL, rows, 0)", "value IS NOT NULL AND rows > 1", "top")
+    if kept is not None:
+        probed = kept.join(added.select(F.col(column).alias("_added")), F.col(column) == F.col("_added"), "left")
+        findings = findings.union(probed.select(F.lit(1), F.lit(0), F.isnotnull("_added"), measured))
+    totals = "coalesce(sum(rows), 0)", "sum(nulls)", "count_if(repeats)", "string(max(top))"
+    row_count, nulls, repeated, greatest = findings.toDF("rows", "nulls", "repeats", "top").selectExpr(*totals).first()
     if nulls or repeated:
         raise CheckFailed(f"{table_name}.{column} has {nulls} nulls and {repeated} repeated values")
-    return row_count
+    return row_count, greatest
 
 
 def require_passed(report: DataFrame) -> None:

@@ -1,4 +1,11 @@
-"""The chance that a memoryless walk along observed moves ever reaches a given state."""
+"""Where a memoryless walk along observed moves leads, solved exactly by eliminating states in rounds.
+
+Eliminating a block of states replaces all ways through it by direct moves between its neighbours, so a loop costs
+nothing however often walks go round it. A round eliminates the states with the fewest neighbours as one block, and
+singly every other state that has fewer neighbours than each of its neighbours. No two such blocks touch, so tasks treat
+them side by side, and a long tail of rare states goes in one round. The expected visits are then carried back through
+the rounds (Takahashi's selected inversion), for the pairs of states that have a row and no others.
+"""
 
 from __future__ import annotations
 
@@ -8,70 +15,143 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.relational import having, lookup, stack, with_share
-from clickloom.storage import materialize
+from clickloom.storage import materialize, ship_package
 
-# Up to this many states the matrix of shares, 8 MB at most, is collected and inverted.
-MAX_DIRECT_STATES = 1_000
-_TOLERANCE = 1e-12
-_MAX_STEPS = 10_000
+# The states of the moves get a prefix, so that none has one of these names.
+_START, _GOAL, _PREFIX = "start", "goal", "_"
+_PAIR = ["origin", "target"]
 
 
-def reach_probabilities(moves: DataFrame, goals: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
-    """One row per ``goal`` and ``state`` from which it can be reached, with the ``probability`` of reaching it.
+def solve_walk(moves: DataFrame, block_states: int = 1024) -> DataFrame:
+    """Each ``state`` with the chance that a walk from the start ``reaches`` it, and that one from it ``converts``.
 
-    Small chains are solved in closed form. Larger ones are solved on the cluster, step by step.
+    The start itself is the row with a null state.
 
     Args:
-        moves: ``origin``, ``target`` and ``move_count``, once per pair of text states. A null target ends the walk.
-            Every walk must be able to end, as it can when the moves are counted from finite journeys.
-        goals: The states to reach, in the column ``goal``.
+        moves: ``origin``, ``target``, ``move_count`` and ``converts``. A null origin is the start. A null target ends
+            the walk, as a conversion or not. Every walk must be able to end, as it can when the moves are counted from
+            finite journeys.
+        block_states: The most states that one task eliminates. It changes the number of rounds, not the result.
     """
-    # Staying in place changes when a walk arrives, but not whether it does.
-    leaving = moves.where("NOT (origin <=> target)")
-    shares = having(with_share(leaving, ["origin"], "move_count", "share"), "target").drop("move_count")
-    shares, goals = materialize(shares, "moves"), goals.distinct()
-    states = stack([shares.selectExpr("explode(array(origin, target)) AS state"), goals.toDF("state")]).distinct()
-    few_states = [row.state for row in states.limit(max_direct_states + 1).collect()]
-    if len(few_states) <= max_direct_states:
-        return _solve_directly(sorted(few_states), shares, goals)
-    return _solve_stepwise(shares, goals)
-
-
-def _solve_directly(states: list[str], shares: DataFrame, goals: DataFrame) -> DataFrame:
-    """The chance of reaching a state is the expected visits to it, over those of a walk that begins there."""
-    number = {state: index for index, state in enumerate(states)}
-    step = np.zeros((len(states), len(states)))
-    for origin, target, share in shares.select("origin", "target", "share").collect():
-        step[number[origin], number[target]] = share
-
-    expected_visits = np.linalg.inv(np.eye(len(states)) - step)
-    probability = np.clip(expected_visits / np.diag(expected_visits), 0.0, 1.0)
-
-    # Floating-point error can't be told from a tiny chance, so what is reachable is worked out separately.
-    reachable = np.eye(len(states)) + (step > 0)
-    for _ in range(len(states).bit_length()):
-        reachable = np.sign(reachable @ reachable)
-    is_goal = np.isin(np.arange(len(states)), [number[row.goal] for row in goals.collect()])
-    origins, targets = np.nonzero(reachable * is_goal)
-
-    names = pa.array(states, pa.string())
-    solution = {"goal": names.take(targets), "state": names.take(origins), "probability": probability[origins, targets]}
-    return shares.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _solve_stepwise(shares: DataFrame, goals: DataFrame) -> DataFrame:
-    """Add up the chances of first reaching each goal after exactly one move, two moves, and so on."""
-    chances = goals.selectExpr("goal", "goal AS state", "1D AS probability", "1D AS gain")
-    for _ in range(_MAX_STEPS):
-        arrivals = chances.where("gain > 0").selectExpr("goal", "state AS target", "gain")
-        one_move_earlier = (
-            lookup(shares, arrivals, ["target"])
-            .where("origin != goal")
-            .selectExpr("goal", "origin AS state", "share * gain AS probability", "share * gain AS gain")
+    ship_package(moves.sparkSession)
+    rounds, pairs = [], materialize(_shares(moves), "moves")
+    while not pairs.where(F.col("origin").startswith(_PREFIX)).isEmpty():
+        rounds.append(materialize(_with_blocks(pairs, block_states), "blocks"))
+        shortcuts = having(rounds[-1], "block").groupBy("block").applyInArrow(_eliminate, rounds[-1].schema)
+        remaining = stack([rounds[-1].where("block IS NULL"), shortcuts])
+        pairs = materialize(remaining.groupBy(*_PAIR).agg(F.sum("share").alias("share")), "moves")
+
+    visits = pairs.selectExpr(*_PAIR, "share + int(origin = target) AS visits")
+    for assigned in reversed(rounds):
+        eliminated = having(assigned, "block")
+        neighbours = eliminated.groupBy("block").applyInArrow(_eliminate, assigned.schema).drop("share")
+        known = stack([eliminated, lookup(neighbours, visits, _PAIR)])
+        found = known.groupBy("block").applyInArrow(_carry_back, visits.schema)
+        visits = materialize(found.union(lookup(visits, assigned.where("block IS NULL"), _PAIR, "left_semi")), "visits")
+
+    # The chance of reaching a state is the expected visits to it, over those of a walk that begins there.
+    def column(name: str, state: str, condition: str) -> DataFrame:
+        return visits.where(condition).selectExpr(f"{state} AS state", f"visits AS {name}")
+
+    return (
+        column("converts", "origin", f"target = '{_GOAL}' AND origin != '{_GOAL}'")
+        .join(column("from_start", "target", f"origin = '{_START}'"), "state")
+        .join(column("from_itself", "target", "origin = target"), "state")
+        .selectExpr(
+            f"IF(state = '{_START}', NULL, substring(state, 2)) AS state",
+            "least(from_start / from_itself, 1) AS reaches",
+            "least(converts, 1) AS converts",
         )
-        totals = F.sum("probability").alias("probability"), F.sum("gain").alias("gain")
-        chances = stack([chances.drop("gain"), one_move_earlier]).groupBy("goal", "state").agg(*totals)
-        chances = materialize(chances, "walk")
-        if chances.where(F.col("gain") > F.col("probability") * _TOLERANCE).isEmpty():
-            return chances.drop("gain")
-    raise RuntimeError(f"the walk didn't settle within {_MAX_STEPS} steps")
+    )
+
+
+def _shares(moves: DataFrame) -> DataFrame:
+    """The ``share`` of each move. Pairs whose visits are wanted get a row too, if need be with a share of 0."""
+    named = moves.selectExpr(
+        f"coalesce('{_PREFIX}' || origin, '{_START}') AS origin",
+        f"coalesce('{_PREFIX}' || target, IF(converts, '{_GOAL}', NULL)) AS target",
+        "move_count",
+    ).where("move_count > 0")
+    # Staying in place changes when a walk arrives, but not whether it does.
+    shares = having(with_share(named.where("NOT (origin <=> target)"), ["origin"], "move_count", "share"), "target")
+    wanted = named.selectExpr(f"stack(3, origin, origin, '{_START}', origin, origin, '{_GOAL}') AS (origin, target)")
+    return stack([shares, wanted]).groupBy(*_PAIR).agg(F.expr("coalesce(sum(share), 0) AS share"))
+
+
+def _with_blocks(pairs: DataFrame, block_states: int) -> DataFrame:
+    """Give each pair the ``block`` of whichever of its states is eliminated in this round."""
+    inner = pairs.where(F.col("origin").startswith(_PREFIX) & F.col("target").startswith(_PREFIX))
+    ends = inner.selectExpr("stack(2, origin, target, target, origin) AS (state, neighbour)")
+    ranks = ends.groupBy("state").agg(F.struct(F.count("*"), F.xxhash64("state"), "state").alias("rank"))
+    lowest = ranks.orderBy("rank").limit(block_states).select("state", F.lit("").alias("block"))
+    around = lookup(ends, ranks, ["state"]).groupBy("neighbour").agg(F.min("rank")["state"].alias("state"))
+    single = around.where("state = neighbour").selectExpr("state", "state AS block")
+    blocks = lowest.union(single).groupBy("state").agg(F.min("block").alias("block"))
+    for end in _PAIR:
+        pairs = lookup(pairs, blocks.toDF(end, f"{end}_block"), [end], "left")
+    return pairs.selectExpr(*_PAIR, "share", "coalesce(origin_block, target_block) AS block")
+
+
+class _Front:
+    """A block with its neighbours as dense matrices.
+
+    Attributes:
+        inside: Which of the ``states`` belong to the block. Only their rows to themselves come with it.
+        within: The expected visits among those before a walk leaves the block.
+        entering: The shares of the moves from the neighbours into the block; ``leaving`` has those back out.
+    """
+
+    def __init__(self, rows: pa.Table) -> None:
+        encoded = pa.chunked_array(rows["origin"].chunks + rows["target"].chunks).combine_chunks().dictionary_encode()
+        self.states = encoded.dictionary
+        self.origins, self.targets = encoded.indices.to_numpy().reshape(2, -1)
+        self.is_move = rows["share"].is_valid().to_numpy()
+        self.inside = np.zeros(len(self.states), bool)
+        self.inside[self.origins[self.is_move & (self.origins == self.targets)]] = True
+
+        shares = self.matrix(rows["share"], self.is_move)
+        self.entering, self.leaving = shares[~self.inside][:, self.inside], shares[self.inside][:, ~self.inside]
+        self.within = _expected_visits(shares[self.inside][:, self.inside])
+
+    def matrix(self, values: pa.ChunkedArray, chosen: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(self.states), len(self.states)))
+        matrix[self.origins[chosen], self.targets[chosen]] = values.to_numpy()[chosen]
+        return matrix
+
+
+def _expected_visits(shares: np.ndarray) -> np.ndarray:
+    """The sum of all powers, by repeated squaring. Nothing is subtracted, so what can't be reached stays exactly 0."""
+    visits, power = np.eye(len(shares)), shares
+    # Counts have 63 bits, so no walk that can end is expected to take 2 ** 80 steps.
+    for _ in range(80):
+        if not power.any():
+            return visits
+        visits, power = visits + visits @ power, power @ power
+        power[power < 1e-150] = 0
+    raise ValueError("some walks never end")
+
+
+def _eliminate(rows: pa.Table) -> pa.Table:
+    """For every pair of a block's neighbours, the share of walks that go from one to the other through the block."""
+    front = _Front(rows)
+    neighbours = np.flatnonzero(~front.inside)
+    return pa.table(
+        {
+            "origin": front.states.take(neighbours.repeat(len(neighbours))),
+            "target": front.states.take(np.tile(neighbours, len(neighbours))),
+            "share": (front.entering @ front.within @ front.leaving).ravel(),
+            "block": pa.repeat(rows["block"][0], len(neighbours) ** 2),
+        }
+    )
+
+
+def _carry_back(rows: pa.Table) -> pa.Table:
+    """The expected visits for a block's pairs, from those among its neighbours."""
+    front = _Front(rows)
+    inside, outside = front.inside, ~front.inside
+    visits = front.matrix(rows["visits"], ~front.is_move)
+    among, arriving = visits[np.ix_(outside, outside)], front.entering @ front.within
+    visits[np.ix_(inside, outside)] = outwards = front.within @ front.leaving @ among
+    visits[np.ix_(outside, inside)] = among @ arriving
+    visits[np.ix_(inside, inside)] = front.within + outwards @ arriving
+    return rows.select(_PAIR).append_column("visits", [visits[front.origins, front.targets]]).filter(front.is_move)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.relational import lookup
-from clickloom.storage import materialize, materialize_keys
+from clickloom.operators.relational import lookup
+from clickloom.storage import materialize
 
 # Thinning preserves patterns up to this length and no further.
 MAX_PATTERN_LENGTH = 4
@@ -40,11 +41,11 @@ def frequent_patterns(
     needed = math.ceil(total * min_support)
 
     if long_sequences:
-        long = materialize_keys(lengths.where("is_long"), keys, "long-sequences")
-        item_counts = steps.select(*keys, "item").distinct().groupBy("item").count()
-        frequent = materialize_keys(item_counts.where(F.col("count") >= needed), ["item"], "frequent-items")
-        long_steps = materialize(frequent.listed(long.listed(steps)).distinct(), "long-steps")
-        steps = long.unlisted(steps).unionByName(_thinned(long_steps, keys))
+        long = materialize(lengths.where("is_long").select(*keys), "long-sequences")
+        frequent = steps.select(*keys, "item").distinct().groupBy("item").count().where(F.col("count") >= needed)
+        long_steps = lookup(lookup(steps, long, keys, "left_semi"), frequent, ["item"], "left_semi").distinct()
+        thinned = _thinned(materialize(long_steps, "long-steps"), keys)
+        steps = lookup(steps, long, keys, "left_anti").unionByName(thinned)
     sequences = (
         steps.groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct("place", "item"))).alias("steps"))

@@ -5,15 +5,19 @@ A new pageview can lengthen, merge or renumber a user's earlier sessions, so a r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import HOUR, interval, timestamp
+from clickloom.functions.time import HOUR, MICROSECOND, interval, timestamp
 from clickloom.operators.relational import having, of_users, overall, stack
+from clickloom.sources import Exports, Source
+from clickloom.sources.schemas import EVENTS
+from clickloom.storage import materialize
 
 
 class RefreshBy(StrEnum):
@@ -45,10 +49,82 @@ def active_histories(events: DataFrame, watermark: datetime | None) -> DataFrame
     return histories.groupBy("user_id").agg(new_events.alias("new_events"), F.count("*").alias("history_events"))
 
 
-def users_with_arrivals(sources: Iterable[DataFrame], loaded_since: datetime) -> DataFrame:
-    """The distinct users, null included, with a row in any source that was loaded at or after the given time."""
-    arrivals = (rows.where(F.col("synced_at") >= timestamp(loaded_since)).select("user_id") for rows in sources)
-    return stack(arrivals).distinct()
+class LoadMark(NamedTuple):
+    """How far a source has been read: all loads before ``time``, and so many ``rows`` of the load at that time."""
+
+    time: datetime
+    rows: int
+
+    @property
+    def end(self) -> datetime:
+        """The first instant of which nothing has been read."""
+        return self.time + MICROSECOND if self.rows else self.time
+
+
+class Arrivals:
+    """One pass over the sources that finds both how far each has been loaded and who has become active.
+
+    Tables are exported one by one, so a run may begin in the middle of a load. Each source therefore has its own mark,
+    and a load that has grown since it was marked is taken again.
+
+    Args:
+        exports: If they are read as of a given time, all earlier loads are taken to be complete.
+        since: The marks of the previous run.
+        lateness: How far before its mark a source's loads still count as new.
+
+    Attributes:
+        marks: The marks for the next run.
+        has_news: Whether anything may have been loaded since the previous run.
+    """
+
+    def __init__(
+        self,
+        exports: Exports,
+        sources: Sequence[Source],
+        since: Mapping[str, LoadMark],
+        watermark: datetime | None = None,
+        lateness: timedelta = timedelta(0),
+    ) -> None:
+        parts = (_candidates(exports, source, since.get(source.name), watermark, lateness) for source in sources)
+        self._rows, self._unchanged = stack(parts).withColumn("count", F.lit(1)), []
+        if exports.synced_before:
+            self.marks, self.has_news = {source.name: LoadMark(exports.synced_before, 0) for source in sources}, True
+            return
+
+        if since:
+            self._rows = materialize(self._rows.groupBy(*self._rows.columns[:-1]).count(), "arrivals")
+        loads = self._rows.groupBy("source", "synced_at", "is_marked").agg(F.sum("count").alias("rows"))
+        found = loads.groupBy("source").agg(F.max(F.struct("synced_at", "rows")), F.expr("sum(IF(is_marked, rows, 0))"))
+        self.marks, grown = dict(since), set()
+        for source, latest, marked_rows in found.collect():
+            self.marks[source] = max(LoadMark(*latest), since.get(source, LoadMark(*latest)))
+            if source in since and marked_rows > since[source].rows:
+                grown.add(source)
+        self.has_news = bool(grown) or self.marks != since
+        self._unchanged = [] if lateness else sorted(since.keys() - grown)
+
+    def users_with_new_rows(self) -> DataFrame:
+        """The distinct users, null included, with a row in a load that is new or has grown."""
+        was_read = F.col("is_marked") & F.col("source").isin(self._unchanged)
+        return self._rows.where(~was_read).select("user_id").distinct()
+
+    def users_past_watermark(self) -> DataFrame:
+        """The :func:`active_users`."""
+        return having(self._rows, "user_id").where("is_active").select("user_id").distinct()
+
+
+def _candidates(
+    exports: Exports, source: Source, mark: LoadMark | None, watermark: datetime | None, lateness: timedelta
+) -> DataFrame:
+    """The rows from the marked load on, and all events after the watermark."""
+    first_load, is_active = mark.time - lateness if mark else datetime.min, F.lit(False)
+    if source is EVENTS and watermark:
+        is_active = F.col("event_time") > timestamp(watermark)
+        rows = exports.events().where(is_active | (F.col("synced_at") >= timestamp(first_load)))
+    else:
+        rows = exports.since(first_load).read(source)
+    is_marked = F.col("synced_at").eqNullSafe(timestamp(mark and mark.time)).alias("is_marked")
+    return rows.select(F.lit(source.name).alias("source"), "synced_at", "user_id", is_marked, is_active.alias("is_active"))
 
 
 def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Sequence[int]) -> DataFrame:

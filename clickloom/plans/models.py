@@ -26,6 +26,7 @@ SESSION_COLUMNS = (
     "session_look_forward",
 )
 SESSION_ATTRIBUTES = (*PLACE_COLUMNS, *ENTRY_COLUMNS, *UTM_COLUMNS)
+PAGEVIEW_PROPERTIES = ("device_type", *SESSION_ATTRIBUTES, "carrier", "app_name", *SCREEN_COLUMNS)
 USER_COLUMNS = (
     "user_id",
     "first_session_time",
@@ -41,8 +42,7 @@ USER_COLUMNS = (
 def native_pageviews(pageviews: DataFrame) -> DataFrame:
     """Each pageview once, in the tracker's own session."""
     identifying = ("pageview_id", "user_id", "session_id", "pageview_time", "pageview_source")
-    describing = ("device_type", *SESSION_ATTRIBUTES, "carrier", "app_name", *SCREEN_COLUMNS)
-    return drop_copies(pageviews.select(*identifying, *describing), "pageview_id")
+    return drop_copies(pageviews.select(*identifying, *PAGEVIEW_PROPERTIES), "pageview_id")
 
 
 def label_events(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
@@ -70,9 +70,9 @@ def events_fact(
     return native_events_fact(attribute_events(events, sessions, rules), funnel)
 
 
-def with_funnel_sources_only(labelled_events: DataFrame) -> DataFrame:
+def with_funnel_sources_only(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
     """Blank the ``event_source`` of events outside the funnel, for readers that expect the old warehouse's nulls."""
-    return labelled_events.withColumn("event_source", F.when(F.col("funnel_position") > 0, F.col("event_source")))
+    return events.withColumn("event_source", F.when(is_funnel_event("event_name", funnel), F.col("event_source")))
 
 
 def funnel_by_session(

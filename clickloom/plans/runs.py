@@ -1,6 +1,6 @@
 """Numbered runs of the staging tables that can be stopped at any point and resumed.
 
-A run first records what it will read, then stores its active users, then its tables, and last its line in the run
+A run first stores its active users and records what it will read, then stores its tables, and last its line in the run
 log. Each step is skipped if it was already published, so a restart finishes the very run that was stopped, even if
 the events fact has moved the watermark on or new loads have arrived since.
 """
@@ -8,8 +8,8 @@ the events fact has moved the watermark on or new loads have arrived since.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -17,11 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
-from clickloom.functions.time import DAY, format_time, parse_time, timestamp
-from clickloom.operators.membership import KeyList
+from clickloom.functions.time import DAY, EPOCH, format_time, parse_time, timestamp
 from clickloom.operators.relational import overall
-from clickloom.plans.incremental import RefreshBy, active_users, users_with_arrivals
-from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
+from clickloom.plans.incremental import Arrivals, LoadMark, RefreshBy
+from clickloom.plans.staging import (
+    ALL_TABLES,
+    EVENTS_FACT,
+    SESSIONS_FACT,
+    USERS_DIM,
+    StagingSettings,
+    StagingTables,
+)
 from clickloom.sources import Exports
 from clickloom.storage import Journal, Warehouse
 
@@ -36,37 +42,47 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunPlan:
-    """What a run is going to do, fixed before it changes any table.
+    """What a run is going to do, fixed before it changes any staging table.
 
     Attributes:
+        selected: The tables that it writes.
         synced_before: The run reads the rows that were loaded before this time.
-        refresh_by: How active users are chosen; ``None`` for a full build.
-        watermark: The event time, or the load time, beyond which a row makes its user active.
+        marks: How far each source had been loaded when the run began.
+        refresh_by: How active users are chosen; ``None`` if all rows are rewritten.
+        watermark: The event time beyond which an event makes its user active.
+        relabels: Whether it applies a new funnel to the stored rows instead of reading the exports.
     """
 
     number: int
     settings: str
+    selected: Sequence[str]
     synced_before: datetime
-    refresh_by: RefreshBy | None
-    watermark: datetime | None
+    marks: Mapping[str, LoadMark]
+    refresh_by: RefreshBy | None = None
+    watermark: datetime | None = None
+    relabels: bool = False
 
     @property
     def is_full(self) -> bool:
         return self.refresh_by is None
 
     def to_record(self) -> dict[str, Any]:
-        return asdict(self) | {name: format_time(getattr(self, name)) for name in _PLAN_TIMES}
+        marks = {source: (format_time(time), rows) for source, (time, rows) in self.marks.items()}
+        return asdict(self) | {name: format_time(getattr(self, name)) for name in _PLAN_TIMES} | {"marks": marks}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> RunPlan:
-        return cls(**{**record, **{name: parse_time(record[name]) for name in _PLAN_TIMES}})
+        marks = {source: LoadMark(parse_time(time), rows) for source, (time, rows) in record["marks"].items()}
+        return cls(**{**record, **{name: parse_time(record[name]) for name in _PLAN_TIMES}, "marks": marks})
 
 
 class StagingRuns:
     """Keeps the staging tables of one warehouse up to date with a folder of exports.
 
     Args:
-        lateness: How far the watermark is lowered, so that rows which arrive this late still make their user active.
+        lateness: How far the watermark or the load marks are lowered, so that rows this late still count.
+        selected: The tables to run, by default all. The others are left as they are and read from storage where they
+            are needed. A table that was left out has missed that run's users, so its next run is a full one.
     """
 
     def __init__(
@@ -75,43 +91,58 @@ class StagingRuns:
         tables: StagingTables,
         refresh_by: RefreshBy = RefreshBy.EVENT_TIME,
         lateness: timedelta = timedelta(0),
+        selected: Iterable[str] | None = None,
     ) -> None:
-        exports.validate(tables.settings.sources)
         self.exports = exports
         self.tables = tables
         self.refresh_by = refresh_by
         self.lateness = lateness
+        self.selected = tables.runnable(selected)
         self._plans = Journal(exports.spark, tables.warehouse.path("_runs"))
         self._log = tables.warehouse.table(RUN_LOG)
 
-    def run(self, synced_before: datetime | None = None, full_refresh: bool = False) -> RunPlan:
-        """Finish the last run if it was stopped; otherwise make a new one, which is incremental if it can be.
+    @property
+    def count(self) -> int:
+        """The number of runs that have been begun."""
+        return self._plans.length
 
-        Args:
-            synced_before: Read only rows loaded before this time. By default, all that have been loaded by now.
-            full_refresh: Rebuild everything, giving up a stopped run. Needed after the settings have changed.
-        """
+    @property
+    def has_these_settings(self) -> bool:
+        """Whether the latest run, finished or not, was made with the settings of ``tables``."""
         last = self._last_plan()
-        if last is None or full_refresh:
-            plan = self._new_plan(synced_before, refresh_by=None)
-        elif self._log.holds(last.number):
-            self._require_same_settings(last)
-            plan = self._new_plan(synced_before, self.refresh_by)
-        else:
-            self._require_same_settings(last)
-            logger.info("resuming run %d", last.number)
-            plan = last
-        self._carry_out(plan)
-        return plan
+        return last is not None and last.settings == repr(self.tables.settings)
+
+    def rebuild(self, synced_before: datetime | None = None) -> StagingRuns:
+        """Build the tables anew, giving up a stopped run. This is needed after the settings have changed."""
+        self._carry_out(self._plan_build(synced_before))
+        return self
 
     def catch_up(self, load_times: Iterable[datetime | None]) -> StagingRuns:
-        """Make one run per load time, oldest first, leaving out finished ones. ``None`` stands for the latest load."""
-        if last := self._last_plan():
-            self._require_same_settings(last)
+        """Finish a stopped run. Then make one run per load time, oldest first, unless it would bring nothing new.
+
+        A run reads the rows loaded before its time, which must all have arrived. ``None`` reads whatever is there; if
+        a load is still arriving, the next run takes it again.
+        """
+        self._resume()
         for load_time in load_times:
-            synced_before = load_time or self._after_latest_load()
-            while not self._has_covered(synced_before):
-                self.run(synced_before)
+            last = self._last_plan()
+            if last is None or not all(self.tables.table(name).holds(last.number) for name in self.selected):
+                self.rebuild(load_time)
+            elif load_time is None or load_time > last.synced_before:
+                if plan := self._plan_refresh(last, load_time):
+                    self._carry_out(plan)
+        return self
+
+    def relabel(self, previous: Funnel) -> StagingRuns:
+        """Change stored tables from the ``previous`` funnel to that of the settings, without reading the exports."""
+        if not self.has_these_settings:
+            last, before = self._last_plan(), replace(self.tables.settings, funnel=previous)
+            if last is None or last.settings != repr(before) or before.source_for_funnel_events_only:
+                raise ValueError("only tables that differ in the funnel alone, and have all sources, can be relabelled")
+            if not all(self.tables.table(name).holds(last.number) for name in ALL_TABLES):
+                raise ValueError("bring all three tables up to date before changing the funnel")
+            self._record(last.marks, last.synced_before, selected=ALL_TABLES, relabels=True)
+        self._resume()
         return self
 
     def log(self) -> DataFrame:
@@ -121,55 +152,60 @@ class StagingRuns:
     def _last_plan(self) -> RunPlan | None:
         return RunPlan.from_record(self._plans.latest) if self._plans.latest else None
 
-    def _has_covered(self, synced_before: datetime) -> bool:
-        last = self._last_plan()
-        return last is not None and self._log.holds(last.number) and last.synced_before >= synced_before
-
-    def _require_same_settings(self, last: RunPlan) -> None:
-        if last.settings != repr(self.tables.settings):
-            raise ValueError("the stored tables were built with other settings; run a full refresh")
-
-    def _after_latest_load(self) -> datetime:
-        _, end = self.exports.load_period(self.tables.settings.sources)
-        return end
+    def _resume(self) -> None:
+        if last := self._last_plan():
+            if not self.has_these_settings:
+                raise ValueError("the stored tables were built with other settings; run a full refresh")
+            if not self._log.holds(last.number):
+                self._carry_out(last)
+
+    def _plan_build(self, synced_before: datetime | None) -> RunPlan:
+        arrivals = Arrivals(self.exports.as_of(synced_before), self.tables.settings.sources, since={})
+        return self._record(arrivals.marks, synced_before, selected=self.selected)
+
+    def _plan_refresh(self, last: RunPlan, synced_before: datetime | None) -> RunPlan | None:
+        by_arrival = self.refresh_by == RefreshBy.ARRIVAL
+        watermark = None if by_arrival else self._watermark(last)
+        exports, sources = self.exports.as_of(synced_before), self.tables.settings.sources
+        arrivals = Arrivals(exports, sources, last.marks, watermark, self.lateness * by_arrival)
+        if not arrivals.has_news:
+            return None
+        users = arrivals.users_with_new_rows() if by_arrival else arrivals.users_past_watermark()
+        self.tables.warehouse.table(ACTIVE_USERS).overwrite(users)
+        details = {"selected": self.selected, "refresh_by": self.refresh_by, "watermark": watermark}
+        return self._record(arrivals.marks, synced_before, **details)
 
-    def _new_plan(self, synced_before: datetime | None, refresh_by: RefreshBy | None) -> RunPlan:
+    def _record(self, marks: Mapping[str, LoadMark], synced_before: datetime | None, **details: Any) -> RunPlan:
         plan = RunPlan(
             number=self._plans.length + 1,
             settings=repr(self.tables.settings),
-            synced_before=synced_before or self._after_latest_load(),
-            refresh_by=refresh_by,
-            watermark=None if refresh_by is None else self._watermark(refresh_by),
+            synced_before=synced_before or max((mark.end for mark in marks.values()), default=EPOCH),
+            marks=marks,
+            **details,
         )
         self._plans.append(plan.to_record())
         return plan
 
-    def _watermark(self, refresh_by: RefreshBy) -> datetime | None:
-        last_load = self._last_plan().synced_before
-        mark = last_load if refresh_by == RefreshBy.ARRIVAL else self.tables.high_water_mark()
+    def _watermark(self, last: RunPlan) -> datetime | None:
+        mark = self.tables.high_water_mark(self.selected)
         if mark is None:
             logger.warning("the stored tables hold no time, so nobody is active; run a full refresh to fill them")
             return None
-        if mark - last_load > DAY:
+        if mark - last.synced_before > DAY:
             logger.warning("a wrong clock has moved the watermark to %s, hiding active users; refresh by arrival", mark)
         return mark - self.lateness
 
     def _carry_out(self, plan: RunPlan) -> None:
-        exports = self.exports.as_of(plan.synced_before)
-        users = None if plan.is_full else self._store_active_users(exports, plan)
-        self.tables.build(exports, users, plan.number)
-        self._log.append_line(self._log_line(plan, users), batch=plan.number)
-        logger.info("finished run %d, which read the loads before %s", plan.number, plan.synced_before)
-
-    def _store_active_users(self, exports: Exports, plan: RunPlan) -> KeyList:
-        if plan.refresh_by == RefreshBy.ARRIVAL:
-            users = users_with_arrivals(map(exports.read, self.tables.settings.sources), plan.watermark)
+        users = None if plan.is_full else self.tables.warehouse.table(ACTIVE_USERS).read()
+        if plan.relabels:
+            self.tables.relabel(plan.number)
         else:
-            users = active_users(exports.events(), plan.watermark)
-        return self.tables.warehouse.table(ACTIVE_USERS).overwrite(users, batch=plan.number).as_key_list()
+            self.tables.build(self.exports.as_of(plan.synced_before), users, plan.number, plan.selected)
+        self._log.append_line(self._log_line(plan, users), batch=plan.number)
+        logger.info("finished run %d, which covers the loads before %s", plan.number, plan.synced_before)
 
-    def _log_line(self, plan: RunPlan, users: KeyList | None) -> dict[str, Column]:
-        counts = {"active_users": F.lit(None) if users is None else overall(users.entries, F.count("*"))}
+    def _log_line(self, plan: RunPlan, users: DataFrame | None) -> dict[str, Column]:
+        counts = {"active_users": F.lit(None) if users is None else overall(users, F.count("*"))}
         counts |= {column: F.lit(self.tables.table(name).row_count) for name, column in _COUNT_COLUMNS.items()}
         return {
             "run": F.lit(plan.number),
@@ -189,6 +225,9 @@ def run_staging(
     funnel: Funnel | Iterable[Mapping[str, Any]] = SIGNUP_FUNNEL,
     full_refresh: bool = False,
     rules: SessionRules = DEFAULT_RULES,
+    tables: Iterable[str] = ALL_TABLES,
+    select: Iterable[str] | None = None,
+    source_for_funnel_events_only: bool = False,
     refresh_by: RefreshBy | str = RefreshBy.EVENT_TIME,
     lateness: timedelta = timedelta(0),
     load_times: Iterable[datetime | None] = (None,),
@@ -204,16 +243,21 @@ def run_staging(
         session_mode: Whether sessions are generated from pageviews or are the tracker's own.
         funnel: A funnel, or its steps as records. One with a missing or repeated name or a missing position is refused.
         full_refresh: Rebuild everything in the first run instead of refreshing.
+        tables: The tables that this warehouse stores at all.
+        select: Those of them to run now. The others stay as they are, and later tables are made from them as stored.
+        source_for_funnel_events_only: Whether events outside the funnel are stored without their source.
         refresh_by: Whether users count as active by the time of their events or by the arrival of their rows.
         lateness: How far to lower the watermark in order to take in late rows.
         load_times: One run is made for each, reading the rows loaded before it. ``None`` reads all there are.
     """
     funnel = funnel if isinstance(funnel, Funnel) else Funnel.from_records(funnel)
-    settings = StagingSettings(SessionMode(session_mode), funnel, rules)
-    tables = StagingTables(Warehouse.open(spark, output_dir, environment), settings)
-    runs = StagingRuns(Exports(spark, input_dir), tables, RefreshBy(refresh_by), lateness)
+    stored = tuple(sorted(set(tables)))
+    settings = StagingSettings(SessionMode(session_mode), funnel, rules, stored, source_for_funnel_events_only)
+    staging = StagingTables(Warehouse.open(spark, output_dir, environment), settings)
+    exports = Exports(spark, input_dir).validate(settings.sources)
+    runs = StagingRuns(exports, staging, RefreshBy(refresh_by), lateness, select)
     load_times = iter(load_times)
     if full_refresh:
-        runs.run(next(load_times, None), full_refresh=True)
+        runs.rebuild(next(load_times, None))
     runs.catch_up(load_times)
-    return tables
+    return staging

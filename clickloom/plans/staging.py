@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionMode, SessionRules
+from clickloom.functions.time import parse_time
 from clickloom.operators.checks import column_tests
-from clickloom.operators.membership import KeyList
-from clickloom.operators.relational import new_or_changed, stack
+from clickloom.operators.native import NATIVE_SESSION
+from clickloom.operators.relational import new_or_changed, of_users, stack
 from clickloom.operators.sessionize import generate_sessions
 from clickloom.plans import incremental, models
 from clickloom.sources import Exports, Source
@@ -97,34 +99,69 @@ class StagingTables:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def high_water_mark(self) -> datetime | None:
-        """The latest stored event time or, if events aren't stored, the latest stored session start."""
-        table = self.table(EVENTS_FACT if EVENTS_FACT in self.settings.tables else SESSIONS_FACT)
-        return incremental.high_water_mark(table.read(), table.layout.sort_by)
-
-    def build(self, exports: Exports, users: KeyList | None = None, run: int | None = None) -> StagingTables:
+    def runnable(self, selected: Iterable[str] | None) -> tuple[str, ...]:
+        """A selection in dependency order. Raises ``ValueError`` unless the tables that it starts from are stored."""
+        stored = self.settings.tables
+        chosen = set(stored if selected is None else selected)
+        if not chosen or not chosen <= set(stored):
+            raise ValueError(f"select some of these tables: {', '.join(stored)}")
+        for earlier, later in pairwise(name for name in ALL_TABLES if name in stored):
+            if later in chosen and earlier not in chosen and not self.table(earlier).exists:
+                raise ValueError(f"{later} is made from {earlier}, which hasn't been built")
+        return tuple(name for name in ALL_TABLES if name in chosen)
+
+    def high_water_mark(self, selected: Sequence[str] = ALL_TABLES) -> datetime | None:
+        """The latest event time or session start of the first selected fact, as recorded when it was written."""
+        facts = [name for name in (EVENTS_FACT, SESSIONS_FACT) if name in self.settings.tables]
+        return parse_time(self.table(min(facts, key=lambda name: name not in selected)).greatest)
+
+    def build(
+        self,
+        exports: Exports,
+        users: DataFrame | None = None,
+        run: int | None = None,
+        selected: Sequence[str] = ALL_TABLES,
+    ) -> StagingTables:
         """Store the tables from ``exports``, each one counting from the rows just stored for the one before.
 
         Args:
-            users: If given, only these users are rebuilt, from their whole history; all other rows stay.
+            users: If given, only these distinct users are rebuilt, from their whole history; all other rows stay.
             run: The number of the run. Tables that already hold it are skipped.
+            selected: The tables to write. Other stored tables are used as they are.
         """
+        return self.build_from(exports.read, users, run, selected)
+
+    def build_from(
+        self,
+        rows_of: Callable[[Source], DataFrame],
+        users: DataFrame | None = None,
+        run: int | None = None,
+        selected: Sequence[str] = ALL_TABLES,
+    ) -> StagingTables:
+        """:meth:`build` from sources that a function provides under their business names."""
         settings = self.settings
         funnel, rules = settings.funnel, settings.rules
+        untouched = set(settings.tables) - set(selected)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if users is None else of_users(rows, users)
 
         def read(source: Source) -> DataFrame:
-            return exports.read(source) if users is None else users.listed(exports.read(source))
+            return narrowed(rows_of(source))
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return narrowed(self.read(name)) if name in untouched else self._store(name, rows, users, run)
 
         if settings.is_native:
             events = models.native_events_fact(read(EVENTS), funnel)
         else:
             generated = generate_sessions(read(PAGEVIEWS), rules, models.SESSION_ATTRIBUTES)
-            if settings.needs_sessions:
+            if settings.needs_sessions and untouched.isdisjoint([EVENTS_FACT, SESSIONS_FACT]):
                 generated = materialize(generated.drop("pageview_count"), "sessions")
             events = models.events_fact(read(EVENTS), generated, funnel, rules)
         if settings.source_for_funnel_events_only:
-            events = models.with_funnel_sources_only(events)
-        events = self._store(EVENTS_FACT, events, users, run)
+            events = models.with_funnel_sources_only(events, funnel)
+        events = store(EVENTS_FACT, events)
         if not settings.needs_sessions:
             return self
 
@@ -132,15 +169,47 @@ class StagingTables:
             sessions = models.native_sessions_fact(read(SESSIONS), read(PAGEVIEWS), events, funnel, rules)
         else:
             sessions = models.sessions_fact(generated, events, funnel)
-        sessions = self._store(SESSIONS_FACT, sessions, users, run)
-        if USERS_DIM in settings.tables:
-            self._store(USERS_DIM, models.users_dim(read(USERS), sessions, funnel), users, run)
+        if USERS_DIM in settings.tables and USERS_DIM in selected:
+            store(USERS_DIM, models.users_dim(read(USERS), store(SESSIONS_FACT, sessions), funnel))
+        elif SESSIONS_FACT in selected:
+            store(SESSIONS_FACT, sessions)
+        return self
+
+    def relabel(self, run: int | None = None) -> StagingTables:
+        """Rewrite all three tables for the funnel of the settings, from the stored rows alone. Sessions stay."""
+        funnel, key = self.settings.funnel, NATIVE_SESSION if self.settings.is_native else ["session_id"]
+        events = self._store(EVENTS_FACT, models.label_events(self.read(EVENTS_FACT), funnel), None, run)
+        sessions = self.read(SESSIONS_FACT).select(*models.SESSION_COLUMNS, *models.SESSION_ATTRIBUTES)
+        sessions = self._store(SESSIONS_FACT, models.sessions_fact(sessions, events, funnel, key=key), None, run)
+        self._store(USERS_DIM, models.users_dim(self.read(USERS_DIM), sessions, funnel), None, run)
         return self
 
     def summary(self) -> DataFrame:
-        """One row per stored table: its rows, its distinct users and the conversions it records."""
-        counts = ("count(*) AS row_count", "count(DISTINCT user_id) AS user_count")
-        return self._per_table(lambda name, _: self.read(name).selectExpr(*counts, _CONVERSIONS[name]))
+        """One row per stored table: the last run that wrote it, its rows, its distinct users and its conversions."""
+
+        def report(name: str, _: str) -> DataFrame:
+            table, counts = self.table(name), ("count(*) AS row_count", "count(DISTINCT user_id) AS user_count")
+            counted = table.read().selectExpr(*counts, _CONVERSIONS[name])
+            return counted.select(F.lit(table.batch).cast("int").alias("last_run"), "*")
+
+        return self._per_table(report)
+
+    def step_counts(self) -> DataFrame:
+        """The stored sessions and users in one shape that fits any funnel: their step counts are an array."""
+        steps = F.array(*self.settings.funnel.columns).cast("array<bigint>")
+        sessions = self.read(SESSIONS_FACT).withColumn("has_events", F.isnotnull("conversion_cnt"))
+        with_events = sessions.groupBy("user_id").agg(F.max("has_events").alias("has_events"))
+        users = self.read(USERS_DIM).join(with_events, "user_id", "left").withColumn("session_id", F.lit(None))
+        return stack(
+            rows.select(
+                F.lit(name).alias("table_name"),
+                "user_id",
+                "session_id",
+                F.when(F.col("has_events"), steps).alias("step_counts"),
+                F.col(converting).cast("bigint").alias("converting_sessions"),
+            )
+            for name, rows, converting in [(SESSIONS_FACT, sessions, "conversion"), (USERS_DIM, users, "registration_cnt")]
+        )
 
     def key_tests(self) -> DataFrame:
         """The result of the not-null and the uniqueness test of each stored table's key, as read back from storage."""
@@ -157,7 +226,7 @@ class StagingTables:
             for name in self.settings.tables
         )
 
-    def _store(self, name: str, rows: DataFrame, users: KeyList | None, run: int | None) -> DataFrame:
+    def _store(self, name: str, rows: DataFrame, users: DataFrame | None, run: int | None) -> DataFrame:
         """Store the rows if the table is among the chosen ones, and return the cheapest way to read them."""
         if name not in self.settings.tables:
             return rows
@@ -165,6 +234,6 @@ class StagingTables:
         if users is None:
             return table.overwrite(rows, batch=run).read()
         if "user_id" in table.layout.replace_by:
-            return table.replace(rows, users.entries, batch=run).last_written()
-        changes = new_or_changed(rows, users.listed(table.read()), table.layout.unique_key)
-        return users.listed(table.upsert(changes, batch=run).read())
+            return table.replace(rows, users, batch=run).last_written()
+        changes = new_or_changed(rows, of_users(table.read(), users), table.layout.unique_key)
+        return of_users(table.upsert(changes, batch=run).read(), users)

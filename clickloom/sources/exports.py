@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import EPOCH, MICROSECOND, timestamp
-from clickloom.operators.relational import stack
+from clickloom.functions.time import timestamp
 from clickloom.sources import schemas
 from clickloom.sources.schemas import Source
 
 CATALOG_PREFIX = "catalog:"
+# An export may be partitioned by the date of synced_at under this name. Reads of some loads then skip the others.
+LOAD_DATE = "synced_date"
 
 
 @dataclass(frozen=True)
@@ -22,16 +24,20 @@ class Exports:
     """The exported tables.
 
     Rows come back as delivered, redeliveries included. Each transformation drops repeats itself, after it has
-    narrowed the rows to the columns it needs, or not at all where repeats can't change its result.
+    narrowed the rows to the columns it needs, or not at all where repeats can't change its result. The first read of a
+    source raises ``SchemaMismatch`` if it doesn't match its declaration.
 
     Attributes:
         location: A folder with one ``<table>.parquet`` file or folder per table, or ``catalog:<database>``.
         synced_before: If set, rows that were loaded at or after this time are hidden.
+        synced_from: If set, rows that were loaded before this time are hidden.
     """
 
     spark: SparkSession
     location: str
     synced_before: datetime | None = None
+    synced_from: datetime | None = None
+    _validated: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def events(self) -> DataFrame:
         return self.read(schemas.EVENTS)
@@ -64,44 +70,46 @@ class Exports:
 
     def raw(self, source: Source) -> DataFrame:
         """A source under its declared schema and the tracker's column names."""
-        if table := self._table_name(source):
-            rows = self.spark.table(table)
-        else:
-            rows = self.spark.read.schema(source.schema).parquet(self.path(source))
-        return self._visible(rows.to(source.schema))
+        return self._scan(source).to(source.schema)
+
+    def files(self, source: Source) -> list[Row]:
+        """The ``path``, ``size``, ``first_load`` and ``last_load`` of each file that has rows."""
+        rows = self._scan(source).selectExpr("_metadata.file_path AS path", "_metadata.file_size AS size", "synced_at")
+        loads = F.min("synced_at").alias("first_load"), F.max("synced_at").alias("last_load")
+        return rows.groupBy("path", "size").agg(*loads).collect()
 
-    def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, source: Source, max_batch_bytes: int | None = None, where: Column | None = None) -> DataFrame:
         """A source as a stream of the files that arrive for it, under business column names.
 
         The names of subfolders are ignored, so the files themselves must hold all declared columns.
+
+        Args:
+            where: A condition on the tracker's columns and the files' ``_metadata``.
         """
         reader = self.spark.readStream
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        self._check(source, recursiveFileLookup=True)
         if table := self._table_name(source):
-            rows = reader.table(table).to(source.schema)
+            rows = reader.table(table)
         else:
-            if self.raw(source).inputFiles():
-                source.check(self.spark.read.parquet(self.path(source), recursiveFileLookup=True).schema)
             rows = reader.schema(source.schema).parquet(self.path(source), recursiveFileLookup=True)
-        return source.rename(self._visible(rows))
+        return source.rename(self._visible(rows if where is None else rows.where(where)).to(source.schema))
 
     def as_of(self, synced_before: datetime | None) -> Exports:
         """The exports as they stood just before a given time."""
         return replace(self, synced_before=synced_before)
 
+    def since(self, synced_from: datetime | None) -> Exports:
+        """Only what has been loaded from a given time on."""
+        return replace(self, synced_from=synced_from)
+
     def validate(self, sources: Iterable[Source]) -> Exports:
-        """Raise ``SchemaMismatch`` if a source doesn't match its declaration."""
+        """Check the schemas of sources now, before any work is begun."""
         for source in sources:
-            source.check(self._as_stored(source).schema)
+            self._check(source)
         return self
 
-    def load_period(self, sources: Iterable[Source]) -> tuple[datetime, datetime]:
-        """The time of the first load of the given sources, and the instant just after the last."""
-        loads = stack(self.raw(source).select("synced_at") for source in sources)
-        first, last = loads.agg(F.min("synced_at"), F.max("synced_at")).first()
-        return first or EPOCH, (last or EPOCH) + MICROSECOND
-
     def path(self, source: Source) -> str:
         return f"{self.location}/{source.name}.parquet"
 
@@ -110,11 +118,34 @@ class Exports:
             return None
         return f"{self.location.removeprefix(CATALOG_PREFIX)}.`{source.name}`"
 
-    def _as_stored(self, source: Source) -> DataFrame:
+    def _check(self, source: Source, **options: bool) -> None:
+        if (reading := f"{self.path(source)} {options}") in self._validated:
+            return
+        try:
+            source.check(self._as_stored(source, **options).schema)
+            self._validated.add(reading)
+        except AnalysisException as problem:
+            # A folder without any file has no schema yet.
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+
+    def _scan(self, source: Source) -> DataFrame:
+        self._check(source)
+        table = self._table_name(source)
+        rows = self.spark.table(table) if table else self.spark.read.schema(source.schema).parquet(self.path(source))
+        return self._visible(rows)
+
+    def _as_stored(self, source: Source, **options: bool) -> DataFrame:
         table = self._table_name(source)
-        return self.spark.table(table) if table else self.spark.read.parquet(self.path(source))
+        return self.spark.table(table) if table else self.spark.read.parquet(self.path(source), **options)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.synced_before is None or "synced_at" not in rows.columns:
-            return rows
-        return rows.where(F.col("synced_at") < timestamp(self.synced_before))
+        columns = rows.columns if self.synced_before or self.synced_from else []
+        if self.synced_before and "synced_at" in columns:
+            rows = rows.where(F.col("synced_at") < timestamp(self.synced_before))
+        if self.synced_from and "synced_at" in columns:
+            rows = rows.where(F.col("synced_at") >= timestamp(self.synced_from))
+        if LOAD_DATE in columns:
+            first, last = self.synced_from or datetime.min, self.synced_before or datetime.max
+            rows = rows.where(F.col(LOAD_DATE).between(first.date().isoformat(), last.date().isoformat()))
+        return rows

@@ -1,8 +1,9 @@
 """Where results are kept: Parquet tables that change all at once or not at all, and shared working space."""
 
 from clickloom.storage.files import Journal
-from clickloom.storage.scratch import materialize, materialize_keys, scratch_folder
+from clickloom.storage.scratch import materialize, scratch_folder
+from clickloom.storage.shipping import ship_package
 from clickloom.storage.tables import Layout, Notes, Table
 from clickloom.storage.warehouse import Warehouse
 
-__all__ = ["Journal", "Layout", "Notes", "Table", "Warehouse", "materialize", "materialize_keys", "scratch_folder"]
+__all__ = ["Journal", "Layout", "Notes", "Table", "Warehouse", "materialize", "scratch_folder", "ship_package"]

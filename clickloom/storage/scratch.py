@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.membership import KeyList
-from clickloom.storage.files import Folder
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,17 +24,7 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size of the rows.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose), compression)
-
-
-def materialize_keys(entries: DataFrame, keys: Sequence[str], purpose: str) -> KeyList:
-    """:func:`materialize` a list by which a large table is to be filtered."""
-    spark = entries.sparkSession
-    path = scratch_folder(spark, purpose)
-    return KeyList(_write_and_read(entries, path), keys, Folder(spark, path).size_of("."))
-
-
-def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder leaves a broken table if the job stops. So every write goes
 to a new folder, is checked there, and only then is named in the table's manifest, a small JSON file. Replacing the
 rows of some keys writes just the new rows and those keys, and readers leave out the older rows with an anti-join.
-A refresh therefore doesn't rewrite the history that it leaves alone.
+A refresh therefore doesn't rewrite the history that it leaves alone; :meth:`Table.compact` does, when it is called.
 
 Nothing is ever deleted here; see :meth:`Table.unused_folders`.
 """
@@ -11,7 +11,7 @@ Nothing is ever deleted here; see :meth:`Table.unused_folders`.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.checks import require_key
-from clickloom.operators.membership import KeyList
+from clickloom.operators.relational import lookup
 from clickloom.storage.files import Folder, Journal
 
-# A table merges its latest writes when it has too many, and all of them when replacements have doubled a large table.
-MAX_FOLDERS = 32
-SMALL_TABLE_BYTES = 2**31
-
 TARGET_FILE_BYTES = 256 * 2**20
 MIN_FILE_BYTES = 2**20
 
+_PARTITION = "table_part"
+_WRITTEN, _COMPACTED = "write_id=w", "write_id=c"
+
 Notes = Mapping[str, Any]
 
 
@@ -40,23 +39,34 @@ class Layout:
 
     Attributes:
         distribute_by: The column whose hash spreads rows evenly over files.
-        sort_by: The column that each file is sorted by, so that range filters skip row groups and pages.
+        sort_by: The column that each file is sorted by.
         replace_by: The columns by which :meth:`Table.replace` and :meth:`Table.upsert` find outdated rows.
         unique_key: A column that must be unique and never null. A write that breaks this isn't published.
+        partition_by: A SQL expression for a date or a small number. Each value has folders of its own, which can be
+            read alone. It takes the place of ``distribute_by``, and must follow from ``replace_by`` if that is set.
     """
 
     distribute_by: str | None = None
     sort_by: str | None = None
     replace_by: Sequence[str] = ()
     unique_key: str | None = None
+    partition_by: str | None = None
+
+    @property
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        return F.expr(f"coalesce(string({self.partition_by}), 'none')").alias(_PARTITION)
 
     def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         """Distribute and sort rows for writing. Without a number of ``files``, Spark chooses one."""
-        if self.distribute_by:
+        order = [self.sort_by] if self.sort_by else []
+        if self.partition_by:
+            rows, order = rows.select("*", self.partition).hint("rebalance", _PARTITION), [_PARTITION, *order]
+        elif self.distribute_by:
             rows = rows.repartition(files, self.distribute_by) if files else rows.repartition(self.distribute_by)
         elif files:
-            rows = rows.repartitionByRange(files, self.sort_by) if self.sort_by else rows.repartition(files)
-        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+            rows = rows.repartitionByRange(files, *order) if order else rows.repartition(files)
+        return rows.sortWithinPartitions(*order) if order else rows
 
 
 @dataclass(frozen=True)
@@ -67,12 +77,20 @@ class _Manifest:
     layout: Mapping[str, Any] = field(default_factory=dict)
     row_folders: Sequence[str] = ()
     key_folders: Sequence[str] = ()
-    last_written: str | None = None
-    is_compact: bool = False
+    last_written: Sequence[str] = ()
     batch: int | None = None
     row_count: int | None = None
+    greatest: str | None = None
     notes: Notes = field(default_factory=dict)
 
+    def only(self, partitions: Collection[str]) -> _Manifest:
+        rows, keys = ([name for name in names if _partition(name) in partitions] for names in self.folders)
+        return replace(self, row_folders=rows, key_folders=keys)
+
+    @property
+    def folders(self) -> tuple[Sequence[str], Sequence[str]]:
+        return self.row_folders, self.key_folders
+
 
 class Table:
     """A stored table as it was when this object was made, plus the writes made through this object.
@@ -97,50 +115,65 @@ class Table:
     def notes(self) -> Notes:
         return self._manifest.notes
 
+    @property
+    def batch(self) -> int | None:
+        """The latest batch that wrote to the table."""
+        return self._manifest.batch
+
     @property
     def row_count(self) -> int | None:
         """The number of rows that the last key check saw; ``None`` without a ``unique_key``."""
         return self._manifest.row_count
 
+    @property
+    def greatest(self) -> str | None:
+        """The greatest value of ``sort_by`` that the last key check saw, as text."""
+        return self._manifest.greatest
+
+    @property
+    def partitions(self) -> set[str]:
+        """The names of all stored partitions. A table without ``partition_by`` has one, with the empty name."""
+        return {_partition(name) for names in self._manifest.folders for name in names}
+
     def holds(self, batch: int | None) -> bool:
         """Whether the write of this batch, or of a later one, has been published."""
-        return batch is not None and self._manifest.batch is not None and self._manifest.batch >= batch
+        return batch is not None and self.batch is not None and self.batch >= batch
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The folders of the others aren't even listed."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._rows_of(self._manifest)
+        return self._rows_of(self._manifest if partitions is None else self._manifest.only(partitions))
 
-    def as_key_list(self) -> KeyList:
-        """The table, whose rows are distinct, as a list by which to filter other tables."""
-        entries = self.read()
-        return KeyList(entries, entries.columns, self._bytes_in(self._manifest.row_folders))
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions to which ``rows`` would belong."""
+        return self.read({name for (name,) in rows.select(self.layout.partition).distinct().collect()})
 
     def last_written(self) -> DataFrame:
         """Only the rows that the latest write brought."""
-        return self._rows_of(replace(self._manifest, row_folders=[self._manifest.last_written], key_folders=()))
+        return self._rows_of(replace(self._manifest, row_folders=self._manifest.last_written, key_folders=()))
 
     def overwrite(self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None) -> Table:
         """Make ``rows`` the whole table."""
         if not self.holds(batch):
-            empty = _Manifest(batch=self._manifest.batch)
-            self._publish(empty, rows.schema, self._write(self.layout.arrange(rows)), None, batch, notes)
+            empty = _Manifest(batch=self.batch)
+            self._publish(empty, rows.schema, self._write(self.layout.arrange(rows)), (), batch, notes)
         return self
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
+    def append(self, rows: DataFrame, batch: int | None = None, notes: Notes | None = None) -> Table:
         """Add ``rows``."""
         if not self.holds(batch):
             schema = self._checked(rows.schema)
-            self._publish(self._manifest, schema, self._write(self.layout.arrange(rows)), None, batch)
+            self._publish(self._manifest, schema, self._write(self.layout.arrange(rows)), (), batch, notes)
         return self
 
     def append_loads(self, rows: DataFrame, load: Column, batch: int | None = None) -> Table:
         """Backfill an append-only table in one pass, with separate files for each value of ``load``."""
-        if self.layout.replace_by:
-            raise ValueError(f"{self.path} isn't append-only")
+        if self.layout.replace_by or self.layout.partition_by:
+            raise ValueError(f"{self.path} isn't a plain append-only table")
         if not self.holds(batch):
             loads = rows.withColumn("load", load).hint("rebalance", "load")
-            self._publish(self._manifest, self._checked(rows.schema), self._write(loads, "load"), None, batch)
+            self._publish(self._manifest, self._checked(rows.schema), self._write(loads, split_by="load"), (), batch)
         return self
 
     def append_line(self, values: Mapping[str, Column], batch: int | None = None) -> Table:
@@ -160,22 +193,26 @@ class Table:
         if not self.exists:
             return self.overwrite(rows, batch, notes)
         if not self.holds(batch):
-            schema, row_folder = self._checked(rows.schema), self._write(self.layout.arrange(rows))
-            key_folder = row_folder if keys is None else self._write(keys.select(*self.layout.replace_by))
-            self._publish(self._manifest, schema, row_folder, key_folder, batch, notes)
+            schema = self._checked(rows.schema)
+            row_folders = key_folders = self._write(self.layout.arrange(rows))
+            if keys is not None:
+                alike = Layout(partition_by=self.layout.partition_by)
+                key_folders = self._write(alike.arrange(keys.select(*self.layout.replace_by)))
+            self._publish(self._manifest, schema, row_folders, key_folders, batch, notes)
         return self
 
     def compact(self) -> tuple[int, int]:
-        """Rewrite the table as one folder of few, sorted files. Returns the file counts before and after."""
+        """Rewrite each partition that has changed as few, sorted files. Returns the file counts before and after."""
         files_before = self.file_count()
-        if files_before and not self._manifest.is_compact:
-            self._merge_folders(first=0)
+        if changed := self._changed_partitions():
+            self._rewrite(changed)
         return files_before, self.file_count()
 
     def plain_folder(self) -> str:
         """A folder of ordinary Parquet files that holds just this version's rows. Compacts the table if need be."""
-        self.compact()
-        return f"{self.path}/{self._manifest.row_folders[0]}"
+        writes = set(map(_write_of, self._manifest.row_folders))
+        is_plain = len(writes) == 1 and not self._changed_partitions()
+        return f"{self.path}/{writes.pop() if is_plain else self._rewrite(self.partitions)}"
 
     def file_count(self) -> int:
         return len(self.read().inputFiles())
@@ -184,27 +221,36 @@ class Table:
         """Folders of superseded versions and of stopped writes. Remove them once no job is using the table."""
         manifest, root = self._manifest, Folder(self.spark, self.path)
         versions = [name for name in root.names() if name.startswith("table_version=")]
-        written = {f"{version}/{write}" for version in versions for write in root.names(version)}
-        needed = {*manifest.row_folders, *manifest.key_folders, manifest.last_written}
-        return [f"{self.path}/{folder}" for folder in sorted(written - needed)]
+        writes = {f"{version}/{write}" for version in versions for write in root.names(version)}
+        needed = {*manifest.row_folders, *manifest.key_folders, *manifest.last_written}
+        in_use = set(map(_write_of, needed))
+        unused = (writes - in_use) | {name for write in in_use for name in self._folders_of(write)} - needed
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     @property
     def _manifest(self) -> _Manifest:
         return _Manifest(**(self._versions.latest or {}))
 
+    def _changed_partitions(self) -> set[str]:
+        return {_partition(name) for names in self._manifest.folders for name in names if _COMPACTED not in name}
+
     def _rows_of(self, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        if not manifest.key_folders:
-            return self._scan(manifest.row_folders, schema, recursiveFileLookup=True)
-        *older, newest = manifest.row_folders
+        last_replacement = max(map(_version, manifest.key_folders), default=0)
+        older = [name for name in manifest.row_folders if _version(name) < last_replacement]
+        newer = [name for name in manifest.row_folders if _version(name) >= last_replacement]
+        rows = self._scan(newer, schema, recursiveFileLookup=True)
+        if not older:
+            return rows
         keys = self._scan(manifest.key_folders, schema, basePath=self.path)
         keys = keys.select(*self.layout.replace_by, F.col("table_version").alias("replaced_in_version"))
-        replaced = KeyList(keys, self.layout.replace_by, self._bytes_in(manifest.key_folders))
         is_outdated = F.col("replaced_in_version") > F.col("table_version")
-        kept = replaced.unlisted(self._scan(older, schema, basePath=self.path), is_outdated)
-        return kept.select(*schema.names).unionByName(self._scan([newest], schema))
+        stored = self._scan(older, schema, basePath=self.path)
+        return lookup(stored, keys, self.layout.replace_by, "left_anti", is_outdated).select(*schema.names).union(rows)
 
     def _scan(self, folders: Sequence[str], schema: StructType, **options: Any) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(schema.toNullable())
         return self.spark.read.schema(schema).options(**options).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _checked(self, schema: StructType) -> StructType:
@@ -213,69 +259,66 @@ class Table:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
         return schema
 
-    def _write(self, rows: DataFrame, split_by: str | None = None) -> str:
-        folder = f"table_version={self._versions.length + 1}/write_id=w{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=split_by, compression="zstd")
-        return folder
+    def _new_write(self, kind: str) -> str:
+        return f"table_version={self._versions.length + 1}/{kind}{uuid4().hex[:12]}"
+
+    def _write(self, rows: DataFrame, write: str | None = None, split_by: str | None = None) -> list[str]:
+        write, split_by = write or self._new_write(_WRITTEN), _PARTITION if self.layout.partition_by else split_by
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=split_by, compression="zstd")
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.layout.partition_by:
+            return [write]
+        names = Folder(self.spark, self.path).names(write)
+        return [f"{write}/{name}" for name in sorted(names) if name.startswith(_PARTITION)]
 
     def _publish(
         self,
         base: _Manifest,
         schema: StructType,
-        row_folder: str,
-        key_folder: str | None,
+        row_folders: Sequence[str],
+        key_folders: Sequence[str],
         batch: int | None,
         notes: Notes | None = None,
     ) -> None:
         manifest = _Manifest(
             schema=schema.jsonValue(),
             layout=asdict(self.layout),
-            row_folders=[*base.row_folders, row_folder],
-            key_folders=[*base.key_folders, key_folder] if key_folder else base.key_folders,
-            last_written=row_folder,
+            row_folders=[*base.row_folders, *row_folders],
+            key_folders=[*base.key_folders, *key_folders],
+            last_written=row_folders,
             batch=base.batch if batch is None else batch,
             notes={**base.notes, **(notes or {})},
         )
         if key := self.layout.unique_key:
-            manifest = replace(manifest, row_count=require_key(self._rows_of(manifest), key, self.path))
+            added = self._scan(row_folders, schema, recursiveFileLookup=True)
+            kept = self._rows_of(replace(manifest, row_folders=base.row_folders)) if base.row_folders else None
+            row_count, greatest = require_key(added, kept, key, self.layout.sort_by or key, self.path)
+            manifest = replace(manifest, row_count=row_count, greatest=greatest)
         self._versions.append(asdict(manifest))
-        self._tidy()
-
-    def _tidy(self) -> None:
-        """Keep reads cheap. A folder is only rewritten once as much has been written after it as it holds itself."""
-        manifest = self._manifest
-        is_scattered = len(manifest.row_folders) > MAX_FOLDERS
-        if not is_scattered and not manifest.key_folders:
-            return
-        sizes = [self._bytes_in([folder]) for folder in manifest.row_folders]
-        first_outgrown = next((place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :])), None)
-        if is_scattered or (first_outgrown == 0 and sum(sizes) > SMALL_TABLE_BYTES):
-            self._merge_folders(first_outgrown or 0)
-
-    def _merge_folders(self, first: int) -> None:
-        """Rewrite the row folders from the ``first`` on as one."""
-        manifest = self._manifest
-        kept, merged = manifest.row_folders[:first], manifest.row_folders[first:]
-        rows, size = self._rows_of(replace(manifest, row_folders=merged)), self._bytes_in(merged)
+
+    def _rewrite(self, partitions: set[str]) -> str:
+        old, rest = self._manifest.only(partitions), self._manifest.only(self.partitions - partitions)
+        rows, write = self._rows_of(old), self._new_write(_COMPACTED)
+        size = sum(map(Folder(self.spark, self.path).size_of, old.row_folders))
         # Rows that would fit into a few files are still rewritten by all cores, unless they are tiny.
         cores = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
         files = min(len(rows.inputFiles()), max(math.ceil(size / TARGET_FILE_BYTES), cores))
-        folder = self._write(self.layout.arrange(rows, files))
-
-        key_folders = []
-        if kept and manifest.key_folders:
-            key_folders = [name for name in manifest.key_folders if _version(name) < _version(merged[0])]
-            if later := manifest.key_folders[len(key_folders) :]:
-                keys = self._scan(later, rows.schema, recursiveFileLookup=True).select(*self.layout.replace_by)
-                key_folders.append(self._write(keys.distinct()))
-        if merged == [manifest.last_written]:
-            manifest = replace(manifest, last_written=folder)
-        manifest = replace(manifest, row_folders=[*kept, folder], key_folders=key_folders, is_compact=not kept)
+        folders = self._write(self.layout.arrange(rows, files), write)
+        last_written = folders if old.row_folders == old.last_written else old.last_written
+        manifest = replace(rest, row_folders=[*rest.row_folders, *folders], last_written=last_written)
         self._versions.append(asdict(manifest))
-
-    def _bytes_in(self, folders: Sequence[str]) -> int:
-        return sum(map(Folder(self.spark, self.path).size_of, folders))
+        return write
 
 
 def _version(folder: str) -> int:
     return int(folder.removeprefix("table_version=").partition("/")[0])
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[0]
+
+
+def _partition(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]

@@ -1,20 +1,14 @@
 """Structured Streaming consumers that keep tables current as export files arrive.
 
 Rows reach the tracker weeks late and devices' clocks run ahead, so an event-time watermark would drop rows. The
-consumers that promise complete results therefore keep their state in tables rather than in executors' memory, and
-each micro-batch writes only the keys it touches.
+consumers therefore keep their state in tables rather than in executors' memory. A micro-batch reads only the
+partitions, and writes only the keys, that it touches.
 """
 
 from clickloom.streaming.consumer import Consumer
 from clickloom.streaming.events import AbandonmentAlerts, ActiveUsers, EventIngest, FunnelHourly, FunnelProgress
 from clickloom.streaming.identity import IdentityMap
-from clickloom.streaming.sessions import (
-    ClosedSessions,
-    CurrentSessions,
-    EventPageviews,
-    LiveSessions,
-    SessionsFactRefresh,
-)
+from clickloom.streaming.sessions import ClosedSessions, CurrentSessions, EventPageviews, SessionsFactRefresh
 
 # Each kind of consumer, by the name of the table that it keeps.
 CONSUMERS: dict[str, type[Consumer]] = {
@@ -29,7 +23,6 @@ CONSUMERS: dict[str, type[Consumer]] = {
         FunnelHourly,
         FunnelProgress,
         IdentityMap,
-        LiveSessions,
         SessionsFactRefresh,
     )
 }

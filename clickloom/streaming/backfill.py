@@ -1,73 +1,75 @@
-"""Feed a consumer everything that has been exported so far."""
+"""Feed a consumer everything that has been exported so far, from where it lies."""
 
 from __future__ import annotations
 
 import math
-from uuid import uuid4
+from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import whole_quotient
-from clickloom.functions.time import MICROSECOND, format_time, interval, parse_time, timestamp
-from clickloom.sources import Exports
+from clickloom.functions.time import MICROSECOND, format_time, parse_time, timestamp
 from clickloom.storage.files import Folder, Journal
 from clickloom.streaming.consumer import Consumer
 
 
-def backfill(consumer: Consumer, batches: int = 3) -> DataFrame:
-    """Stream all rows through a consumer in about this many batches, and return its result.
+def backfill(consumer: Consumer, max_batch_bytes: int = 64 * 2**30, min_batches: int = 3) -> DataFrame:
+    """Stream all rows through a consumer, and return its result. It can then go live from the same checkpoint.
 
-    The files are streamed where they lie, unless they are too few to divide or the consumer needs its loads in
-    order. A backfill that was stopped goes on where it left off.
+    A batch holds at most ``max_batch_bytes`` of each source, and less if that would give under ``min_batches``, so a
+    stop loses little. A file stream never divides a file, so one that fills several batches is read in as many passes,
+    each for a period of loads. The last pass brings all other files. Nothing is copied, and a backfill that was stopped
+    goes on where it left off.
     """
-    files = max(len(consumer.exports.raw(source).inputFiles()) for source in consumer.sources)
-    if files >= batches and not consumer.needs_load_order:
-        consumer.start(max_files_per_batch=math.ceil(files / batches)).awaitTermination()
-    else:
-        landing = _Landing(consumer)
-        landing.deliver()
-        landing.divide_new_loads(batches)
-        landing.deliver()
+    progress = Journal(consumer.exports.spark, consumer.warehouse.path(f"_backfills/{consumer.name}"))
+    if not progress.latest:
+        progress.append(_plan(consumer, max_batch_bytes, min_batches))
+    plan = progress.latest
+    passes = len(plan["borders"]) + 1
+    for number in range(plan["next_pass"], passes):
+        share = _share_of_pass(plan, number)
+        streams = [consumer.exports.stream(source, plan["bytes"][source.name], share) for source in consumer.sources]
+        informed = replace(consumer, awaited_from=parse_time(plan["awaited_from"][number]))
+        informed.consume(streams, ahead=passes - 1 - number).awaitTermination()
+        if number + 1 < passes:
+            progress.append(plan | {"next_pass": number + 1})
     consumer.finish()
     return consumer.result()
 
 
-class _Landing:
-    """A copy of the exports, divided into periods of loads that are shown to the consumer one after the other."""
+def _plan(consumer: Consumer, max_batch_bytes: int, min_batches: int) -> dict[str, Any]:
+    """Each source's batch size, the ``large`` files, the ``borders`` of their periods, and each pass's first load."""
+    # Batches can only be put ahead of the lasting query as long as that has never run.
+    is_new = not Folder(consumer.exports.spark, consumer.warehouse.path("_streams")).has(consumer.name)
+    batch_bytes, large, small, passes = {}, [], [], 1
+    for source in consumer.sources:
+        files = consumer.exports.files(source)
+        limit = batch_bytes[source.name] = min(max_batch_bytes, sum(file.size for file in files) // min_batches + 1)
+        for file in files:
+            if is_new and file.size > 2 * limit:
+                large.append(file)
+                passes = max(passes, math.ceil(file.size / limit))
+            else:
+                small.append(file)
 
-    def __init__(self, consumer: Consumer) -> None:
-        spark, path = consumer.exports.spark, consumer.warehouse.path(f"_landing/{consumer.name}")
-        self._consumer = consumer
-        self._folder = Folder(spark, path)
-        self._watched = Exports(spark, path)
-        self._copies = Journal(spark, f"{path}/_copies")
+    starts = [min((file.first_load for file in large or small), default=None)]
+    if large:
+        length = (max(file.last_load for file in large) - starts[0]) // passes + MICROSECOND
+        starts = [starts[0] + number * length for number in range(passes)]
+    return {
+        "bytes": batch_bytes,
+        "large": [file.path for file in large],
+        "borders": [format_time(start) for start in starts[1:]],
+        "awaited_from": [format_time(min([start, *(file.first_load for file in small)])) for start in starts],
+        "next_pass": 0,
+    }
 
-    def divide_new_loads(self, periods: int) -> None:
-        """Copy the loads that no earlier backfill has copied, in one pass over each source."""
-        exports, sources = self._consumer.exports, self._consumer.sources
-        since, before = exports.load_period(sources)
-        if self._copies.latest:
-            since = parse_time(self._copies.latest["before"])
-        if since >= before:
-            return
-        length = (before - since) // periods + MICROSECOND
-        period = whole_quotient(F.col("synced_at") - timestamp(since), interval(length))
-        name = f"copy-{uuid4().hex[:12]}"
-        for source in sources:
-            rows = exports.as_of(before).raw(source).where(F.col("synced_at") >= timestamp(since))
-            copy = f"{self._folder.path}/{name}/{source.name}"
-            rows.withColumn("period", period).write.partitionBy("period").parquet(copy)
-            # An export without rows still gets a file, so that the consumer runs once and creates its tables.
-            rows.limit(0).write.mode("ignore").parquet(f"{copy}/period=0")
-        self._copies.append({"name": name, "before": format_time(before), "waiting": list(range(periods))})
 
-    def deliver(self) -> None:
-        """Move each waiting period into the watched folder, and resume the consumer from its checkpoint."""
-        while (copy := self._copies.latest) and copy["waiting"]:
-            period, *later = copy["waiting"]
-            for source in self._consumer.sources:
-                waiting = f"{copy['name']}/{source.name}/period={period}"
-                self._folder.move(waiting, f"{source.name}.parquet", f"{copy['name']}-{period}")
-            self._consumer.start(landing=self._watched).awaitTermination()
-            self._copies.append(copy | {"waiting": later})
+def _share_of_pass(plan: dict[str, Any], number: int) -> Column:
+    borders = [timestamp(parse_time(border)) for border in plan["borders"]]
+    is_large = F.col("_metadata.file_path").isin(plan["large"])
+    has_begun = F.col("synced_at") >= borders[number - 1] if number else F.lit(True)
+    if number == len(borders):
+        return has_begun | ~is_large
+    return is_large & has_begun & (F.col("synced_at") < borders[number])

@@ -1,11 +1,15 @@
-"""What all consumers share: starting and resuming a query, and counting every row exactly once."""
+"""What all consumers share: starting and resuming a query, and counting every row exactly once.
+
+A micro-batch should cost what it brings, not what has been stored. Spark skips no Parquet data for a filter on a
+``timestamp_ntz``, so state is kept in folders by date or by a hash of the user, and a batch opens only its own.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.config import DEFAULT_RULES, SIGNUP_FUNNEL, Funnel, SessionRules
-from clickloom.functions.time import timestamp
+from clickloom.functions.time import dates_between, interval
 from clickloom.operators.relational import lookup, stack
-from clickloom.runtime import session_settings
 from clickloom.sources import Exports, Source
-from clickloom.storage import Table, Warehouse
+from clickloom.storage import Layout, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -27,17 +30,22 @@ class Consumer(ABC):
     Every write carries the number of its micro-batch, so a batch that is repeated after a stop changes nothing.
 
     Attributes:
-        needs_load_order: Whether batches must come in the order of ``synced_at``. Most consumers take any order.
+        user_buckets: The partitions of state that is kept by user. A table keeps the number that it was made with.
+        compact_every: After so many batches, the partitions that they changed are compacted.
+        awaited_from: Set while loads from this time on are known to be still to come, whatever has been seen.
     """
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
-    needs_load_order: ClassVar[bool] = False
 
     exports: Exports
     warehouse: Warehouse
     funnel: Funnel = SIGNUP_FUNNEL
     rules: SessionRules = DEFAULT_RULES
+    user_buckets: int = 32
+    compact_every: int = 50
+    awaited_from: datetime | None = None
+    _table_names: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: int) -> None:
@@ -47,10 +55,6 @@ class Consumer(ABC):
         """The streaming part of the plan, which runs before :meth:`update`."""
         return stream
 
-    def spark_settings(self) -> dict[str, str]:
-        """Settings for this query alone."""
-        return {}
-
     def finish(self) -> None:
         """Do whatever has to wait until it is known that no more rows will come."""
 
@@ -58,41 +62,68 @@ class Consumer(ABC):
         """The table as it stands."""
         return self.warehouse.table(self.name).read()
 
-    def start(
-        self, every: timedelta | None = None, max_files_per_batch: int | None = None, landing: Exports | None = None
-    ) -> StreamingQuery:
+    def start(self, every: timedelta | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint in the warehouse.
 
         Args:
             every: How often to look for new files. Without it, the query takes in what has arrived and then ends.
-            landing: A folder to watch instead of the exports.
+            max_batch_bytes: How much of each source a batch may hold. It always holds at least one file.
         """
-        exports = landing or self.exports
-        stream = self.prepare(stack(exports.stream(source, max_files_per_batch) for source in self.sources))
+        return self.consume((self.exports.stream(source, max_batch_bytes) for source in self.sources), every)
+
+    def consume(self, streams: Iterable[DataFrame], every: timedelta | None = None, ahead: int = 0) -> StreamingQuery:
+        """:meth:`start` for given streams of the sources.
+
+        Args:
+            ahead: By how many queries this one precedes the lasting one. It then has its own checkpoint, and its
+                batches are numbered below theirs.
+        """
+
+        def take(rows: DataFrame, batch: int) -> None:
+            self.update(rows, batch - (ahead << 32))
+            if (batch + 1) % self.compact_every == 0:
+                for name in sorted(self._table_names):
+                    self.warehouse.table(name).compact()
+
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-        writer = stream.writeStream.foreachBatch(self.update).trigger(**trigger)
-        with session_settings(exports.spark, self.spark_settings()):
-            return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}")).start()
+        checkpoint = self.warehouse.path(f"_streams/{self.name}-{ahead}" if ahead else f"_streams/{self.name}")
+        writer = self.prepare(stack(streams)).writeStream.foreachBatch(take).trigger(**trigger)
+        return writer.option("checkpointLocation", checkpoint).start()
 
+    def table(self, name: str, replace_by: Sequence[str] = (), partition_by: str | None = None) -> Table:
+        """A table that this consumer writes."""
+        self._table_names.add(name)
+        table = self.warehouse.table(name)
+        if not table.exists:
+            table.layout = Layout(replace_by=replace_by, partition_by=partition_by)
+        return table
 
-def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Callable[[str], Column]:
-    """A filter for the times that ``rows`` span. It lets a scan skip the stored files that a batch can't affect."""
-    earliest, latest = rows.agg(F.min(time), F.max(time)).first()
-    if earliest is None:
-        return lambda column: F.lit(False)
-    return lambda column: F.col(column).between(timestamp(earliest) - margin, timestamp(latest) + margin)
+    def by_date(self, name: str, time: str = "synced_at", replace_by: Sequence[str] = ()) -> Table:
+        """A :meth:`table` with a partition for each date of ``time``."""
+        return self.table(name, replace_by, f"date({time})")
 
+    def by_user(self, name: str, user: str = "user_id", replace_by: Sequence[str] = ()) -> Table:
+        """A :meth:`table` that is partitioned by a hash of ``user``."""
+        return self.table(name, replace_by, f"pmod(xxhash64({user}), {self.user_buckets})")
 
-def append_unseen(ledger: Table, rows: DataFrame, key: Sequence[str], batch: int, time: str = "synced_at") -> DataFrame:
-    """Append the rows whose ``key`` the ledger doesn't hold yet, once each, and return just those.
 
-    Copies of a row agree in the non-null ``time``, so only the part of the ledger that the batch spans is read.
-    """
+def dates_near(rows: DataFrame, time: str, back: timedelta = timedelta(0), on: timedelta = timedelta(0)) -> DataFrame:
+    """The dates from so far ``back`` to so far ``on`` from the rows' times, under the name of the time column."""
+    dates = dates_between(F.col(time) - interval(back), F.col(time) + interval(on))
+    return rows.select(F.explode(dates).alias(time))
+
+
+def read_from(table: Table, start: datetime | None) -> DataFrame:
+    """The partitions of a table by date from the date of ``start`` on."""
+    return table.read({day for day in table.partitions if start is None or day >= start.date().isoformat()})
+
+
+def append_unseen(ledger: Table, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
+    """Append the rows whose ``key`` the partitioned ledger doesn't hold yet, once each, and return just those."""
     if not ledger.holds(batch):
         unseen = rows.distinct()
         if ledger.exists:
-            seen = ledger.read().where(time_range(rows, time)(time)).select(*key)
-            unseen = lookup(unseen, seen, key, "left_anti")
+            unseen = lookup(unseen, ledger.read_around(rows).select(*key), key, "left_anti")
         ledger.append(unseen, batch)
     return ledger.last_written()
 
@@ -107,7 +138,7 @@ def merge_into(
     """Aggregate ``rows`` together with the stored rows of their keys, add the ``derive`` columns, and upsert."""
     key = list(table.layout.replace_by)
     if table.exists:
-        stored = table.read().select(*key, *combine)
+        stored = table.read_around(rows).select(*key, *combine)
         rows = rows.unionByName(lookup(stored, rows.select(*key).distinct(), key, "left_semi"))
     merged = rows.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in combine.items()))
     table.upsert(merged.withColumns(dict(derive or {})), batch)

@@ -27,8 +27,7 @@ from clickloom.plans.incremental import high_water_mark
 from clickloom.plans.loading import rejected_rows
 from clickloom.plans.models import EVENT_COLUMNS, label_events
 from clickloom.sources.schemas import EVENTS
-from clickloom.storage import Layout
-from clickloom.streaming.consumer import Consumer, append_unseen, merge_into, time_range
+from clickloom.streaming.consumer import Consumer, append_unseen, dates_near, merge_into, read_from
 
 
 @dataclass(frozen=True)
@@ -43,8 +42,8 @@ class EventIngest(Consumer):
     def update(self, rows: DataFrame, batch: int) -> None:
         accepted = label_events(having(rows, "user_id", "event_time").select(*EVENT_COLUMNS, "synced_at"), self.funnel)
         accepted = accepted.withColumn("is_late", F.col("synced_at") > F.col("event_time") + interval(self.late_after))
-        append_unseen(self.warehouse.table(self.name), accepted, ["event_id"], batch)
-        append_unseen(self.warehouse.table("rejected_events"), rejected_rows(rows, EVENTS), ["event_id"], batch)
+        append_unseen(self.by_date(self.name), accepted, ["event_id"], batch)
+        append_unseen(self.by_date("rejected_events"), rejected_rows(rows, EVENTS), ["event_id"], batch)
 
     def result(self) -> DataFrame:
         return super().result().drop("synced_at")
@@ -63,7 +62,7 @@ class FunnelHourly(Consumer):
     def update(self, rows: DataFrame, batch: int) -> None:
         steps = self.exports.funnel_steps()
         listed = lookup(rows, steps, ["event_name"], "left_semi")
-        unseen = append_unseen(self.warehouse.table(f"{self.name}_events"), listed, ["event_id"], batch)
+        unseen = append_unseen(self.by_date(f"{self.name}_events"), listed, ["event_id"], batch)
         counts = lookup(unseen, steps, ["event_name"]).select(
             floor_time("event_time", HOUR).alias("hour_start"),
             "funnel_name",
@@ -71,7 +70,7 @@ class FunnelHourly(Consumer):
             F.lit(1).alias("event_count"),
             F.col("is_conversion").cast("int").alias("conversion_count"),
         )
-        table = self.warehouse.table(self.name, Layout(replace_by=["hour_start", "funnel_name", "funnel_position"]))
+        table = self.by_date(self.name, "hour_start", replace_by=["hour_start", "funnel_name", "funnel_position"])
         merge_into(table, counts, {"event_count": F.sum, "conversion_count": F.sum}, batch)
 
 
@@ -88,7 +87,7 @@ class FunnelProgress(Consumer):
         return steps.select("event_id", "user_id", "event_time", position, "synced_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        unseen = append_unseen(self.warehouse.table(f"{self.name}_events"), rows, ["event_id"], batch)
+        unseen = append_unseen(self.by_date(f"{self.name}_events"), rows, ["event_id"], batch)
         times = {position: f"{self.funnel.column(position)}_time" for position in self.funnel.positions}
         progress = unseen.selectExpr(
             "user_id",
@@ -97,7 +96,7 @@ class FunnelProgress(Consumer):
             *(f"IF(funnel_position = {position}, event_time, NULL) AS `{name}`" for position, name in times.items()),
         )
         combine = {"furthest_step": F.max, "funnel_events": F.sum} | dict.fromkeys(times.values(), F.min)
-        table = self.warehouse.table(self.name, Layout(replace_by=["user_id"]))
+        table = self.by_user(self.name, replace_by=["user_id"])
         merge_into(table, progress, combine, batch, derive={"in_order": _in_order(times)})
 
 
@@ -129,7 +128,7 @@ class ActiveUsers(Consumer):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         period = ["period_start", "library"]
-        unseen = append_unseen(self.warehouse.table(f"{self.name}_events"), rows, ["event_id"], batch)
+        unseen = append_unseen(self.by_date(f"{self.name}_events"), rows, ["event_id"], batch)
         starts = [F.col("slide_start") - interval(back * self.slide) for back in range(self.slides_per_period)]
         activity = (
             unseen.groupBy("slide_start", "library", "user_id")
@@ -137,10 +136,10 @@ class ActiveUsers(Consumer):
             .withColumn("period_start", F.explode(F.array(*starts)))
         )
         member = [*period, "user_id"]
-        members = self.warehouse.table(f"{self.name}_members")
-        newcomers = append_unseen(members, activity.select(*member), member, batch, time="period_start")
+        members = self.by_date(f"{self.name}_members", "period_start")
+        newcomers = append_unseen(members, activity.select(*member), member, batch)
         counts = stack([newcomers.selectExpr(*period, "1 AS active_users"), activity.select(*period, "event_count")])
-        table = self.warehouse.table(self.name, Layout(replace_by=period))
+        table = self.by_date(self.name, "period_start", replace_by=period)
         merge_into(table, counts, {"active_users": F.sum, "event_count": F.sum}, batch)
 
 
@@ -163,22 +162,26 @@ class AbandonmentAlerts(Consumer):
     def update(self, rows: DataFrame, batch: int) -> None:
         is_start = funnel_position("event_name", self.funnel) == self.funnel.start_position
         converts = is_conversion("event_name", self.funnel)
-        ledger = self.warehouse.table(f"{self.name}_events", Layout(sort_by="event_time"))
+        ledger = self.by_date(f"{self.name}_events", "event_time")
         unseen = append_unseen(ledger, rows.where(is_start | converts), ["event_id"], batch)
-        alerts = self.warehouse.table(self.name, Layout(replace_by=["event_id"]))
+        alerts = self.table(self.name, replace_by=["event_id"])
         judged_until = parse_time(alerts.notes.get("latest_time"))
         latest = latest_of(judged_until, high_water_mark(rows, "event_time"))
 
         # A start is judged when its deadline passes, and again whenever a row of its user arrives near it.
         time, allowed = F.col("event_time"), interval(self.time_allowed)
-        due = ledger.read().where(is_start & (time < timestamp(latest) - allowed))
-        if judged_until is not None:
+        is_due = is_start & (time < timestamp(latest) - allowed)
+        if judged_until is None:
+            due = ledger.read().where(is_due)
+        else:
             was_due = time < timestamp(judged_until) - allowed
-            near_news = due.where(was_due & time_range(unseen, "event_time", self.time_allowed)("event_time"))
-            due = stack([due.where(~was_due), of_users(near_news, unseen.select("user_id").distinct())])
-        due = self.warehouse.table(f"{self.name}_due").overwrite(due.select("event_id", "user_id", time), batch).read()
+            recent = read_from(ledger, judged_until - self.time_allowed)
+            near_news = ledger.read_around(dates_near(unseen, "event_time", back=self.time_allowed))
+            reopened = of_users(near_news.where(is_due & was_due), unseen.select("user_id").distinct())
+            due = stack([recent.where(is_due & ~was_due), reopened])
+        due = self.table(f"{self.name}_due").overwrite(due.select("event_id", "user_id", time), batch).read()
 
-        conversions = ledger.read().where(converts & time_range(due, "event_time", self.time_allowed)("event_time"))
+        conversions = ledger.read_around(dates_near(due, "event_time", on=self.time_allowed)).where(converts)
         answered = {"converted_at": Fold(F.min, "event_time")}
         judged = fold_nearby(due, conversions, ["user_id"], "event_time", self.time_allowed, answered, look_ahead=True)
         abandoned = judged.where("converted_at IS NULL").select(

@@ -10,7 +10,6 @@ from clickloom.analytics.identity import current_targets, real_migrations
 from clickloom.operators.relational import lookup
 from clickloom.plans.loading import rejected_rows
 from clickloom.sources.schemas import MIGRATIONS
-from clickloom.storage import Layout
 from clickloom.streaming.consumer import Consumer, append_unseen
 
 
@@ -23,7 +22,8 @@ class IdentityMap(Consumer):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         key = ["from_user_id"]
-        append_unseen(self.warehouse.table("rejected_migrations"), rejected_rows(rows, MIGRATIONS), rows.columns, batch)
-        calls = self.warehouse.table(f"{self.name}_calls").append(real_migrations(rows).distinct(), batch)
-        touched = lookup(calls.read(), calls.last_written().select(*key).distinct(), key, "left_semi")
-        self.warehouse.table(self.name, Layout(replace_by=key)).upsert(current_targets(touched), batch)
+        append_unseen(self.by_date("rejected_migrations"), rejected_rows(rows, MIGRATIONS), rows.columns, batch)
+        calls = self.by_user(f"{self.name}_calls", *key).append(real_migrations(rows).distinct(), batch)
+        moved = calls.last_written().select(*key).distinct()
+        touched = lookup(calls.read_around(moved), moved, key, "left_semi")
+        self.table(self.name, replace_by=key).upsert(current_targets(touched), batch)

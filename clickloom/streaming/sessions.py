@@ -2,36 +2,74 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import funnel_position, gap_limit, is_funnel_event
-from clickloom.functions.time import DAY, HOUR, epoch_micros, format_time, interval, latest_of, parse_time, timestamp
+from clickloom.functions.time import (
+    DAY,
+    calendar_date,
+    dates_between,
+    format_time,
+    interval,
+    latest_of,
+    parse_time,
+    timestamp,
+)
 from clickloom.operators.attribution import attach_preceding_pageview
-from clickloom.operators.relational import having, lookup, stack
+from clickloom.operators.relational import having, lookup, of_users, stack
 from clickloom.operators.sessionize import (
     TIMELINE,
     cell_of,
-    generate_sessions,
     look_forward,
     merge_spans,
     on_timelines,
     pageview_spans,
+    sessions_of_spans,
 )
 from clickloom.plans import models
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS
-from clickloom.storage import Layout, Notes, Table
-from clickloom.streaming.consumer import Consumer, append_unseen, time_range
+from clickloom.storage import Notes
+from clickloom.streaming.consumer import Consumer, append_unseen, dates_near, read_from
 
 _PUBLISHED_SESSION = ("user_id", "session_source AS library", "session_start_time", "session_end_time")
 
+logger = logging.getLogger(__name__)
+
+
+def absorb_pageviews(
+    consumer: Consumer, name: str, pageviews: DataFrame, batch: int, attributes: Sequence[str] = ()
+) -> None:
+    """Merge distinct new pageviews into a table of sessions, reading and replacing only the sessions near them.
+
+    A session has a row for each ``day`` on which a pageview could join it, so that day's partition finds it however
+    long it has lasted.
+    """
+    rules, table = consumer.rules, consumer.by_date(name, "day", replace_by=[*TIMELINE, "session_start_time", "day"])
+    reach_back = F.col("session_start_time") - gap_limit("session_source", rules)
+
+    def on_their_days(sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn("day", F.explode(dates_between(reach_back, look_forward(rules))))
+
+    spans, superseded = pageview_spans(pageviews, rules, attributes, has_copies=False), None
+    if table.exists:
+        dated = on_timelines(pageviews).withColumn("day", calendar_date("pageview_time"))
+        bounds = F.min("pageview_time").alias("earliest"), F.max("pageview_time").alias("latest")
+        news = dated.groupBy(*TIMELINE, "day").agg(*bounds)
+        is_near = (F.col("latest") >= reach_back) & (F.col("earliest") <= look_forward(rules))
+        near = lookup(table.read_around(dated), news, [*TIMELINE, "day"], "left_semi", is_near).drop("day").distinct()
+        spans, superseded = stack([spans, near]), on_their_days(near)
+    table.replace(on_their_days(merge_spans(spans, rules).drop("session_index")), superseded, batch)
+
 
 @dataclass(frozen=True)
 class CurrentSessions(Consumer):
-    """Keeps all sessions, open ones included. New pageviews are merged into the stored sessions of their timeline."""
+    """Keeps all sessions, open ones included. A late pageview extends or joins the sessions that it touches."""
 
     name = "current_sessions"
     sources = (PAGEVIEWS,)
@@ -41,22 +79,21 @@ class CurrentSessions(Consumer):
         return usable.select("pageview_id", "user_id", "pageview_source", "pageview_time", "landing_page", "synced_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        unseen = append_unseen(self.warehouse.table(f"{self.name}_pageviews"), rows, ["pageview_id"], batch)
-        spans = pageview_spans(unseen, self.rules, ["landing_page"], has_copies=False)
-        touched = on_timelines(unseen).select(*TIMELINE).distinct()
-        table = self.warehouse.table(self.name, Layout(replace_by=TIMELINE))
-        if table.exists:
-            spans = stack([spans, lookup(table.read(), touched, TIMELINE, "left_semi")])
-        table.replace(merge_spans(spans, self.rules), touched, batch)
+        unseen = append_unseen(self.by_date(f"{self.name}_pageviews"), rows, ["pageview_id"], batch)
+        absorb_pageviews(self, self.name, unseen, batch, ["landing_page"])
 
     def result(self) -> DataFrame:
+        sessions = super().result().where(F.col("day") == calendar_date("session_start_time"))
         first_pageview = ("first_pageview.pageview_id AS first_pageview_id", "first_pageview.landing_page")
-        return super().result().selectExpr(*_PUBLISHED_SESSION, *first_pageview, "pageview_count")
+        return sessions.selectExpr(*_PUBLISHED_SESSION, *first_pageview, "pageview_count")
 
 
 @dataclass(frozen=True)
 class ClosedSessions(Consumer):
-    """Appends each session once, when it can no longer change. Loads must arrive in the order of ``synced_at``.
+    """Appends each session once, when it can no longer change. Loads should arrive in the order of ``synced_at``.
+
+    If an overtaken load brings pageviews from a time whose sessions are already published, they go to
+    ``overtaken_pageviews`` with a warning; a published session is never split or revised.
 
     Attributes:
         late_after: A pageview that arrives later than this goes to ``late_pageviews`` and counts for nothing.
@@ -66,116 +103,68 @@ class ClosedSessions(Consumer):
 
     name = "closed_sessions"
     sources = (PAGEVIEWS,)
-    needs_load_order = True
 
     late_after: timedelta = DAY
     close_after: timedelta = 2 * DAY
 
     def update(self, rows: DataFrame, batch: int) -> None:
+        # Odd steps are left for finish(), which may come between any two batches.
+        if self.table(self.name).holds(2 * batch):
+            return
         is_late = F.col("synced_at") > F.col("pageview_time") + interval(self.late_after)
         counts = F.isnotnull("user_id") & ~is_late
-        append_unseen(self.warehouse.table("late_pageviews"), rows.where(is_late), ["pageview_id"], batch)
+        append_unseen(self.by_date("late_pageviews"), rows.where(is_late), ["pageview_id"], batch)
         on_time = rows.where(counts).select("pageview_id", "user_id", "pageview_source", "pageview_time", "synced_at")
-        unseen = append_unseen(self.warehouse.table(f"{self.name}_pageviews"), on_time, ["pageview_id"], batch)
+        unseen = append_unseen(self.by_date(f"{self.name}_pageviews"), on_time, ["pageview_id"], batch)
+        absorb_pageviews(self, f"{self.name}_days", self._without_overtaken(unseen, batch), batch)
 
         in_batch = rows.agg(F.max(F.when(counts, F.col("pageview_time"))), F.max("synced_at")).first()
-        latest_time, latest_load = map(latest_of, in_batch, self._marks())
-        closes = self._is_past(latest_time, self.close_after) & self._is_past(latest_load, self.late_after)
-        notes = {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load), "batch": batch}
-        # Odd steps are left for finish(), which may come between any two batches.
-        self._advance(pageview_spans(unseen, self.rules, has_copies=False), closes, 2 * batch, notes)
+        latest_time, latest_load = map(latest_of, in_batch, map(self._mark, ("latest_time", "latest_load")))
+        bound = None
+        if latest_time:
+            complete_before = min(latest_load, self.awaited_from or latest_load)
+            bound = min(latest_time - self.close_after, complete_before - self.late_after)
+        self._close(bound, 2 * batch, {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load)})
 
     def finish(self) -> None:
         """Close the sessions that were only waiting for further loads."""
-        latest_time, latest_load = self._marks()
-        if latest_time is not None and latest_time - self.close_after > latest_load - self.late_after:
-            step = 2 * self._open_sessions().notes["batch"] + 1
-            self._advance(None, self._is_past(latest_time, self.close_after), step)
-
-    def _open_sessions(self) -> Table:
-        return self.warehouse.table("open_sessions")
-
-    def _marks(self) -> tuple[datetime | None, datetime | None]:
-        """The latest pageview time and the latest load that have been taken in."""
-        notes = self._open_sessions().notes
-        return parse_time(notes.get("latest_time")), parse_time(notes.get("latest_load"))
-
-    def _is_past(self, mark: datetime | None, wait: timedelta) -> Column:
-        return look_forward(self.rules) + interval(wait) < timestamp(mark)
-
-    def _advance(self, new_spans: DataFrame | None, closes: Column, step: int, notes: Notes | None = None) -> None:
-        """Merge spans into the open sessions and mark those that close, then publish the marked ones."""
-        state = self._open_sessions()
-        spans = [] if new_spans is None else [new_spans]
-        if state.exists:
-            spans.append(state.read().where("NOT closes"))
-        state.overwrite(merge_spans(stack(spans), self.rules).withColumn("closes", closes), step, notes or state.notes)
-        closed = state.read().where("closes").selectExpr(*_PUBLISHED_SESSION, "pageview_count")
-        self.warehouse.table(self.name).append(closed, step)
+        if latest_time := self._mark("latest_time"):
+            self._close(latest_time - self.close_after, self.table(self.name).batch | 1, {})
+
+    def open_sessions(self) -> DataFrame:
+        """The sessions that haven't been published yet."""
+        closed_before = self._mark("closed_before")
+        days = read_from(self.warehouse.table(f"{self.name}_days"), closed_before)
+        reach = look_forward(self.rules)
+        return days.where((F.col("day") == calendar_date(reach)) & (reach >= timestamp(closed_before or datetime.min)))
+
+    def _mark(self, name: str) -> datetime | None:
+        return parse_time(self.table(self.name).notes.get(name))
+
+    def _without_overtaken(self, pageviews: DataFrame, batch: int) -> DataFrame:
+        closed_before = self._mark("closed_before")
+        is_overtaken = F.col("pageview_time") < timestamp(closed_before or datetime.min)
+        if closed_before and (count := pageviews.where(is_overtaken).count()):
+            logger.warning("%d pageviews came out of load order, after their sessions were published", count)
+            self.by_date("overtaken_pageviews").append(pageviews.where(is_overtaken), batch)
+        return pageviews.where(~is_overtaken)
+
+    def _close(self, bound: datetime | None, step: int, notes: Notes) -> None:
+        """Publish the open sessions whose look-forward time is before ``bound``."""
+        bound = latest_of(bound, self._mark("closed_before"))
+        closing = self.open_sessions().where(look_forward(self.rules) < timestamp(bound))
+        closing = closing.where(F.col("day") <= calendar_date(timestamp(bound)))
+        published = closing.selectExpr(*_PUBLISHED_SESSION, "pageview_count")
+        self.table(self.name).append(published, step, {**notes, "closed_before": format_time(bound)})
 
 
 @dataclass(frozen=True)
-class LiveSessions(Consumer):
-    """Appends sessions soon after they end, from Spark's own session windows and state store.
-
-    This is the quick and cheap way: state is dropped as the watermark passes, and no table is read back. The price
-    is that pageviews behind the watermark are lost. Where every pageview must count, use :class:`CurrentSessions`.
+class SessionsFactRefresh(Consumer):
+    """Keeps sessions and their funnel counts equal to a full build, by rebuilding the users that each batch touches.
 
-    Attributes:
-        late_after: Pageviews that arrive later than this are ignored.
-        early_after: Pageviews timed more than this after their load are ignored, so they can't drag the watermark on.
-        watermark_delay: How far the watermark trails the latest pageview. No other pageview is lost as long as this
-            exceeds the two limits together, and loads arrive in order.
-        state_partitions: How widely the state is spread, which the first start fixes for good. By default, per core.
+    Their history is kept in two tables by user: the events, and the pageviews reduced to spans.
     """
 
-    name = "live_sessions"
-    sources = (PAGEVIEWS,)
-    needs_load_order = True
-
-    late_after: timedelta = 2 * HOUR
-    early_after: timedelta = HOUR
-    watermark_delay: timedelta = 4 * HOUR
-    state_partitions: int | None = None
-
-    def spark_settings(self) -> dict[str, str]:
-        cores = self.exports.spark.sparkContext.defaultParallelism
-        return {
-            "spark.sql.shuffle.partitions": str(self.state_partitions or cores),
-            # Merging before the shuffle keeps the pageviews of a shared account from meeting in one task.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        }
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        lag = F.col("synced_at") - F.col("pageview_time")
-        prompt = on_timelines(stream).where(lag.between(interval(-self.early_after), interval(self.late_after)))
-        gap = F.make_interval(secs=gap_limit("session_source", self.rules).cast("decimal(18, 6)"))
-        return (
-            prompt.select(*TIMELINE, "pageview_id", "pageview_time")
-            .withColumn("instant", F.timestamp_micros(epoch_micros("pageview_time")))
-            .withWatermark("instant", f"{self.watermark_delay.total_seconds()} seconds")
-            .dropDuplicates(["pageview_id", "instant"])
-            .groupBy(*TIMELINE, F.session_window("instant", gap))
-            .agg(
-                F.min("pageview_time").alias("session_start_time"),
-                F.max("pageview_time").alias("session_end_time"),
-                F.count("*").alias("pageview_count"),
-            )
-            .selectExpr(*_PUBLISHED_SESSION, "pageview_count")
-        )
-
-    def update(self, rows: DataFrame, batch: int) -> None:
-        table = self.warehouse.table(self.name)
-        if table.holds(batch):
-            # The state store only moves on if a repeated batch is computed too.
-            rows.write.format("noop").mode("append").save()
-        table.append(rows, batch)
-
-
-@dataclass(frozen=True)
-class SessionsFactRefresh(Consumer):
-    """Keeps sessions and their funnel counts equal to a full build, by rebuilding the users that each batch touches."""
-
     name = "streamed_sessions_fact"
     sources = (PAGEVIEWS, EVENTS)
 
@@ -184,14 +173,19 @@ class SessionsFactRefresh(Consumer):
         return usable.select("pageview_id", "pageview_source", "pageview_time", *models.SESSIONLESS_EVENT_COLUMNS)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        history = self.warehouse.table(f"{self.name}_history").append(rows, batch)
-        users = history.last_written().select("user_id").distinct()
-        users = self.warehouse.table(f"{self.name}_users").overwrite(users, batch).as_key_list()
-        touched = users.listed(history.read())
-        sessions = generate_sessions(touched, self.rules)
-        events = models.events_fact(having(touched, "event_id"), sessions, self.funnel, self.rules)
-        table = self.warehouse.table(self.name, Layout(sort_by="session_start_time", replace_by=["user_id"]))
-        table.replace(models.sessions_fact(sessions, events, self.funnel, attributes=()), users.entries, batch)
+        users = self.table(f"{self.name}_users").overwrite(rows.select("user_id").distinct(), batch).read()
+
+        def whole_history(part: str, news: DataFrame) -> DataFrame:
+            return of_users(self.by_user(f"{self.name}_{part}").append(news, batch).read_around(users), users)
+
+        # A redelivered pageview moves no span's ends, and the fact doesn't count pageviews.
+        spans = whole_history("spans", pageview_spans(rows, self.rules, has_copies=False))
+        events = whole_history("events", having(rows, "event_id").select(*models.SESSIONLESS_EVENT_COLUMNS).distinct())
+        sessions = sessions_of_spans(spans, self.rules).drop("pageview_count", "first_pageview_id")
+        sessions = self.table(f"{self.name}_rebuilt").overwrite(sessions, batch).read()
+        events = models.events_fact(events, sessions, self.funnel, self.rules)
+        counted = models.sessions_fact(sessions, events, self.funnel, attributes=())
+        self.table(self.name, replace_by=["user_id"]).replace(counted, users, batch)
 
 
 @dataclass(frozen=True)
@@ -216,11 +210,11 @@ class EventPageviews(Consumer):
         return having(rows, "user_id", "source", "time")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        history = self.warehouse.table(f"{self.name}_history", Layout(sort_by="time")).append(rows, batch)
+        history = self.by_date(f"{self.name}_history", "time").append(rows, batch)
         news = history.last_written()
         # New rows can change the matches of events one gap limit away, whose pageviews lie one more limit back.
-        is_near = time_range(news, "time", 2 * max(self.rules.web_gap, self.rules.other_gap))
-        stored = history.read().where(is_near("time"))
+        margin = 2 * max(self.rules.web_gap, self.rules.other_gap)
+        stored = history.read_around(dates_near(news, "time", back=margin, on=margin))
 
         cell = cell_of("time", self.rules, "source")
         affected = news.select("user_id", "source", F.explode(F.array(cell, cell + 1)).alias("cell")).distinct()
@@ -231,4 +225,4 @@ class EventPageviews(Consumer):
         pageviews = having(stored, "pageview_id").selectExpr("*", "source AS pageview_source", "time AS pageview_time")
         matches = attach_preceding_pageview(events.distinct(), pageviews, self.rules, self.attributes)
         matches = matches.select("event_id", "funnel_position", "pageview_id", *self.attributes, "delay_micros")
-        self.warehouse.table(self.name, Layout(replace_by=["event_id"])).upsert(matches, batch)
+        self.table(self.name, replace_by=["event_id"]).upsert(matches, batch)

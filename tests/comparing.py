@@ -15,6 +15,7 @@ STATEMENTS = plain_sql()
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",

@@ -87,6 +87,8 @@ _FUNNELS = [
     *(("signup", step.event_name, step.position, step.is_conversion) for step in SIGNUP_FUNNEL.steps),
     *(("social", "log_in", 1, False), ("social", "é", 1, False), ("social", "share_link", 3, True)),
     *(("social", "view_offer", 4, True), ("social", "never_sent", 7, False), ("unused", "never_sent", 2, True)),
+    *(("deposit", "log_in", 0, False), ("deposit", "", 2, False), ("slip", "share_link", 0, True)),
+    *(("slip", "é", 2, False), ("slip", "view_offer", 2, True), ("slip", "never_sent", 5, False)),
 ]
 
 

@@ -1,7 +1,8 @@
-"""Ways to run the code under test: several cases at once, or with failing writes."""
+"""Ways to run the code under test: several cases at once, with failing writes, or with its work measured."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from clickloom.storage.files import Folder
 
@@ -50,6 +52,19 @@ def stop_before_each_publish(of: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Count the rows that all tasks of the enclosed jobs have ``read`` from files and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def restart_until_done(work: Callable[[], Any]) -> tuple[Any, int]:
     """The result of ``work`` once it gets through, and how often it was stopped before that."""
     for stops in range(30):

@@ -1,12 +1,14 @@
 """The jobs that rest on a memoryless walk, against journeys put together and solved in plain Python."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from clickloom.jobs import journeys, marketing
-from clickloom.operators.markov import reach_probabilities
+from clickloom.operators.markov import solve_walk
 from tests.comparing import assert_same_rows, query
 
 CONVERSION = "complete_signup"
@@ -26,14 +28,31 @@ def chances(paths, goal, blocked=None):
     return chance
 
 
-@pytest.mark.parametrize("max_direct_states", [1_000, 2])
-def test_small_and_large_chains_are_solved_alike(spark, max_direct_states):
-    paths = [["a", "a", "b", "win", None], ["b", "a", "c", None], ["c", "c", None], *[["a", None], ["b", None]] * 40]
-    counts = [(*move, count) for move, count in Counter(move for path in paths for move in pairwise(path)).items()]
-    moves = spark.createDataFrame(counts, "origin string, target string, move_count long")
-    found = reach_probabilities(moves, spark.createDataFrame([("win",), ("b",)], "goal string"), max_direct_states)
-    expected = [(goal, state, value) for goal in ("win", "b") for state, value in chances(paths, goal).items() if value]
-    assert_same_rows(found, expected)
+def assert_solved_as_by_inversion(spark, paths, **options):
+    """Each path is a list of states followed by whether it converts."""
+    counts = Counter(move for path in paths for move in pairwise([None, *path]))
+    states = [None, *sorted({state for path in paths for state in path[:-1]}), True, False]
+    number, shares = {state: index for index, state in enumerate(states)}, np.zeros((len(states), len(states)))
+    for (origin, target), count in counts.items():
+        shares[number[origin], number[target]] = count
+    visits = np.linalg.inv(np.eye(len(states)) - shares / np.maximum(shares.sum(axis=1, keepdims=True), 1))
+    expected = zip(states[:-2], (visits[0] / np.diag(visits)).tolist(), visits[:, -2].tolist(), strict=False)
+
+    rows = [(a, b if isinstance(b, str) else None, b is True, count) for (a, b), count in counts.items()]
+    moves = spark.createDataFrame(rows, "origin string, target string, converts boolean, move_count long")
+    assert_same_rows(solve_walk(moves, **options), expected)
+
+
+@pytest.mark.parametrize("block_states", [1024, 1])
+def test_the_size_of_blocks_changes_no_chance(spark, block_states):
+    paths = [["a", "a", "b", "goal", True], ["b", "a", "", False], ["", "", False], *[["a", False], ["b", False]] * 40]
+    assert_solved_as_by_inversion(spark, paths, block_states=block_states)
+
+
+def test_a_large_chain_with_a_long_loop_is_solved(spark):
+    chance, names = random.Random(1), [f"name {number}" for number in range(1_500)]
+    paths = [[chance.choice(names[:20]), name, *chance.choices(names, k=2), chance.random() < 0.2] for name in names]
+    assert_solved_as_by_inversion(spark, [*paths, [*["ping", "pong"] * 1_000, names[0], True]])
 
 
 def test_conversion_odds(spark, awkward):

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, interval
-from clickloom.operators import checks, membership
+from clickloom.operators import checks
 from clickloom.operators.graphs import connected_components, follow_pointers
 from clickloom.operators.nearby import fold_nearby
 from clickloom.operators.ordered import Fold, Ordering, peak_overlap, running, with_lags
@@ -154,14 +154,12 @@ def test_null_is_a_key_like_any_other(spark):
     assert_same_rows(named, [(1, "one"), (None, "nobody"), (0, None)])
 
 
-@pytest.mark.parametrize("stored_bytes", [0, 100, 10**12])
-def test_a_key_list_is_exact_without_a_filter_and_with_a_crowded_or_sparse_one(spark, monkeypatch, stored_bytes):
-    monkeypatch.setattr(membership, "SHORT_LIST_BYTES", 0)
+def test_semi_and_anti_lookups_divide_the_rows_and_treat_null_as_listed(spark):
     rows = spark.range(-500, 500).selectExpr("id", "nullif(id % 300, 0) AS key")
     is_listed = "key % 7 = 0 OR key IS NULL"
-    keys = membership.KeyList(rows.where(is_listed).select("key").distinct(), ["key"], stored_bytes)
-    assert_same_rows(keys.listed(rows), rows.where(is_listed))
-    assert_same_rows(keys.unlisted(rows), rows.where(f"NOT ({is_listed})"))
+    keys = rows.where(is_listed).select("key").distinct()
+    assert_same_rows(lookup(rows, keys, ["key"], "left_semi"), rows.where(is_listed))
+    assert_same_rows(lookup(rows, keys, ["key"], "left_anti"), rows.where(f"NOT ({is_listed})"))
 
 
 def test_only_rows_that_differ_from_the_stored_ones_count_as_changed(spark):

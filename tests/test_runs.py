@@ -2,15 +2,15 @@ from datetime import datetime
 
 import pytest
 
-from clickloom import SessionMode, SessionRules, Warehouse, run_staging
+from clickloom import Exports, SessionMode, SessionRules, run_staging
+from clickloom.analytics.configured import catalog_funnel
+from clickloom.config import SIGNUP_FUNNEL
 from clickloom.functions.time import DAY, HOUR
-from clickloom.jobs import Options, staging
-from clickloom.operators import membership
 from clickloom.plans.runs import ACTIVE_USERS, RUN_LOG, StagingRuns
 from clickloom.plans.staging import EVENTS_FACT, SESSIONS_FACT, USERS_DIM, StagingSettings, StagingTables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_same_rows
 from tests.example import at
-from tests.running import Stopped, restart_until_done, stop_before_each_publish
+from tests.running import Stopped, stop_before_each_publish
 
 
 @pytest.fixture
@@ -98,18 +98,51 @@ def test_a_broken_funnel_is_refused_before_anything_is_written(spark, awkward, w
     assert warehouse.table_names() == []
 
 
-def test_stopping_at_every_step_changes_nothing(spark, awkward, tmp_path):
-    options = Options(output_dir=str(tmp_path), environment="prod")
-    with stop_before_each_publish():
-        summary, stops = restart_until_done(lambda: staging.staging_run(spark, awkward.location, options))
-    assert stops == 11
-    assert_matches_sql(summary, "staging_run", awkward.location)
-    assert EVENTS_FACT in Warehouse(spark, str(tmp_path), "staging").table_names()
+@pytest.mark.parametrize("first_part", [0, 1])
+def test_a_run_in_the_middle_of_a_load_loses_nothing(run, export, first_part):
+    shared = {"library": "web", "time": at("15:00"), "synced_at": at("23:00") + DAY}
+    rows = [shared | {"event_id": 100 + user, "user_id": user} for user in (1, 2)]
+    export(1, all_events=rows, pageviews=rows[:first_part])
+    run(refresh_by="arrival")
+    exports = export(2, pageviews=rows[first_part:])
+    tables = run(refresh_by="arrival")
+    assert extents(tables).count() == 5
+    assert tables.drift(exports).where("outdated_rows + missing_rows + superfluous_rows > 0").isEmpty()
+
+
+def test_a_table_that_was_left_out_stays_and_is_rebuilt_by_its_next_run(run, load):
+    load(1, (2, "15:00"))
+    written = run(select=[EVENTS_FACT, USERS_DIM]).summary().select("table_name", "last_run", "conversions")
+    assert_same_rows(written, [(EVENTS_FACT, 2, 4), (SESSIONS_FACT, 1, 3), (USERS_DIM, 2, 3)])
+    written = run().summary().select("table_name", "last_run", "conversions")
+    assert_same_rows(written, [(EVENTS_FACT, 3, 4), (SESSIONS_FACT, 3, 4), (USERS_DIM, 3, 4)])
+
+
+def test_a_table_cannot_be_selected_before_the_one_that_it_is_made_from(spark, awkward, warehouse):
+    with pytest.raises(ValueError, match="hasn't been built"):
+        run_staging(spark, awkward.location, warehouse.folder, select=[USERS_DIM])
+
+
+def test_only_funnel_events_keep_their_source_if_so_chosen(spark, export, warehouse):
+    names = ["view_offer", "log_in", None]
+    exports = export(all_events=[{"event_id": n, "library": "ios", "event_table_name": names[n]} for n in range(3)])
+    choices = {"tables": [EVENTS_FACT], "source_for_funnel_events_only": True}
+    events = run_staging(spark, exports.location, warehouse.folder, **choices).read(EVENTS_FACT)
+    assert_same_rows(events.select("event_id", "event_source"), [(0, "ios"), (1, None), (2, None)])
+    assert warehouse.table_names() == [EVENTS_FACT, RUN_LOG]
+
+
+@pytest.mark.parametrize("mode", list(SessionMode))
+def test_relabelled_tables_equal_a_full_build_without_reading_the_exports(spark, awkward, warehouse, mode):
+    run_staging(spark, awkward.location, warehouse.folder, session_mode=mode)
+    tables = StagingTables(warehouse, StagingSettings(mode, catalog_funnel(awkward.funnel_steps(), "social")))
+    StagingRuns(Exports(spark, "nowhere"), tables).relabel(previous=SIGNUP_FUNNEL)
+    assert "step_7" in tables.read(USERS_DIM).columns and "step_2" not in tables.read(SESSIONS_FACT).columns
+    assert tables.drift(awkward).where("outdated_rows + missing_rows + superfluous_rows > 0").isEmpty()
 
 
 @pytest.mark.parametrize("mode", list(SessionMode))
-def test_refreshing_by_arrival_equals_a_full_build_also_for_many_users(spark, awkward, warehouse, monkeypatch, mode):
-    monkeypatch.setattr(membership, "SHORT_LIST_BYTES", 0)
+def test_refreshing_by_arrival_equals_a_full_build(spark, awkward, warehouse, mode):
     load_times = [datetime(2024, 3, 10, 3), datetime(2024, 3, 25), None]
     tables = run_staging(
         spark, awkward.location, warehouse.folder, session_mode=mode, refresh_by="arrival", load_times=load_times

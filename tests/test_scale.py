@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom import Exports
 from clickloom.jobs import all_jobs
-from clickloom.operators.membership import KeyList
-from clickloom.operators.relational import lookup
+from clickloom.operators.relational import lookup, of_users
 from clickloom.runtime import session_settings
 from clickloom.sources.schemas import EVENTS, PAGEVIEWS, SESSIONS
 
@@ -50,7 +49,7 @@ def skewed(request, spark, tmp_path_factory):
     )
     exports = Exports(spark, str(tmp_path_factory.mktemp(request.param)))
     for source in (EVENTS, PAGEVIEWS, SESSIONS):
-        rows.write.parquet(exports.path(source))
+        rows.to(source.schema).write.parquet(exports.path(source))
     return exports
 
 
@@ -106,13 +105,8 @@ def test_the_partition_of_a_hot_key_is_split_in_a_lookup(spark, skewed):
     with session_settings(spark, small_limits):
         joined = lookup(skewed.events(), skewed.pageviews().groupBy("user_id").count(), ["user_id"], "left")
         assert "skew=true" in final_plan(joined.groupBy("user_id").agg(F.max("event_time"), F.max("count"))).toString()
-
-
-def test_a_long_key_list_shuffles_little_more_than_the_listed_rows(spark):
-    rows = spark.range(ROWS)
-    keys = KeyList(spark.range(0, ROWS, 100), ["id"], stored_bytes=2**30)
-    for filtered in (keys.listed(rows), keys.unlisted(rows)):
-        assert sum(count for _, count in shuffles(final_plan(filtered))) < ROWS / 10
+        narrowed = of_users(skewed.events(), skewed.pageviews().select("user_id").distinct())
+        assert "skew=true" in final_plan(narrowed).toString()
 
 
 def test_funnel_reports_read_only_the_rows_and_columns_that_they_need(spark, awkward, capsys):

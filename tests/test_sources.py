@@ -3,7 +3,8 @@ from datetime import datetime
 import pytest
 
 from clickloom import Exports
-from clickloom.functions.time import DAY, MICROSECOND
+from clickloom.functions.time import DAY
+from clickloom.jobs import sessions
 from clickloom.plans import loading
 from clickloom.sources import SchemaMismatch, schemas
 from clickloom.streaming import IdentityMap
@@ -30,6 +31,12 @@ def test_a_missing_or_mistyped_column_stops_the_load(awkward, warehouse, tmp_pat
     assert warehouse.table_names() == []
 
 
+def test_a_report_refuses_an_export_that_lacks_a_column(spark, awkward, tmp_path):
+    renamed = rewritten(awkward, schemas.PAGEVIEWS, tmp_path, "* EXCEPT (library)", "library AS lib")
+    with pytest.raises(SchemaMismatch, match="library is missing"):
+        sessions.sessions_generated(spark, renamed.location)
+
+
 def test_an_optional_column_that_is_missing_is_null(awkward, tmp_path):
     older = rewritten(awkward, schemas.USERS, tmp_path, "* EXCEPT (bets_approved)", "1 AS extra")
     users = older.validate([schemas.USERS]).users()
@@ -62,7 +69,8 @@ def test_exports_can_be_tables_of_the_catalog(spark, awkward, warehouse):
 def test_exports_can_be_read_as_they_stood_before_a_load(export):
     first, second = datetime(2024, 1, 2), datetime(2024, 1, 3)
     exports = export(all_events=[{"event_id": 1, "synced_at": first}, {"event_id": 2, "synced_at": second}])
-    assert exports.load_period([schemas.EVENTS, schemas.USERS]) == (first, second + MICROSECOND)
+    assert [(file.first_load, file.last_load) for file in exports.files(schemas.EVENTS)] == [(first, second)]
+    assert_same_rows(exports.since(second).events().select("event_id"), [(2,)])
     assert_same_rows(exports.as_of(second).events().select("event_id"), [(1,)])
 
 

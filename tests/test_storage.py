@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,7 +8,7 @@ import pytest
 
 from clickloom.operators.checks import CheckFailed
 from clickloom.runtime import session_settings
-from clickloom.storage import Journal, Layout, Warehouse, scratch_folder, tables
+from clickloom.storage import Journal, Layout, Warehouse, scratch_folder
 from tests.comparing import assert_same_rows
 from tests.running import Stopped, stop_before_each_publish
 
@@ -93,39 +94,45 @@ def test_rows_of_another_shape_are_refused(table, owners):
         table.append(owners("a"))
 
 
-def test_many_small_writes_are_compacted(table, rows, owners, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+def test_compaction_keeps_the_rows_the_last_write_and_the_notes(table, rows, owners):
     table.append(rows((5, "c"))).replace(rows((6, "a")), owners("a"), batch=2, notes={"mark": 1})
-    assert table.file_count() == 1
+    assert (table.file_count(), 1) == table.compact()
     assert_same_rows(table.read(), [(3, "b"), (4, None), (5, "c"), (6, "a")])
     assert_same_rows(table.last_written(), [(6, "a")])
-    assert table.holds(2) and table.notes == {"mark": 1}
+    assert table.holds(2) and table.notes == {"mark": 1} and (table.row_count, table.greatest) == (4, "6")
 
 
-def test_merging_small_writes_leaves_a_large_folder_alone_and_changes_no_row(warehouse, rows, owners, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+def test_the_greatest_value_falls_when_its_row_is_replaced(table, rows, owners):
+    assert (table.greatest, table.replace(rows((0, None)), owners(None)).greatest) == ("4", "3")
+
+
+@pytest.mark.parametrize("partition_by", [None, "ascii(owner) % 3"])
+def test_writes_and_compactions_in_any_order_give_the_expected_rows(warehouse, rows, owners, partition_by):
     chance, names = random.Random(1), [*"abcdefghij", None]
-    expected = [(chance.getrandbits(60), chance.choice(names)) for _ in range(5_000)]
-    table = warehouse.table("things", BY_OWNER).overwrite(rows(*expected))
-    large_files = set(table.read().inputFiles())
-    for number in range(10):
+    expected = [(chance.getrandbits(60), chance.choice(names)) for _ in range(500)]
+    table = warehouse.table("things", replace(BY_OWNER, partition_by=partition_by)).overwrite(rows(*expected))
+    for number in range(7):
         replaced, added = chance.sample(names, 2), (number, chance.choice(names))
         if number % 3 == 2:
-            table.append(rows(added))
+            table.append(rows(added)).compact()
         else:
             table.replace(rows(added), owners(*replaced))
             expected = [row for row in expected if row[1] not in replaced]
         expected.append(added)
         assert_same_rows(table.read(), expected)
-        files = set(table.read().inputFiles())
-        # Every row folder but the first may come with a folder of keys.
-        assert large_files < files and len({Path(file).parent for file in files}) < 2 * tables.MAX_FOLDERS
-
-
-def test_a_table_is_compacted_once_replacements_outweigh_it(table, rows, owners, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-    assert table.replace(rows((5, "a")), owners("a")).file_count() > 1
-    assert table.replace(rows((6, "a")), owners("a")).file_count() == 1
+        assert table.row_count == len(expected)
+
+
+def test_partitions_are_read_and_compacted_alone(spark, warehouse, rows, owners):
+    table = warehouse.table("parted", Layout(replace_by=["owner"], partition_by="ascii(owner)"))
+    table.overwrite(rows((1, "a"), (2, "b"), (3, None))).compact()
+    untouched = table.read_around(owners("a", None, "z")).inputFiles()
+    table.upsert(rows((4, "b"))).compact()
+    assert len(untouched) == 2 and set(untouched) < set(table.read().inputFiles())
+    assert not any(folder in file for folder in table.unused_folders() for file in table.read().inputFiles())
+    assert_same_rows(table.read_around(owners("b")), [(4, "b")])
+    warehouse.register("parted")
+    assert_same_rows(spark.table("default.parted"), [(1, "a"), (3, None), (4, "b")])
 
 
 def test_files_are_distributed_sorted_and_compressed(spark, warehouse):

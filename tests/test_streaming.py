@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,37 @@ def test_a_clock_that_runs_ahead_closes_no_session_early(deliver):
     assert_same_rows(deliver(ClosedSessions, pageviews=later), [(1, "web", at("09:00"), at("09:20"), 2)])
 
 
+def test_a_session_that_lasts_for_days_is_extended_at_either_end(deliver):
+    start, step = at("00:10") + DAY, timedelta(minutes=30)
+    deliver(CurrentSessions, pageviews=[tracked(number, start + number * step) for number in range(144)])
+    sessions = deliver(CurrentSessions, pageviews=[tracked(-1, start - step), tracked(144, start + 144 * step)])
+    assert_same_rows(sessions, [(1, "web", start - step, start + 144 * step, -1, None, 146)])
+
+
+def test_an_overtaken_load_splits_no_closed_session_and_every_pageview_is_accounted_for(deliver, warehouse, caplog):
+    later = tracked(2, at("09:00") + 5 * DAY, synced_at=at("10:00") + 5 * DAY)
+    deliver(ClosedSessions, pageviews=[tracked(1, at("09:00"), synced_at=at("10:00")), later])
+    stragglers = [tracked(3, at("09:10"), synced_at=at("11:00")), tracked(4, at("09:20"), synced_at=later["synced_at"])]
+    closed = deliver(ClosedSessions, pageviews=[*stragglers, tracked(1, at("09:00"), synced_at=at("10:00"))])
+
+    assert_same_rows(closed, [(1, "web", at("09:00"), at("09:00"), 1)])
+    assert_same_rows(ClosedSessions(None, warehouse).open_sessions().select("first_pageview.pageview_id"), [(2,)])
+    assert_same_rows(warehouse.table("overtaken_pageviews").read().select("pageview_id"), [(3,)])
+    assert_same_rows(warehouse.table("late_pageviews").read().select("pageview_id"), [(4,)])
+    assert "out of load order" in caplog.text
+
+
+def test_a_backfill_copies_no_export_and_compacts_as_it_goes(export, awkward_rows, warehouse):
+    for part in range(4):
+        exports = export(part, pageviews=awkward_rows["pageviews"][part::4])
+    sessions = backfill(CurrentSessions(exports, warehouse, compact_every=2), max_batch_bytes=20_000)
+    assert_matches_sql(sessions, "stream_sessions", exports.location)
+    table = warehouse.table(CurrentSessions.name)
+    assert table.batch == 3 and table.file_count() == len(table.partitions)
+    written = {path.relative_to(warehouse.path("")).parts[0] for path in Path(warehouse.folder).rglob("*.parquet")}
+    assert written == {"current_sessions", "current_sessions_pageviews"}
+
+
 def test_a_running_query_takes_in_new_files_and_an_older_call_never_wins(export, warehouse):
     exports = export(user_migrations=[{"from_user_id": 1, "to_user_id": 2, "time": at("10:00")}])
     consumer = IdentityMap(exports, warehouse)
@@ -80,7 +112,7 @@ def test_an_export_that_is_a_single_file_can_be_streamed(spark, samples, warehou
 def test_a_consumer_can_go_live_after_a_backfill(export, awkward_rows, warehouse):
     pageviews = awkward_rows["pageviews"]
     consumer = CurrentSessions(export(pageviews=pageviews[:500]), warehouse)
-    backfill(consumer, batches=2)
+    backfill(consumer, min_batches=4)
     export(1, pageviews=pageviews[500:])
     consumer.start().awaitTermination()
     assert_matches_sql(consumer.result(), "stream_sessions", consumer.exports.location)
