@@ -28,7 +28,6 @@ from xxhash import xxh3_64_intdigest
 from clickloom.llm import arrays
 from clickloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks, Totals, parcels
 from clickloom.llm.suffix_arrays import common_prefixes, suffix_array
-from clickloom.llm.workers import with_computed
 
 _MOST_WINDOWS = 64
 _HASHED_AT_ONCE = 1 << 15
@@ -42,17 +41,20 @@ _SPANS = "block long, texts array<int>, starts array<int>, ends array<int>"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_bytes: int = 50, whole_characters: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` bytes that a document with a smaller ``doc_id`` has too.
 
     Strings are judged on the input and never cross documents; repeats within one document stay. In the place of
     ``text``, the result has ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (start, end) and the ``kept``
-    bytes; see :func:`kept_text`. Other columns are carried along, unless they have one of these names.
+    bytes. Other columns are carried along, unless they have one of these names.
 
     A null text is empty. Rows that agree in id and text count once, rows that share only an id take nothing from each
     other, and a null id counts as the largest. No documents give no rows.
 
     Args:
+        whole_characters: Also drop from ``kept`` the rest of characters that a span cuts, so that it is valid text.
         block_bytes: The text that a task holds at once. It needs about fifty times as much memory.
     """
     if min_bytes < 1:
@@ -67,20 +69,11 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, block_by
     send = partial(_send_fragments, width=min_bytes, shards=blocks.count, frequent=block_bytes // (16 * min_bytes))
     fragments = blocks.map_with_totals(lambda block: _cut(block.texts, min_bytes).anchors, send, _FRAGMENTS)
     spans = fragments.groupBy("shard").applyInArrow(lambda lists: _match_shard(lists, min_bytes), _SPANS)
-    remove = partial(_remove_spans, width=min_bytes)
+    remove = partial(_remove_spans, width=min_bytes, whole_characters=whole_characters)
     cleaned = blocks.map_with(spans, remove, StructType([*result, carried.schema["row"]]))
     return cleaned.select("row.*", *result.names)
 
 
-def kept_text(cleaned: DataFrame) -> DataFrame:
-    """Add ``text``: the ``kept`` bytes without the parts of characters that a span cut through."""
-
-    def decode(kept: pa.Array) -> dict[str, pa.Array]:
-        return {"text": pa.array([data.decode(errors="ignore") for data in kept.to_pylist()], pa.string())}
-
-    return with_computed(cleaned, F.col("kept"), decode, "text string")
-
-
 class _Fragments(NamedTuple):
     """Where fragments start in a block's bytes, how many windows each has, and its anchor."""
 
@@ -213,7 +206,7 @@ def _match(contents: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndar
     return matched, begins - firsts[matched], ends - firsts[matched] + width - 1
 
 
-def _remove_spans(block: Block, lists: pa.Table, width: int) -> pa.Table:
+def _remove_spans(block: Block, lists: pa.Table, width: int, whole_characters: bool) -> pa.Table:
     """The first copy of each text loses the spans that came back for it. Later copies lose all their windows."""
     data, offsets = arrays.from_binary(block.texts)
     spans = (arrays.from_lists(lists[name])[0].astype(np.int64) for name in ("texts", "starts", "ends"))
@@ -222,6 +215,9 @@ def _remove_spans(block: Block, lists: pa.Table, width: int) -> pa.Table:
     versions = [_without(data, offsets, *spans), _without(data, offsets, long, np.zeros_like(long), sizes[long])]
     is_later = block.rows["doc_id"].fill_null(NO_ID).to_numpy() > block.first_ids[block.text_numbers]
     cleaned = pa.concat_tables(versions).take(block.text_numbers + is_later * len(sizes))
+    if whole_characters:
+        valid = [kept.decode(errors="ignore").encode() for kept in cleaned["kept"].to_pylist()]
+        cleaned = cleaned.drop_columns("kept").append_column("kept", pa.array(valid, pa.binary()))
     return cleaned.append_column("row", block.rows["row"])
 
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Mapping
 from functools import cached_property
-from pathlib import Path
 from typing import Any, Generic, TypeVar
 from uuid import uuid4
 
@@ -15,15 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.storage.files import Folder
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage import ship_package
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 6 << 20
 
 State = TypeVar("State")
 
-_prepared_applications: set[str] = set()
 _latest_state: dict[str, Any] = {}
 
 
@@ -31,14 +26,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this package, and size Arrow batches for long texts unless the session has a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    package = Path(__file__).parents[1]
-    application = spark.sparkContext.applicationId
-    # A package that isn't a folder came as an archive with --py-files, so the executors have it.
-    if application not in _prepared_applications and package.is_dir():
-        folder, name = Folder(spark, scratch_folder(spark, "code")), f"{package.name}-{uuid4().hex}.zip"
-        folder.create(name, _archive(package))
-        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
-        _prepared_applications.add(application)
+    ship_package(spark)
 
 
 class PerWorker(Generic[State]):
@@ -85,11 +73,3 @@ def with_computed(
     result = f"_computed_{uuid4().hex}"
     computed = rows.withColumn(result, function(source))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
-
-
-def _archive(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return content.getvalue()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.jaccard import Similarity, drop_near_duplicates
 from clickloom.llm.jobs import TOXIC_FROM, packing_vocabulary, quality_model, read_table, toxicity_model
 from clickloom.llm.packing import pack_documents
-from clickloom.llm.passages import kept_text, remove_repeated_passages
+from clickloom.llm.passages import remove_repeated_passages
 from clickloom.llm.quality import rate_quality
 from clickloom.llm.toxicity import score_toxicity
 from clickloom.storage import materialize
@@ -42,11 +42,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that an earlier document has. A document that loses everything goes."""
     # The text travels once: the row that is set aside only remembers whether it was null.
     light = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.substring("text", 1, 0)))
-    cleaned = kept_text(remove_repeated_passages(light, min_bytes=50).where("n_removed < greatest(n_bytes, 1)"))
-    document = F.col("document").withField("text", F.concat("document.text", "text"))
+    cleaned = remove_repeated_passages(light, min_bytes=50, whole_characters=True)
+    document = F.col("document").withField("text", F.concat("document.text", F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.expr("IF(n_removed > 0, char_length(text), document.n_chars)"))
-    return cleaned.select(document.alias("document")).select("document.*")
+    return cleaned.where("n_removed < greatest(n_bytes, 1)").select(document.alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

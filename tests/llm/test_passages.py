@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from clickloom.llm import jobs
-from clickloom.llm.passages import kept_text, remove_repeated_passages
+from clickloom.llm.passages import remove_repeated_passages
 from clickloom.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents_of, edited, prose, sample_rows
@@ -77,8 +77,9 @@ def test_chance_matches_of_any_length_are_exact(spark, width):
 
 
 def test_a_character_that_a_span_cuts_through_is_dropped_from_the_text(spark):
-    cleaned = remove_repeated_passages(documents_of(spark, [(1, "abcdé"), (2, "<abcdè>")]), min_bytes=4)
-    assert kept_text(cleaned).where("doc_id = 2").select("kept", "text").first() == (b"<\xa8>", "<>")
+    documents = documents_of(spark, [(1, "abcdé"), (2, "<abcdè>")])
+    for whole_characters, kept in [(False, b"<\xa8>"), (True, b"<>")]:
+        assert remove_repeated_passages(documents, 4, whole_characters).where("doc_id = 2").first().kept == kept
 
 
 def test_odd_rows_have_defined_results(odd_documents, no_documents):
