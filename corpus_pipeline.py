@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = remove_repeated_passages(light, min_bytes=50, whole_characters=True)
     document = F.col("document").withField("text", F.concat("document.text", F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.expr("IF(n_removed > 0, char_length(text), document.n_chars)"))
+        document = document.withField("n_chars", F.expr("IF(n_removed > 0, length(string(kept)), document.n_chars)"))
     return cleaned.where("n_removed < greatest(n_bytes, 1)").select(document.alias("document")).select("document.*")
 
 
