@@ -152,7 +152,7 @@ def _parser() -> ArgumentParser:
     staging.add_argument("--refresh-by", choices=list(RefreshBy), default=RefreshBy.EVENT_TIME)
     staging.add_argument("--lateness-hours", type=float, default=0, help="how far to lower the watermark")
     staging.add_argument("--full-refresh", action="store_true", help="rebuild everything instead of refreshing")
-    staging.add_argument("--tables", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, help="the tables to keep at all")
+    staging.add_argument("--tables", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, help="the tables to store")
     staging.add_argument("--select", nargs="+", choices=ALL_TABLES, help="run only these, and leave the others alone")
     staging.add_argument("--funnel-sources-only", action="store_true", help="store a source on funnel events only")
 

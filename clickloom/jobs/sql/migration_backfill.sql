@@ -39,7 +39,11 @@ visits AS (
 ),
 placed AS (
     SELECT e.age, event_id, e.person, visit
-    FROM (SELECT *, coalesce(final_id, user_id) AS person FROM (FROM tracked, ages) LEFT JOIN ends USING (age, user_id)) e
+    FROM (
+        SELECT *, coalesce(final_id, user_id) AS person
+        FROM (FROM tracked, ages)
+        LEFT JOIN ends USING (age, user_id)
+    ) e
     LEFT JOIN visits v ON v.age = e.age AND v.person = e.person AND source = library AND time BETWEEN began AND ended
 )
 SELECT

@@ -20,7 +20,8 @@ totals AS (
         [sum((step = 1)::INT), sum((step = 2)::INT), sum((step = 3)::INT), sum((step = 4)::INT)]::BIGINT[] AS steps,
         count(DISTINCT (source, number)) FILTER (step = 4) AS registration_cnt
     FROM visits v
-    LEFT JOIN tracked e ON e.user_id = v.user_id AND library = source AND time BETWEEN began AND ended AND synced_at < night
+    LEFT JOIN tracked e
+        ON e.user_id = v.user_id AND library = source AND time BETWEEN began AND ended AND synced_at < night
     GROUP BY ALL
 ),
 versions AS (

@@ -207,7 +207,10 @@ def _run_twice(spark: SparkSession, input_dir: str, options: Options, refresh_by
 
 
 def _tables(
-    spark: SparkSession, options: Options, mode: SessionMode = SessionMode.GENERATED, names: tuple[str, ...] = ALL_TABLES
+    spark: SparkSession,
+    options: Options,
+    mode: SessionMode = SessionMode.GENERATED,
+    names: tuple[str, ...] = ALL_TABLES,
 ) -> StagingTables:
     return StagingTables(options.warehouse(spark), StagingSettings(mode, options.funnel, options.rules, names))
 

@@ -37,8 +37,9 @@ def train(
     labelled = examples.selectExpr(*features, "double(outcome) AS label")
     labelled = labelled.unionByName(laplace_prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=feature_slots)
+    penalty = prior_strength / labelled.count()
     regression = LogisticRegression(
-        regParam=prior_strength / labelled.count(), standardization=False, maxIter=max_steps, tol=1e-5, family="binomial"
+        regParam=penalty, standardization=False, maxIter=max_steps, tol=1e-5, family="binomial"
     )
     model = Pipeline(stages=[hasher, regression]).fit(labelled)
     if model.stages[-1].summary.totalIterations >= max_steps:

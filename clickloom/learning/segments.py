@@ -84,8 +84,8 @@ def _by_k_means(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.select("user_id", F.lit(0).alias("segment"))
     entries = F.sort_array(F.collect_list(F.expr("struct(int(slot) AS slot, share)"))).alias("entries")
     # No SQL function makes a sparse vector, but one can be parsed from its stored form.
-    stored = F.expr(f"struct(struct(0 AS type, {width} AS size, entries.slot AS indices, entries.share AS values) AS v)")
-    features = F.from_json(F.to_json(stored), StructType().add("v", VectorUDT()))["v"].alias("features")
+    stored = F.expr(f"struct(0 AS type, {width} AS size, entries.slot AS indices, entries.share AS values) AS v")
+    features = F.from_json(F.to_json(F.struct(stored)), StructType().add("v", VectorUDT()))["v"].alias("features")
     vectors = indexer.transform(profiles).groupBy("user_id").agg(entries).select("user_id", features)
     vectors = materialize(vectors, "vectors")
     # The other solver fails if there are fewer different profiles than segments.

@@ -21,7 +21,11 @@ _SOURCES = (EVENTS, PAGEVIEWS, USERS)
 
 
 def record_user_versions(
-    exports: Exports, warehouse: Warehouse, day: date, funnel: Funnel = SIGNUP_FUNNEL, rules: SessionRules = DEFAULT_RULES
+    exports: Exports,
+    warehouse: Warehouse,
+    day: date,
+    funnel: Funnel = SIGNUP_FUNNEL,
+    rules: SessionRules = DEFAULT_RULES,
 ) -> Table:
     """Record the users' counts as of the start of ``day``, closing the versions that they supersede.
 

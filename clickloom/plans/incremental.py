@@ -123,8 +123,8 @@ def _candidates(
         rows = exports.events().where(is_active | (F.col("synced_at") >= timestamp(first_load)))
     else:
         rows = exports.since(first_load).read(source)
-    is_marked = F.col("synced_at").eqNullSafe(timestamp(mark and mark.time)).alias("is_marked")
-    return rows.select(F.lit(source.name).alias("source"), "synced_at", "user_id", is_marked, is_active.alias("is_active"))
+    flags = {"is_marked": F.col("synced_at").eqNullSafe(timestamp(mark and mark.time)), "is_active": is_active}
+    return rows.select(F.lit(source.name).alias("source"), "synced_at", "user_id").withColumns(flags)
 
 
 def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Sequence[int]) -> DataFrame:

@@ -200,6 +200,7 @@ class StagingTables:
         sessions = self.read(SESSIONS_FACT).withColumn("has_events", F.isnotnull("conversion_cnt"))
         with_events = sessions.groupBy("user_id").agg(F.max("has_events").alias("has_events"))
         users = self.read(USERS_DIM).join(with_events, "user_id", "left").withColumn("session_id", F.lit(None))
+        parts = [(SESSIONS_FACT, sessions, "conversion"), (USERS_DIM, users, "registration_cnt")]
         return stack(
             rows.select(
                 F.lit(name).alias("table_name"),
@@ -208,7 +209,7 @@ class StagingTables:
                 F.when(F.col("has_events"), steps).alias("step_counts"),
                 F.col(converting).cast("bigint").alias("converting_sessions"),
             )
-            for name, rows, converting in [(SESSIONS_FACT, sessions, "conversion"), (USERS_DIM, users, "registration_cnt")]
+            for name, rows, converting in parts
         )
 
     def key_tests(self) -> DataFrame:

@@ -56,7 +56,8 @@ class Warehouse:
         folder, qualified = table.plain_folder(), f"`{self.namespace}`.`{name}`"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}` LOCATION {{home}}", home=self.path("_managed"))
         if not self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.createTable(qualified, folder, "parquet", table.read().schema, recursiveFileLookup="true")
+            schema = table.read().schema
+            self.spark.catalog.createTable(qualified, folder, "parquet", schema, recursiveFileLookup="true")
         elif self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is in the catalog already, but not as an external table")
         elif self.spark.table(qualified).dtypes != table.read().dtypes:

@@ -124,7 +124,8 @@ class ClosedSessions(Consumer):
         if latest_time:
             complete_before = min(latest_load, self.awaited_from or latest_load)
             bound = min(latest_time - self.close_after, complete_before - self.late_after)
-        self._close(bound, 2 * batch, {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load)})
+        marks = {"latest_time": format_time(latest_time), "latest_load": format_time(latest_load)}
+        self._close(bound, 2 * batch, marks)
 
     def finish(self) -> None:
         """Close the sessions that were only waiting for further loads."""
