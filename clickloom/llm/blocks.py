@@ -93,7 +93,7 @@ class Blocks:
         buckets = self.count // _BLOCKS_PER_BUCKET + 1
 
         def shorten(keys: np.ndarray) -> np.ndarray:
-            return ((keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys.astype(np.uint32)).view(np.int64)
+            return ((keys >> 32) % buckets << 32 | keys & 0xFFFFFFFF).view(np.int64)
 
         def count_in_block(rows: pa.Table) -> pa.Table:
             block = Block.of(rows)

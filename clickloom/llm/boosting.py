@@ -19,7 +19,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees. A row goes to ``left + 1`` if its ``feature`` exceeds the ``threshold``, else to ``left``.
+    """The nodes of all trees. A row goes to ``left``, or one further if its ``feature`` exceeds the ``threshold``.
 
     A leaf leads to itself, so all rows can take ``depth`` steps through all trees at once.
     """
@@ -73,7 +73,9 @@ class _Grower:
         self._grow(root, np.arange(len(labels)), slopes, depth, (-np.inf, np.inf))
         return root
 
-    def _grow(self, node: int, members: np.ndarray, slopes: np.ndarray, depth: int, bounds: tuple[float, float]) -> None:
+    def _grow(
+        self, node: int, members: np.ndarray, slopes: np.ndarray, depth: int, bounds: tuple[float, float]
+    ) -> None:
         split = self._best_split(members, slopes, bounds) if depth else None
         if split is None:
             value = self._rate * _newton_step(slopes[:, members].sum(axis=1), bounds)[0]
@@ -99,7 +101,8 @@ class _Grower:
         cells = (self._bins[members] + _BINS * np.arange(features)).ravel()
         sums = np.stack([np.bincount(cells, slope[members].repeat(features), features * _BINS) for slope in slopes])
         below = sums.reshape(2, features, _BINS).cumsum(axis=2)
-        (left, left_gain), (right, right_gain) = _newton_step(below, bounds), _newton_step(below[..., -1:] - below, bounds)
+        left, left_gain = _newton_step(below, bounds)
+        right, right_gain = _newton_step(below[..., -1:] - below, bounds)
         gains = np.where((right - left) * self._directions >= 0, left_gain + right_gain - left_gain[:, -1:], 0)
         best = np.unravel_index(gains.argmax(), gains.shape)
         return (*best, (left[best] + right[best]) / 2) if gains[best] > _LEAST_GAIN else None

@@ -126,8 +126,8 @@ def _index_shards(nodes: DataFrame, shard_bytes: int) -> DataFrame:
     """Give each node its ``shard``, its ``place`` in that shard's graph and its ``neighbours`` in all its layers."""
     nodes = nodes.withColumn("length", F.size("embedding"))
     needed = F.ceil(F.sum(F.col("length") * 8) / shard_bytes)
-    sized = lookup(nodes, nodes.groupBy("length").agg(F.greatest(needed, F.lit(_LEAST_SHARDS)).alias("shards")), ["length"])
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
+    shard_counts = nodes.groupBy("length").agg(F.greatest(needed, F.lit(_LEAST_SHARDS)).alias("shards"))
+    dealt = lookup(nodes, shard_counts, ["length"]).withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
 
     def index(rows: pa.Table) -> pa.Table:
         rows = rows.take(np.argsort(arrays.scramble(rows["node"].to_numpy().view(np.uint64))))
@@ -181,7 +181,8 @@ def _link_shards(rows: pa.Table, min_cosine: float, min_recall: float) -> pa.Tab
     pairs = np.unique(np.concatenate([np.empty(0, np.int64), *candidates]))
     for part in np.array_split(pairs, len(pairs) * exact.shape[1] // _PRODUCTS_AT_ONCE + 1):
         low, high = np.divmod(part, 1 << 32)
-        verified = (np.vecdot(exact[low], exact[high]) >= min_cosine) & (low < high) & ~is_crowded[low] & ~is_crowded[high]
+        only_here = (low < high) & ~is_crowded[low] & ~is_crowded[high]
+        verified = only_here & (np.vecdot(exact[low], exact[high]) >= min_cosine)
         record(low[verified], high[verified])
     for own, other in directions:
         crowded = own.start + np.flatnonzero(is_crowded[own])

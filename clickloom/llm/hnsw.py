@@ -84,7 +84,7 @@ class Graph:
         return results
 
     def _insert(self, batch: np.ndarray) -> None:
-        """Link new nodes into the lowest layer. They cannot find each other there yet, so they are compared directly."""
+        """Link new nodes into the lowest layer. No search finds them yet, so they are compared with each other."""
         links, vectors = self.layers[-1], self.vectors[batch]
         fellows = _pack(vectors @ vectors.T, batch)
         np.fill_diagonal(fellows, _EMPTY)

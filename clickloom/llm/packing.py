@@ -57,7 +57,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = 1
                 }
             )
 
-    return _with_turn(pieces, histogram, window).mapInArrow(place, f"{_PIECE}, sequence_id long, offset long, ids binary")
+    in_turn = _with_turn(pieces, histogram, window)
+    return in_turn.mapInArrow(place, f"{_PIECE}, sequence_id long, offset long, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

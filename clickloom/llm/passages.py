@@ -3,7 +3,7 @@
 The rule is that of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). One suffix array
 cannot hold a large corpus, so equal strings are made to meet in the same shard:
 
-1. A *window* is a string of the minimum length. Its *anchor* is the smallest hash of its substrings of half that length,
+1. A *window* is a string of the minimum length. Its *anchor* is the smallest hash of its half-length substrings,
    so equal windows have equal anchors. Consecutive windows with one anchor form a *fragment*.
 2. Anchors are counted over the corpus. A fragment whose anchor occurs once can match nothing and stays where it is.
 3. The others go to the shard of their anchor. The windows of a very frequent anchor go singly, by their own hash.
@@ -221,7 +221,9 @@ def _remove_spans(block: Block, lists: pa.Table, width: int, whole_characters: b
     return cleaned.append_column("row", block.rows["row"])
 
 
-def _without(data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _without(
+    data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Table:
     """Merge the spans of each text where they touch, and cut them out."""
     starts, ends = np.sort(texts << 32 | starts), np.sort(texts << 32 | ends)
     is_gap = np.ones(len(starts) + 1, bool)

@@ -60,10 +60,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words = split_words(pc.ascii_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_counts = np.diff(words.offsets)
+    word_hashes, word_counts = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64), np.diff(words.offsets)
     starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
     padded = np.zeros(words.offsets[-1] + (width - 1) * (len(texts) + 1), np.uint64)
-    padded[arrays.ranges(starts, word_counts)] = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.numbers]
+    padded[arrays.ranges(starts, word_counts)] = word_hashes[words.numbers]
 
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for place in range(width):

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the previous one kept. ``sf_dir`` is the folder with the
-``documents`` and ``labels`` from which the two filters learn. All stages but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the previous one kept. The two filters learn from
+the ``documents`` and ``labels`` in the folder ``sf_dir``. All stages but the last return the columns of ``docs``.
 
 Null and empty texts fail the quality rules; every later stage passes them on. Rows that agree in id and text become one
 in the two deduplication stages, the first of which also leaves out rows without an id. Other columns are carried along

@@ -54,8 +54,8 @@ ODD_ROWS: list[Row] = [
 
 
 def documents_of(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> DataFrame:
-    rows = list(rows)
-    table = pa.table({"doc_id": pa.array([r[0] for r in rows], "int64"), "text": pa.array([r[1] for r in rows], "utf8")})
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], schema)
     return spark.createDataFrame(table).repartition(partitions)
 
 

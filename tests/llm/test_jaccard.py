@@ -43,7 +43,8 @@ def test_the_samples_equal_brute_force(spark, samples):
 @pytest.mark.parametrize(("similarity", "block_bytes"), [(Similarity(4, 85), 40_000), (Similarity(5, 80), 4 << 20)])
 def test_families_lose_no_link_when_their_cells_are_split(spark, similarity, block_bytes):
     rows = families()
-    assert_same_rows(near_duplicates(documents_of(spark, rows), similarity, block_bytes), by_all_pairs(rows, similarity))
+    found = near_duplicates(documents_of(spark, rows), similarity, block_bytes)
+    assert_same_rows(found, by_all_pairs(rows, similarity))
 
 
 @pytest.mark.parametrize("percent", [60, 75, 100])

@@ -68,7 +68,8 @@ def test_odd_rows_are_packed_alike_in_any_layout(spark, odd_documents):
 
 def test_sequences_are_assembled_from_their_pieces(spark):
     pieces = pack_documents(documents_of(spark, [(1, "a b c"), (2, None), (3, "a")]), packing_vocabulary(), window=5)
-    found = [(s.sequence_id, np.frombuffer(s.ids, "<u4").tolist(), *s[2:]) for s in assemble_sequences(pieces).collect()]
+    sequences = assemble_sequences(pieces).collect()
+    found = [(number, np.frombuffer(ids, "<u4").tolist(), *rest) for number, ids, *rest in sequences]
     assert sorted(found) == [(0, [64, 275, 269, 0, 0], [1, 2], [0, 4]), (1, [64, 0], [3], [0])]
 
 

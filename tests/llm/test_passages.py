@@ -26,7 +26,8 @@ def by_every_window(rows, width):
             if earliest.setdefault(data[at : at + width], rank) < rank:
                 removed[at : at + width] = b"x" * width
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
-        results.append((doc_id, len(data), len(data) - len(kept), [m.span() for m in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((doc_id, len(data), len(data) - len(kept), spans, kept))
     return results
 
 

@@ -64,7 +64,8 @@ def test_held_out_documents_are_rated_as_they_are_labelled(spark, samples):
 
 
 def test_odd_rows_and_labels_are_rated(spark, odd_documents):
-    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (8, 1), (None, 1), (3, None), (4, 7)], "doc_id long, quality int")
+    judgements = [(1, 1), (1, 0), (2, 0), (8, 1), (None, 1), (3, None), (4, 7)]
+    labels = spark.createDataFrame(judgements, "doc_id long, quality int")
     examples = labelled_sample(odd_documents, labels, "quality", 10).select("doc_id", "label").collect()
     assert sorted(examples) == [(1, 1), (2, 0), (8, 1)]
     assert labelled_sample(odd_documents, labels, "quality", 2).count() == 2

@@ -73,7 +73,8 @@ def test_held_out_labels_change_no_score(spark, samples, tmp_path):
     folder = samples / "sf0.001"
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
-    jobs.read_table(spark, str(folder), "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = jobs.read_table(spark, str(folder), "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)), jobs.toxicity_scores(spark, str(folder)))
 
 
