@@ -13,7 +13,7 @@ cannot hold a large corpus, so equal strings are made to meet in the same shard:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -31,6 +31,7 @@ from clickloom.llm.suffix_arrays import common_prefixes, suffix_array
 
 _MOST_WINDOWS = 64
 _HASHED_AT_ONCE = 1 << 15
+_COPIED_AT_ONCE = 1 << 17
 _ARRAY_BYTES = 1 << 20
 _SEPARATOR = 0xFF
 _FRAGMENTS = (
@@ -66,7 +67,7 @@ def remove_repeated_passages(
         F.struct("*").dropFields("text").alias("row"),
     )
     blocks = Blocks.of(carried, block_bytes)
-    send = partial(_send_fragments, width=min_bytes, shards=blocks.count, frequent=block_bytes // (16 * min_bytes))
+    send = partial(_send_fragments, width=min_bytes, shards=blocks.count, frequent=block_bytes // (2 * min_bytes))
     fragments = blocks.map_with_totals(lambda block: _cut(block.texts, min_bytes).anchors, send, _FRAGMENTS)
     spans = fragments.groupBy("shard").applyInArrow(lambda lists: _match_shard(lists, min_bytes), _SPANS)
     remove = partial(_remove_spans, width=min_bytes, whole_characters=whole_characters)
@@ -81,6 +82,19 @@ class _Fragments(NamedTuple):
     windows: np.ndarray
     anchors: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> _Fragments:
+        return _Fragments(*(column[chosen] for column in self))
+
+    def divided(self, most_windows: int) -> Iterator[_Fragments]:
+        """The same windows in fragments of a limited length, a limited number at a time."""
+        firsts = arrays.offsets_of(-(-self.windows // most_windows))
+        for first in range(0, firsts[-1], _COPIED_AT_ONCE):
+            parts = np.arange(first, min(first + _COPIED_AT_ONCE, firsts[-1]))
+            sources = np.searchsorted(firsts, parts, "right") - 1
+            skipped = (parts - firsts[sources]) * most_windows
+            windows = np.minimum(self.windows[sources] - skipped, most_windows)
+            yield _Fragments(self.starts[sources] + skipped, windows, self.anchors[sources])
+
 
 def _cut(texts: pa.Array, width: int) -> _Fragments:
     data, offsets = arrays.from_binary(texts)
@@ -122,38 +136,38 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _send_fragments(block: Block, totals_of: Totals, width: int, shards: int, frequent: int) -> pa.Table:
     """Address a block's fragments with repeated anchors to their shards."""
     data, offsets = arrays.from_binary(block.texts)
-    fragments = _cut(block.texts, width)
-    totals = totals_of(fragments.anchors)
-    steps = np.where(totals > frequent, 1, _MOST_WINDOWS)
-    first_parts = arrays.offsets_of(np.where(totals > 1, -(-fragments.windows // steps), 0))
-
-    sent = []
-    for first, beyond in arrays.row_slices(first_parts, len(data) // 16 + 1):
-        sources = first + arrays.owners(first_parts[first : beyond + 1])
-        skipped = (np.arange(first_parts[first], first_parts[beyond]) - first_parts[sources]) * steps[sources]
-        starts = fragments.starts[sources] + skipped
-        lengths = np.minimum(fragments.windows[sources] - skipped, steps[sources]) + width - 1
-        texts = np.searchsorted(offsets, starts, "right") - 1
-        contents = _substrings(data, starts, lengths)
-
-        routes, single = fragments.anchors[sources], steps[sources] == 1
-        routes[single] = np.fromiter(map(xxh3_64_intdigest, contents.filter(single).to_pylist()), np.uint64)
+
+    def describe(fragments: _Fragments) -> pa.Table:
+        lengths, texts = fragments.windows + width - 1, np.searchsorted(offsets, fragments.starts, "right") - 1
+        contents, doc_ids = _substrings(data, fragments.starts, lengths), block.first_ids[texts]
         # What an earlier text of this block has too is settled, and travels without its content.
         numbers, distinct = arrays.numbered(contents)
-        doc_ids = block.first_ids[texts]
         settled = arrays.smallest_by(numbers, doc_ids, len(distinct))[numbers] < doc_ids
-        columns = {
-            "texts": texts.astype(np.int32),
-            "starts": (starts - offsets[texts]).astype(np.int32),
-            "lengths": lengths.astype(np.int32),
-            "doc_ids": doc_ids,
-            "routes": (routes >> np.uint64(49)).astype(np.int16),
-            "contents": pc.if_else(settled, None, contents),
-        }
-        sent.append(parcels("shard", np.where(settled, block.number, routes % shards).astype(np.int64), columns))
-    if not sent:
+        return pa.table(
+            {
+                "shard": np.where(settled, block.number, fragments.anchors % shards).astype(np.int64),
+                "texts": texts.astype(np.int32),
+                "starts": (fragments.starts - offsets[texts]).astype(np.int32),
+                "lengths": lengths.astype(np.int32),
+                "doc_ids": doc_ids,
+                "routes": (fragments.anchors >> 49).astype(np.int16),
+                "contents": pc.if_else(settled, None, contents),
+            }
+        )
+
+    everything, described = _cut(block.texts, width), []
+    for repeated in everything.where(totals_of(everything.anchors) > 1).divided(_MOST_WINDOWS):
+        rows = describe(repeated)
+        go_singly = (totals_of(repeated.anchors) > frequent) & rows["contents"].is_valid().to_numpy()
+        described.append(rows.filter(~go_singly))
+        for singles in repeated.where(go_singly).divided(1):
+            windows = _substrings(data, singles.starts, singles.windows + width - 1).to_pylist()
+            described.append(describe(singles._replace(anchors=np.fromiter(map(xxh3_64_intdigest, windows), "u8"))))
+    if not described:
         return pa.table({})
-    lists = pa.concat_tables(sent)
+    rows = pa.concat_tables(described)
+    columns = {name: arrays.whole(rows[name]) for name in rows.column_names}
+    lists = parcels("shard", columns.pop("shard").to_numpy(), columns)
     return lists.append_column("block", pa.repeat(block.number, len(lists)))
 
 
