@@ -25,7 +25,7 @@ from clickloom.llm.sharding import shuffle_into_shards
 from clickloom.llm.token_store import read_token_store, write_token_store
 from clickloom.llm.tokens import Vocabulary
 from clickloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from clickloom.storage.scratch import scratch_folder
+from clickloom.storage import materialize, scratch_folder
 
 TOXIC_FROM = 0.3
 
@@ -109,14 +109,16 @@ def stored_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
 
 
 def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, and whether decoding them restores its text."""
+    """Store each document's SentencePiece ids, and report them with whether decoding them restores its text."""
     model = PieceModel.from_file(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return decode_pieces(encode_pieces(read_table(spark, input_dir, "documents"), model), model).select(
+    encoded = encode_pieces(read_table(spark, input_dir, "documents"), model)
+    encoded = encoded.selectExpr("doc_id", "ids", "sha2(coalesce(text, ''), 256) AS digest")
+    return decode_pieces(materialize(encoded, "piece-ids", compression="zstd"), model).selectExpr(
         "doc_id",
         "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32("decoded").alias("decoded_crc32"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        "bigint(size(ids)) AS n_tokens",
+        "crc32(decoded) AS decoded_crc32",
+        "sha2(decoded, 256) = digest AS round_trips",
     )
 
 
