@@ -8,7 +8,7 @@ cannot hold a large corpus, so equal strings are made to meet in the same shard:
 2. Anchors are counted over the corpus. A fragment whose anchor occurs once can match nothing and stays where it is.
 3. The others go to the shard of their anchor. The windows of a very frequent anchor go singly, by their own hash.
 4. A shard's suffix array puts equal windows next to each other, which gives each window its earliest document.
-5. The spans to remove return to the documents.
+5. The runs of windows to remove return to the documents.
 """
 
 from __future__ import annotations
@@ -34,11 +34,9 @@ _HASHED_AT_ONCE = 1 << 15
 _COPIED_AT_ONCE = 1 << 17
 _ARRAY_BYTES = 1 << 20
 _SEPARATOR = 0xFF
-_FRAGMENTS = (
-    "shard long, texts array<int>, starts array<int>, lengths array<int>, doc_ids array<long>, "
-    "routes array<smallint>, contents array<binary>, block long"
-)
-_SPANS = "block long, texts array<int>, starts array<int>, ends array<int>"
+_NO_TWIN = -1
+_RUNS = "starts array<int>, windows array<smallint>, twins array<int>"
+_FRAGMENTS = f"shard long, {_RUNS}, doc_ids array<long>, routes array<smallint>, contents array<binary>, block long"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -69,9 +67,9 @@ def remove_repeated_passages(
     blocks = Blocks.of(carried, block_bytes)
     send = partial(_send_fragments, width=min_bytes, shards=blocks.count, frequent=block_bytes // (2 * min_bytes))
     fragments = blocks.map_with_totals(lambda block: _cut(block.texts, min_bytes).anchors, send, _FRAGMENTS)
-    spans = fragments.groupBy("shard").applyInArrow(lambda lists: _match_shard(lists, min_bytes), _SPANS)
+    runs = fragments.groupBy("shard").applyInArrow(lambda lists: _match_shard(lists, min_bytes), f"block long, {_RUNS}")
     remove = partial(_remove_spans, width=min_bytes, whole_characters=whole_characters)
-    cleaned = blocks.map_with(spans, remove, StructType([*result, carried.schema["row"]]))
+    cleaned = blocks.map_with(runs, remove, StructType([*result, carried.schema["row"]]))
     return cleaned.select("row.*", *result.names)
 
 
@@ -134,24 +132,29 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _send_fragments(block: Block, totals_of: Totals, width: int, shards: int, frequent: int) -> pa.Table:
-    """Address a block's fragments with repeated anchors to their shards."""
+    """Address a block's fragments with repeated anchors to their shards.
+
+    Of equal fragments, only one travels with its content. Those of later documents are known to be repeats, and those
+    of the same document name it as their *twin*, whose fate they share.
+    """
     data, offsets = arrays.from_binary(block.texts)
 
     def describe(fragments: _Fragments) -> pa.Table:
-        lengths, texts = fragments.windows + width - 1, np.searchsorted(offsets, fragments.starts, "right") - 1
-        contents, doc_ids = _substrings(data, fragments.starts, lengths), block.first_ids[texts]
-        # What an earlier text of this block has too is settled, and travels without its content.
+        contents = _substrings(data, fragments.starts, fragments.windows + width - 1)
+        doc_ids = block.first_ids[np.searchsorted(offsets, fragments.starts, "right") - 1]
         numbers, distinct = arrays.numbered(contents)
-        settled = arrays.smallest_by(numbers, doc_ids, len(distinct))[numbers] < doc_ids
+        is_earliest = arrays.smallest_by(numbers, doc_ids, len(distinct))[numbers] == doc_ids
+        twins = arrays.smallest_by(numbers[is_earliest], fragments.starts[is_earliest], len(distinct))[numbers]
+        travels = twins == fragments.starts
         return pa.table(
             {
-                "shard": np.where(settled, block.number, fragments.anchors % shards).astype(np.int64),
-                "texts": texts.astype(np.int32),
-                "starts": (fragments.starts - offsets[texts]).astype(np.int32),
-                "lengths": lengths.astype(np.int32),
+                "shard": np.where(travels, fragments.anchors % shards, block.number).astype(np.int64),
+                "starts": fragments.starts.astype(np.int32),
+                "windows": fragments.windows.astype(np.int16),
+                "twins": np.where(is_earliest & ~travels, twins, _NO_TWIN).astype(np.int32),
                 "doc_ids": doc_ids,
                 "routes": (fragments.anchors >> 49).astype(np.int16),
-                "contents": pc.if_else(settled, None, contents),
+                "contents": pc.if_else(travels, contents, None),
             }
         )
 
@@ -178,27 +181,27 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
 
 
 def _match_shard(lists: pa.Table, width: int) -> pa.Table:
-    """The spans of a shard's fragments that an earlier document has too, addressed to their blocks."""
-    texts, starts, lengths, doc_ids, routes = (
-        arrays.from_lists(lists[name])[0] for name in ("texts", "starts", "lengths", "doc_ids", "routes")
+    """The runs of windows that an earlier document has too, and the fragments without content, by block."""
+    starts, windows, twins, doc_ids, routes = (
+        arrays.from_lists(lists[name])[0] for name in ("starts", "windows", "twins", "doc_ids", "routes")
     )
-    blocks = lists["block"].to_numpy()[arrays.owners(arrays.from_lists(lists["texts"])[1])]
+    blocks = lists["block"].to_numpy()[arrays.owners(arrays.from_lists(lists["starts"])[1])]
     contents = arrays.whole(lists["contents"]).flatten()
     settled = contents.is_null().to_numpy(zero_copy_only=False)
 
-    found = [(np.flatnonzero(settled), np.zeros(settled.sum(), np.int64), lengths[settled])]
+    found = [(np.flatnonzero(settled), np.zeros(settled.sum(), np.int64), windows[settled])]
     array_count = contents.nbytes // _ARRAY_BYTES + 1
     for number in range(array_count):
         if len(members := np.flatnonzero((routes % array_count == number) & ~settled)):
             matched, begins, ends = _match(contents.take(members), doc_ids[members], width)
             found.append((members[matched], begins, ends))
     matched, begins, ends = map(np.concatenate, zip(*found, strict=True))
-    spans = {"texts": texts[matched], "starts": starts[matched] + begins, "ends": starts[matched] + ends}
-    return parcels("block", blocks[matched], {name: column.astype(np.int32) for name, column in spans.items()})
+    runs = {"starts": (starts[matched] + begins).astype(np.int32), "windows": (ends - begins).astype(np.int16)}
+    return parcels("block", blocks[matched], runs | {"twins": twins[matched]})
 
 
 def _match(contents: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fragment, start and end of every run of windows that a fragment of a smaller id has too."""
+    """Each run of windows that a fragment of a smaller id has too: its fragment, first window and end."""
     numbers, distinct = arrays.numbered(contents)
     data, offsets = arrays.from_binary(distinct)
     windows = np.diff(offsets) - width + 1
@@ -217,14 +220,13 @@ def _match(contents: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndar
     repeated[firsts[1:] - 1] = False
     begins, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     matched = np.searchsorted(firsts, begins, "right") - 1
-    return matched, begins - firsts[matched], ends - firsts[matched] + width - 1
+    return matched, begins - firsts[matched], ends - firsts[matched]
 
 
 def _remove_spans(block: Block, lists: pa.Table, width: int, whole_characters: bool) -> pa.Table:
-    """The first copy of each text loses the spans that came back for it. Later copies lose all their windows."""
+    """The first copy of each text loses the windows that came back for it. Later copies lose all their windows."""
     data, offsets = arrays.from_binary(block.texts)
-    spans = (arrays.from_lists(lists[name])[0].astype(np.int64) for name in ("texts", "starts", "ends"))
-    sizes = np.diff(offsets)
+    spans, sizes = _spans(lists, offsets, width), np.diff(offsets)
     long = np.flatnonzero(sizes >= width)
     versions = [_without(data, offsets, *spans), _without(data, offsets, long, np.zeros_like(long), sizes[long])]
     is_later = block.rows["doc_id"].fill_null(NO_ID).to_numpy() > block.first_ids[block.text_numbers]
@@ -235,6 +237,22 @@ def _remove_spans(block: Block, lists: pa.Table, width: int, whole_characters: b
     return cleaned.append_column("row", block.rows["row"])
 
 
+def _spans(lists: pa.Table, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of the bytes that each maximal run of repeated windows covers."""
+    starts, windows, twins = (arrays.from_lists(lists[name])[0] for name in ("starts", "windows", "twins"))
+    is_repeat, follows = np.zeros(offsets[-1], bool), twins != _NO_TWIN
+    is_repeat[arrays.ranges(starts[~follows], windows[~follows])] = True
+    # A twin that went window by window may have twins among its windows.
+    for chosen in (follows & (windows == 1), follows):
+        fates = is_repeat[arrays.ranges(twins[chosen], windows[chosen])]
+        is_repeat[arrays.ranges(starts[chosen], windows[chosen])] = fates
+
+    borders = np.union1d(arrays.run_offsets(is_repeat), offsets)
+    begins, ends = borders[:-1][is_repeat[borders[:-1]]], borders[1:][is_repeat[borders[:-1]]]
+    texts = np.searchsorted(offsets, begins, "right") - 1
+    return texts, begins - offsets[texts], ends - offsets[texts] + width - 1
+
+
 def _without(
     data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Table:

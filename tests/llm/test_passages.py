@@ -64,6 +64,7 @@ def test_frequent_passages_and_copies_are_found_across_many_shards(spark):
     phrase, passage, copy = prose(1, 7), prose(2, 60), prose(3, 90)
     texts = [f"{prose(n, n % 9)} {phrase} {prose(n % 50, 30)} {passage[: n % 400]}" for n in range(10, 410)]
     texts += [copy] * 200 + [edited(copy, seed, 2) for seed in range(50)] + ["ab" * 500, "ba" * 40, "x" * 49, "x" * 49]
+    texts += [f"{prose(5, 20)} {passage[:70]} " * 300, f"{passage[:70]} {prose(5, 12)}" * 150]
     random.Random(0).shuffle(texts)
     cleaned = remove_repeated_passages(documents_of(spark, enumerate(texts)), block_bytes=10_000)
     assert_same_rows(results_of(cleaned), by_every_window(enumerate(texts), 50))
