@@ -4,8 +4,8 @@ This follows Bouros, Ge and Mamoulis, "Spatio-textual similarity joins" (2012).
 frequent, two similar sets must share a shingle of their short *prefixes*. Documents of the same size and prefix pass or
 fail every filter together, so they are filtered as one *group*, and only then expanded and verified.
 
-No candidate pair becomes a row. Each prefix shingle names one of its groups as its *pivot*, and the groups with the
-same pivot form a *cell*, so every candidate pair shares a cell. A task joins a cell and returns a spanning forest.
+No candidate pair becomes a row. Among groups of about the same size, each prefix shingle names one as its *pivot*.
+Groups with the same pivot form a *cell*, so every candidate pair shares one. A task returns a cell's spanning forest.
 A large cell is split into chunks, each joined with the pivot. Chunks are compared with each other only where that
 leaves members unconnected, so a huge family of near copies costs linear work and still loses no link.
 """
@@ -26,7 +26,7 @@ from clickloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks, Totals
 from clickloom.llm.words import shingle_sets
 from clickloom.llm.workers import text_of
 from clickloom.operators.graphs import connected_components
-from clickloom.operators.relational import drop_copies, lookup, top_per_key
+from clickloom.operators.relational import drop_copies, lookup, stack, top_per_key
 from clickloom.storage import materialize
 
 _PROFILE = "doc_id long, size long, digest binary, private long, prefix array<long>, shingles binary"
@@ -91,11 +91,12 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
-    Rows that agree in id and text are kept once. Rows without an id belong to no component and are left out.
+    Rows that agree in id and text are kept once. Rows without an id link with nothing, so they stay.
     """
     keepers = near_duplicates(documents, similarity).where("doc_id = component_id").select("doc_id")
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(text_of()).alias("hash"))
-    return drop_copies(rows.join(keepers, "doc_id", "left_semi"), "doc_id", "hash").select("row.*")
+    kept = rows.join(keepers, "doc_id", "left_semi"), rows.where("doc_id IS NULL")
+    return stack(drop_copies(part, "doc_id", "hash").select("row") for part in kept).select("row.*")
 
 
 def _profile(block: Block, totals_of: Totals, similarity: Similarity) -> pa.Table:
@@ -148,11 +149,16 @@ def _cells(sets: DataFrame, candidates: DataFrame, similarity: Similarity, chunk
 
     # The first shared shingle of a link leaves the smaller set enough overlap for a set of its own size.
     can_lead = similarity.links(F.col("shared") - F.col("place"), F.col("size"), F.col("size"))
-    pivots = entries.groupBy("shingle").agg(
+    # Two sets meet in the size class of the smaller one, so a long text isn't sent to every short one that it quotes.
+    lowest_class = F.floor(F.log2(F.ceil(F.col("size") * similarity.percent / 100)))
+    own_class = F.floor(F.log2("size"))
+    entries = entries.withColumn("class", F.explode(F.sequence(lowest_class, own_class)))
+    can_lead &= F.col("class") == own_class
+    pivots = entries.groupBy("shingle", "class").agg(
         F.min("merit")["leader"].alias("cell"), (F.bool_or(can_lead) & (F.sum("members") > 1)).alias("useful")
     )
-    seats = lookup(entries, pivots.where("useful"), ["shingle"]).select("cell", "group", "members", "shared").distinct()
-    seats = materialize(seats, "cell-groups")
+    seats = lookup(entries, pivots.where("useful"), ["shingle", "class"]).select("cell", "group", "members", "shared")
+    seats = materialize(seats.distinct(), "cell-groups")
     weight = F.sum(F.col("members") * (F.col("shared") * 8 + 1024))
     chunks = seats.groupBy("cell").agg(F.least(F.ceil(weight / chunk_bytes), F.sum("members")).alias("chunks"))
     seats = lookup(seats.select("cell", "group"), chunks, ["cell"])

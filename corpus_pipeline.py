@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the previous on
 the ``documents`` and ``labels`` in the folder ``sf_dir``. All stages but the last return the columns of ``docs``.
 
 Null and empty texts fail the quality rules; every later stage passes them on. Rows that agree in id and text become one
-in the two deduplication stages, the first of which also leaves out rows without an id. Other columns are carried along
-whatever their names, and no documents give no rows.
+in the two deduplication stages. A row without an id is no near duplicate, and counts as the last one for passages.
+Other columns are carried along whatever their names, and no documents give no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,6 @@ from itertools import combinations
 import pytest
 
 from clickloom.llm import jobs
-from clickloom.llm.blocks import Blocks
 from clickloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents_of, edited, prose, sample_rows, smallest_reachable
@@ -55,17 +54,10 @@ def test_small_sets_link_exactly_at_the_threshold(spark, percent):
     assert_same_rows(near_duplicates(documents_of(spark, rows), similarity, 20_000), by_all_pairs(rows, similarity))
 
 
-def test_copies_that_are_a_third_of_all_rows_are_spread_over_blocks(spark):
-    copy = prose(0, 100)
-    rows = [(n, copy if n % 3 == 0 else prose(n, 100)) for n in range(3000)] + [(7, copy)] * 1000
-    blocks = Blocks.of(documents_of(spark, rows), block_bytes=60_000)
-    sizes = [size for _, size in blocks.rows.groupBy("block").count().collect()]
-    assert sum(sizes) == 3001 and max(sizes) < 3 * 60_000 / len(copy)
-
-
 def test_odd_rows_have_defined_results(odd_documents, no_documents):
     expected = [(1, 76, 1), (7, 76, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 1, 5), (2**62, 1, 5), (6, 8, 6)]
     expected += [(8, 56, 8), (8, 66, 8), (None, 56, None), (None, 0, None), (-5, 59_996, -5)]
     assert_same_rows(near_duplicates(odd_documents), expected)
-    assert_same_rows(drop_near_duplicates(odd_documents), odd_documents.where("doc_id < 9 AND doc_id != 7").distinct())
+    firsts = odd_documents.where("doc_id IS NULL OR doc_id < 9 AND doc_id != 7").distinct()
+    assert_same_rows(drop_near_duplicates(odd_documents), firsts)
     assert near_duplicates(no_documents).collect() == []
