@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from typing import TypeVar
 
 import numpy as np
@@ -66,7 +67,7 @@ _SLOT_FACTOR = 0x9E3779B97F4A7C15
 _CONTEXT_MASK = (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1
 _PRIOR_COUNT = 4.0
 
-_RUNS = re.compile(r"((.)\2*)", re.DOTALL)
+_RUNS = re.compile(r"(.)\1*+", re.DOTALL)
 _DOUBLED = re.compile(r"(.)\1")
 
 Packed = TypeVar("Packed", int, np.ndarray)
@@ -150,7 +151,7 @@ class Restorer:
         if written.rstrip(".,").isalpha() and not _DOUBLED.search(written) or not any(map(str.isalpha, written)):
             return written
         cost_of, paths = self._cost, {0: (0.0, None)}
-        for arcs in [*(_arcs(run) for run, _ in _RUNS.findall(written)), [("", (_END,), 0.0)]]:
+        for arcs in chain((_arcs(run[0]) for run in _RUNS.finditer(written)), [[("", (_END,), 0.0)]]):
             extended: dict[int, tuple] = {}
             for start, (start_cost, readings) in paths.items():
                 for reading, symbols, channel_cost in arcs:
