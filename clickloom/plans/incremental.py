@@ -124,7 +124,7 @@ def _candidates(
     else:
         rows = exports.since(first_load).read(source)
     flags = {"is_marked": F.col("synced_at").eqNullSafe(timestamp(mark and mark.time)), "is_active": is_active}
-    return rows.select(F.lit(source.name).alias("source"), "synced_at", "user_id").withColumns(flags)
+    return rows.withColumns(flags).select(F.lit(source.name).alias("source"), "synced_at", "user_id", *flags)
 
 
 def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Sequence[int]) -> DataFrame:

@@ -70,7 +70,7 @@ def events_fact(
     return native_events_fact(attribute_events(events, sessions, rules), funnel)
 
 
-def with_funnel_sources_only(events: DataFrame, funnel: Funnel = SIGNUP_FUNNEL) -> DataFrame:
+def with_funnel_sources_only(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Blank the ``event_source`` of events outside the funnel, for readers that expect the old warehouse's nulls."""
     return events.withColumn("event_source", F.when(is_funnel_event("event_name", funnel), F.col("event_source")))
 

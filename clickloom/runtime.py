@@ -11,10 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Jobs consist of many similar queries. They are planned sooner if PySpark doesn't record where each expression was
-# written, and if Spark keeps more of the code that it has generated.
+# written, if Spark keeps more of the code that it has generated, and if it starts no job to list a few folders.
 QUICK_PLANNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 Item = TypeVar("Item")

@@ -11,9 +11,10 @@ from clickloom import Exports, Warehouse
 from clickloom.runtime import QUICK_PLANNING
 from tests.made_up import Rows, awkward_exports, write_exports
 
-# On small data, planning and compiling take most of the time. These settings make both quicker.
+# On small data, planning, compiling and creating files take most of the time. These settings make them quicker.
 _QUICK_START = QUICK_PLANNING | {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -28,7 +28,7 @@ def test_every_event_is_kept_once_and_labelled(events):
 
 
 def test_the_source_can_be_kept_for_funnel_events_only(events):
-    blanked = models.with_funnel_sources_only(events).where("event_source IS NULL")
+    blanked = models.with_funnel_sources_only(events, FUNNEL).where("event_source IS NULL")
     assert_same_rows(blanked.select("event_id"), [(5,), (7,), (9,)])
 
 
