@@ -30,7 +30,10 @@ _BLOCKS_PER_BUCKET = 2
 
 
 class Block(NamedTuple):
-    """A block's ``rows``, its distinct ``texts``, each row's text number, and each text's smallest id or ``NO_ID``."""
+    """A block's ``rows``, its distinct ``texts``, each row's text number, and each text's smallest id or ``NO_ID``.
+
+    A shuffle delivers rows in another order each time. The texts are sorted, so their numbers are always the same.
+    """
 
     number: int
     rows: pa.Table
@@ -41,6 +44,8 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
         text_numbers, texts = arrays.numbered(arrays.whole(rows["text"]))
+        order = pc.sort_indices(texts).to_numpy()
+        text_numbers, texts = np.argsort(order)[text_numbers], texts.take(order)
         ids = rows["doc_id"].fill_null(NO_ID).to_numpy()
         _, kept = np.unique(np.stack([ids, text_numbers]), axis=1, return_index=True)
         first_ids = arrays.smallest_by(text_numbers, ids, len(texts))
