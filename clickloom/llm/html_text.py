@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -51,9 +52,13 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Far beyond Unicode. The parser would fail to convert one with thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 _FEED_CHARACTERS = 1 << 16
-_OUTSIDE_ARTICLE_WEIGHT = 0.02
+# How much more a character counts inside an article element, and in a region that begins with a main heading.
+_ARTICLE_PRIOR = 50
+_TITLE_PRIOR = 8
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -76,16 +81,15 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = _LineReader().read(html)
-    has_article = any(line.element.article and line.weight for line in lines)
-    weights = np.array(
-        [line.weight * (_OUTSIDE_ARTICLE_WEIGHT if has_article and not line.element.article else 1) for line in lines]
-    )
+    _acquit_wrappers(lines)
+    places = [_Place.of(line) for line in lines]
+    weights = np.array([line.weight * _prior(line, place, lines) for line, place in zip(lines, places, strict=True)])
     if not weights.any():
         return ""
     ratios = smooth(np.sqrt(weights / [max(line.tags, 1) for line in lines]), sigma)
     threshold = min(cluster_threshold(ratios), ratios[weights > 0].max())
     content = np.flatnonzero((ratios >= threshold) & (weights > 0))
-    return " ".join(line.text for line in _selected_region(lines, content.tolist(), weights))
+    return " ".join(line.text for line in _selected_region(lines, places, content.tolist(), weights))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -115,67 +119,114 @@ class _Element:
     classes: str = ""
     container: _Element | None = None
     article: _Element | None = None
+    furniture: _Element | None = None
+    is_wrapper: bool = False
     is_unseen: bool = False
-    is_furniture: bool = False
     is_link: bool = False
     first_line: int = 0
     beyond_line: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.furniture is not None and not self.furniture.is_wrapper
+
+    @property
+    def is_box(self) -> bool:
+        return self.tag == "div" and bool(self.classes) and self.beyond_line - self.first_line == 1
+
+    @property
+    def make(self) -> tuple:
+        """What the parts of an article that is split have in common. Other elements stand alone."""
+        is_part = self.tag == "section" or (self.tag == "div" and self.classes)
+        return (self.tag, self.classes, self.container) if is_part else (self,)
+
 
 class _Line(NamedTuple):
-    """A block's text, the tags since the previous line, and the characters that are neither links nor furniture."""
+    """A block's text, the tags since the previous line, and the number of its characters outside links."""
 
     text: str
     tags: int
-    weight: int
+    unlinked: int
     element: _Element
 
     @property
-    def region(self) -> _Element:
-        """The article around the line, or else the closest element that groups it with others."""
-        element = self.element
+    def weight(self) -> int:
+        return 0 if self.element.is_furniture else self.unlinked
+
+
+class _Place(NamedTuple):
+    """A line's article, or else the closest element that groups it with others; and the wrappers of the line alone."""
+
+    region: _Element
+    wrappers: tuple[tuple[str, str], ...]
+
+    @classmethod
+    def of(cls, line: _Line) -> _Place:
+        element, wrappers = line.element, []
         if element.article and element.article.tag == "article":
-            return element.article
-        groups_lines = element.tag not in _PROSE and element.beyond_line - element.first_line > 1
-        return element if groups_lines or element is element.article else element.container or element
-
-
-def _selected_region(lines: list[_Line], content: list[int], weights: np.ndarray) -> list[_Line]:
-    """The lines of the region with the most content, through to further content in regions of the same make."""
-    regions = {number: lines[number].region for number in content}
-    votes: Counter[_Element] = Counter()
-    for number, region in regions.items():
-        votes[region] += weights[number]
-    titled = [region for region in votes if region.tag not in _WHOLE_PAGE and _is_title(lines[region.first_line])]
-    best = max(votes, key=lambda region: votes[region] * (4 if region in titled else 1))
-
-    if best.tag in _WHOLE_PAGE:
-        own = [number for number, region in regions.items() if region is best]
-        first, beyond = own[0], own[-1] + 1
-        while first and _continues(lines[first - 1], best):
-            first -= 1
-        while beyond < len(lines) and _continues(lines[beyond], best):
-            beyond += 1
-    else:
-        make = best.tag, best.classes, best.container
-        repeatable = best.classes or best.tag != "div"
-        alike = [part for part in votes if (part.tag, part.classes, part.container) == make] if repeatable else [best]
-        first, beyond = min(part.first_line for part in alike), max(part.beyond_line for part in alike)
+            return cls(element.article, ())
+        while element.container and element is not element.article:
+            if element.tag not in _PROSE:
+                if element.beyond_line - element.first_line > 1:
+                    break
+                wrappers.append((element.tag, element.classes))
+            element = element.container
+        return cls(element, tuple(wrappers))
+
+
+def _acquit_wrappers(lines: list[_Line]) -> None:
+    """An element with a title and most of the page's text is no furniture, even if it is a form or is named so."""
+    before = list(accumulate((line.unlinked for line in lines), initial=0))
+    for line in lines:
+        if line.element.tag == "h1" and (suspect := line.element.furniture):
+            first, beyond = suspect.first_line, suspect.beyond_line
+            suspect.is_wrapper = beyond - first > 2 and before[beyond] - before[first] > 0.75 * before[-1]
+
+
+def _prior(line: _Line, place: _Place, lines: list[_Line]) -> int:
+    is_titled = place.region.tag not in _WHOLE_PAGE and _is_title(lines[place.region.first_line])
+    return (_ARTICLE_PRIOR if line.element.article else 1) * (_TITLE_PRIOR if is_titled else 1)
+
+
+def _selected_region(lines: list[_Line], places: list[_Place], content: list[int], weights: np.ndarray) -> list[_Line]:
+    """The lines from the first to the last that are set like the bulk of the content."""
+    votes: Counter[_Place] = Counter()
+    for number in content:
+        votes[places[number]] += weights[number]
+    best = max(votes, key=votes.get)
+
+    def belongs(number: int) -> bool:
+        region, wrappers = places[number]
+        is_prose = not wrappers and lines[number].element.tag in _PROSE
+        is_alike = wrappers == best.wrappers and region.tag not in _WHOLE_PAGE
+        return weights[number] > 0 and region.make == best.region.make and (is_prose or is_alike)
+
+    # On a page without any grouping, likeness says little: only neighbours of the content are added.
+    chosen = [number for number in content if places[number] == best]
+    if best.region.tag not in _WHOLE_PAGE:
+        chosen = list(filter(belongs, range(len(lines))))
+    first, beyond = chosen[0], chosen[-1] + 1
+    while first and belongs(first - 1):
+        first -= 1
+    while beyond < len(lines) and belongs(beyond):
+        beyond += 1
     if first and _is_title(lines[first - 1]) and not _is_title(lines[first]):
         first -= 1
-    return [line for line in lines[first:beyond] if not line.element.is_furniture and not _is_link_list(line)]
 
-
-def _is_title(line: _Line) -> bool:
-    return line.element.tag == "h1" and line.weight > 0
+    region = [line for line in lines[first:beyond] if not line.element.is_furniture and not _is_link_list(line)]
+    if 2 * sum(line.weight for line in region if line.element.tag == "p") > sum(line.weight for line in region):
+        # Among paragraphs, a styled box of bare text is an insert.
+        return [line for line in region if not line.element.is_box]
+    return region
 
 
-def _continues(line: _Line, region: _Element) -> bool:
-    return line.weight > 0 and line.element.tag in _PROSE and line.region is region
+def _is_title(line: _Line) -> bool:
+    """Outside an article, a main heading that is all link is the site's logo."""
+    return line.element.tag == "h1" and (line.weight > 0 or line.element.article is not None)
 
 
 def _is_link_list(line: _Line) -> bool:
-    return line.element.tag in ("div", "li", "td") and 4 * line.weight < len(line.text)
+    return line.element.tag in ("div", "li", "td") and 2 * line.weight < len(line.text)
 
 
 class _LineReader(HTMLParser):
@@ -191,6 +242,7 @@ class _LineReader(HTMLParser):
         self._tags = self._link_characters = 0
 
     def read(self, html: str) -> list[_Line]:
+        html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
         for start in range(0, len(html), _FEED_CHARACTERS):
             self.feed(html[start : start + _FEED_CHARACTERS])
         self.close()
@@ -224,7 +276,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_unseen and element.is_furniture == self._blocks[-1].is_furniture:
+        if not element.is_unseen and element.furniture is self._blocks[-1].furniture:
             self._texts.append(data)
             if element.is_link:
                 self._link_characters += len(data.strip())
@@ -241,11 +293,13 @@ class _LineReader(HTMLParser):
             attributes.get("class") or "",
             container=block.container if block.tag in _PROSE else block,
             article=parent.article,
+            furniture=parent.furniture,
             is_unseen=parent.is_unseen or tag in _UNSEEN or (hidden and tag not in _WHOLE_PAGE),
-            is_furniture=parent.is_furniture or _declares_furniture(tag, attributes, parent.article is not None),
             is_link=parent.is_link or (tag == "a" and "href" in attributes),
             first_line=len(self._lines),
         )
+        if _declares_furniture(tag, attributes, parent.article is not None):
+            element.furniture = element
         in_article = parent.article is not None and parent.article.tag == "article"
         if not in_article and (tag in ("article", "main") or attributes.get("role") == "main"):
             element.article = element
@@ -269,9 +323,7 @@ class _LineReader(HTMLParser):
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            block = self._blocks[-1]
-            weight = 0 if block.is_furniture else max(len(text) - self._link_characters, 0)
-            self._lines.append(_Line(text, self._tags, weight, block))
+            self._lines.append(_Line(text, self._tags, max(len(text) - self._link_characters, 0), self._blocks[-1]))
             self._tags = 0
         self._texts, self._link_characters = [], 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import numpy as np
@@ -30,6 +31,15 @@ LAYOUTS = {
     f"<div class='advert'>{OTHER}</div><h2>More</h2><p hidden>No</p><p>{TWO}<p>The end.<form>Mail <input></form>"
     f"<section class='comments'><article><p>{OTHER}</p></article></section></article>",
     "long unnamed comments": f"<article>{STORY}</article><div><p>{OTHER}</p><p>{OTHER}</p></div>",
+    "teasers": f"<div><article>{STORY}</article><article><h3>Also</h3><p>{prose(6, 20)}</p></article></div>",
+    "inside a form": f"<form><div class='menu'>Home</div><div>{STORY}</div><div class='footer'>Imprint</div></form>",
+    "unclosed menu": f"<div class='menu'><ul>{LINKS}</ul><article>{STORY}</article><footer>Imprint</footer>",
+    "wrapped paragraphs": "<div><div class='k1'>Welcome back</div><h1>A title</h1>"
+    + "".join(f"<div class='k2'><p>{part}</p></div>" for part in (ONE, "Yes.", "More", TWO, "The end."))
+    + "<div class='k3'>All rights reserved.</div></div>",
+    "meaningless names": f"<div class='k1'>We use cookies. <button>OK</button></div><div class='k2'><h1>A title</h1>"
+    f"<p>{ONE}<p>Yes.<div class='k3'>Buy now</div><h2>More</h2><p>{TWO}<p>The end.</div><div class='k4'>"
+    + f"<div class='k5'><div><a href='/u'>Reader</a> wrote</div><p>{OTHER}</p></div>" * 5,
     "split": f"<div><h1>A title</h1><div class='part'><p>{ONE}</p><p>Yes.</p></div><div class='promo'>Buy</div>"
     f"<div class='part'><h2>More</h2><p>{TWO}</p><p>The end.</p></div><ul>{LINKS}</ul></div>",
 }
@@ -57,6 +67,17 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+def test_no_tag_soup_makes_the_extraction_fail():
+    # The markup is corrupted on purpose.
+    tags = "p div article main h1 b svg li td body html script title".split()
+    bits = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "<div class=ad>", "<a href=x>", "<p hidden>"]
+    bits += ["<br/>", "<![", "<!--", "-->", "</>", "<?x", "<", "&#x", "&#xD800;", f"&#{'9' * 5000};", "\0", "a ", ONE]
+    pick = random.Random(0)
+    for _ in range(5000):
+        text = main_text("".join(pick.choices(bits, k=pick.randint(0, 25))))
+        assert text.encode() == " ".join(text.split()).encode()
+
+
 def test_smoothing_keeps_a_level_and_clustering_finds_the_gap():
     assert smooth(np.full(2, 3.0), sigma=2) == pytest.approx([3, 3])
     assert smooth(np.eye(13)[6], sigma=1)[5:8] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)
