@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import SessionRules, attribute_events, generate_sessions, sessionize
+from clickloom.jobs.sessions import pageviews_with_properties
 from clickloom.operators.attribution import attach_latest_session, attach_preceding_pageview
 from clickloom.operators.native import complete_native_sessions
 from tests import example
@@ -11,6 +12,17 @@ from tests.comparing import assert_same_rows
 from tests.example import at
 
 
+def test_each_sessionized_pageview_keeps_its_own_properties(spark, export):
+    views = [("09:00", "Peru", " Mail"), ("09:10", None, ""), ("10:00", "peru", None)]
+    rows = [
+        {"event_id": number, "user_id": 1, "library": "web", "time": at(clock), "country": country, "utm_source": tag}
+        for number, (clock, country, tag) in enumerate(views)
+    ]
+    listed = pageviews_with_properties(spark, export(pageviews=rows * 2).location)
+    expected = [("1_web_1", "Peru", " Mail"), ("1_web_1", None, ""), ("1_web_2", "peru", None)]
+    assert_same_rows(listed.select("session_id", "country", "utm_source"), expected)
+
+
 def sessions_by_walking(pageviews, rules):
     """Go through all pageviews in order, and start a session wherever the user, the source or a gap calls for it."""
     views = {
