@@ -27,7 +27,10 @@ def field(number, content):
 
 def model_file(folder, pieces, model_type=1):
     """A model written by hand from ``(spelling, score, kind)``, which doesn't normalize."""
-    listed = (field(1, field(1, p.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for p, score, kind in pieces)
+    listed = (
+        field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for spelling, score, kind in pieces
+    )
     path = folder / "by_hand.model"
     path.write_bytes(b"".join(listed) + field(2, bytes([0x18, model_type])) + field(3, bytes([0x20, 0])))
     return path
