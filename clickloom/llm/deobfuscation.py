@@ -3,6 +3,9 @@
 The channel may write a letter as a look-alike ("h3ll0"), repeat it ("helllooo"), or put gaps between letters
 ("h.e.l.l.o", "he llo"). All readings of what was written form a lattice, and Viterbi decoding finds the one that is the
 most probable under the channel and a character language model of the corpus.
+
+Look-alikes include styled letters, such as wide or circled ones, and Cyrillic or Greek letters among Latin ones. A word
+that is wholly in another alphabet keeps it.
 """
 
 from __future__ import annotations
@@ -49,8 +52,18 @@ _LOOK_ALIKES = {
     "€": "e",
 }
 
+# The Latin letters that each Cyrillic or Greek letter resembles, in its small or its capital form.
+_BORROWED = dict(
+    pair.split(":")
+    for pair in (
+        "а:a в:b е:e ѕ:s і:i ј:j к:k м:m н:h о:o р:p с:c т:t у:y х:x "
+        "α:a β:b ε:e ζ:z η:hn ι:i κ:k μ:mu ν:nv ο:o ρ:p τ:t υ:uy χ:x ω:w"
+    ).split()
+)
+
 # The channel's costs, as negative log probabilities.
 _LOOK_ALIKE_COST = 3.5
+_BORROWED_COST = 0.5
 _DOUBLED_COST = 6.0
 _STRETCHED_COST = 2.0
 _INSERTED_SPACE_COST = 4.0
@@ -69,6 +82,9 @@ _PRIOR_COUNT = 4.0
 
 _RUNS = re.compile(r"(.)\1*+", re.DOTALL)
 _DOUBLED = re.compile(r"(.)\1")
+_LATIN = re.compile("[a-z]")
+# Soft hyphens, zero-width spaces and joiners, direction marks, and strokes laid over or under a letter.
+_ORNAMENTS = re.compile(r"[\u00ad\u0332-\u0338\u200b-\u200f\u2060\ufeff]")
 
 Packed = TypeVar("Packed", int, np.ndarray)
 
@@ -148,10 +164,15 @@ class Restorer:
 
     def _decode(self, written: str) -> str:
         """The Viterbi pass. A state is the model's context, and holds the cost and the readings of its best path."""
-        if written.rstrip(".,").isalpha() and not _DOUBLED.search(written) or not any(map(str.isalpha, written)):
+        borrows = False
+        if not written.isascii():
+            written = _unstyled(written)
+            borrows = not _BORROWED.keys().isdisjoint(written) and _LATIN.search(written) is not None
+        is_plain = written.rstrip(".,").isalpha() and not borrows and not _DOUBLED.search(written)
+        if is_plain or not any(map(str.isalpha, written)):
             return written
         cost_of, paths = self._cost, {0: (0.0, None)}
-        for arcs in chain((_arcs(run[0]) for run in _RUNS.finditer(written)), [[("", (_END,), 0.0)]]):
+        for arcs in chain((_arcs(run[0], borrows) for run in _RUNS.finditer(written)), [[("", (_END,), 0.0)]]):
             extended: dict[int, tuple] = {}
             for start, (start_cost, readings) in paths.items():
                 for reading, symbols, channel_cost in arcs:
@@ -196,12 +217,22 @@ class Restorer:
         return (seen + _PRIOR_COUNT * prior) / (max(contexts, seen) + _PRIOR_COUNT)
 
 
+def _unstyled(written: str) -> str:
+    """The plain forms of styled letters. These readings are certain, so they need no arcs."""
+    return " ".join(unicodedata.normalize("NFKC", _ORNAMENTS.sub("", written)).lower().split()) or written
+
+
 @lru_cache(1 << 12)
-def _arcs(run: str) -> list[tuple[str, tuple[int, ...], float]]:
-    """The readings of a run of one character, each with its symbols and the channel's cost."""
+def _arcs(run: str, borrows: bool) -> list[tuple[str, tuple[int, ...], float]]:
+    """The readings of a run of one character, each with its symbols and the channel's cost.
+
+    Args:
+        borrows: The word mixes Latin letters with look-alikes from another alphabet.
+    """
     character = run[0]
     if _is_letter(character):
-        letters, arcs = {character: 0.0}, []
+        resembled = _BORROWED.get(character, "") if borrows else ""
+        letters, arcs = {character: 0.0} | dict.fromkeys(resembled, _BORROWED_COST), []
     else:
         letters = dict.fromkeys(_LOOK_ALIKES.get(character, ""), _LOOK_ALIKE_COST)
         arcs = [(run, (_END,), 0.0 if character == " " else _MEANT_MARK_COST)]

@@ -31,6 +31,13 @@ DISGUISES = {
     "d i m w i t n i t w i t.": "dimwit nitwit.",
     "buf foon": "buffoon",
     "d 1 m w 111 t": "dimwit",
+    "d\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}mw1t": "dimwit",
+    "\N{GREEK CAPITAL LETTER NU}ITWI\N{CYRILLIC CAPITAL LETTER TE}": "nitwit",
+    "ｄｉｍｗｉｔ": "dimwit",
+    "𝐍𝐢𝐭𝐰𝐢𝐭": "nitwit",
+    "ⓓ ⓘ ⓜ ⓦ ⓘ ⓣ": "dimwit",
+    "buf\N{ZERO WIDTH SPACE}fo\N{SOFT HYPHEN}on": "buffoon",
+    "\N{COMBINING LONG STROKE OVERLAY}".join("nitwit"): "nitwit",
 }
 
 
@@ -50,6 +57,7 @@ def test_disguised_words_are_restored(model):
 
 def test_plain_text_is_left_as_it_is(model):
     texts = [prose(10_000, 2000), "tor, 2024 (lin) 13.50 $ mes!", "buffoon numbskull", "", "語 🙂"]
+    texts += ["сорока", "κατα", "\N{ZERO WIDTH SPACE}"]
     assert Restorer(model.characters).restore(pa.array(texts)).to_pylist() == texts
 
 
