@@ -8,12 +8,15 @@ position. What a path scores depends on the kind of model:
   yields exactly if merging keeps every two neighbours apart (Berglund and van der Merwe, "Formalizing BPE
   Tokenization", 2023). So a step costs nothing between such neighbours and is barred between others.
 
-Either way, the best path is the segmentation with which the model was trained.
+Either way, the best path is the segmentation with which the model was trained. User-defined pieces, such as markup or
+separators, are never split. A unigram model scores them above all others. A BPE model takes them first, leftmost and
+longest, and the pass covers the text between them.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -35,12 +38,13 @@ from clickloom.llm.workers import PerWorker, text_of, with_computed
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
+_USER_BONUS_PER_BYTE = 0.1
 
 # Field numbers and enumeration values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TYPE, _MODEL_TYPE, _SPACE_AS_SUFFIX, _ADDS_SPACE = 3, 3, 24, 3
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -76,7 +80,7 @@ class PieceModel:
 
     @classmethod
     def from_file(cls, path: str | Path) -> PieceModel:
-        """Read a model. Raises ``ValueError`` for one with user-defined or unused pieces, or of another kind."""
+        """Read a model. Raises ``ValueError`` for one with unused pieces or trailing space marks, or of another kind."""
         content = Path(path).read_bytes()
         parts = list(_fields(content))
         trainer, normalizer = (
@@ -85,7 +89,7 @@ class PieceModel:
         )
         kinds = [dict(_fields(value)).get(_PIECE_TYPE, _NORMAL) for number, value in parts if number == _PIECES]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        plain_pieces = set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} and not trainer.get(_SPACE_AS_SUFFIX)
+        plain_pieces = _UNUSED not in kinds and not trainer.get(_SPACE_AS_SUFFIX)
         if model_type not in (_UNIGRAM, _BPE) or not plain_pieces:
             raise ValueError(f"{path} is not a plain unigram or BPE model")
         processor, ids = SentencePieceProcessor(model_proto=content), range(len(kinds))
@@ -96,6 +100,13 @@ class PieceModel:
     def ids_by_piece(self, kind: int) -> dict[str, int]:
         return {piece: id_ for id_, piece in enumerate(self.pieces) if self.kinds[id_] == kind}
 
+    def unigram_scores(self) -> list[np.float32]:
+        """What each piece adds to a path. As in training, single-precision rounding decides between equal paths."""
+        scores = np.array(self.scores, np.float32)
+        for piece, id_ in self.ids_by_piece(_USER_DEFINED).items():
+            scores[id_] = _USER_BONUS_PER_BYTE * (len(piece.replace(" ", _SPACE_MARK).encode()) - 1)
+        return list(scores)
+
 
 class PieceEncoder:
     """Segments texts. If no piece reaches from a word into the space after it, each distinct word is done once."""
@@ -103,16 +114,19 @@ class PieceEncoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._normalizer = SentencePieceProcessor(model_proto=model.content)
-        self._ids = model.ids_by_piece(_NORMAL)
+        normal, user_defined = model.ids_by_piece(_NORMAL), model.ids_by_piece(_USER_DEFINED)
+        self._ids, self._whole_ids = (normal, user_defined) if model.merges else (normal | user_defined, {})
+        longest_first = "|".join(map(re.escape, sorted(self._whole_ids, key=len, reverse=True)))
+        self._whole_pieces = re.compile(f"({longest_first})")
         self._byte_ids = [id_ for _, id_ in sorted(model.ids_by_piece(_BYTE).items())]
         self._unknown_id = model.kinds.index(_UNKNOWN)
-        self._scores = [0.0] * len(model.scores) if model.merges else model.scores
+        self._scores = [0.0] * len(model.scores) if model.merges else model.unigram_scores()
         self._unknown_score = min(self._scores) - _UNKNOWN_PENALTY
         self._may_follow = lru_cache(1 << 18)(self._stay_apart) if model.merges else lambda before, after: True
         self._automaton = _Automaton(
             {piece: id_ for piece, id_ in self._ids.items() if not model.merges or self._merged(piece) == [piece]}
         )
-        inner = {after for piece in self._ids for before, after in pairwise(piece) if before > " "}
+        inner = {after for piece in normal | user_defined for before, after in pairwise(piece) if before > " "}
         self._separators = bytes(separator for separator in b" \n" if chr(separator) not in inner)
         if not self._byte_ids:
             # Adjacent unknown characters share one id, so a cut must fall before a known one.
@@ -125,10 +139,20 @@ class PieceEncoder:
         return arrays.to_lists(*words.replaced_by(self._memo(words.distinct), np.int32))
 
     def _encode_each(self, words: list[str]) -> pa.Array:
-        rows = [self._trace_back(word, self._best_last_pieces(word)) for word in words]
+        rows = list(map(self._segment_around_whole_pieces if self._whole_ids else self._segment, words))
         ids = np.fromiter(chain.from_iterable(rows), np.int32)
         return arrays.to_binary(ids, arrays.offsets_of(np.fromiter(map(len, rows), np.int64)))
 
+    def _segment_around_whole_pieces(self, word: str) -> list[int]:
+        first, *parts = self._whole_pieces.split(word)
+        ids = self._segment(first)
+        for piece, following in zip(parts[::2], parts[1::2], strict=True):
+            ids += [self._whole_ids[piece], *self._segment(following)]
+        return ids
+
+    def _segment(self, word: str) -> list[int]:
+        return self._trace_back(word, self._best_last_pieces(word))
+
     def _best_last_pieces(self, word: str) -> list[int]:
         """The Viterbi pass: for every prefix, the last piece of its best segmentation."""
         automaton, scores, may_follow = self._automaton, self._scores, self._may_follow

@@ -53,9 +53,23 @@ def test_a_unigram_model_gives_the_ids_of_the_library(tmp_path, extra):
     assert PieceEncoder(unigram).encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_models_with_other_rules_are_refused(tmp_path):
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+def test_user_defined_pieces_stay_whole_as_in_the_library(tmp_path, model_type):
+    spellings = ["ab", "▁a", "<b", "b>", "▁ab", "▁", "a", "b", "<", ">", "\n"]
+    pieces = [("<unk>", 0, 2), *((spelling, 0, 4) for spelling in ("<b>", "<b><b>", "[a▁b]", "[\n]"))]
+    pieces += [(spelling, -3 - 1.1**rank, 1) for rank, spelling in enumerate(spellings)]
+    marked = PieceModel.from_file(model_file(tmp_path, pieces, model_type))
+    texts = random_texts([*"aabb <>x\n", "<b>", "[a b]", "[\n]"])
+    library = SentencePieceProcessor(model_proto=marked.content)
+    ids = PieceEncoder(marked).encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts, num_threads=1)
+    assert PieceDecoder(marked).decode(ids).to_pylist() == library.decode(ids.to_pylist(), num_threads=1)
+
+
+@pytest.mark.parametrize(("kind", "model_type"), [(5, 1), (1, 3)], ids=["unused piece", "word model"])
+def test_models_with_other_rules_are_refused(tmp_path, kind, model_type):
     with pytest.raises(ValueError, match="not a plain"):
-        PieceModel.from_file(model_file(tmp_path, [("<unk>", 0, 2), ("a", -1, 1), ("<sep>", 0, 4)]))
+        PieceModel.from_file(model_file(tmp_path, [("<unk>", 0, 2), ("a", -1, 1), ("b", -2, kind)], model_type))
 
 
 def test_odd_ids_have_a_defined_text(model):
