@@ -22,20 +22,25 @@ _PROBES = ["".join(parts) for parts in product(_PROBE_WORDS, _PROBE_GAPS, (*_PRO
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, the id that ends each document, and the number of ids."""
+    """A tokenizer's definition, the id that ends each document, and the number of ids.
+
+    Attributes:
+        specials_as_text: Encode a special token's string as ordinary text, so that no document can forge a control id.
+    """
 
     definition: str
     end_id: int
     size: int
+    specials_as_text: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int) -> Vocabulary:
+    def from_file(cls, path: str | Path, end_id: int, specials_as_text: bool = False) -> Vocabulary:
         """Read a tokenizer file. Executors are sent its content, so they don't need the file."""
         definition = Path(path).read_text(encoding="utf-8")
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         if not 0 <= end_id <= size:
             raise ValueError(f"the end id must lie between 0 and {size}")
-        return cls(definition, end_id, max(size, end_id + 1))
+        return cls(definition, end_id, max(size, end_id + 1), specials_as_text)
 
     @property
     def dtype(self) -> np.dtype:
@@ -57,6 +62,7 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._memo = WordMemo(self._encode_each)
         self._separators = self._safe_separators()
 
