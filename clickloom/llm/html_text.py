@@ -41,12 +41,16 @@ _WHOLE_PAGE = frozenset(["", "html", "body"])
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Elements, ARIA roles and words of class names and ids that declare something to be no part of the article.
+# The words are English, German, French and Spanish.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "replies reply share sidebar social sponsor sponsored subscribe widget "
+    "anzeige fusszeile kommentare kopfzeile seitenleiste werbung "
+    "bandeau commentaires partage partager publicite "
+    "anuncio anuncios comentarios compartir publicidad relacionados".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes an article; it doesn't name furniture.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")

@@ -23,6 +23,8 @@ LAYOUTS = {
     "</aside></main><footer>Imprint</footer>",
     "named": f"<div id='siteHeader'>Site</div><div class='cookie-bar'>{TWO}</div><div class='post has-sidebar'>{STORY}"
     f"</div><div id='comments'><p>{OTHER}</p></div>",
+    "other languages": f"<div class='werbung'><p>{OTHER}</p></div><article>{STORY}<p class='publicidad'>Buy</p>"
+    f"<div id='commentaires'><p>{OTHER}</p></div></article>",
     "unnamed": f"<div><div><b>Site</b> <i>since 1999</i></div><ul>{LINKS}</ul></div><div>{STORY}</div>"
     f"<div><h3>See also</h3><ul>{LINKS}</ul><p>All rights reserved.</p></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><b>Buy</b> now</table>",
