@@ -52,11 +52,8 @@ def link_embeddings(
     """
     prepare_workers(embeddings.sparkSession)
     vectors = materialize(_usable_vectors(embeddings), "vectors")
-    nodes = vectors.where("embedding IS NOT NULL").groupBy("digest", "embedding")
-    nodes = materialize(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-
-    graphs = materialize(_index_shards(nodes.drop("digest"), shard_bytes), "graphs")
-    partnered = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    graphs = materialize(_index_shards(vectors.where("length IS NOT NULL"), shard_bytes), "graphs")
+    partnered = graphs.drop("digest").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     paired = partnered.withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
     found = paired.groupBy("length", "low", "high").applyInArrow(
         lambda rows: _link_shards(rows, min_cosine, min_recall), "node long, root long, links long, recall double"
@@ -65,9 +62,9 @@ def link_embeddings(
 
     totals = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("recall").alias("audit_recall"))
     components = connected_components(found.select("node", "root"))
-    outcomes = nodes.drop("embedding").join(totals, "node").join(components, "node", "left")
+    outcomes = graphs.select("digest", "node", "copies").join(totals, "node").join(components, "node", "left")
     component_id = F.coalesce("component", "node", "vec_id")
-    return lookup(vectors.drop("embedding"), outcomes, ["digest"], "left").select(
+    return lookup(vectors.select("vec_id", "digest"), outcomes, ["digest"], "left").select(
         "vec_id",
         F.zeroifnull(F.col("links") + F.col("copies") - 1).alias("n_links"),
         component_id.alias("component_id"),
@@ -113,20 +110,26 @@ def _probes(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One row per id with its ``embedding``, null if it can link with nothing, and a 128-bit ``digest`` of that."""
-    rows = embeddings.selectExpr("CAST(vec_id AS long)", "CAST(embedding AS array<double>)").where("vec_id IS NOT NULL")
+    """One row per id with its ``embedding``, null if it can link with nothing, its ``length`` and a 128-bit ``digest``.
+
+    Single-precision vectors are stored and shuffled as such. Widening them within a task loses nothing.
+    """
+    stored_as = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.selectExpr("CAST(vec_id AS long)", f"CAST(embedding AS {stored_as})").where("vec_id IS NOT NULL")
     usable = F.expr("forall(embedding, x -> abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)")
     rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
     salt = F.when(F.col("embedding").isNull(), F.col("vec_id"))
     rows = rows.withColumn("digest", F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding", salt)))
-    return top_per_key(rows, ["vec_id"], [F.asc("digest")], 1, "version").drop("version")
+    rows = top_per_key(rows, ["vec_id"], [F.asc("digest")], 1, "version").drop("version")
+    return rows.withColumn("length", F.array_size("embedding"))
 
 
-def _index_shards(nodes: DataFrame, shard_bytes: int) -> DataFrame:
-    """Give each node its ``shard``, its ``place`` in that shard's graph and its ``neighbours`` in all its layers."""
-    nodes = nodes.withColumn("length", F.size("embedding"))
-    needed = F.ceil(F.sum(F.col("length") * 8) / shard_bytes)
-    shard_counts = nodes.groupBy("length").agg(F.greatest(needed, F.lit(_LEAST_SHARDS)).alias("shards"))
+def _index_shards(vectors: DataFrame, shard_bytes: int) -> DataFrame:
+    """One ``node`` per distinct vector, with its ``copies``, ``shard``, and ``place`` and ``neighbours`` there."""
+    nodes = vectors.groupBy("length", "digest", "embedding")
+    nodes = nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    needed = F.ceil(F.count_distinct("digest") * F.col("length") * 8 / shard_bytes)
+    shard_counts = vectors.groupBy("length").agg(F.greatest(needed, F.lit(_LEAST_SHARDS)).alias("shards"))
     dealt = lookup(nodes, shard_counts, ["length"]).withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
 
     def index(rows: pa.Table) -> pa.Table:
@@ -148,7 +151,7 @@ def _read_graph(neighbours: pa.ChunkedArray, vectors: np.ndarray) -> Graph:
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = arrays.from_lists(rows["embedding"])[0].reshape(len(rows), -1)
+    vectors = arrays.from_lists(rows["embedding"])[0].reshape(len(rows), -1).astype(np.float64, copy=False)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 

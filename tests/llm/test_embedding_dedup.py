@@ -63,6 +63,14 @@ def test_links_and_components_equal_brute_force(spark):
     assert min(row.audit_recall for row in found) >= 0.95
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    border = np.float32(np.tan(np.arccos(0.9)))
+    inside, outside = float(np.nextafter(border, 0)), float(np.nextafter(border, 1))
+    rows = [(1, [1.0, 0.0]), (2, [1.0, inside]), (3, [1.0, -outside])]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert_same_rows(found.drop("audit_recall"), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1.0, -0.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0])]
