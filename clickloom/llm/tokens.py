@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import chain, product
+from functools import partial
+from itertools import chain, compress, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from clickloom.llm import arrays
-from clickloom.llm.words import WordMemo, cut_before
+from clickloom.llm.words import WordMemo, cut_before, fits_between_cuts
 
 # Every kind of character on either side of every kind of gap.
 _PROBE_WORDS = ("of", "the", "It's", "2024", ".", "end.", "):", "É", "語", "'s")
 _PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\r\n", "\t ")
 _PROBES = ["".join(parts) for parts in product(_PROBE_WORDS, _PROBE_GAPS, (*_PROBE_WORDS, ""))]
 
+_DIVIDER = " |"
+_PARTS_PER_LINE = 64
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -53,6 +58,8 @@ class DocumentEncoder:
 
     Most tokenizers never look from the end of a word into the white space after it. Their texts are cut there, and the
     library encodes each distinct part only once. Probe texts show at which separators that is so, if at any.
+
+    The library spends as long on starting a text as on encoding a word, so it gets new parts strung together in lines.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -63,17 +70,35 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        self._memo = WordMemo(self._encode_each)
+        self._divider_ids = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._separators = self._safe_separators()
+        self._memo = WordMemo(partial(self._encode_in_lines, self._separators))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
-        ids, offsets = self._encode_parts(texts, self._separators)
+        parts = cut_before(texts, self._separators)
+        ids, offsets = parts.replaced_by(self._memo(parts.distinct), self._vocabulary.dtype)
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
-    def _encode_parts(self, texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-        parts = cut_before(texts, separators)
-        return parts.replaced_by(self._memo(parts.distinct), self._vocabulary.dtype)
+    def _encode_in_lines(self, separators: bytes, parts: list[str]) -> pa.Array:
+        """The ids of each part. A divider follows it in its line, so it must fit between two cuts or stay alone."""
+        if not (parts and separators and len(self._divider_ids) == 1):
+            return self._encode_each(parts)
+        spelled = pa.array(parts, pa.string())
+        has_divider = pc.match_substring(spelled, _DIVIDER.strip()).to_numpy(zero_copy_only=False)
+        fits = fits_between_cuts(spelled, separators) & ~has_divider
+        strung = list(compress(parts, fits.tolist()))
+        lines = (strung[start : start + _PARTS_PER_LINE] for start in range(0, len(strung), _PARTS_PER_LINE))
+        encoded = self._encode_each([_DIVIDER.join(line) + _DIVIDER for line in lines])
+        ids, _ = arrays.from_binary(encoded, self._vocabulary.dtype)
+        ends = np.flatnonzero(ids == self._divider_ids[0])
+        if len(ends) != len(strung):
+            # Other characters have the divider's id too, through normalization or for being unknown.
+            return self._encode_each(parts)
+        together = arrays.to_binary(np.delete(ids, ends), arrays.offsets_of(np.diff(ends, prepend=-1) - 1))
+        alone = self._encode_each(list(compress(parts, (~fits).tolist())))
+        places = np.where(fits, np.cumsum(fits), len(strung) + np.cumsum(~fits)) - 1
+        return pa.concat_arrays([together, alone]).take(places)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
         rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,6 +110,9 @@ class DocumentEncoder:
         if not any(token.rstrip or token.content.split() != [token.content] for token in added):
             expected = self._encode_each(_PROBES)
             for separators in (b" \n", b" "):
-                if arrays.to_binary(*self._encode_parts(pa.array(_PROBES), separators)).equals(expected):
+                parts = cut_before(pa.array(_PROBES), separators)
+                distinct = parts.distinct.to_pylist()
+                ways = self._encode_each(distinct), self._encode_in_lines(separators, distinct)
+                if all(arrays.to_binary(*parts.replaced_by(ids)).equals(expected) for ids in ways):
                     return separators
         return b""

@@ -44,15 +44,28 @@ def cut_before(texts: pa.Array, separators: bytes) -> Words:
     is_cut = np.zeros(len(data) + 1, bool)
     for separator in separators:
         is_cut[1:-1] |= data[1:] == separator
-    is_cut[1:] &= data > 0x20
-    # All white space beyond ASCII is encoded in two bytes led by C2, or in three led by E1 to E3.
-    is_cut[2:] &= data[:-1] != 0xC2
-    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut &= _follows_visible(data)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words(*arrays.numbered(arrays.to_binary(data, cuts).view(pa.string())), np.searchsorted(cuts, text_offsets))
 
 
+def fits_between_cuts(parts: pa.Array, separators: bytes) -> np.ndarray:
+    """Whether each part begins with a separator and ends in a visible character, as those inside a text do."""
+    data, offsets = arrays.from_binary(parts)
+    begins_well = np.isin(np.append(data, 0)[offsets[:-1]], list(separators))
+    return begins_well & _follows_visible(data)[offsets[1:]] & (np.diff(offsets) > 0)
+
+
+def _follows_visible(data: np.ndarray) -> np.ndarray:
+    follows = np.zeros(len(data) + 1, bool)
+    np.greater(data, 0x20, out=follows[1:])
+    # All white space beyond ASCII is encoded in two bytes led by C2, or in three led by E1 to E3.
+    follows[2:] &= data[:-1] != 0xC2
+    follows[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return follows
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes, ignoring the case of A to Z.
 
@@ -101,7 +114,8 @@ class WordMemo:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = distinct.take(unknown).cast(pa.string())
-        computed = [self._compute(new[start : start + 4096].to_pylist()) for start in range(0, len(new), 4096)]
+        chunks = (new[start : start + 4096].to_numpy(zero_copy_only=False) for start in range(0, len(new), 4096))
+        computed = [self._compute(chunk.tolist()) for chunk in chunks]
         self._words = pa.concat_arrays([self._words, new])
         self._results = pa.concat_arrays([self._results, *computed])
 

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import json
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -16,3 +19,21 @@ def test_a_special_string_gives_its_control_id_unless_it_is_read_as_text(tokeniz
     ids, _ = DocumentEncoder(vocabulary).encode(pa.array([text]))
     assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
     assert (library.token_to_id("<|endoftext|>") in ids) != as_text
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_reach_the_library_in_few_texts(tokenizer_dir, name):
+    text = " ".join(f"word{number}" for number in range(3000)) + " a|b | end \n"
+    encoder = DocumentEncoder(Vocabulary.from_file(tokenizer_dir / name, end_id=0))
+    library = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+    assert sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) < 100
+
+
+def test_a_character_that_is_normalized_to_the_divider_keeps_its_id(tokenizer_dir):
+    definition = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    vocabulary = Vocabulary(json.dumps(definition | {"normalizer": {"type": "NFKC"}}), 0, 50_257)
+    text = "one \N{FULLWIDTH VERTICAL LINE} two three"
+    ids, _ = DocumentEncoder(vocabulary).encode(pa.array([text]))
+    assert ids.tolist() == [*Tokenizer.from_str(vocabulary.definition).encode(text, add_special_tokens=False).ids, 0]
