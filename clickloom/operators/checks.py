@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import floor_quotient
 from clickloom.functions.time import MICROS_PER_SECOND, micros_between, timestamp
+from clickloom.operators.relational import having
+
+_MANY_KEYS = 1 << 20
+_MOST_KEYS_PER_TASK = 1 << 22
 
 
 class CheckFailed(RuntimeError):
@@ -47,14 +51,19 @@ def require_key(
 ) -> tuple[int, str | None]:
     """Raise :class:`CheckFailed` unless ``column`` stays unique and never null when rows are added to checked ones.
 
-    Only the added rows are grouped; the ``kept`` ones are merely probed for their keys. The same pass finds the number
+    Only the added keys are grouped; the ``kept`` rows are merely probed for them. The same pass finds the number
     of all rows and, as text, the greatest value of the column ``measured``, which are returned.
     """
-    values = added.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"), F.max(measured).alias("top"))
-    findings = values.selectExpr("rows", "IF(value IS NULL, rows, 0)", "value IS NOT NULL AND rows > 1", "top")
+    keys = having(added, column).groupBy(F.col(column).alias("_added")).agg(F.count("*").alias("_copies"))
+    findings = added.select(F.lit(1), F.isnull(column).cast("int"), F.lit(False), measured)
+    findings = findings.union(keys.where("_copies > 1").select(F.lit(0), F.lit(0), F.lit(True), F.lit(None)))
     if kept is not None:
-        probed = kept.join(added.select(F.col(column).alias("_added")), F.col(column) == F.col("_added"), "left")
-        findings = findings.union(probed.select(F.lit(1), F.lit(0), F.isnotnull("_added"), measured))
+        partitions = int(added.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if _MANY_KEYS < added.count() <= partitions * _MOST_KEYS_PER_TASK:
+            # Left to itself, Spark would either gather this many keys on one machine or sort all kept rows.
+            keys = keys.hint("shuffle_hash")
+        probed = kept.join(keys, F.col(column) == F.col("_added"), "left")
+        findings = findings.union(probed.select(F.lit(1), F.lit(0), F.isnotnull("_copies"), measured))
     totals = "coalesce(sum(rows), 0)", "sum(nulls)", "count_if(repeats)", "string(max(top))"
     row_count, nulls, repeated, greatest = findings.toDF("rows", "nulls", "repeats", "top").selectExpr(*totals).first()
     if nulls or repeated:

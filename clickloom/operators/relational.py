@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -49,7 +50,11 @@ def lookup(
         condition: What a pair must satisfy besides having equal keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    is_integer = len(keys) == 1 and all(_has_integer(side, keys[0]) for side in (rows, table))
+    conditions = [
+        _same_integer(F.col(key), F.col(alias)) if is_integer else F.col(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     if condition is not None:
         conditions.append(condition)
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
@@ -85,3 +90,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
 def top(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of all, numbered from 1 in the column ``rank``. Only those rows reach the window."""
     return top_per_key(rows.orderBy(*order).limit(limit), [], order, limit, rank)
+
+
+def _has_integer(rows: DataFrame, name: str) -> bool:
+    return any(field.name == name and isinstance(field.dataType, IntegralType) for field in rows.schema)
+
+
+def _same_integer(one: Column, other: Column) -> Column:
+    """Null-safe equality as a join on one number, which Spark looks up faster than the pair that ``<=>`` makes."""
+    zero = F.lit(0)
+    return (F.coalesce(one, zero) == F.coalesce(other, zero)) & F.coalesce(one == other, one.isNull() & other.isNull())
