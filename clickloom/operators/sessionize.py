@@ -153,6 +153,19 @@ def with_session_id(rows: DataFrame, spans: DataFrame, rules: SessionRules = DEF
     return lookup(rows, cells.select(*CELL, _session_id(rules).alias("session_id")), CELL)
 
 
+def shorten_session_ids(rows: DataFrame) -> DataFrame:
+    """Leave the row's ``user_id`` out of a ``session_id`` that begins with it, so that a shuffle carries it once."""
+    user, session = F.col("user_id").cast("string"), F.col("session_id")
+    rest, whole = F.concat(F.lit("+"), F.substr(session, F.length(user) + 1)), F.concat(F.lit("="), session)
+    return rows.withColumn("session_id", F.when(session.startswith(user), rest).otherwise(whole))
+
+
+def restore_session_ids(rows: DataFrame) -> DataFrame:
+    """Undo :func:`shorten_session_ids`."""
+    user = F.when(F.col("session_id").startswith("+"), F.col("user_id").cast("string")).otherwise("")
+    return rows.withColumn("session_id", F.concat(user, F.substr("session_id", F.lit(2))))
+
+
 def extent() -> list[Column]:
     """Aggregates for the start and the end of a group of spans."""
     return [

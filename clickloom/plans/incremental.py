@@ -19,6 +19,9 @@ from clickloom.sources import Exports, Source
 from clickloom.sources.schemas import EVENTS
 from clickloom.storage import materialize
 
+_ROWS_PER_BUCKET = 32
+_MOST_BUCKETS = 1 << 22
+
 
 class RefreshBy(StrEnum):
     """What makes a refresh rebuild a user.
@@ -161,18 +164,30 @@ def refresh_sizes(events: DataFrame, loaded_before: datetime, lateness_hours: Se
 
 
 def drift(stored: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
-    """One row that says how a refreshed table differs from a full rebuild.
+    """One row that says how a refreshed table differs from a full rebuild. ``key`` is unique and never null in both.
 
     Rows are ``current``, ``outdated`` in some column, ``missing`` from the stored table, or ``superfluous`` in it.
+
+    Most rows are current, so both tables are first reduced to a 64-bit checksum per small bucket of keys. Only the
+    rows of the buckets whose checksums differ are shuffled, and compared column by column.
     """
+    row_count, partitions = stored.count(), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With a multiple of the partitions, a bucket lies in one file of a table that is distributed by its key.
+    buckets = partitions * (min(row_count // _ROWS_PER_BUCKET, _MOST_BUCKETS) // partitions + 1)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    # Spark's hashes skip nulls, and would miss a value that has moved to the next column.
+    checksum = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
+    checksums = stack(rows.select(bucket.alias("_bucket"), checksum.alias("checksum")) for rows in (stored, rebuilt))
+    differences = checksums.groupBy("_bucket").agg(F.bit_xor("checksum").alias("difference"))
+    changed = F.broadcast(materialize(differences.where("difference != 0").select("_bucket"), "changed-buckets"))
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.struct(*stored.columns).alias(name))
+        suspects = rows.join(changed, bucket == F.col("_bucket"), "left_semi")
+        return suspects.select(key, F.struct(*stored.columns).alias(name))
 
     compared = keyed(stored, "stored").join(keyed(rebuilt, "rebuilt"), key, "full")
     return compared.agg(
-        F.count_if(F.col("stored") == F.col("rebuilt")).alias("current_rows"),
         F.count_if(F.col("stored") != F.col("rebuilt")).alias("outdated_rows"),
         F.count_if(F.isnull("stored")).alias("missing_rows"),
         F.count_if(F.isnull("rebuilt")).alias("superfluous_rows"),
-    )
+    ).select((row_count - F.col("outdated_rows") - F.col("superfluous_rows")).alias("current_rows"), "*")

@@ -12,7 +12,7 @@ from clickloom.functions.labels import funnel_position, is_conversion, is_funnel
 from clickloom.operators.attribution import aggregate_in_sessions, attribute_events
 from clickloom.operators.native import NATIVE_SESSION, complete_native_sessions
 from clickloom.operators.relational import drop_copies
-from clickloom.operators.sessionize import generate_sessions
+from clickloom.operators.sessionize import generate_sessions, restore_session_ids, shorten_session_ids
 from clickloom.sources.schemas import ENTRY_COLUMNS, PLACE_COLUMNS, SCREEN_COLUMNS, UTM_COLUMNS
 
 EVENT_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_time", "event_source")
@@ -67,7 +67,8 @@ def events_fact(
 
     Copies are dropped after the join, so that one shuffle serves both that and the distribution of the stored table.
     """
-    return native_events_fact(attribute_events(events, sessions, rules), funnel)
+    attributed = attribute_events(events, shorten_session_ids(sessions), rules)
+    return restore_session_ids(native_events_fact(attributed, funnel))
 
 
 def with_funnel_sources_only(events: DataFrame, funnel: Funnel) -> DataFrame:

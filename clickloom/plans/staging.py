@@ -157,7 +157,7 @@ class StagingTables:
         else:
             generated = generate_sessions(read(PAGEVIEWS), rules, models.SESSION_ATTRIBUTES)
             if settings.needs_sessions and untouched.isdisjoint([EVENTS_FACT, SESSIONS_FACT]):
-                generated = materialize(generated.drop("pageview_count"), "sessions")
+                generated = materialize(generated.drop("pageview_count"), "sessions", compression="zstd")
             events = models.events_fact(read(EVENTS), generated, funnel, rules)
         if settings.source_for_funnel_events_only:
             events = models.with_funnel_sources_only(events, funnel)
